@@ -3,3 +3,20 @@
 Every public function takes `(spark, data_dir)` and returns a DataFrame. Those that write something
 also take `output`, where to put it; by default that is a new folder under `spark.checkpoint.dir`.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.queries import ballots, documents, geography, loads, quality, releases, results, sections, trends
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All ready-made queries, as the command line offers them."""
+    return {
+        name: function
+        for module in (loads, results, sections, trends, geography, quality, ballots, documents, releases)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

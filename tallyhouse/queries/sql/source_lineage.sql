@@ -1,0 +1,4 @@
+SELECT election_year AS ano, unnest([1, 2]) AS turno, fonte, url, sha256(content) AS sha256,
+       octet_length(content) AS size_bytes
+FROM (SELECT *, unnest([2018, 2022, 2026]) AS election_year FROM source_files WHERE content IS NOT NULL) AS files
+WHERE files.ano = election_year OR fonte IN ('municipios', 'malha')
