@@ -43,7 +43,7 @@ class Outcome(StrEnum):
 
 @dataclass(frozen=True)
 class RunReport:
-    """How a run ended. `evidence` holds a failed load's source faults, or a leak's masked findings."""
+    """How a run ended. `evidence` says why it failed: source faults, violated rules or masked findings."""
 
     period: Period
     outcome: Outcome
@@ -108,7 +108,8 @@ def _attempt(period: Period, intake: load.Intake, name_overrides: DataFrame, dra
         draft.spark, [lambda: run_quality_gate(warehouse), lambda: materialise(audit_store(draft))]
     )
     if not quality.passed:
-        return RunReport(period, Outcome.REJECTED, quality.failed_rules, quality)
+        violated = quality.as_table(draft.spark).where("violations > 0")
+        return RunReport(period, Outcome.REJECTED, quality.failed_rules, quality, violated)
     if not findings.isEmpty():
         return RunReport(period, Outcome.LEAK, quality=quality, evidence=findings)
 
