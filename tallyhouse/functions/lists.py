@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, column, named
+from tallyhouse.functions.columns import ColumnOrName, named
 
 
 def record(**fields: ColumnOrName) -> Column:

@@ -20,7 +20,7 @@ from tallyhouse.functions.votes import (
     participation_sums,
 )
 from tallyhouse.keys import MUNICIPALITY, OFFICE, PERIOD, SECTION, STATE, ZONE, Area, contest, in_period
-from tallyhouse.operators.frames import join_summary, stack_as
+from tallyhouse.operators.frames import join_summary, smallest_labels, stack_as
 from tallyhouse.operators.ranking import first_rows
 
 # Vote classes, as published documents spell them.
@@ -126,14 +126,9 @@ def zone_leaders(zone_choices: DataFrame, municipal_choices: DataFrame, podium:
 def municipality_deputies(municipal_choices: DataFrame, candidate_votes: DataFrame, zone_totals: DataFrame) -> DataFrame:
     """The deputy candidates of each municipality's named choices, with their official status in the state."""
     on_ballot = [*contest(STATE), "nr_votavel"]
-    statuses = (
-        candidate_votes.where(is_proportional())
-        .selectExpr(*contest(STATE), "nr_candidato AS nr_votavel", "ds_sit_tot_turno AS status")
-        .distinct()
-        .groupBy(*on_ballot)
-        .agg(*min_each(["status"]))
-        .join(zone_totals.select(*contest(STATE)).distinct(), contest(STATE), "left_semi")
-    )
+    running = candidate_votes.where(is_proportional()).withColumnRenamed("nr_candidato", "nr_votavel")
+    totalled = zone_totals.select(*contest(STATE)).distinct()
+    statuses = smallest_labels(running, on_ballot, status="ds_sit_tot_turno").join(totalled, contest(STATE))
     deputies = municipal_choices.where(is_proportional() & (F.col("vote_class") == CANDIDATE))
     return join_summary(deputies, statuses, on_ballot, "left").select(
         *contest(MUNICIPALITY),

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import regroup
 from tallyhouse.runtime import materialise
 
 EDGES_IN_MEMORY = 1_000_000
@@ -50,15 +51,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 
 
 def _contract_partition(batches: Iterator[pa.RecordBatch], seed: int, limit: int) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        for start in range(0, len(batch), limit):
-            held.append(batch.slice(start, limit))
-            if sum(map(len, held)) >= limit:
-                yield _contract(pa.Table.from_batches(held), seed)
-                held = []
-    if held:
-        yield _contract(pa.Table.from_batches(held), seed)
+    return (_contract(edges, seed) for edges in regroup(batches, limit))
 
 
 def _contract(edges: pa.Table, seed: int) -> pa.RecordBatch:

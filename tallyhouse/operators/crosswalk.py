@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import min_each
 from tallyhouse.functions.text import fold, name_key
 from tallyhouse.keys import ABROAD, MUNICIPALITY, in_period
-from tallyhouse.operators.frames import join_summary, stack
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ranking import first_rows, number_rows
 from tallyhouse.operators.similar_names import similar_names
 from tallyhouse.runtime import materialise
@@ -73,13 +73,14 @@ def crosswalk_suggestions(crosswalk: DataFrame, gazetteer: DataFrame, count: int
         crosswalk.where("cd_ibge IS NULL").select(*MUNICIPALITY, "nm_municipio", name_key("nm_municipio").alias("name_key"))
     )
     entries = gazetteer.select(
-        "sg_uf", name_key("nm_municipio").alias("other_key"), "cd_ibge", F.col("nm_municipio").alias("gazetteer_name")
+        "sg_uf", name_key("nm_municipio").alias("known"), "cd_ibge", F.col("nm_municipio").alias("gazetteer_name")
     )
+    similar = similar_names(unmatched.select(*_NAME), entries.select("sg_uf", "known"))
     # Entries with one key are equally similar and go by code, so only the first few can ever place.
-    entries = first_rows(entries, ["sg_uf", "other_key"], ["cd_ibge"], count).drop("list_order")
-    similar = similar_names(unmatched.select(*_NAME), gazetteer.select("sg_uf", name_key("nm_municipio")))
-    best = first_rows(similar.join(entries, ["sg_uf", "other_key"]), _NAME, [F.desc("similarity"), "cd_ibge"], count)
-    return join_summary(unmatched, best, _NAME, "left").select(
+    contenders = first_rows(entries, ["sg_uf", "known"], ["cd_ibge"], count).drop("list_order")
+    pairs = similar.withColumnRenamed("sought", "name_key").join(contenders, ["sg_uf", "known"])
+    best = materialise(first_rows(pairs, _NAME, [F.desc("similarity"), "cd_ibge"], count))
+    return unmatched.join(best, _NAME, "left").select(
         *MUNICIPALITY,
         F.zeroifnull("list_order").alias("list_order"),
         *("nm_municipio", "cd_ibge", "gazetteer_name", "similarity"),

@@ -1,6 +1,6 @@
 """General DataFrame building blocks: unions, levels, and joins that hold up under skew."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import ColumnOrName, min_each, named
 from tallyhouse.keys import Area
 from tallyhouse.runtime import materialise
 
@@ -23,6 +24,19 @@ def arrow_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in contiguous tables of between `rows` and twice as many; the last can be smaller."""
+    held, size = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            held.append(batch.slice(start, rows))
+            if (size := size + len(held[-1])) >= rows:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows of configuration as a DataFrame that needs no Python worker."""
     batch = arrow_batch([tuple(row) for row in rows], arrow_schema(schema))
@@ -52,6 +66,16 @@ def at_levels(rows: DataFrame, levels: Mapping[str, Area], area_columns: Area) -
     return rows.select(F.explode(F.lit(list(levels))).alias("level"), "*").withColumns(blanked)
 
 
+def smallest_labels(rows: DataFrame, keys: Sequence[str], **labels: ColumnOrName) -> DataFrame:
+    """One row per key with the smallest non-null value of each label, for labels that mostly repeat.
+
+    Taking the minimum of a string makes Spark sort its input, so repeats are first removed by hashing.
+    The repartition keeps the optimiser from dropping that step as redundant.
+    """
+    spellings = rows.select(*keys, *named(**labels)).distinct()
+    return spellings.repartition(*keys).groupBy(*keys).agg(*min_each(labels))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give costly per-row work all cores when its input lies in too few files to do so itself."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from tallyhouse.functions.text import portuguese_order
 from tallyhouse.functions.votes import PARTICIPATION, is_majoritarian, participation_sums
 from tallyhouse.keys import MUNICIPALITY, NEIGHBOURHOOD, OFFICE, PLACE, SECTION, contest, in_period
 from tallyhouse.operators.choices import CANDIDATE, classified_sums
-from tallyhouse.operators.frames import at_levels, join_summary
+from tallyhouse.operators.frames import at_levels, join_summary, smallest_labels
 from tallyhouse.operators.ranking import first_rows, number_rows
 from tallyhouse.runtime import materialise
 
@@ -27,12 +27,9 @@ _MAP_AREA = (*NEIGHBOURHOOD, "nr_zona", "nr_local_votacao")
 
 def place_labels(section_votes: DataFrame) -> DataFrame:
     """One row per period and place that has votes. Sections without a place number share a nameless one."""
-    spellings = section_votes.select(*_PLACE_KEY, "nm_local_votacao", "ds_local_votacao_endereco").distinct()
     numbered = F.isnotnull("nr_local_votacao")
-    return spellings.groupBy(*_PLACE_KEY).agg(
-        F.when(numbered, F.min("nm_local_votacao")).alias("place_name"),
-        F.when(numbered, F.min("ds_local_votacao_endereco")).alias("address"),
-    )
+    name, address = (F.when(numbered, F.col(label)) for label in ("nm_local_votacao", "ds_local_votacao_endereco"))
+    return smallest_labels(section_votes, _PLACE_KEY, place_name=name, address=address)
 
 
 def place_sites(polling_places: DataFrame) -> DataFrame:
@@ -90,8 +87,7 @@ def place_participation(places: DataFrame, section_totals: DataFrame) -> DataFra
 def neighbourhood_rollup(participation: DataFrame, section_votes: DataFrame, section_totals: DataFrame) -> DataFrame:
     """`place_participation` added up per neighbourhood, whose point is the plain mean of its places."""
     keys = in_period(NEIGHBOURHOOD)
-    names = section_votes.select(*_PLACE_KEY, "nm_local_votacao").distinct()
-    names = names.groupBy(*_PLACE_KEY).agg(F.min("nm_local_votacao").alias("place_name"))
+    names = smallest_labels(section_votes, _PLACE_KEY, place_name="nm_local_votacao")
     sections = section_totals.where(is_majoritarian()).groupBy(*_PLACE_KEY).agg(_distinct_sections())
     places = participation.join(names, _PLACE_KEY, "left").join(sections, _PLACE_KEY, "left")
 

@@ -1,70 +1,59 @@
 """An exact edit-distance join that doesn't compare all pairs of a state's names.
 
 Two names are *similar* if at most d = floor(2n / 5) edits separate them, n being the longer one's
-length; that is a similarity of 0.6 or more. Cut into d + 1 pieces, the longer name then has a piece
-that no edit touches, and that piece appears in the shorter name close to where it was. So names are
+length; that is a similarity of 0.6 or more. If a known name is cut into d + 1 pieces, d edits leave
+one piece untouched, and that piece appears in the sought name close to where it was. So names are
 joined on pieces, and only those that share one are measured. The bounds on a piece's shift are from
 Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2011).
 """
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import stack
+_PIECE_KEY = ["sg_uf", "known_length", "max_edits", "piece_number", "piece"]
 
-_PIECE_KEY = ["sg_uf", "longer_is_first", "longer_length", "piece_number", "piece"]
 
-
-def similar_names(first: DataFrame, second: DataFrame) -> DataFrame:
+def similar_names(sought: DataFrame, known: DataFrame) -> DataFrame:
     """All similar pairs between two tables of (state, name), within a state. Empty names have none.
 
-    Returns `sg_uf`, `name_key` from `first`, `other_key` from `second`, and `similarity`, 1 - edits / n.
+    Returns `sg_uf`, `sought`, `known` and `similarity`, which is 1 - edits / n. A sought name costs
+    several times as much as a known one, so `sought` should be the smaller table.
     """
-    names = stack(
-        table.toDF("sg_uf", "name").selectExpr("*", f"{table_is_first} AS is_first")
-        for table, table_is_first in ((first, True), (second, False))
-    )
-    names = names.where("name != ''").distinct()
-
-    as_longer = names.selectExpr("sg_uf", "name AS longer", "is_first AS longer_is_first", "length(name) AS longer_length")
-    pieces = _each_piece(as_longer).selectExpr(*_PIECE_KEY[:-1], "substr(longer, start + 1, size) AS piece", "longer")
-
-    as_shorter = names.selectExpr(
-        "sg_uf",
-        "name AS shorter",
-        "NOT is_first AS longer_is_first",
-        "explode(sequence(length(name), int(length(name) * 5 div 3))) AS longer_length",
-    )
-    # Some untouched piece has at most as many edits before it as there are pieces before it, and
-    # likewise after it. That leaves a short range of shifts.
-    shifts = """sequence(greatest(-piece_number, length(shorter) - longer_length - (max_edits - piece_number)),
-                         least(piece_number, length(shorter) - longer_length + (max_edits - piece_number)))"""
+    # A known name is cut once for every edit limit that a partner of any length can bring.
+    limits = "sequence(int(2 * length(known) div 5), int(2 * length(known) div 3))"
+    cuts = _distinct_names(known, "known").selectExpr("*", "length(known) AS known_length", f"explode({limits}) AS max_edits")
+    pieces = _each_piece(cuts).selectExpr("*", "substr(known, start + 1, size) AS piece")
+
+    lengths = "sequence(int((3 * length(sought) + 4) div 5), int(5 * length(sought) div 3))"
+    # Some untouched piece has no more edits before it than pieces before it, and likewise after it.
+    shifts = """sequence(greatest(-piece_number, length(sought) - known_length - (max_edits - piece_number)),
+                         least(piece_number, length(sought) - known_length + (max_edits - piece_number)))"""
     probes = (
-        _each_piece(as_shorter)
+        _distinct_names(sought, "sought")
+        .selectExpr("*", f"explode({lengths}) AS known_length")
+        .selectExpr("*", "int(2 * greatest(length(sought), known_length) div 5) AS max_edits")
+        .transform(_each_piece)
         .selectExpr("*", f"explode({shifts}) AS shift")
-        .where("start + shift BETWEEN 0 AND length(shorter) - size")
-        .selectExpr(*_PIECE_KEY[:-1], "substr(shorter, start + shift + 1, size) AS piece", "shorter")
+        .where("start + shift BETWEEN 0 AND length(sought) - size")
+        .selectExpr("*", "substr(sought, start + shift + 1, size) AS piece")
     )
+    # Spark estimates an exploded table at its size before the explosion, so it mustn't pick a broadcast.
     return (
-        pieces.join(probes, _PIECE_KEY)
-        .where("5 * levenshtein(longer, shorter) <= 2 * longer_length")
-        .selectExpr(
-            "sg_uf",
-            "if(longer_is_first, longer, shorter) AS name_key",
-            "if(longer_is_first, shorter, longer) AS other_key",
-            "1 - levenshtein(longer, shorter) / longer_length AS similarity",
-        )
+        pieces.select(*_PIECE_KEY, "known")
+        .join(probes.select(*_PIECE_KEY, "sought").hint("merge"), _PIECE_KEY)
+        .where("levenshtein(sought, known) <= max_edits")
+        .selectExpr("sg_uf", "sought", "known", "1 - levenshtein(sought, known) / greatest(length(sought), known_length) AS similarity")
         .distinct()
     )
 
 
-def _each_piece(names: DataFrame) -> DataFrame:
-    """One row per piece of a name of `longer_length`, with the piece's `start` from 0 and its `size`."""
-    return (
-        names.selectExpr("*", "int(2 * longer_length div 5) AS max_edits")
-        .selectExpr("*", "explode(sequence(0, max_edits)) AS piece_number")
-        .selectExpr(
-            "*",
-            "int(piece_number * longer_length div (max_edits + 1)) AS start",
-            "int((piece_number + 1) * longer_length div (max_edits + 1)) - start AS size",
-        )
+def _distinct_names(names: DataFrame, column: str) -> DataFrame:
+    return names.toDF("sg_uf", column).where(f"{column} != ''").distinct()
+
+
+def _each_piece(cuts: DataFrame) -> DataFrame:
+    """One row per piece of `known_length` characters cut for `max_edits`, with its `start` from 0 and `size`."""
+    return cuts.selectExpr("*", "explode(sequence(0, max_edits)) AS piece_number").selectExpr(
+        "*",
+        "int(piece_number * known_length div (max_edits + 1)) AS start",
+        "int((piece_number + 1) * known_length div (max_edits + 1)) - start AS size",
     )

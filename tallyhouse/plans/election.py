@@ -98,7 +98,7 @@ def run_elections(
 def _attempt(period: Period, intake: load.Intake, name_overrides: DataFrame, draft: Draft, generated_at: str) -> RunReport:
     status = intake.status(period)
     if status is not load.LoadStatus.LOADED:
-        return RunReport(period, Outcome(status), evidence=intake.faults().where(F.col("ano") == period.year))
+        return RunReport(period, Outcome(status), evidence=intake.faults.where(F.col("ano") == period.year))
 
     _stage(period, intake, name_overrides, draft)
     refresh_marts(draft, config=intake.config)

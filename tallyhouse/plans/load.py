@@ -45,18 +45,24 @@ class Intake:
         self._records: dict[Layout, DataFrame] = {}
 
     def __enter__(self) -> Self:
-        run_concurrently(self.spark, [partial(self._land, layout) for layout in self.layouts])
+        try:
+            run_concurrently(self.spark, [partial(self._land, layout) for layout in self.layouts])
+        except BaseException:
+            self._landing.discard()
+            raise
         return self
 
-    def __exit__(self, *error: object) -> None:
-        self._landing.__exit__(*error)
+    def __exit__(self, *_error: object) -> None:
+        self._landing.discard()
 
     def rows(self, layout: Layout) -> DataFrame:
         return conform.staged_rows(self._kept(layout), layout)
 
+    @cached_property
     def faults(self) -> DataFrame:
-        """Every archive, member and row that was skipped, and why."""
-        return stack(conform.faults(self._records[layout].where("ano IS NULL"), layout) for layout in self.layouts)
+        """Every archive, member and row that was skipped, and why. It outlives the scratch tables."""
+        skipped = {layout: self._records[layout].where("ano IS NULL") for layout in self.layouts}
+        return materialise(stack(conform.faults(records, layout) for layout, records in skipped.items()))
 
     def fallback_use(self) -> DataFrame:
         """Per table, the periods and municipalities whose presidential rows came from the national file."""
@@ -73,7 +79,7 @@ class Intake:
     def used_files(self) -> DataFrame:
         """The fingerprints of the archives that have a selected member."""
         archives = of_sources(self.downloads, *(layout.source for layout in self.layouts))
-        return materialise(fingerprints(archives).join(self.faults().where("member = ''"), "url", "left_anti"))
+        return materialise(fingerprints(archives).join(self.faults.where("member = ''"), "url", "left_anti"))
 
     def summary(self, periods: Sequence[Period]) -> DataFrame:
         """Per period and table: its rows, its municipalities on the fallback, and whether its source is absent."""
@@ -93,7 +99,7 @@ class Intake:
 
     @cached_property
     def _failed_years(self) -> set[int]:
-        return {year for (year,) in self.faults().where("severity = 'error'").select("ano").distinct().collect()}
+        return {year for (year,) in self.faults.where("severity = 'error'").select("ano").distinct().collect()}
 
     @cached_property
     def _periods_with_votes(self) -> set[Period]:
@@ -121,7 +127,7 @@ def load_table(draft: Draft, downloads: DataFrame, layout: Layout, config: Elect
     What was skipped goes to `<table>_faults`, and use of the national file to `<table>_fallback`.
     """
     with Intake(downloads, [layout], config) as intake:
-        tables = {layout.table: intake.rows(layout), f"{layout.table}_faults": intake.faults()}
+        tables = {layout.table: intake.rows(layout), f"{layout.table}_faults": intake.faults}
         if layout.national_fallback:
             tables[f"{layout.table}_fallback"] = intake.fallback_use()
         draft.replace_all(tables)

@@ -1,4 +1,4 @@
-"""From rows of CSV text to staged rows: null markers, strict types, scope, and the national fallback."""
+"""From rows of CSV text to staged rows: strict types, scope, and the national fallback."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,6 @@ from tallyhouse.operators.frames import join_summary
 from tallyhouse.sources.layouts import Field, Layout
 from tallyhouse.sources.zipped_csv import read_text_rows
 
-# How the result files write "no value": in any column, and in code columns only.
-NULL_MARKERS = ("", "#NULO#", "#NULO", "#NE#", "#NE")
-CODE_NULL_MARKERS = ("-1", "-3")
-PADDING = " \N{NO-BREAK SPACE}"
-
 ORDINARY_ELECTION = 2
 NATIONAL_MEMBER_SUFFIX = "_BR.csv"
 
@@ -28,16 +23,13 @@ def read_records(downloads: DataFrame, layout: Layout) -> DataFrame:
 
 
 def conform(text_rows: DataFrame, layout: Layout) -> DataFrame:
-    """Trim, read null markers and cast. A row with a malformed number gets the fault `bad_value`."""
-    origin = ["url", "archive_year", "member"]
+    """Cast the numeric columns. A row with a malformed number gets the fault `bad_value`."""
     numbers = [field for field in layout.fields if field.type in _NUMBER_PATTERNS]
-    cleaned = text_rows.selectExpr(
-        *origin, "fault", "fault_columns", *(f"{_cleaned(f)} AS text_{f.name}" for f in layout.fields)
-    )
-    typed = cleaned.selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in layout.fields))
-    malformed = ", ".join(f"if(text_{f.name} IS NOT NULL AND {f.name} IS NULL, '{f.name}', NULL)" for f in numbers)
+    texts = text_rows.withColumnsRenamed({field.name: f"text_{field.name}" for field in numbers})
+    typed = texts.selectExpr("*", *(f"{_number(field)} AS {field.name}" for field in numbers))
+    malformed = ", ".join(f"if({f.name} IS NULL AND text_{f.name} IS NOT NULL, '{f.name}', NULL)" for f in numbers)
     return typed.withColumn("malformed", F.expr(f"concat_ws(',', {malformed})")).selectExpr(
-        *origin,
+        *("url", "archive_year", "member"),
         "if(malformed = '', fault, 'bad_value') AS fault",
         "if(malformed = '', fault_columns, malformed) AS fault_columns",
         *layout.columns,
@@ -93,17 +85,9 @@ def faults(records: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _cleaned(field: Field) -> str:
-    markers = NULL_MARKERS + CODE_NULL_MARKERS if field.code else NULL_MARKERS
-    trimmed = f"btrim({field.name}, '{PADDING}')"
-    return f"if({trimmed} IN {markers}, NULL, {trimmed})"
-
-
-def _typed(field: Field) -> str:
-    """The cleaned text in the field's type, null if it is malformed or out of range."""
+def _number(field: Field) -> str:
+    """SQL for the field's text as a number, null if it is malformed or out of range."""
     text = f"text_{field.name}"
-    if field.type not in _NUMBER_PATTERNS:
-        return text
     digits = f"replace({text}, ',', '.')" if field.type == "double" else text
     return rf"if({text} RLIKE r'\A{_NUMBER_PATTERNS[field.type]}\z', try_cast({digits} AS {field.type}), NULL)"
 

@@ -13,23 +13,29 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import arrow_batch, arrow_schema
+from tallyhouse.operators.frames import arrow_batch, arrow_schema, regroup
 from tallyhouse.sources.archives import CHUNK_BYTES, each_row, is_selected, member_chunks, open_archive
 from tallyhouse.sources.downloads import of_sources
 from tallyhouse.sources.layouts import Layout
 
 ENCODING, DELIMITER = "latin-1", ";"
+PADDING = " \N{NO-BREAK SPACE}"
+# How the result files write "no value": in any column, and in code columns only.
+NULL_MARKERS = ("", "#NULO#", "#NULO", "#NE#", "#NE")
+CODE_NULL_MARKERS = ("-1", "-3")
 
 # Where a row came from, and what is wrong with it. `fault_columns` is a comma-separated list.
 PROVENANCE = "url string, archive_year int, member string, fault string, fault_columns string"
 _BLOCKS = "url string, year int, member string, fault string, block int, header array<string>, records binary"
+_ROWS_PER_BATCH = 10_000
 
 
 def read_text_rows(downloads: DataFrame, layout: Layout, block_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The PROVENANCE and the declared columns, as raw text, of every record of the layout's source.
+    """The PROVENANCE and the declared columns, as trimmed text or null, of every record of a source.
 
     What cannot be read gives a row with a `fault` and no values: an archive that is `absent`,
     `unreadable` or has `no_member`, a member with a `missing_column`, or a `ragged_row` whose number
@@ -38,8 +44,8 @@ def read_text_rows(downloads: DataFrame, layout: Layout, block_bytes: int = CHUN
     cut = partial(_cut_archives, source=layout.source, block_bytes=block_bytes, schema=arrow_schema(_BLOCKS))
     blocks = of_sources(downloads, layout.source).select("url", "ano", "content").mapInArrow(cut, _BLOCKS)
     text_schema = ", ".join([PROVENANCE, *(f"{name} string" for name in layout.columns)])
-    split = partial(_split_blocks, layout=layout, schema=arrow_schema(text_schema))
-    return blocks.hint("rebalance", "url", "member", "block").mapInArrow(split, text_schema)
+    read = partial(_read_blocks, layout=layout, schema=arrow_schema(text_schema))
+    return blocks.hint("rebalance", "url", "member", "block").mapInArrow(read, text_schema)
 
 
 def record_blocks(chunks: Iterable[bytes]) -> Iterator[bytes]:
@@ -96,6 +102,16 @@ def _cut_archives(
                 yield arrow_batch([(url, year, member.filename, None, number, header, records)], schema)
 
 
+def _read_blocks(blocks: Iterator[pa.RecordBatch], layout: Layout, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for rows in regroup(_split_blocks(blocks, layout, schema), _ROWS_PER_BATCH):
+        for field in layout.fields:
+            trimmed = pc.utf8_trim(rows[field.name], PADDING)
+            is_marker = pc.is_in(trimmed, pa.array(NULL_MARKERS + CODE_NULL_MARKERS if field.code else NULL_MARKERS))
+            cleaned = pc.if_else(is_marker, pa.scalar(None, pa.string()), trimmed)
+            rows = rows.set_column(schema.get_field_index(field.name), field.name, cleaned)
+        yield from rows.to_batches()
+
+
 def _split_blocks(
     batches: Iterator[pa.RecordBatch], layout: Layout, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

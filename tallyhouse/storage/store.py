@@ -107,8 +107,7 @@ class Draft(Store):
         return self
 
     def __exit__(self, *_error: object) -> None:
-        for folder in self._uncommitted:
-            folder.remove()
+        self.discard()
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -151,6 +150,11 @@ class Draft(Store):
         self._uncommitted = []
         self.root.write(f"versions/{self.version:010d}.json", [listing.encode()])
 
+    def discard(self) -> None:
+        """Remove the folders that this draft wrote and has not committed."""
+        while self._uncommitted:
+            self._uncommitted.pop().remove()
+
     def _new_folder(self, parent_uri: str, prefix: str) -> NewFolder:
         folder = NewFolder(parent_uri, prefix)
         self._uncommitted.append(folder)
