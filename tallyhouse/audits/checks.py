@@ -26,9 +26,13 @@ def section_balance(warehouse: Warehouse) -> DataFrame:
     votes = warehouse["section_votes"].groupBy(*keys).agg(F.sum("qt_votos").alias("votes"))
     totals = warehouse["section_totals"].selectExpr(*keys, "bigint(qt_comparecimento) AS turnout")
     # Two one-sided joins, because a hot key of a full outer join cannot be split.
-    compared = stack([join_summary(totals, votes, keys, "left"), votes.join(totals.select(*keys).distinct(), keys, "left_anti")])
+    compared = stack(
+        [join_summary(totals, votes, keys, "left"), votes.join(totals.select(*keys).distinct(), keys, "left_anti")]
+    )
     expected = F.zeroifnull("turnout") * warehouse.config.votes_per_voter()
-    unbalanced = compared.select(*keys, "votes", "turnout", expected.alias("expected")).where("coalesce(votes, 0) != expected")
+    unbalanced = compared.select(*keys, "votes", "turnout", expected.alias("expected")).where(
+        "coalesce(votes, 0) != expected"
+    )
     return stack_as("rule", {"section_balance": unbalanced})
 
 
@@ -71,7 +75,11 @@ def value_domains(warehouse: Warehouse) -> DataFrame:
             tests[OFFICE] = ~warehouse.config.covers_office()
         offending = F.array(*(F.when(test, name) for name, test in tests.items()))
         kept = [name for name in (*PERIOD, OFFICE) if name in layout.columns]
-        return warehouse[layout.table].where(reduce(or_, tests.values())).select(F.explode(offending).alias("column_name"), *kept)
+        return (
+            warehouse[layout.table]
+            .where(reduce(or_, tests.values()))
+            .select(F.explode(offending).alias("column_name"), *kept)
+        )
 
     found = stack_as("table_name", {layout.table: offences(layout) for layout in STAGED if layout.count_columns})
     labelled = found.where("column_name IS NOT NULL").selectExpr(
@@ -104,13 +112,17 @@ def section_candidates(warehouse: Warehouse) -> DataFrame:
 
 def completeness(warehouse: Warehouse) -> DataFrame:
     """States absent from a first round, and municipalities without section rows for an office of their state."""
-    found = stack_as("rule", {"sections_missing": _missing_sections(warehouse), "state_missing": _missing_states(warehouse)})
+    found = stack_as(
+        "rule", {"sections_missing": _missing_sections(warehouse), "state_missing": _missing_states(warehouse)}
+    )
     return found.select("rule", *contest(MUNICIPALITY), "table_name")
 
 
 def shares_total(warehouse: Warehouse) -> DataFrame:
     """Majoritarian contests, of a state or of the nation, whose candidates' shares don't total 100."""
-    national = warehouse.results_national(labels=()).withColumns({"sg_uf": F.lit(WHOLE_COUNTRY), OFFICE: F.lit(PRESIDENT)})
+    national = warehouse.results_national(labels=()).withColumns(
+        {"sg_uf": F.lit(WHOLE_COUNTRY), OFFICE: F.lit(PRESIDENT)}
+    )
     shares = stack([warehouse.results_state(labels=()).where(is_majoritarian()), national])
     totals = shares.groupBy(*contest(STATE)).agg(F.sum("share").alias("share_total"))
     return stack_as("rule", {"shares_total": totals.where(F.abs(F.col("share_total") - 100) > SHARE_TOLERANCE)})
@@ -140,14 +152,18 @@ def level_sums(warehouse: Warehouse) -> DataFrame:
     measures = stack_as(
         "subject",
         {
-            "votes": stack_as("level", votes).unpivot(["level", *contest(MUNICIPALITY), "sq_candidato"], "votes", "measure", "value"),
+            "votes": stack_as("level", votes).unpivot(
+                ["level", *contest(MUNICIPALITY), "sq_candidato"], "votes", "measure", "value"
+            ),
             "turnout": warehouse.turnout_at(*votes).unpivot(
                 ["level", *contest(MUNICIPALITY)], ["eligible", "turnout", "abstentions"], "measure", "value"
             ),
         },
     )
     # A municipality's value is the parent of its zones and a child of its state.
-    compared_at = "CASE level WHEN 'zone' THEN array('municipality') WHEN 'state' THEN array('state') ELSE array('municipality', 'state') END"
+    compared_at = """CASE level WHEN 'zone' THEN array('municipality')
+                                WHEN 'municipality' THEN array('municipality', 'state')
+                                ELSE array('state') END"""
     return (
         measures.withColumn("parent_level", F.explode(F.expr(compared_at)))
         .withColumn("cd_municipio", F.expr("if(parent_level = 'state', NULL, cd_municipio)"))
@@ -163,7 +179,11 @@ def level_sums(warehouse: Warehouse) -> DataFrame:
 
 def party_total(warehouse: Warehouse) -> DataFrame:
     """Municipal contests in which the parties' votes don't add up to the valid votes."""
-    totals = warehouse.municipal_parties().groupBy(*contest(MUNICIPALITY)).agg(*sum_each(["votes"]), *min_each(["valid_votes"]))
+    totals = (
+        warehouse.municipal_parties()
+        .groupBy(*contest(MUNICIPALITY))
+        .agg(*sum_each(["votes"]), *min_each(["valid_votes"]))
+    )
     return stack_as("rule", {"party_total": totals.where("votes != valid_votes")})
 
 

@@ -81,7 +81,9 @@ def run_quality_gate(warehouse: Warehouse, gate: Sequence[Check] = CHECKS) -> Qu
     # A rule that a check reports without declaring it blocks, rather than passing unseen.
     severities = {rule: severity for check in gate for rule, severity in check.severities.items()}
     severities |= dict.fromkeys(found.keys() - severities.keys(), ERROR)
-    return QualityReport([RuleResult(rule, severity, *found.get(rule, (0, []))) for rule, severity in severities.items()])
+    return QualityReport(
+        [RuleResult(rule, severity, *found.get(rule, (0, []))) for rule, severity in severities.items()]
+    )
 
 
 def _violations(check: Check, warehouse: Warehouse) -> DataFrame:

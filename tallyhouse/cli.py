@@ -10,9 +10,10 @@ from tallyhouse import queries
 from tallyhouse.audits.quality_gate import run_quality_gate
 from tallyhouse.audits.release_privacy import audit_release_folder
 from tallyhouse.audits.table_privacy import audit_store
-from tallyhouse.config import DEFAULT_CONFIG, ROUNDS
+from tallyhouse.config import DEFAULT_CONFIG, ROUNDS, ElectionConfig
 from tallyhouse.plans.election import NotPublished, run_election
 from tallyhouse.runtime import session_builder
+from tallyhouse.sources.raw_files import DownloadFolder
 from tallyhouse.sources.tables import ParquetFolder
 from tallyhouse.storage.store import Store
 from tallyhouse.streaming.archive_totals import start_archive_totals
@@ -29,7 +30,10 @@ SHOWN_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "year" in options and options.year not in options.config.years:
+        parser.error(f"--year must be one of {options.config.years}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     return 0 if options.command(session_builder().getOrCreate(), options) else 1
@@ -40,9 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="take one election from its archives to a published release")
-    run.add_argument("--year", type=int, choices=DEFAULT_CONFIG.years, required=True)
+    run.add_argument("--year", type=int, required=True)
     run.add_argument("--round", type=int, choices=ROUNDS, required=True)
-    run.add_argument("--data", required=True, help="folder with source_files and name_overrides")
+    inputs = run.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--data", help="folder with the tables source_files and name_overrides")
+    inputs.add_argument("--downloads", help="folder with the downloaded files themselves")
     run.add_argument("--store", required=True)
     run.add_argument("--generated-at", help="the manifest's time; by default, now")
     run.set_defaults(command=_run)
@@ -50,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", help="apply the quality gate and the privacy audits to a store")
     audit.add_argument("--store", required=True)
     audit.set_defaults(command=_audit)
+    for command in (run, audit):
+        command.add_argument("--config", type=ElectionConfig.from_file, default=DEFAULT_CONFIG, help="calendar as JSON")
 
     query = commands.add_parser("query", help="show or save a ready-made query")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
@@ -67,8 +75,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
+    inputs = ParquetFolder(spark, options.data) if options.data else DownloadFolder(spark, options.downloads)
     try:
-        run_election(ParquetFolder(spark, options.data), options.store, options.year, options.round, options.generated_at)
+        run_election(inputs, options.store, options.year, options.round, options.generated_at, options.config)
     except NotPublished as failure:
         print(failure)
         if failure.report.evidence is not None:
@@ -83,11 +92,11 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
     if store.release is None:
         print(f"{options.store} holds no published election")
         return False
-    quality = run_quality_gate(Warehouse(store))
-    findings = [audit_store(store), audit_release_folder(spark, store.release.uri)]
-    for report in (quality.as_table(spark), *findings):
-        _show(report)
-    return quality.passed and all(found.isEmpty() for found in findings)
+    quality = run_quality_gate(Warehouse(store, options.config))
+    tables, release = audit_store(store), audit_release_folder(spark, store.release.uri)
+    for rows in (quality.as_table(spark), tables.findings, release.findings):
+        _show(rows)
+    return quality.passed and tables.passed and release.passed
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:

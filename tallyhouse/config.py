@@ -1,7 +1,9 @@
 """Which elections and offices the library handles."""
 
+import json
 from dataclasses import dataclass
-from typing import NamedTuple
+from pathlib import Path
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +48,16 @@ class ElectionConfig:
     offices: tuple[int, ...] = MAJORITARIAN + PROPORTIONAL
     expected_states: tuple[str, ...] = ()
 
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """Read a JSON object with any of the fields, such as `{"years": [2026, 2030]}`."""
+        fields = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(**{name: tuple(values) for name, values in fields.items()})
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.offices) - {office.code for office in OFFICES}:
+            raise ValueError(f"Unknown offices: {sorted(unknown)}")
+
     @property
     def periods(self) -> list[Period]:
         """Every round of every year, in time order."""

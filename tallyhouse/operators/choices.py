@@ -123,7 +123,9 @@ def zone_leaders(zone_choices: DataFrame, municipal_choices: DataFrame, podium:
     return stack_as("level", levels).select("level", *contest(ZONE), "list_order", "nr_votavel", "votes", "share")
 
 
-def municipality_deputies(municipal_choices: DataFrame, candidate_votes: DataFrame, zone_totals: DataFrame) -> DataFrame:
+def municipality_deputies(
+    municipal_choices: DataFrame, candidate_votes: DataFrame, zone_totals: DataFrame
+) -> DataFrame:
     """The deputy candidates of each municipality's named choices, with their official status in the state."""
     on_ballot = [*contest(STATE), "nr_votavel"]
     running = candidate_votes.where(is_proportional()).withColumnRenamed("nr_candidato", "nr_votavel")

@@ -70,7 +70,9 @@ def crosswalk_suggestions(crosswalk: DataFrame, gazetteer: DataFrame, count: int
     One without any similar name gets a single row with `list_order` 0.
     """
     unmatched = materialise(
-        crosswalk.where("cd_ibge IS NULL").select(*MUNICIPALITY, "nm_municipio", name_key("nm_municipio").alias("name_key"))
+        crosswalk.where("cd_ibge IS NULL").select(
+            *MUNICIPALITY, "nm_municipio", name_key("nm_municipio").alias("name_key")
+        )
     )
     entries = gazetteer.select(
         "sg_uf", name_key("nm_municipio").alias("known"), "cd_ibge", F.col("nm_municipio").alias("gazetteer_name")
@@ -87,7 +89,9 @@ def crosswalk_suggestions(crosswalk: DataFrame, gazetteer: DataFrame, count: int
     )
 
 
-def municipality_directory(gazetteer: DataFrame, geometries: DataFrame, crosswalk: DataFrame, term: str = "") -> DataFrame:
+def municipality_directory(
+    gazetteer: DataFrame, geometries: DataFrame, crosswalk: DataFrame, term: str = ""
+) -> DataFrame:
     """Each state's municipalities in alphabetical order, with or without a polygon.
 
     `matches` tells whether a name contains `term`, ignoring case and accents.

@@ -139,7 +139,9 @@ def local_areas_won(local_votes: DataFrame) -> DataFrame:
     return leading.groupBy("level", *contest(MUNICIPALITY), "nr_votavel").agg(F.count("*").alias("areas_won"))
 
 
-def local_rate_bands(places: DataFrame, section_totals: DataFrame, config: ElectionConfig = DEFAULT_CONFIG) -> DataFrame:
+def local_rate_bands(
+    places: DataFrame, section_totals: DataFrame, config: ElectionConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Banded rates of sections, mapped places, neighbourhoods and municipalities.
 
     On these local maps blank and void votes are percentages of turnout, even with two votes per voter.

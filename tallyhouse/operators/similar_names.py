@@ -20,7 +20,9 @@ def similar_names(sought: DataFrame, known: DataFrame) -> DataFrame:
     """
     # A known name is cut once for every edit limit that a partner of any length can bring.
     limits = "sequence(int(2 * length(known) div 5), int(2 * length(known) div 3))"
-    cuts = _distinct_names(known, "known").selectExpr("*", "length(known) AS known_length", f"explode({limits}) AS max_edits")
+    cuts = _distinct_names(known, "known").selectExpr(
+        "*", "length(known) AS known_length", f"explode({limits}) AS max_edits"
+    )
     pieces = _each_piece(cuts).selectExpr("*", "substr(known, start + 1, size) AS piece")
 
     lengths = "sequence(int((3 * length(sought) + 4) div 5), int(5 * length(sought) div 3))"
@@ -41,7 +43,12 @@ def similar_names(sought: DataFrame, known: DataFrame) -> DataFrame:
         pieces.select(*_PIECE_KEY, "known")
         .join(probes.select(*_PIECE_KEY, "sought").hint("merge"), _PIECE_KEY)
         .where("levenshtein(sought, known) <= max_edits")
-        .selectExpr("sg_uf", "sought", "known", "1 - levenshtein(sought, known) / greatest(length(sought), known_length) AS similarity")
+        .selectExpr(
+            "sg_uf",
+            "sought",
+            "known",
+            "1 - levenshtein(sought, known) / greatest(length(sought), known_length) AS similarity",
+        )
         .distinct()
     )
 

@@ -23,7 +23,7 @@ from tallyhouse.keys import Period
 from tallyhouse.plans import load
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.plans.publish import write_release
-from tallyhouse.runtime import materialise, run_concurrently
+from tallyhouse.runtime import run_concurrently
 from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE, of_sources
 from tallyhouse.sources.layouts import CANDIDATE_VOTES, STAGED
 from tallyhouse.sources.tables import Tables
@@ -95,7 +95,9 @@ def run_elections(
             yield report
 
 
-def _attempt(period: Period, intake: load.Intake, name_overrides: DataFrame, draft: Draft, generated_at: str) -> RunReport:
+def _attempt(
+    period: Period, intake: load.Intake, name_overrides: DataFrame, draft: Draft, generated_at: str
+) -> RunReport:
     status = intake.status(period)
     if status is not load.LoadStatus.LOADED:
         return RunReport(period, Outcome(status), evidence=intake.faults.where(F.col("ano") == period.year))
@@ -104,20 +106,18 @@ def _attempt(period: Period, intake: load.Intake, name_overrides: DataFrame, dra
     refresh_marts(draft, config=intake.config)
 
     warehouse = Warehouse(draft, intake.config)
-    quality, findings = run_concurrently(
-        draft.spark, [lambda: run_quality_gate(warehouse), lambda: materialise(audit_store(draft))]
-    )
+    quality, privacy = run_concurrently(draft.spark, [lambda: run_quality_gate(warehouse), lambda: audit_store(draft)])
     if not quality.passed:
         violated = quality.as_table(draft.spark).where("violations > 0")
         return RunReport(period, Outcome.REJECTED, quality.failed_rules, quality, violated)
-    if not findings.isEmpty():
-        return RunReport(period, Outcome.LEAK, quality=quality, evidence=findings)
+    if not privacy.passed:
+        return RunReport(period, Outcome.LEAK, quality=quality, evidence=privacy.findings)
 
     release = write_release(warehouse, draft, generated_at)
     if release.removed_periods:
         return RunReport(period, Outcome.REJECTED, ["removed_periods"], quality)
-    if release.leaks:
-        return RunReport(period, Outcome.LEAK, quality=quality, evidence=release.findings)
+    if not release.privacy.passed:
+        return RunReport(period, Outcome.LEAK, quality=quality, evidence=release.privacy.findings)
     return RunReport(period, Outcome.PUBLISHED, quality=quality)
 
 

@@ -1,15 +1,19 @@
 """Extracting one municipality's section-level data from the national tables."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count
+from tallyhouse.functions.columns import among, row_count
 from tallyhouse.functions.text import fold
 from tallyhouse.keys import MUNICIPALITY, PERIOD, in_period
 from tallyhouse.operators.frames import broadcast_if_small, stack_as
 from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.store import Draft, Store
 
+log = logging.getLogger(__name__)
+
 SLICED_TABLES = ("section_votes", "section_totals", "polling_places")
 RESOLUTION = "focus_resolution"
 
@@ -24,7 +28,9 @@ def resolve_municipality(zone_totals: DataFrame, state: str, name: str) -> DataF
         *PERIOD, *(F.when(in_state, F.col(key)).alias(key) for key in ("cd_municipio", "nm_municipio"))
     ).distinct()
     code = F.when(fold("nm_municipio") == fold(F.lit(name)), F.col("cd_municipio"))
-    found = spellings.groupBy(*PERIOD).agg(F.count_distinct(code).cast("int").alias("matches"), F.min(code).alias("code"))
+    found = spellings.groupBy(*PERIOD).agg(
+        F.count_distinct(code).cast("int").alias("matches"), F.min(code).alias("code")
+    )
     return found.select(
         *PERIOD,
         "matches",
@@ -37,20 +43,29 @@ def resolve_municipality(zone_totals: DataFrame, state: str, name: str) -> DataF
 def extract_municipality(draft: Draft, national: Tables, state: str, name: str) -> None:
     """Store the municipality's unchanged rows of the three section-level tables, and how it was resolved."""
     resolved = broadcast_if_small(resolve_municipality(national.table("zone_totals"), state, name))
-    # At most one code per period. As literals they reach the scan and skip the other row groups.
-    codes = [row["cd_municipio"] for row in resolved.where("error IS NULL").collect()]
-    nearby = (F.col("sg_uf") == state) & F.col("cd_municipio").isin(codes)
+    periods = resolved.collect()
+    for period in periods:
+        if period["error"]:
+            log.error("%s/%s in %d/%d: %s", state, name, period["ano"], period["turno"], period["error"])
+    # As literals, the few codes reach the scan and skip the row groups of other municipalities.
+    nearby = (F.col("sg_uf") == state) & among(
+        "cd_municipio", {row["cd_municipio"] for row in periods if not row["error"]}
+    )
     slices = {}
     for table_name in SLICED_TABLES:
         table = national.table(table_name)
-        slices[table_name] = table.where(nearby).join(resolved, in_period(MUNICIPALITY), "left_semi").select(*table.columns)
+        slices[table_name] = (
+            table.where(nearby).join(resolved, in_period(MUNICIPALITY), "left_semi").select(*table.columns)
+        )
     draft.replace_all(slices | {RESOLUTION: resolved})
 
 
 def extract_summary(store: Store) -> DataFrame:
     """The rows and distinct sections of each stored slice, per period."""
     keys = [*PERIOD, "table_name"]
-    rows = stack_as("table_name", {name: store.table(name).select(*PERIOD, "nr_zona", "nr_secao") for name in SLICED_TABLES})
+    rows = stack_as(
+        "table_name", {name: store.table(name).select(*PERIOD, "nr_zona", "nr_secao") for name in SLICED_TABLES}
+    )
     counts = rows.groupBy(*keys).agg(row_count(), F.count_distinct("nr_zona", "nr_secao").alias("sections"))
     return (
         store.table(RESOLUTION)

@@ -36,7 +36,9 @@ class Intake:
     Use it in a `with` block, which parses on entry and removes the scratch tables on exit.
     """
 
-    def __init__(self, downloads: DataFrame, layouts: Sequence[Layout] = STAGED, config: ElectionConfig = DEFAULT_CONFIG):
+    def __init__(
+        self, downloads: DataFrame, layouts: Sequence[Layout] = STAGED, config: ElectionConfig = DEFAULT_CONFIG
+    ):
         self.spark = downloads.sparkSession
         self.downloads = downloads
         self.layouts = layouts
@@ -67,7 +69,9 @@ class Intake:
     def fallback_use(self) -> DataFrame:
         """Per table, the periods and municipalities whose presidential rows came from the national file."""
         with_fallback = [layout for layout in self.layouts if layout.national_fallback]
-        return stack_as("table_name", {layout.table: conform.fallback_use(self._kept(layout)) for layout in with_fallback})
+        return stack_as(
+            "table_name", {layout.table: conform.fallback_use(self._kept(layout)) for layout in with_fallback}
+        )
 
     def status(self, period: Period) -> LoadStatus:
         """Whether a period may be loaded: its year has no faulty archive, and it has candidate votes."""
@@ -117,8 +121,9 @@ class Intake:
 
 
 def import_staged(draft: Draft, tables: Tables) -> None:
-    """Copy existing staged tables into the store, by period and with their declared columns only."""
-    draft.replace_all({layout.table: tables.table(layout.table).select(*layout.columns) for layout in STAGED})
+    """Copy the staged tables that the store lacks into it, by period and with their declared columns only."""
+    absent = [layout for layout in STAGED if layout.table not in draft]
+    draft.replace_all({layout.table: tables.table(layout.table).select(*layout.columns) for layout in absent})
 
 
 def load_table(draft: Draft, downloads: DataFrame, layout: Layout, config: ElectionConfig = DEFAULT_CONFIG) -> None:
@@ -149,7 +154,9 @@ def replace_periods(
         files = intake.used_files if other_files is None else stack([intake.used_files, fingerprints(other_files)])
         tables = {layout.table: intake.rows(layout) for layout in intake.layouts}
         tables |= {"lineage": lineage(files, loaded), "load_summary": intake.summary(loaded)}
-        run_concurrently(draft.spark, [partial(draft.replace_periods, name, rows, loaded) for name, rows in tables.items()])
+        run_concurrently(
+            draft.spark, [partial(draft.replace_periods, name, rows, loaded) for name, rows in tables.items()]
+        )
     return statuses
 
 

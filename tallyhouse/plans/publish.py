@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.audits.release_privacy import audit_release_folder
+from tallyhouse.audits.table_privacy import PrivacyReport
 from tallyhouse.documents import (
     history,
     manifest,
@@ -45,16 +46,15 @@ BUILDERS = {
 
 
 class Release(NamedTuple):
-    """A written release. `files` has each path's kind, size and hash, and `findings` its masked privacy findings."""
+    """A written release. `files` has each path's kind, size and hash."""
 
     files: DataFrame
-    findings: DataFrame
-    leaks: bool
+    privacy: PrivacyReport
     removed_periods: list[str]
 
     @property
     def publishable(self) -> bool:
-        return not self.leaks and not self.removed_periods
+        return self.privacy.passed and not self.removed_periods
 
 
 def publish_release(warehouse: Warehouse, store_root: str | os.PathLike, generated_at: str) -> Release:
@@ -86,8 +86,9 @@ def write_release(warehouse: Warehouse, draft: Draft, generated_at: str) -> Rele
     )
     manifest_file = write_files(stack([about_data, manifest.describe_files(stack(written))]), folder)
     files = stack_as("kind", dict(zip(BUILDERS, written, strict=True)) | {"manifest": manifest_file})
-    findings = materialise(audit_release_folder(spark, folder.uri).drop("release_id"))
-    return Release(files.select("path", "kind", "size_bytes", "sha256"), findings, not findings.isEmpty(), removed)
+    return Release(
+        files.select("path", "kind", "size_bytes", "sha256"), audit_release_folder(spark, folder.uri), removed
+    )
 
 
 def _periods_lost(earlier: Folder, warehouse: Warehouse) -> list[str]:

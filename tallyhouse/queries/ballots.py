@@ -13,7 +13,9 @@ def ballot_report_scan(spark: SparkSession, data_dir: str, output: str | None =
     """Store the vote entries of all reports as `report_votes`, and the other reports as `unreadable_reports`."""
     decoded = materialise(_decoded(spark, data_dir))
     with updating(spark, output) as store:
-        store.replace_all({"report_votes": ballots.report_votes(readable(decoded)), "unreadable_reports": unreadable(decoded)})
+        store.replace_all(
+            {"report_votes": ballots.report_votes(readable(decoded)), "unreadable_reports": unreadable(decoded)}
+        )
     return store.table("report_votes")
 
 

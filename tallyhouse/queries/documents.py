@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.documents import history, map_layer, mesh, municipality, national, sections, state, state_detail
 from tallyhouse.documents.shapes import Documents
-from tallyhouse.queries.outputs import output_uri, updating
+from tallyhouse.queries.outputs import output_uri, save_report
 from tallyhouse.sources.meshes import mesh_faults
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
@@ -51,8 +51,7 @@ def doc_history(spark: SparkSession, data_dir: str, output: str | None = None) -
 def mesh_attributes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The valid meshes with each polygon's code, name and state. Invalid files go to the table `mesh_faults`."""
     output = output_uri(spark, output, "meshes")
-    with updating(spark, output) as store:
-        store.replace("mesh_faults", mesh_faults(Warehouse.of_folder(spark, data_dir)["source_files"]))
+    save_report("mesh_faults", mesh_faults(Warehouse.of_folder(spark, data_dir)["source_files"]), output)
     return _write(mesh.build, spark, data_dir, output)
 
 
@@ -62,7 +61,9 @@ def winner_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_layer.winner_dictionary(warehouse, map_layer.area_visits(warehouse))
 
 
-def _write(build: Callable[[Warehouse], Documents], spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+def _write(
+    build: Callable[[Warehouse], Documents], spark: SparkSession, data_dir: str, output: str | None
+) -> DataFrame:
     documents = build(Warehouse.of_folder(spark, data_dir))
     write_files(documents.pieces, Folder(output_uri(spark, output, "documents")))
     return documents.rows

@@ -10,7 +10,7 @@ from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import PERIOD
 from tallyhouse.operators.frames import stack, stack_as
 from tallyhouse.plans import focus, load
-from tallyhouse.queries.outputs import output_uri, updating
+from tallyhouse.queries.outputs import output_uri, save_report, updating
 from tallyhouse.runtime import materialise
 from tallyhouse.sources import conform, layouts
 from tallyhouse.sources.archives import extract_archives
@@ -36,11 +36,14 @@ def archive_scan(spark: SparkSession, data_dir: str, output: str | None = None)
     return extract_archives(_downloads(spark, data_dir), output_uri(spark, output, "members")).drop("extracted_to")
 
 
-def source_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything in the CSV archives that must stop a load, and absent optional sources."""
+def source_faults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Everything in the CSV archives that must stop a load, and absent optional sources.
+
+    The stored table `source_faults` also has a `message` that names a missing column's accepted headers.
+    """
     downloads = _downloads(spark, data_dir)
     found = stack(conform.faults(conform.read_records(downloads, layout), layout) for layout in layouts.STAGED)
-    return found.drop("message")
+    return save_report("source_faults", found, output).drop("message")
 
 
 def geography_faults(spark: SparkSession, data_dir: str) -> DataFrame:

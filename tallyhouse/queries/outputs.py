@@ -1,17 +1,24 @@
 """Where the ready-made jobs write."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.storage.folders import folder_uri
 from tallyhouse.storage.store import Draft
 
+log = logging.getLogger(__name__)
+
 
 def output_uri(spark: SparkSession, output: str | None, purpose: str) -> str:
-    return folder_uri(spark, output) if output else scratch_folder(spark, purpose)
+    if output:
+        return folder_uri(spark, output)
+    uri = scratch_folder(spark, purpose)
+    log.info("Writing to %s", uri)
+    return uri
 
 
 @contextmanager
@@ -20,3 +27,10 @@ def updating(spark: SparkSession, output: str | None) -> Iterator[Draft]:
     with Draft(spark, output_uri(spark, output, "store")) as draft:
         yield draft
         draft.commit()
+
+
+def save_report(name: str, rows: DataFrame, output: str | None) -> DataFrame:
+    """Keep a job's side report as a table of the store at `output`, and return it as stored."""
+    with updating(rows.sparkSession, output) as store:
+        store.replace(name, rows)
+    return store.table(name)

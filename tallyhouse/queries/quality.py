@@ -71,7 +71,7 @@ def privacy_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in any column of the staged and geography tables, masked. No rows means a pass."""
     folder = ParquetFolder(spark, data_dir)
     names = [*(layout.table for layout in STAGED), "gazetteer", "name_overrides"]
-    return audit_tables({name: folder.table_as_stored(name) for name in names})
+    return audit_tables({name: folder.table_as_stored(name) for name in names}).findings
 
 
 def duplicate_party_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,9 @@ def duplicate_party_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many municipalities, zones, sections and places each election covers."""
     warehouse = Warehouse.of_folder(spark, data_dir)
-    return profiles.coverage_profile(warehouse["candidate_votes"], warehouse["section_votes"], warehouse["polling_places"])
+    return profiles.coverage_profile(
+        warehouse["candidate_votes"], warehouse["section_votes"], warehouse["polling_places"]
+    )
 
 
 def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

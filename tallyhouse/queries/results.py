@@ -47,7 +47,9 @@ def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading deputy candidates of each municipality and zone, and the nation's top three for president."""
     warehouse = Warehouse.of_folder(spark, data_dir)
     return results.top_candidates(
-        warehouse.results_national(labels=()), warehouse.results_municipality(labels=()), warehouse.results_zone(labels=())
+        warehouse.results_national(labels=()),
+        warehouse.results_municipality(labels=()),
+        warehouse.results_zone(labels=()),
     )
 
 

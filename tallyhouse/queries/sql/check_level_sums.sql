@@ -1,6 +1,7 @@
 -- uses: results_state, results_municipality, results_zone, turnout_levels
 WITH counts AS (
-    UNPIVOT (SELECT level, ano, turno, sg_uf, cd_municipio, cd_cargo, eligible, turnout, abstentions FROM turnout_levels)
+    UNPIVOT (
+        SELECT level, ano, turno, sg_uf, cd_municipio, cd_cargo, eligible, turnout, abstentions FROM turnout_levels)
     ON eligible, turnout, abstentions INTO NAME measure VALUE parent)
 SELECT rule, ano, turno, sg_uf, cd_municipio, cd_cargo, sq_candidato, coalesce(measure, 'votes') AS measure,
        child, parent, child - parent AS difference

@@ -22,6 +22,8 @@ LEFT JOIN (
 ) USING (ano, turno, sg_uf, cd_municipio, neighbourhood)
 LEFT JOIN (
     SELECT ano, turno, sg_uf, cd_municipio, neighbourhood, list(nr_secao ORDER BY nr_secao) AS numbers
-    FROM (SELECT DISTINCT ano, turno, sg_uf, cd_municipio, neighbourhood, nr_zona, nr_local_votacao, nr_secao FROM counts)
+    FROM (
+        SELECT DISTINCT ano, turno, sg_uf, cd_municipio, neighbourhood, nr_zona, nr_local_votacao, nr_secao
+        FROM counts)
     GROUP BY ALL
 ) USING (ano, turno, sg_uf, cd_municipio, neighbourhood)

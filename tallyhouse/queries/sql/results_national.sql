@@ -9,5 +9,6 @@ FROM (
     FROM counted_candidate_votes SEMI JOIN configured_zone_totals USING (ano, turno, sg_uf, cd_cargo)
     WHERE cd_cargo = 1 GROUP BY ALL)
 JOIN (
-    SELECT ano, turno, sum(valid_votes)::BIGINT AS valid_votes FROM configured_zone_totals WHERE cd_cargo = 1 GROUP BY ALL
+    SELECT ano, turno, sum(valid_votes)::BIGINT AS valid_votes
+    FROM configured_zone_totals WHERE cd_cargo = 1 GROUP BY ALL
 ) USING (ano, turno)

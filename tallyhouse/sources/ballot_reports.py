@@ -113,7 +113,9 @@ def _decode(content: bytes) -> tuple | None:
         report = _Items(_Items(content).nested(0).octets(4)).nested(0)
         identity = report.nested(3)
         zone = identity.nested(identity.find(0))
-        section = [items.integer(items.find(tag)) for items, tag in ((zone, 0), (zone, 1), (identity, 1), (identity, 2))]
+        section = [
+            items.integer(items.find(tag)) for items, tag in ((zone, 0), (zone, 1), (identity, 1), (identity, 2))
+        ]
         results = [
             (election.integer(0), election.integer(1), result.integer(1), list(map(_office, result.each(2))))
             for election in report.each(8)

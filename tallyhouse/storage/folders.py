@@ -42,6 +42,9 @@ class Folder:
         entries = self._system.get_file_info(fs.FileSelector(self._locate(path), allow_not_found=True))
         return sorted(entry.base_name for entry in entries)
 
+    def has(self, path: str) -> bool:
+        return self._system.get_file_info(self._locate(path)).type != fs.FileType.NotFound
+
     def read(self, path: str) -> bytes:
         with self._system.open_input_stream(self._locate(path), compression=None) as stream:
             return stream.read()

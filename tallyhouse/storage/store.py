@@ -18,6 +18,7 @@ from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import PERIOD, Period
@@ -74,11 +75,21 @@ class Store:
     def table(self, name: str) -> DataFrame:
         """A stored table. Filters on year and round prune its partitions."""
         schema = self._tables[name].schema
-        empty = literal_table(self.spark, [], schema)
         if not self._listed(name):
-            return empty
+            return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self._table_uri(name))
-        return reader.parquet(*self.folders(name)).select(*empty.columns)
+        return reader.parquet(*self.folders(name)).to(StructType.fromDDL(schema))
+
+    def superseded_folders(self) -> list[str]:
+        """The URIs of writes and releases that this version doesn't use.
+
+        The store never deletes them, since a running query may still read them. A retention job can,
+        while no other job is writing.
+        """
+        in_use = {f"tables/{name}/{folder.split('/')[0]}" for name in self.names for folder in self._listed(name)}
+        parents = ["releases", *(f"tables/{name}" for name in self.root.names("tables"))]
+        present = {f"{parent}/{child}" for parent in parents for child in self.root.names(parent)}
+        return [f"{self.root.uri}/{path}" for path in sorted(present - in_use - {f"releases/{self._release}"})]
 
     def require_schema(self, name: str, schema: str) -> None:
         """Refuse a stored table whose columns differ from `schema`. An absent table passes."""

@@ -44,7 +44,9 @@ def merge_archives(downloads: DataFrame, draft: Draft, config: ElectionConfig =
         )
     )
     kept = records.where("kept")
-    by_archive = kept.groupBy(*_CANDIDATE, "url").agg(F.sum("votes").alias("votes"), row_count(), F.lit(1).alias("archives"))
+    by_archive = kept.groupBy(*_CANDIDATE, "url").agg(
+        F.sum("votes").alias("votes"), row_count(), F.lit(1).alias("archives")
+    )
     run_concurrently(
         draft.spark,
         [

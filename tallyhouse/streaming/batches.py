@@ -36,7 +36,9 @@ class Inbox:
 
 
 def merge_stream(
-    spark: SparkSession, inbox: Inbox, schema: str, store_root: str | os.PathLike, merge: Callable[[DataFrame, Draft], None]
+    spark: SparkSession, inbox: Inbox, schema: str, store_root: str | os.PathLike, merge: Callable[
+        [DataFrame, Draft], None
+    ]
 ) -> StreamingQuery:
     """Start merging the inbox into a store of the job's own, which also keeps the stream's progress."""
     root = folder_uri(spark, store_root)

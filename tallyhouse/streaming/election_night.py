@@ -49,7 +49,9 @@ def current_reports(tally_store: Store) -> DataFrame:
     return one_report_per_section(tally_store.table(REPORTS))
 
 
-def _upsert_reports(reports: DataFrame, draft: Draft, move_totals: Callable[[DataFrame, Draft], None], latest: bool) -> None:
+def _upsert_reports(
+    reports: DataFrame, draft: Draft, move_totals: Callable[[DataFrame, Draft], None], latest: bool
+) -> None:
     decoded = materialise(decode_reports(reports))
     changes = materialise(_changes(readable(decoded), draft, latest))
     set_aside = unseen(unreadable(decoded).distinct(), draft, UNREADABLE, "report_id")
@@ -69,7 +71,9 @@ def _changes(arrived: DataFrame, draft: Draft, latest: bool) -> DataFrame:
     challengers = one_report_per_section(arrived, latest).withColumn("sign", F.lit(1))
     if REPORTS not in draft:
         return challengers
-    challenged = draft.table(REPORTS).join(arrived.select(*REPORTING_SECTION).distinct(), REPORTING_SECTION, "left_semi")
+    challenged = draft.table(REPORTS).join(
+        arrived.select(*REPORTING_SECTION).distinct(), REPORTING_SECTION, "left_semi"
+    )
     holders = one_report_per_section(challenged, latest).withColumn("sign", F.lit(-1))
     # A report that arrives again ties with its stored self, and the stored one stays.
     contest = Window.partitionBy(*REPORTING_SECTION).orderBy(*receipt_order(latest), "sign")
@@ -96,4 +100,6 @@ def _move_progress(changes: DataFrame, draft: Draft) -> None:
 
 def _with_running_totals(steps: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*PERIOD).orderBy("window_start")
-    return steps.where("sections > 0").withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in ("sections", "voters")})
+    return steps.where("sections > 0").withColumns(
+        {f"{name}_so_far": F.sum(name).over(so_far) for name in ("sections", "voters")}
+    )

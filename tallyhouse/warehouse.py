@@ -185,7 +185,9 @@ class Warehouse:
 
     @derived
     def place_directory(self) -> DataFrame:
-        return places.place_directory(self["section_votes"], self["section_totals"], self["polling_places"], self.config)
+        return places.place_directory(
+            self["section_votes"], self["section_totals"], self["polling_places"], self.config
+        )
 
     @derived
     def mapped_places(self) -> DataFrame:

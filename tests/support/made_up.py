@@ -6,7 +6,9 @@ import json
 import zipfile
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import literal_table
@@ -59,6 +61,14 @@ def warehouse(spark: SparkSession, **rows: list[dict]) -> Warehouse:
     return Warehouse(MadeUpTables(spark, **rows))
 
 
+def write_tables(spark: SparkSession, folder: Path, **rows: list[dict]) -> str:
+    """A new data folder with all input tables. Those that aren't given are empty."""
+    folder.mkdir()
+    for name in SCHEMAS:
+        pq.write_table(table(spark, name, rows.get(name, [])).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def tally(number: int, votes: int | None, **others) -> dict:
     """A candidate_votes row of the candidate with that ballot number."""
     party = int(str(number)[:2])
@@ -74,7 +84,10 @@ def tally(number: int, votes: int | None, **others) -> dict:
 
 def vote(number: int, votes: int | None, **others) -> dict:
     """A section_votes row. Numbers from 95 to 97 get no candidate id."""
-    return {"nr_votavel": number, "qt_votos": votes, "sq_candidato": None if 95 <= number <= 97 else 9000 + number} | others
+    return (
+        {"nr_votavel": number, "qt_votos": votes, "sq_candidato": None if 95 <= number <= 97 else 9000 + number}
+        | others
+    )
 
 
 def counts(eligible, turnout, abstentions=0, blank=0, void=0, **others) -> dict:
@@ -92,7 +105,10 @@ def zipped(members: dict[str, bytes | str]) -> bytes:
 
 
 def download(source: str, content: bytes | None, year: int | None = 2022, name: str = "a", **others) -> dict:
-    return {"url": f"https://files.example/{source}/{year}/{name}", "fonte": source, "ano": year, "content": content} | others
+    return (
+        {"url": f"https://files.example/{source}/{year}/{name}", "fonte": source, "ano": year, "content": content}
+        | others
+    )
 
 
 def csv_text(layout: Layout, rows: Iterable[dict]) -> str:
@@ -116,7 +132,11 @@ def strip_mesh(codes: list[int], name: str = "strip.json") -> dict:
     tops = [[[10 * i, 10], [10, 0]] for i in range(count)]
     bottoms = [[[10 * i, 0], [4, 0], [6, 0]] for i in range(count)]
     squares = [
-        {"type": "Polygon", "arcs": [[i, count + 1 + i, ~(i + 1), ~(2 * count + 1 + i)]], "properties": {"codarea": str(code)}}
+        {
+            "type": "Polygon",
+            "arcs": [[i, count + 1 + i, ~(i + 1), ~(2 * count + 1 + i)]],
+            "properties": {"codarea": str(code)},
+        }
         for i, code in enumerate(codes)
     ]
     topology = {
@@ -145,7 +165,9 @@ def clean_election(year: int = 2022, round_number: int = 1) -> dict[str, list[di
             tables["zone_totals"].append(counts(100, 80, 20, 4, 6, qt_votos_validos=70, **race))
         for party, votes in ((10, first), (20, second)):
             totals = {"qt_votos_nominais_validos": votes, "qt_votos_legenda_validos": 0}
-            tables["party_votes"].append(here | totals | {"cd_cargo": 6, "nr_partido": party, "sg_partido": f"P{party}"})
+            tables["party_votes"].append(
+                here | totals | {"cd_cargo": 6, "nr_partido": party, "sg_partido": f"P{party}"}
+            )
     tables["candidates"] = [period | {"sq_candidato": 9000 + n, "nr_candidato": n} for n in (10, 20, 1001, 2001)]
     tables["gazetteer"] = [
         {"cd_ibge": 501, "nm_municipio": "São Bento", "sg_uf": "AA"},
@@ -194,4 +216,8 @@ def report_bytes(section: int, turnout: int, offices: dict[int, list[tuple]], mu
 
 
 def report(report_id: int, minutes_after_close: int, content: bytes) -> dict:
-    return {"report_id": report_id, "received_at": POLLS_CLOSE + timedelta(minutes=minutes_after_close), "content": content}
+    return {
+        "report_id": report_id,
+        "received_at": POLLS_CLOSE + timedelta(minutes=minutes_after_close),
+        "content": content,
+    }

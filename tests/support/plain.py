@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 
-from tallyhouse.sources.layouts import Field, Layout
+from tallyhouse.sources.layouts import STAGED, Field, Layout
 
 MALFORMED = object()
 
@@ -48,7 +48,9 @@ def read_source(files: list[dict], layout: Layout) -> tuple[list[tuple[dict, str
             for column in missing:
                 faults[file["url"], name, "missing_column", column, file["ano"]] = 0
             for record in [] if missing else reader:
-                row = {field.name: _value(field, record[found[0]]) if found else None for field, found in headers.items()}
+                row = {
+                    field.name: _value(field, record[found[0]]) if found else None for field, found in headers.items()
+                }
                 bad = [column for column, value in row.items() if value is MALFORMED]
                 faults.update((file["url"], name, "bad_value", column, file["ano"]) for column in bad)
                 if not bad and _in_scope(row, file["ano"], layout):
@@ -56,6 +58,15 @@ def read_source(files: list[dict], layout: Layout) -> tuple[list[tuple[dict, str
     return kept, faults
 
 
+def failed_years(files: list[dict]) -> set[int]:
+    return {
+        year
+        for layout in STAGED
+        for _, _, fault, _, year in read_source(files, layout)[1]
+        if not (layout.optional and fault in ("absent", "no_member"))
+    }
+
+
 def staged_rows(files: list[dict], layout: Layout) -> list[dict]:
     kept, _ = read_source(files, layout)
     if not layout.national_fallback:
@@ -164,7 +175,10 @@ def _entry(fields: dict[int, bytes]) -> dict:
 
 
 def is_tax_id(digits: str) -> bool:
-    remainders = [sum(int(digit) * weight for digit, weight in zip(digits, range(n + 1, 1, -1), strict=False)) % 11 for n in (9, 10)]
+    remainders = [
+        sum(int(digit) * weight for digit, weight in zip(digits, range(n + 1, 1, -1), strict=False)) % 11
+        for n in (9, 10)
+    ]
     return len(set(digits)) > 1 and digits[9:] == "".join(str(0 if rest < 2 else 11 - rest) for rest in remainders)
 
 
@@ -201,7 +215,9 @@ def release_findings(files: list[dict]) -> set[tuple]:
             elif isinstance(value, dict):
                 waiting += [(f"{location}.{name}", name, item) for name, item in value.items()]
                 findings |= {(*where, f"{location}.{name}", "name", "") for name in value if has_personal_name(name)}
-            elif re.fullmatch(r"\$\.presidente\.candidatos\[\d+]\.foto", location) and file["path"].endswith("/brasil.json"):
+            elif re.fullmatch(r"\$\.presidente\.candidatos\[\d+]\.foto", location) and file["path"].endswith(
+                "/brasil.json"
+            ):
                 if re.fullmatch(rf"fotos/{file['path'].split('/')[0]}/\d+\.jpg", str(value)):
                     cited.add((file["release_id"], value))
     images = {(f["release_id"], f["path"]) for f in files if re.search(r"\.(jpe?g|png|webp|gif)$", f["path"].lower())}

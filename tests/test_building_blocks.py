@@ -46,13 +46,17 @@ def test_number_rows_across_ranges(spark, settings):
     sizes = {"large": 500, None: 40, "single": 1}
     rows = [(group, 1000 - place) for group, size in sizes.items() for place in range(size)]
     numbered = number_rows(literal_table(spark, rows, "name string, value int"), ["name"], ["value"])
-    assert set(values_of(numbered)) == {(group, value, value - 1000 + sizes[group], sizes[group]) for group, value in rows}
+    assert set(values_of(numbered)) == {
+        (group, value, value - 1000 + sizes[group], sizes[group]) for group, value in rows
+    }
 
 
 def test_similar_names_misses_no_pair(spark):
     draw = random.Random(2)
     short = ["".join(letters) for length in range(5) for letters in product("AB", repeat=length)]
-    sought, known = (short + ["".join(draw.choices("ABC", k=draw.randint(5, 16))) for _ in range(300)] for _ in range(2))
+    sought, known = (
+        short + ["".join(draw.choices("ABC", k=draw.randint(5, 16))) for _ in range(300)] for _ in range(2)
+    )
     all_pairs = """SELECT a, b, 1 - levenshtein(a, b) / greatest(len(a), len(b))
                    FROM (SELECT a, unnest($2) AS b FROM unnest($1) AS names(a))
                    WHERE a != '' AND 5 * levenshtein(a, b) <= 2 * greatest(len(a), len(b))"""

@@ -7,7 +7,11 @@ from tests.support.made_up import strip_mesh, table, tally, warehouse
 
 
 def entries(**names_by_state):
-    return [{"cd_ibge": code, "nm_municipio": name, "sg_uf": state} for state, names in names_by_state.items() for code, name in names.items()]
+    return [
+        {"cd_ibge": code, "nm_municipio": name, "sg_uf": state}
+        for state, names in names_by_state.items()
+        for code, name in names.items()
+    ]
 
 
 def strip(spark, states):
@@ -17,14 +21,26 @@ def strip(spark, states):
 
 
 def test_crosswalk_uses_the_latest_name_and_prefers_overrides(spark):
-    names = [(1, 2018, "NOME ANTIGO"), (1, 2022, "PAU D ARCO"), (1, 2026, None), (2, 2022, "Ipê"), (3, 2022, "GÊMEA"), (4, 2022, None)]
+    names = [
+        (1, 2018, "NOME ANTIGO"),
+        (1, 2022, "PAU D ARCO"),
+        (1, 2026, None),
+        (2, 2022, "Ipê"),
+        (3, 2022, "GÊMEA"),
+        (4, 2022, None),
+    ]
     data = warehouse(
         spark,
-        zone_totals=[{"cd_municipio": code, "ano": year, "nm_municipio": name} for code, year, name in names] + [{"sg_uf": "ZZ"}],
+        zone_totals=[{"cd_municipio": code, "ano": year, "nm_municipio": name} for code, year, name in names]
+        + [{"sg_uf": "ZZ"}],
         gazetteer=entries(AA={11: "Pau-d'Arco", 12: "Ipê", 13: "Gêmea", 14: "Gemea"}, BB={15: "Pau d'Arco"}),
-        name_overrides=[{"cd_ibge": 99, "nm_tse": "IPE"}, {"cd_ibge": 99, "nm_tse": "ipe"}, {"cd_ibge": 99, "sem_poligono": True}],
+        name_overrides=[
+            {"cd_ibge": 99, "nm_tse": "IPE"},
+            {"cd_ibge": 99, "nm_tse": "ipe"},
+            {"cd_ibge": 99, "sem_poligono": True},
+        ],
     )
-    assert values_of(data.municipality_crosswalk(), "cd_municipio", "cd_ibge", "gazetteer_name", "by_override", "no_polygon") == [
+    assert values_of(data.municipality_crosswalk().drop("sg_uf", "nm_municipio")) == [
         (1, 11, "Pau-d'Arco", False, False),
         (2, 99, None, True, True),
         (3, 13, "Gêmea", False, False),
@@ -36,7 +52,9 @@ def test_crosswalk_uses_the_latest_name_and_prefers_overrides(spark):
 def test_suggestions_are_the_best_three_of_the_same_state(spark):
     data = warehouse(
         spark,
-        zone_totals=[{"cd_municipio": code, "nm_municipio": name} for code, name in enumerate(["BRASOPOLIS", "QQQ", "--", None])],
+        zone_totals=[
+            {"cd_municipio": code, "nm_municipio": name} for code, name in enumerate(["BRASOPOLIS", "QQQ", "--", None])
+        ],
         gazetteer=entries(AA={9: "Brazópolis", 5: "Brazópolis", 7: "Brazopoles", 3: "Xrazopoles"}, BB={1: "Brasopoli"}),
     )
     suggestions = crosswalk.crosswalk_suggestions(data.municipality_crosswalk(), data["gazetteer"])
@@ -56,17 +74,26 @@ def test_extents_skip_unknown_codes(spark):
 
 def test_arcs_inside_a_state_are_no_boundary(spark):
     sides = geometry.boundary_arcs(*strip(spark, ["AA", "AA", "BB", None])).where("arc <= 4")
-    assert values_of(sides, "arc", "kind", "states") == [(0, "outline", ["AA"]), (2, "border", ["AA", "BB"]), (3, "border", ["", "BB"]), (4, "outline", [""])]
+    assert values_of(sides, "arc", "kind", "states") == [
+        (0, "outline", ["AA"]),
+        (2, "border", ["AA", "BB"]),
+        (3, "border", ["", "BB"]),
+        (4, "outline", [""]),
+    ]
 
 
 def test_one_states_outline_is_one_closed_line(spark):
-    ((arcs, points, closed),) = values_of(geometry.border_lines(geometry.boundary_arcs(*strip(spark, ["AA"] * 40))), "arcs", "points", "closed")
+    ((arcs, points, closed),) = values_of(
+        geometry.border_lines(geometry.boundary_arcs(*strip(spark, ["AA"] * 40))), "arcs", "points", "closed"
+    )
     assert closed and len(arcs) == 82 and len(set(map(tuple, points))) == len(points) - 1 == 122
 
 
 def test_zone_networks_follow_chains(spark):
     served = [(code, zone) for code in range(1, 30) for zone in (code, code + 1)] + [(50, 77)]
-    rows = [{"cd_municipio": code, "nr_zona": zone} for code, zone in served] + [{"sg_uf": "BB", "cd_municipio": 60, "nr_zona": 77}]
+    rows = [{"cd_municipio": code, "nr_zona": zone} for code, zone in served] + [
+        {"sg_uf": "BB", "cd_municipio": 60, "nr_zona": 77}
+    ]
     networks = regions.zone_networks(table(spark, "zone_totals", rows * 2))
     assert values_of(networks, "network", "municipalities", "zones") == [(1, 29, 30)] * 29 + [(50, 1, 1), (60, 1, 1)]
 
@@ -78,7 +105,19 @@ def test_another_winner_or_a_tie_splits_a_region(spark):
         source_files=[strip_mesh(list(range(6)))],
         gazetteer=entries(AA={code: f"M{code}" for code in range(6)}),
         zone_totals=[{"cd_municipio": code, "nm_municipio": f"M{code}"} for code in range(6)],
-        candidate_votes=[tally(10 + place, votes, cd_municipio=code) for code, pair in enumerate(results) for place, votes in enumerate(pair)],
+        candidate_votes=[
+            tally(10 + place, votes, cd_municipio=code)
+            for code, pair in enumerate(results)
+            for place, votes in enumerate(pair)
+        ],
+    )
+    found = regions.winner_regions(
+        data.municipal_winners(), crosswalk.map_codes(data.municipality_crosswalk()), data.mesh_geometries()
     )
-    found = regions.winner_regions(data.municipal_winners(), crosswalk.map_codes(data.municipality_crosswalk()), data.mesh_geometries())
-    assert values_of(found, "cd_municipio", "region", "region_size") == [(0, 0, 2), (1, 0, 2), (2, 2, 1), (3, 3, 1), (5, 5, 1)]
+    assert values_of(found, "cd_municipio", "region", "region_size") == [
+        (0, 0, 2),
+        (1, 0, 2),
+        (2, 2, 1),
+        (3, 3, 1),
+        (5, 5, 1),
+    ]

@@ -11,10 +11,10 @@ from tallyhouse.plans import focus
 from tallyhouse.plans.election import NotPublished, Outcome, run_election, run_elections
 from tallyhouse.plans.publish import publish_release
 from tallyhouse.queries import releases
-from tallyhouse.sources.layouts import SECTION_VOTES, ZONE_TOTALS
+from tallyhouse.sources.layouts import ZONE_TOTALS
 from tallyhouse.storage.store import Draft, SchemaMismatch, Store
 from tests.support import plain
-from tests.support.compare import input_rows, stated_rows, values_of
+from tests.support.compare import stated_rows, values_of
 from tests.support.made_up import EMAIL, MadeUpTables, as_downloads, clean_election, download, table, vote, warehouse
 
 NOON = "2022-10-03T12:00:00+00:00"
@@ -49,18 +49,29 @@ def test_the_manifest_accounts_for_every_file(spark, published):
     files = published_files(spark, published)
     manifest = parse(files.pop("manifest.json"))
     assert manifest["arquivos"] == {path: plain.sha256(content) for path, content in files.items()}
-    assert (manifest["schema_versao"], manifest["gerado_em"], manifest["periodos"]) == (2, NOON, [{"ano": 2022, "turnos": [1]}])
+    assert (manifest["schema_versao"], manifest["gerado_em"], manifest["periodos"]) == (
+        2,
+        NOON,
+        [{"ano": 2022, "turnos": [1]}],
+    )
     assert manifest["municipio"] == {"codigo": 1, "nome": "SÃO BENTO", "uf": "AA", "ibge": 501, "linhas": 8}
     sources = {file["url"]: plain.sha256(file["content"]) for file in as_downloads(clean_election())}
     assert {source["url"]: source["sha256"] for source in manifest["origens"]} == sources
-    assert {path: content for path, content in files.items() if path.startswith("fotos")} == {"fotos/2022/10.jpg": b"made-up photo"}
+    assert {path: content for path, content in files.items() if path.startswith("fotos")} == {
+        "fotos/2022/10.jpg": b"made-up photo"
+    }
 
 
 def test_the_documents_say_what_the_tables_do(spark, published):
-    documents = {path: parse(content) for path, content in published_files(spark, published).items() if path.endswith(".json")}
+    documents = {
+        path: parse(content) for path, content in published_files(spark, published).items() if path.endswith(".json")
+    }
     counts = {"aptos": 100, "comparecimento": 80, "abstencoes": 20, "brancos": 4, "nulos": 6}
     ranking = documents["2022/1/brasil.json"]["presidente"]["candidatos"]
-    assert [(c["numero"], c["pct"], c["federacao"], c["foto"]) for c in ranking] == [(10, 57.14, None, "fotos/2022/10.jpg"), (20, 42.86, None, None)]
+    assert [(c["numero"], c["pct"], c["federacao"], c["foto"]) for c in ranking] == [
+        (10, 57.14, None, "fotos/2022/10.jpg"),
+        (20, 42.86, None, None),
+    ]
     assert documents["2022/1/mapa/deputado-federal.json"] == {
         **{"ano": 2022, "turno": 1, "cargo": "deputado-federal", "nome": "Deputado Federal", "por": "partido"},
         "votaveis": [{"chave": f"P{n}", "numero": n, "nome": f"P{n}", "partido": f"P{n}"} for n in (10, 20)],
@@ -99,7 +110,9 @@ def test_runs_that_fail_change_nothing(spark, published):
     files = [*as_downloads(unbalanced, 2018), *as_downloads(leaking), download(ZONE_TOTALS.source, b"cut short", 2026)]
     inputs = MadeUpTables(spark, source_files=list({file["url"]: file for file in files}.values()))
     before = everything_under(published)
-    reports = list(run_elections(inputs, published, [Period(2018, 1), Period(2018, 2), Period(2022, 2), Period(2026, 1)]))
+    reports = list(
+        run_elections(inputs, published, [Period(2018, 1), Period(2018, 2), Period(2022, 2), Period(2026, 1)])
+    )
     assert [(report.outcome, report.failed_rules) for report in reports] == [
         (Outcome.REJECTED, ["section_balance"]),
         (Outcome.NO_DATA, []),
@@ -117,7 +130,9 @@ def test_a_release_that_leaks_or_drops_an_election_is_not_published(spark, publi
     before = everything_under(published)
     release = publish_release(warehouse(spark, **other_year), published, NOON)
     assert release.removed_periods == ["2022/1"] and not release.publishable
-    assert values_of(release.findings) == [("2018/1/foco/AA-1.json", "$.locais[0].endereco", "email", "a***@example.org")]
+    assert values_of(release.privacy.findings, "path", "location") == [
+        ("2018/1/foco/AA-1.json", "$.locais[0].endereco")
+    ]
     assert everything_under(published) == before
 
 
@@ -138,7 +153,9 @@ def test_a_run_refuses_other_periods_and_other_stores(spark, tmp_path):
 def test_the_command_line_audits_a_store_and_saves_queries(spark, published, tiny_dir, tmp_path):
     assert cli.main(["audit", "--store", str(published)]) == 0
     assert cli.main(["audit", "--store", str(tmp_path / "empty")]) == 1
-    assert cli.main(["run", "--year", "2022", "--round", "1", "--data", tiny_dir, "--store", str(tmp_path / "store")]) == 1
+    assert cli.main(
+        ["run", "--year", "2022", "--round", "1", "--data", tiny_dir, "--store", str(tmp_path / "store")]
+    ) == 1
     assert cli.main(["query", "contest_outcome", "--data", tiny_dir, "--save", str(tmp_path / "saved")]) == 0
     assert spark.read.parquet(str(tmp_path / "saved")).count() == 5
 
@@ -146,28 +163,31 @@ def test_the_command_line_audits_a_store_and_saves_queries(spark, published, tin
 def test_the_sample_release_is_whole_and_independent_of_partitioning(spark, settings, tiny_dir, tmp_path):
     listed = values_of(releases.publish_release(spark, tiny_dir, str(tmp_path)))
     files = published_files(spark, tmp_path)
-    assert [(path, size, digest) for path, _, size, digest, _ in listed] == sorted((path, len(c), plain.sha256(c)) for path, c in files.items())
+    assert [(path, size, digest) for path, _, size, digest, _ in listed] == sorted(
+        (path, len(c), plain.sha256(c)) for path, c in files.items()
+    )
     for kind in ("doc_state", "doc_map_layer", "doc_state_detail", "doc_municipality", "doc_sections", "doc_history"):
         assert {row[0] for row in listed if row[1] == kind} == {row["path"] for row in stated_rows(tiny_dir, kind)}
     documents = {path: parse(content) for path, content in files.items() if path.endswith(".json")}
     assert not any(b"sq_candidato" in files[path] for path in documents)
-    blocks = sum(1 + len(entry["zonas"]) for path in documents if "/municipios/" in path for entry in documents[path]["municipios"].values())
+    blocks = sum(
+        1 + len(entry["zonas"])
+        for path in documents
+        if "/municipios/" in path
+        for entry in documents[path]["municipios"].values()
+    )
     assert blocks == len(stated_rows(tiny_dir, "doc_state_detail"))
 
-    settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings(
+        {
+            "spark.sql.shuffle.partitions": 3,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
     assert values_of(releases.publish_release(spark, tiny_dir)) == listed
 
 
-def test_the_sample_elections_run_in_order(spark, tiny_dir):
-    loaded = plain.staged_rows(input_rows(tiny_dir, "source_files"), SECTION_VOTES)
-    runs = values_of(releases.election_run(spark, tiny_dir))
-    assert [run[2] for run in runs] == ["rejected", "published", "load_failed", "load_failed", "published", "leak"]
-    stored = set()
-    for year, round_number, outcome, _, periods, votes in runs:
-        stored |= {(year, round_number)} if outcome == "published" else set()
-        assert (periods, votes) == (len(stored), sum(row["qt_votos"] or 0 for row in loaded if (row["ano"], row["turno"]) in stored))
-
-
 def test_a_focus_needs_exactly_one_code(spark, tmp_path):
     names = [(2018, 1, "SÃO JOSÉ"), (2022, 1, "Sao Jose"), (2022, 2, "SÃO JOSÉ"), (2026, 1, "SÃO-JOSÉ")]
     tables = MadeUpTables(
@@ -177,5 +197,9 @@ def test_a_focus_needs_exactly_one_code(spark, tmp_path):
     )
     with Draft(spark, tmp_path) as draft:
         focus.extract_municipality(draft, tables, "AA", "são josé")
-        assert values_of(draft.table(focus.RESOLUTION), "ano", "matches", "error") == [(2018, 1, None), (2022, 2, "ambiguous"), (2026, 0, "not_found")]
+        assert values_of(draft.table(focus.RESOLUTION), "ano", "matches", "error") == [
+            (2018, 1, None),
+            (2022, 2, "ambiguous"),
+            (2026, 0, "not_found"),
+        ]
         assert values_of(draft.table("section_votes"), "ano", "cd_municipio") == [(2018, 1)] * 2

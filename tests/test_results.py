@@ -20,7 +20,10 @@ def test_ties_share_a_position_and_null_votes_come_last(spark):
         (30, 0, 0.0, 3),
         (40, None, None, 4),
     ]
-    assert values_of(data.area_winners(), "level", "winner_number", "tie", "share") == [("municipality", None, True, 40.0), ("state", None, True, 40.0)]
+    assert values_of(data.area_winners(), "level", "winner_number", "tie", "share") == [
+        ("municipality", None, True, 40.0),
+        ("state", None, True, 40.0),
+    ]
 
 
 def test_the_nation_counts_votes_from_abroad_and_all_valid_votes(spark):
@@ -34,7 +37,10 @@ def test_blank_rates_follow_the_configured_senate_seats(spark):
     totals = [counts(200, 100, 90, blank=20, ano=year, cd_cargo=5) for year in (2018, 2022, 2030)]
     tables = MadeUpTables(spark, zone_totals=totals)
     later = ElectionConfig(years=(2022, 2030), two_seat_senate_years=(2030,))
-    assert values_of(Warehouse(tables).turnout_at("state"), "ano", "abstention_rate", "blank_rate") == [(2018, 45.0, 10.0), (2022, 45.0, 20.0)]
+    assert values_of(Warehouse(tables).turnout_at("state"), "ano", "abstention_rate", "blank_rate") == [
+        (2018, 45.0, 10.0),
+        (2022, 45.0, 20.0),
+    ]
     assert values_of(Warehouse(tables, later).turnout_at("state"), "ano", "blank_rate") == [(2022, 20.0), (2030, 10.0)]
 
 
@@ -49,21 +55,37 @@ def test_the_leading_party_need_not_be_the_leading_candidates(spark):
         for party, nominal, listed in ((10, 40, 0), (20, 30, 5), (20, 20, 5))
     ]
     data = warehouse(
-        spark, candidate_votes=[tally(1001, 40, cd_cargo=6)], party_votes=parties, zone_totals=[{"cd_cargo": 6, "qt_votos_validos": 100}]
+        spark, candidate_votes=[tally(1001, 40, cd_cargo=6)], party_votes=parties, zone_totals=[
+            {"cd_cargo": 6, "qt_votos_validos": 100}
+        ]
     )
     assert values_of(data.state_winners(), "sq_candidato", "number", "share") == [(None, 20, 60.0)]
 
 
 def test_elected_deputies_are_shown_beyond_the_cut(spark):
     statuses = ["SUPLENTE", "NÃO ELEITO", None, "ELEITO POR QP"]
-    tallies = [tally(1000 + place, 9 - place, cd_cargo=7, ds_sit_tot_turno=status) for place, status in enumerate(statuses)]
-    lists = results.deputy_lists(warehouse(spark, candidate_votes=tallies, zone_totals=[{"cd_cargo": 7}]).results_state(), 1)
-    assert values_of(lists, "list_order", "shown", "shown_count") == [(1, True, 2), (2, False, 2), (3, False, 2), (4, True, 2)]
+    tallies = [
+        tally(1000 + place, 9 - place, cd_cargo=7, ds_sit_tot_turno=status) for place, status in enumerate(statuses)
+    ]
+    lists = results.deputy_lists(
+        warehouse(spark, candidate_votes=tallies, zone_totals=[{"cd_cargo": 7}]).results_state(), 1
+    )
+    assert values_of(lists, "list_order", "shown", "shown_count") == [
+        (1, True, 2),
+        (2, False, 2),
+        (3, False, 2),
+        (4, True, 2),
+    ]
 
 
 @pytest.mark.parametrize(
     ("statuses", "outcome"),
-    [(["ELEITO", None], "elected"), (["2º TURNO", "2º TURNO"], "runoff"), (["2º TURNO"], "leading"), ([None, "ELEITO"], "leading")],
+    [
+        (["ELEITO", None], "elected"),
+        (["2º TURNO", "2º TURNO"], "runoff"),
+        (["2º TURNO"], "leading"),
+        ([None, "ELEITO"], "leading"),
+    ],
 )
 def test_the_outcome_comes_from_the_official_statuses(spark, statuses, outcome):
     tallies = [tally(10 + place, 90 - 80 * place, ds_sit_tot_turno=status) for place, status in enumerate(statuses)]
@@ -85,17 +107,34 @@ def test_barred_candidates_are_void_and_spellings_multiply_nothing(spark):
 
 
 def test_ties_at_the_leaderboards_cut_all_stay(spark):
-    ballots = [vote(party, votes, sq_candidato=None, cd_cargo=6) for party, votes in ((10, 9), (20, 5), (30, 5), (40, 1), (96, 0))]
+    ballots = [
+        vote(party, votes, sq_candidato=None, cd_cargo=6)
+        for party, votes in ((10, 9), (20, 5), (30, 5), (40, 1), (96, 0))
+    ]
     board = warehouse(spark, section_votes=ballots).choices(PLACE, named=False).where(choices.on_leaderboard(2))
     assert values_of(board, "nr_votavel", "share") == [(10, 45.0), (20, 25.0), (30, 25.0), (96, None)]
 
 
 def test_section_lookup_names_every_choice(spark):
-    ballots = [vote(10, 5), vote(20, 5), vote(30, None), vote(96, 7), vote(20, 1, nr_secao=2, nm_votavel="DE OUTRA SEÇÃO")]
-    data = warehouse(spark, candidate_votes=[tally(10, 5)], section_votes=ballots, section_totals=[counts(9, 8, nr_secao=3)])
+    ballots = [
+        vote(10, 5),
+        vote(20, 5),
+        vote(30, None),
+        vote(96, 7),
+        vote(20, 1, nr_secao=2, nm_votavel="DE OUTRA SEÇÃO"),
+    ]
+    data = warehouse(
+        spark, candidate_votes=[tally(10, 5)], section_votes=ballots, section_totals=[counts(9, 8, nr_secao=3)]
+    )
     lookup = choices.section_lookup(data["section_votes"], data["section_totals"], data.roster())
-    names = {row["nr_secao"]: (row["turnout"], [choice["name"] for choice in row["choices"]]) for row in rows_of(lookup)}
-    assert names == {1: (None, ["Nulos", "PESSOA 10", "DE OUTRA SEÇÃO", "Nº 30"]), 2: (None, ["DE OUTRA SEÇÃO"]), 3: (8, [])}
+    names = {
+        row["nr_secao"]: (row["turnout"], [choice["name"] for choice in row["choices"]]) for row in rows_of(lookup)
+    }
+    assert names == {
+        1: (None, ["Nulos", "PESSOA 10", "DE OUTRA SEÇÃO", "Nº 30"]),
+        2: (None, ["DE OUTRA SEÇÃO"]),
+        3: (8, []),
+    }
 
 
 def test_neighbourhoods_add_up_their_mapped_places(spark):
@@ -111,19 +150,25 @@ def test_neighbourhoods_add_up_their_mapped_places(spark):
         spark,
         polling_places=sites,
         section_votes=[vote(95, 1, nr_local_votacao=place, nm_local_votacao=name) for place, name in names.items()],
-        section_totals=[counts(100, None, nr_local_votacao=1), counts(900, 5, nr_local_votacao=1, cd_cargo=3), counts(30, 5, nr_local_votacao=2, cd_cargo=3)],
+        section_totals=[
+            counts(100, None, nr_local_votacao=1),
+            counts(900, 5, nr_local_votacao=1, cd_cargo=3),
+            counts(30, 5, nr_local_votacao=2, cd_cargo=3),
+        ],
     )
     by_place = places.place_participation(data.mapped_places(), data["section_totals"])
     rollup = places.neighbourhood_rollup(by_place, data["section_votes"], data["section_totals"])
-    assert values_of(rollup, "neighbourhood", "latitude", "electorate", "participation.turnout", "sections", "place_names") == [
-        ("Sem bairro", -12.0, 130, [0, 10], [1, 1], "ÁGORA · ESCOLA · Local 3")
-    ]
+    assert values_of(rollup, "neighbourhood", "latitude", "electorate") == [("Sem bairro", -12.0, 130)]
+    assert values_of(rollup, "participation.turnout", "sections") == [([0, 10], [1, 1])]
+    assert values_of(rollup, "place_names") == [("ÁGORA · ESCOLA · Local 3",)]
 
 
 def test_the_core_extent_leaves_out_the_farthest_places(spark):
     spots = [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (1.0, 1.0), (50.0, 50.0), (2.0, 2.0)]
     sites = [{"nr_local_votacao": place, "nr_latitude": y, "nr_longitude": x} for place, (y, x) in enumerate(spots)]
-    data = warehouse(spark, polling_places=sites, section_votes=[vote(95, 1, nr_local_votacao=place) for place in range(6)])
+    data = warehouse(
+        spark, polling_places=sites, section_votes=[vote(95, 1, nr_local_votacao=place) for place in range(6)]
+    )
     assert values_of(places.core_extent(data.mapped_places()))[0][4:] == (6, 5, 0.0, 0.0, 2.0, 2.0)
 
 
@@ -135,7 +180,9 @@ def test_a_party_that_skipped_an_election_has_no_swing(spark):
         candidate_votes=[tally(number, votes, ano=year) for year, number, votes in rows],
         section_votes=[vote(number, votes, ano=year) for year, number, votes in rows],
     )
-    assert values_of(history.party_swing(data.party_history())) == [("AA", 1, 1, "P10", 2022, 2026, 45.62, 46.8, 1.18, 1)]
+    assert values_of(history.party_swing(data.party_history())) == [
+        ("AA", 1, 1, "P10", 2022, 2026, 45.62, 46.8, 1.18, 1)
+    ]
 
 
 def test_the_transfer_model_recovers_exact_transfers(spark):
@@ -159,5 +206,10 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
         for number, count in zip((10, 20), pair, strict=True)
     ]
     result = clusters.municipality_clusters(table(spark, "candidate_votes", tallies))
-    assert values_of(result.groupBy("ano", "cluster").count(), "ano", "count") == [(2018, 2), (2022, 1), (2022, 1), (2022, 41)]
+    assert values_of(result.groupBy("ano", "cluster").count(), "ano", "count") == [
+        (2018, 2),
+        (2022, 1),
+        (2022, 1),
+        (2022, 41),
+    ]
     assert max(values_of(result, "distance")) == pytest.approx((0,))

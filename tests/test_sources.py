@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.keys import Period
 from tallyhouse.operators import ballots
 from tallyhouse.plans.load import Intake
 from tallyhouse.sources import conform, gazetteer, meshes, photos
@@ -16,6 +17,7 @@ from tallyhouse.sources.ballot_reports import decode_reports, readable, unreadab
 from tallyhouse.sources.downloads import download_status
 from tallyhouse.sources.layouts import CANDIDATES, PARTY_VOTES, SECTION_VOTES, Field, Layout
 from tallyhouse.sources.manifests import manifest_status
+from tallyhouse.sources.raw_files import DownloadFolder, read_report_folder
 from tallyhouse.sources.zipped_csv import read_text_rows, record_blocks
 from tests.support import made_up, plain
 from tests.support.compare import values_of
@@ -64,7 +66,9 @@ def test_blocks_end_where_records_end(records, chunk_size):
     csv.writer(text, delimiter=";").writerows(records)
     data = text.getvalue().encode()
     blocks = record_blocks(data[start : start + chunk_size] for start in range(0, len(data), chunk_size))
-    assert [row for block in blocks for row in csv.reader(io.StringIO(block.decode(), newline=""), delimiter=";")] == records
+    assert [
+        row for block in blocks for row in csv.reader(io.StringIO(block.decode(), newline=""), delimiter=";")
+    ] == records
 
 
 def test_a_member_is_read_whole_from_many_blocks(spark):
@@ -74,7 +78,9 @@ def test_a_member_is_read_whole_from_many_blocks(spark):
 
 
 def test_each_member_is_read_by_its_own_header(spark):
-    records = sample_records(spark, "LABEL;OLD_AMOUNT\r\nx;1\r\n", "OLD_AMOUNT;EXTRA;NEW_AMOUNT\nbad;y;2\n9;y;", "NEW_AMOUNT\n")
+    records = sample_records(
+        spark, "LABEL;OLD_AMOUNT\r\nx;1\r\n", "OLD_AMOUNT;EXTRA;NEW_AMOUNT\nbad;y;2\n9;y;", "NEW_AMOUNT\n"
+    )
     assert values_of(records, "amount", "label", "fault") == [(None, None, None), (1, "x", None), (2, None, None)]
 
 
@@ -87,7 +93,11 @@ def test_null_markers_padding_and_decimal_commas(spark):
 def test_malformed_numbers_and_ragged_rows_are_counted(spark):
     text = "NEW_AMOUNT;DEGREES\n1.5;1\n+1;1\n2147483648;1e3\n1 2;.5\n1\n1;2;3\n2147483647;1\n"
     found = conform.faults(sample_records(spark, text), SAMPLE)
-    assert values_of(found, "fault", "column_name", "bad_rows") == [("bad_value", "amount", 4), ("bad_value", "degrees", 2), ("ragged_row", "", 2)]
+    assert values_of(found, "fault", "column_name", "bad_rows") == [
+        ("bad_value", "amount", 4),
+        ("bad_value", "degrees", 2),
+        ("ragged_row", "", 2),
+    ]
 
 
 def test_a_missing_column_is_explained(spark):
@@ -100,7 +110,11 @@ def test_a_damaged_archive_gives_no_rows_at_all(spark):
     sound = zipped({"sample_2022_A.csv": "NEW_AMOUNT\n1\n", "sample_2022_B.csv": "NEW_AMOUNT\n777\n"})
     contents = {"gone": None, "cut": sound[:-30], "flipped": sound.replace(b"777", b"778"), "empty": zipped({})}
     files = downloads(spark, *(download("sample", content, name=name) for name, content in contents.items()))
-    assert values_of(conform.read_records(files, SAMPLE), "fault", "amount") == [("absent", None), ("no_member", None), *[("unreadable", None)] * 2]
+    assert values_of(conform.read_records(files, SAMPLE), "fault", "amount") == [
+        ("absent", None),
+        ("no_member", None),
+        *[("unreadable", None)] * 2,
+    ]
 
 
 def test_only_an_absent_optional_source_is_a_warning(spark):
@@ -110,7 +124,15 @@ def test_only_an_absent_optional_source_is_a_warning(spark):
 
 
 def test_scope_keeps_ordinary_elections_of_the_archives_year(spark):
-    changes = [{}, {"cd_tipo_eleicao": 2}, {"cd_tipo_eleicao": 1}, {"ano": 2020}, {"turno": 3}, {"cd_cargo": 1}, {"cd_cargo": None}]
+    changes = [
+        {},
+        {"cd_tipo_eleicao": 2},
+        {"cd_tipo_eleicao": 1},
+        {"ano": 2020},
+        {"turno": 3},
+        {"cd_cargo": 1},
+        {"cd_cargo": None},
+    ]
     rows = [{"cd_cargo": 6, "nr_partido": index} | change for index, change in enumerate(changes)]
     with Intake(downloads(spark, archive(PARTY_VOTES, rows)), [PARTY_VOTES]) as intake:
         assert values_of(intake.rows(PARTY_VOTES), "nr_partido") == [(0,), (1,)]
@@ -119,7 +141,12 @@ def test_scope_keeps_ordinary_elections_of_the_archives_year(spark):
 
 def test_the_national_file_fills_in_only_missing_presidential_rows(spark):
     state = [vote(10, 1), vote(10, 2, cd_municipio=2, cd_cargo=3), vote(10, 3, cd_municipio=None)]
-    national = [vote(10, 4), vote(10, 5, cd_municipio=2), vote(10, 6, cd_municipio=None), vote(10, 7, cd_municipio=3, cd_cargo=3)]
+    national = [
+        vote(10, 4),
+        vote(10, 5, cd_municipio=2),
+        vote(10, 6, cd_municipio=None),
+        vote(10, 7, cd_municipio=3, cd_cargo=3),
+    ]
     files = downloads(spark, archive(SECTION_VOTES, state), archive(SECTION_VOTES, national, member="BR", name="b"))
     with Intake(files, [SECTION_VOTES]) as intake:
         assert values_of(intake.rows(SECTION_VOTES), "qt_votos") == [(1,), (2,), (3,), (5,)]
@@ -151,13 +178,48 @@ def test_download_status(spark):
         "new": (b"", None, None),
         "missing": (None, 3, digest),
     }
-    files = [download("x", content, name=name, tamanho=size, sha256=known) for name, (content, size, known) in cases.items()]
+    files = [
+        download("x", content, name=name, tamanho=size, sha256=known) for name, (content, size, known) in cases.items()
+    ]
     assert all(status in url for url, status in values_of(download_status(downloads(spark, *files)), "url", "status"))
 
 
+def test_a_download_folder_reads_like_the_download_table(spark, tmp_path):
+    contents = {
+        "fotos/foto_cand2022_BR.zip": "abc",
+        "votacao_secao/votacao_secao_2018_0001.zip": "abd",
+        "malha/malha_2022.json": "{}",
+        "register.csv": f"url,tamanho,sha256,baixado_em\nfotos/foto_cand2022_BR.zip,3,{plain.sha256(b'abc')},\n",
+    }
+    for path, text in contents.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(text)
+    folder = DownloadFolder(spark, tmp_path)
+    status = values_of(download_status(folder.table("source_files")), "fonte", "ano", "status")
+    assert status == [("fotos", 2022, "intact"), ("malha", None, "new"), ("votacao_secao", 2018, "new")]
+    assert values_of(folder.table("source_files").where("fonte = 'fotos' AND ano = 2022"), "content") == [(b"abc",)]
+    assert folder.table("name_overrides").isEmpty()
+
+
+def test_a_report_folder_reads_like_the_report_table(spark, tmp_path):
+    for section in (3, 4):
+        (tmp_path / f"{section}.bu").write_bytes(report_bytes(section, 9, {}))
+    decoded = decode_reports(read_report_folder(spark, tmp_path, Period(2026, 1)))
+    assert values_of(decoded, "ano", "turno", "nr_secao") == [(2026, 1, 3), (2026, 1, 4)]
+
+
 def test_gazetteer_entries_and_unreadable_files(spark):
-    entries = [{"municipio-id": 1, "municipio-nome": " Açu ", "UF-sigla": "AA", "other": 0}, {"municipio-id": "02"}, None]
-    contents = {"a": json.dumps(entries, indent=1).encode(), "b": b'{"municipio-id": 3}', "c": b'[{"municipio-id": 4}', "d": None}
+    entries = [
+        {"municipio-id": 1, "municipio-nome": " Açu ", "UF-sigla": "AA", "other": 0},
+        {"municipio-id": "02"},
+        None,
+    ]
+    contents = {
+        "a": json.dumps(entries, indent=1).encode(),
+        "b": b'{"municipio-id": 3}',
+        "c": b'[{"municipio-id": 4}',
+        "d": None,
+    }
     files = downloads(spark, *(download("municipios", content, None, name) for name, content in contents.items()))
     assert values_of(gazetteer.read_gazetteer(files)) == [(None, None, None), (1, " Açu ", "AA"), (2, None, None)]
     assert values_of(gazetteer.gazetteer_faults(files), "fault") == [("absent",), ("unreadable",), ("unreadable",)]
@@ -175,14 +237,24 @@ def test_invalid_meshes_are_named_and_left_out(spark):
     contents = {name: json.dumps(topology | change).encode() for name, change in changes.items()}
     contents |= {"absent": None, "unreadable": valid["content"][:-1]}
     files = downloads(spark, valid, *(download("malha", content, None, name) for name, content in contents.items()))
-    assert {url.rsplit("/")[-1]: fault for url, fault in values_of(meshes.mesh_faults(files))} == {name: name for name in contents}
-    assert values_of(meshes.mesh_geometries(meshes.read_meshes(files))) == [(valid["url"], 0, 7, "Polygon", [[[0, 2, -2, -4]]])]
+    assert {url.rsplit("/")[-1]: fault for url, fault in values_of(meshes.mesh_faults(files))} == {
+        name: name for name in contents
+    }
+    assert values_of(meshes.mesh_geometries(meshes.read_meshes(files))) == [
+        (valid["url"], 0, 7, "Polygon", [[[0, 2, -2, -4]]])
+    ]
 
 
 def test_only_the_first_photo_of_a_presidential_candidate_is_kept(spark):
-    first = zipped({"z/FBR9010_DIV.JPEG": b"first", "FBR9010_div.jpg": b"second", "F9030_div.jpg": b"-", "F9020_div.png": b"-"})
-    files = downloads(spark, download("fotos", zipped({"FBR9010_div.jpg": b"third"}), name="b"), download("fotos", first))
-    tallies = made_up.table(spark, "candidate_votes", [made_up.tally(10, 1), made_up.tally(20, 1), made_up.tally(30, 1, cd_cargo=3)])
+    first = zipped(
+        {"z/FBR9010_DIV.JPEG": b"first", "FBR9010_div.jpg": b"second", "F9030_div.jpg": b"-", "F9020_div.png": b"-"}
+    )
+    files = downloads(
+        spark, download("fotos", zipped({"FBR9010_div.jpg": b"third"}), name="b"), download("fotos", first)
+    )
+    tallies = made_up.table(
+        spark, "candidate_votes", [made_up.tally(10, 1), made_up.tally(20, 1), made_up.tally(30, 1, cd_cargo=3)]
+    )
     allowlist = photos.photo_allowlist(photos.list_photos(files), tallies)
     assert values_of(allowlist, "sq_candidato", "status") == [(9010, "stored"), (9020, "missing"), (9030, "refused")]
     assert values_of(photos.allowed_photos(files, allowlist)) == [(2022, 1, 9010, 10, b"first")]
@@ -191,10 +263,23 @@ def test_only_the_first_photo_of_a_presidential_candidate_is_kept(spark):
 def test_reports_survive_a_round_trip_and_broken_ones_are_set_aside(spark):
     entries = [(1, 70_000, 1000 + number) for number in range(30)] + [(2, -3), (9, 0)]
     sound = report_bytes(5, 250, {6: entries, 3: []})
-    broken = [b"", b"junk", sound[:-1], sound + b"\x30", ber(0x10, [ber(0x81, 1)]), report_bytes(5, 1, {2**40: []}), b"\x30\x80\0\0"]
-    decoded = decode_reports(made_up.table(spark, "ballot_reports", [report(i, 0, c) for i, c in enumerate([sound, *broken])]))
+    broken = [
+        b"",
+        b"junk",
+        sound[:-1],
+        sound + b"\x30",
+        ber(0x10, [ber(0x81, 1)]),
+        report_bytes(5, 1, {2**40: []}),
+        b"\x30\x80\0\0",
+    ]
+    decoded = decode_reports(
+        made_up.table(spark, "ballot_reports", [report(i, 0, c) for i, c in enumerate([sound, *broken])])
+    )
     votes = values_of(ballots.report_votes(readable(decoded)), "entry", "vote_kind", "votes", "nr_votavel")
-    assert votes == [(index, "nominal", 70_000, 1000 + index) for index in range(30)] + [(30, "branco", -3, None), (31, "9", 0, None)]
+    assert votes == [(index, "nominal", 70_000, 1000 + index) for index in range(30)] + [
+        (30, "branco", -3, None),
+        (31, "9", 0, None),
+    ]
     assert values_of(unreadable(decoded), "report_id") == list(zip(range(1, 8)))
     assert values_of(ballots.unbalanced_offices(readable(decoded)), "office_index", "votes") == [(0, 2_099_997), (1, 0)]
 
@@ -203,4 +288,9 @@ def test_manifest_status(spark):
     manifests = {1: b'{"schema_versao": 2}', 2: b'{"schema_versao": 1}', 3: b'{"schema_versao": 2'}
     files = [{"release_id": key, "path": "manifest.json", "content": content} for key, content in manifests.items()]
     status = manifest_status(made_up.table(spark, "release_files", [*files, {"release_id": 4, "path": "a.txt"}]))
-    assert values_of(status) == [(1, "current", 2), (2, "other_version", 1), (3, "unreadable", None), (4, "missing", None)]
+    assert values_of(status) == [
+        (1, "current", 2),
+        (2, "other_version", 1),
+        (3, "unreadable", None),
+        (4, "missing", None),
+    ]

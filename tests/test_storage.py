@@ -42,6 +42,15 @@ def test_replacing_periods_leaves_the_others_alone(spark, root):
     assert values_of(before.table("votes")) == OLD_ROWS
 
 
+def test_superseded_folders_are_listed_but_kept(spark, root):
+    (first_write,) = (root / "tables" / "votes").iterdir()
+    assert Store(spark, root).superseded_folders() == []
+    with Draft(spark, root) as draft:
+        draft.replace("votes", votes(spark, OLD_ROWS))
+        draft.commit()
+    assert Store(spark, root).superseded_folders() == [f"file://{first_write}"] and first_write.exists()
+
+
 def test_a_failed_change_leaves_no_trace(spark, root):
     files = files_under(root)
     failing = votes(spark, OLD_ROWS).repartition(1).withColumn("votes", F.expr("votes div (ano - 2022)"))
@@ -57,7 +66,9 @@ def test_an_empty_table_keeps_its_columns(spark, root):
         assert draft.table("votes").dtypes == votes(spark, []).dtypes and draft.table("votes").isEmpty()
 
 
-@pytest.mark.parametrize("schema", ["votes bigint, ano int, turno int", "ano int, turno int, votes int", "n int, ano int, turno int"])
+@pytest.mark.parametrize(
+    "schema", ["votes bigint, ano int, turno int", "ano int, turno int, votes int", "n int, ano int, turno int"]
+)
 def test_other_types_orders_or_names_are_refused(spark, root, schema):
     with pytest.raises(SchemaMismatch), Draft(spark, root) as draft:
         draft.replace_periods("votes", literal_table(spark, [], schema), [Period(2018, 1)])
@@ -73,7 +84,9 @@ def test_a_draft_of_an_outdated_version_cannot_commit(spark, root):
 def test_pieces_from_many_partitions_form_one_document(spark, tmp_path):
     items = spark.range(25_000, numPartitions=7).withColumn("path", F.lit("a/b.json"))
     frame = pieces(items.limit(1), piece([0], '{"items":['), piece([1], '],"none":['), piece([2], "]}"))
-    written = write_files(stack([pieces(items, piece([0, "id"], F.expr("string(id)"))), frame]), Folder(f"file://{tmp_path}"))
+    written = write_files(
+        stack([pieces(items, piece([0, "id"], F.expr("string(id)"))), frame]), Folder(f"file://{tmp_path}")
+    )
     content = (tmp_path / "a" / "b.json").read_bytes()
     assert json.loads(content) == {"items": list(range(25_000)), "none": []}
     assert values_of(written) == [("a/b.json", len(content), plain.sha256(content))]

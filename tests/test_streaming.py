@@ -28,7 +28,10 @@ class Feed:
 
     def deliver(self, *files) -> Store:
         for rows in files:
-            pq.write_table(made_up.table(self.spark, self.table, rows).toArrow(), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+            pq.write_table(
+                made_up.table(self.spark, self.table, rows).toArrow(),
+                self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet",
+            )
         self.start(self.spark, Inbox(str(self.inbox), files_per_batch=1), self.root).awaitTermination()
         return Store(self.spark, self.root)
 
@@ -48,15 +51,26 @@ def test_archive_totals_equal_a_batch_load(spark, data_dir, tmp_path):
     kept, faults = plain.read_source(files, CANDIDATE_VOTES)
     groups = defaultdict(list)
     for file, _, row in kept:
-        votes = row["qt_votos_nominais"] if row["qt_votos_nominais_validos"] is None else row["qt_votos_nominais_validos"]
-        groups[row["ano"], row["turno"], row["sg_uf"], row["cd_cargo"], row["sq_candidato"]].append((file["url"], votes))
+        votes = (
+            row["qt_votos_nominais"] if row["qt_votos_nominais_validos"] is None else row["qt_votos_nominais_validos"]
+        )
+        groups[row["ano"], row["turno"], row["sg_uf"], row["cd_cargo"], row["sq_candidato"]].append(
+            (file["url"], votes)
+        )
     expected = [
-        (*key, sum(known) if (known := [votes for _, votes in rows if votes is not None]) else None, len(rows), len(dict(rows)))
+        (
+            *key,
+            sum(known) if (known := [votes for _, votes in rows if votes is not None]) else None,
+            len(rows),
+            len(dict(rows)),
+        )
         for key, rows in groups.items()
     ]
     store = Feed(spark, tmp_path, "source_files", archive_totals.start_archive_totals).deliver_shuffled(files)
     assert Counter(values_of(store.table(archive_totals.TOTALS))) == Counter(expected)
-    assert values_of(store.table(archive_totals.FAULTS), "url", "member", "fault", "column_name", "ano") == sorted(faults)
+    assert values_of(
+        store.table(archive_totals.FAULTS), "url", "member", "fault", "column_name", "ano"
+    ) == sorted(faults)
 
 
 def test_the_tally_counts_each_sections_latest_report(spark, data_dir, tmp_path):
@@ -70,7 +84,9 @@ def test_the_tally_counts_each_sections_latest_report(spark, data_dir, tmp_path)
                 votes[key] += entry["votes"]
                 sections[key].add(counted["report_id"])
     store = Feed(spark, tmp_path, "ballot_reports", election_night.start_ballot_tally).deliver_shuffled(rows)
-    assert Counter(values_of(store.table(election_night.TALLY))) == Counter((*key, votes[key], len(sections[key])) for key in votes)
+    assert Counter(values_of(store.table(election_night.TALLY))) == Counter(
+        (*key, votes[key], len(sections[key])) for key in votes
+    )
     assert store.table(election_night.UNREADABLE).count() == len(rows) - len(reports)
 
 
@@ -86,16 +102,26 @@ def test_progress_counts_each_sections_first_report(spark, data_dir, tmp_path):
         keys = list(keys)
         for key, so_far in zip(keys, accumulate(steps[key] for key in keys), strict=True):
             expected.append((*key, len(steps[key]), sum(steps[key]), len(so_far), sum(so_far)))
-    assert progress_of(Feed(spark, tmp_path, "ballot_reports", election_night.start_count_progress).deliver_shuffled(rows)) == expected
+    assert progress_of(
+        Feed(spark, tmp_path, "ballot_reports", election_night.start_count_progress).deliver_shuffled(rows)
+    ) == expected
 
 
 def test_an_amended_report_replaces_the_whole_earlier_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "MAX_FOLDERS", 1)
     feed = Feed(spark, tmp_path, "ballot_reports", election_night.start_ballot_tally)
     assert feed.deliver([report(9, 0, b"junk")]).table(election_night.TALLY).isEmpty()
-    first = [report(5, 10, report_bytes(1, 9, {1: [(1, 5, 10), (2, 4)]})), report(6, 10, report_bytes(2, 3, {1: [(1, 1, 10), (1, 2, 10)]}))]
-    assert values_of(feed.deliver(first).table(election_night.TALLY), "nr_votavel", "votes", "sections") == [(None, 4, 1), (10, 8, 2)]
-    amended, outdated = report(1, 20, report_bytes(1, 9, {1: [(1, 9, 20)]})), report(7, 5, report_bytes(2, 1, {1: [(3, 1)]}))
+    first = [
+        report(5, 10, report_bytes(1, 9, {1: [(1, 5, 10), (2, 4)]})),
+        report(6, 10, report_bytes(2, 3, {1: [(1, 1, 10), (1, 2, 10)]})),
+    ]
+    assert values_of(feed.deliver(first).table(election_night.TALLY), "nr_votavel", "votes", "sections") == [
+        (None, 4, 1),
+        (10, 8, 2),
+    ]
+    amended, outdated = report(1, 20, report_bytes(1, 9, {1: [(1, 9, 20)]})), report(
+        7, 5, report_bytes(2, 1, {1: [(3, 1)]})
+    )
     store = feed.deliver([amended], [outdated, report(8, 99, b"junk")])
     assert values_of(store.table(election_night.TALLY), "nr_votavel", "votes", "sections") == [(10, 3, 1), (20, 9, 1)]
     assert values_of(election_night.current_reports(store), "nr_secao", "report_id") == [(1, 1), (2, 6)]
@@ -105,7 +131,10 @@ def test_an_earlier_report_that_arrives_late_moves_its_section(spark, tmp_path):
     feed = Feed(spark, tmp_path, "ballot_reports", election_night.start_count_progress)
     feed.deliver([report(1, 3000, report_bytes(1, 50, {})), report(2, 10, report_bytes(2, 7, {}))])
     store = feed.deliver([report(3, 9, report_bytes(1, 40, {}))])
-    assert progress_of(store) == [(2022, 1, POLLS_CLOSE, 1, 40, 1, 40), (2022, 1, POLLS_CLOSE + timedelta(minutes=10), 1, 7, 2, 47)]
+    assert progress_of(store) == [
+        (2022, 1, POLLS_CLOSE, 1, 40, 1, 40),
+        (2022, 1, POLLS_CLOSE + timedelta(minutes=10), 1, 7, 2, 47),
+    ]
 
 
 def test_a_batch_that_is_repeated_after_its_commit_counts_once(spark, tmp_path, monkeypatch):
