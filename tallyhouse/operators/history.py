@@ -66,11 +66,7 @@ def history_summary(history: DataFrame, turnout_history: DataFrame) -> DataFrame
     """One row per municipality: its latest presidential leader, the party that led all its first-round
     governor races, and its range of turnout. The last two need at least two elections."""
     governor = F.expr(f"{OFFICE} = {GOVERNOR} AND turno = {FIRST_ROUND}")
-    leading = first_rows(
-        history.where(is_presidential() | governor),
-        contest(MUNICIPALITY),
-        [F.desc("votes"), F.asc_nulls_last("party")],
-    )
+    leading = first_rows(history, contest(MUNICIPALITY), [F.desc("votes"), F.asc_nulls_last("party")])
     governor_party = F.when(governor, F.col("party"))
     unbroken = (
         (F.count_if(governor) >= 2)

@@ -185,6 +185,21 @@ def test_a_party_that_skipped_an_election_has_no_swing(spark):
     ]
 
 
+def test_the_summary_covers_every_municipality_and_needs_two_governor_races(spark):
+    races = [(1, 2018, 10), (1, 2022, 10), (2, 2018, 10), (2, 2022, 20), (3, 2022, 10)]
+    data = warehouse(
+        spark,
+        candidate_votes=[tally(number, 1, ano=year, cd_cargo=3) for _, year, number in races],
+        section_votes=[
+            *(vote(number, 1, ano=year, cd_cargo=3, cd_municipio=code) for code, year, number in races),
+            vote(10, 1, sq_candidato=None, cd_cargo=6, cd_municipio=4),
+        ],
+        section_totals=[counts(10, 5, cd_municipio=5)],
+    )
+    summary = history.history_summary(data.party_history(), data.turnout_history())
+    assert dict(values_of(summary, "cd_municipio", "governor_party")) == {1: "P10", 2: None, 3: None, 4: None, 5: None}
+
+
 def test_the_transfer_model_recovers_exact_transfers(spark):
     ballots = [vote(10, 500, nr_secao=99)]
     for section, (first, second, third) in enumerate([(40, 10, 8), (5, 70, 20), (30, 30, 0), (12, 9, 60), (1, 2, 4)]):
