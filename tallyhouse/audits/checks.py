@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import FIRST_ROUND, PRESIDENT
-from tallyhouse.functions.columns import min_each, row_count, sum_each
+from tallyhouse.functions.columns import min_each, named, row_count, sum_each
 from tallyhouse.functions.votes import is_majoritarian, valid_votes
 from tallyhouse.keys import MUNICIPALITY, OFFICE, PERIOD, SECTION, STATE, WHOLE_COUNTRY, ZONE, contest, in_period
-from tallyhouse.operators.frames import join_summary, stack, stack_as
+from tallyhouse.operators.frames import stack, stack_as
+from tallyhouse.operators.joins import broadcast_if_small, join_nulls_equal, join_summary
 from tallyhouse.sources.layouts import STAGED, Layout
 from tallyhouse.warehouse import Warehouse
 
@@ -23,17 +24,19 @@ def section_balance(warehouse: Warehouse) -> DataFrame:
     Every totals row is compared by itself. A missing side counts as 0.
     """
     keys = contest(SECTION)
-    votes = warehouse["section_votes"].groupBy(*keys).agg(F.sum("qt_votos").alias("votes"))
-    totals = warehouse["section_totals"].selectExpr(*keys, "bigint(qt_comparecimento) AS turnout")
-    # Two one-sided joins, because a hot key of a full outer join cannot be split.
-    compared = stack(
-        [join_summary(totals, votes, keys, "left"), votes.join(totals.select(*keys).distinct(), keys, "left_anti")]
+    expected = (F.zeroifnull("turnout") * warehouse.config.votes_per_voter()).alias("expected")
+    totals = warehouse["section_totals"].selectExpr(*keys, "bigint(qt_comparecimento) AS turnout").select("*", expected)
+    # One shuffle finds the unbalanced sections, normally few. Only they are joined back to their totals rows.
+    unbalanced = broadcast_if_small(
+        stack([warehouse["section_votes"].select(*keys, "qt_votos"), totals])
+        .groupBy(*keys)
+        .agg(*named(votes=F.sum("qt_votos"), lowest=F.min("expected"), highest=F.max("expected")))
+        .where("zeroifnull(votes) != zeroifnull(lowest) OR lowest != highest")
     )
-    expected = F.zeroifnull("turnout") * warehouse.config.votes_per_voter()
-    unbalanced = compared.select(*keys, "votes", "turnout", expected.alias("expected")).where(
-        "coalesce(votes, 0) != expected"
-    )
-    return stack_as("rule", {"section_balance": unbalanced})
+    with_totals = join_nulls_equal(totals, unbalanced, keys).where("zeroifnull(votes) != expected")
+    without_totals = unbalanced.where("lowest IS NULL").withColumn("expected", F.lit(0))
+    found = stack([with_totals, without_totals]).select(*keys, "votes", "turnout", "expected")
+    return stack_as("rule", {"section_balance": found})
 
 
 def zone_balance(warehouse: Warehouse) -> DataFrame:
@@ -112,10 +115,8 @@ def section_candidates(warehouse: Warehouse) -> DataFrame:
 
 def completeness(warehouse: Warehouse) -> DataFrame:
     """States absent from a first round, and municipalities without section rows for an office of their state."""
-    found = stack_as(
-        "rule", {"sections_missing": _missing_sections(warehouse), "state_missing": _missing_states(warehouse)}
-    )
-    return found.select("rule", *contest(MUNICIPALITY), "table_name")
+    found = {"sections_missing": _missing_sections(warehouse), "state_missing": _missing_states(warehouse)}
+    return stack_as("rule", found).select("rule", *contest(MUNICIPALITY), "table_name")
 
 
 def shares_total(warehouse: Warehouse) -> DataFrame:
@@ -148,26 +149,19 @@ def level_sums(warehouse: Warehouse) -> DataFrame:
         "municipality": warehouse.results_municipality(labels=()),
         "state": warehouse.results_state(labels=()),
     }
-    keys = [*contest(MUNICIPALITY), "sq_candidato", "measure"]
-    measures = stack_as(
-        "subject",
-        {
-            "votes": stack_as("level", votes).unpivot(
-                ["level", *contest(MUNICIPALITY), "sq_candidato"], "votes", "measure", "value"
-            ),
-            "turnout": warehouse.turnout_at(*votes).unpivot(
-                ["level", *contest(MUNICIPALITY)], ["eligible", "turnout", "abstentions"], "measure", "value"
-            ),
-        },
-    )
+    race = contest(MUNICIPALITY)
+    candidates = stack_as("level", votes).unpivot(["level", *race, "sq_candidato"], "votes", "measure", "value")
+    counts = ["eligible", "turnout", "abstentions"]
+    turnout = warehouse.turnout_at(*votes).unpivot(["level", *race], counts, "measure", "value")
     # A municipality's value is the parent of its zones and a child of its state.
     compared_at = """CASE level WHEN 'zone' THEN array('municipality')
                                 WHEN 'municipality' THEN array('municipality', 'state')
                                 ELSE array('state') END"""
     return (
-        measures.withColumn("parent_level", F.explode(F.expr(compared_at)))
+        stack_as("subject", {"votes": candidates, "turnout": turnout})
+        .withColumn("parent_level", F.explode(F.expr(compared_at)))
         .withColumn("cd_municipio", F.expr("if(parent_level = 'state', NULL, cd_municipio)"))
-        .groupBy(F.concat_ws("_", "subject", "parent_level").alias("rule"), *keys)
+        .groupBy(F.concat_ws("_", "subject", "parent_level").alias("rule"), *race, "sq_candidato", "measure")
         .agg(
             F.expr("sum(if(level != parent_level, value, NULL)) AS child"),
             F.expr("sum(if(level = parent_level, value, NULL)) AS parent"),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CONFIG, SENATOR, ElectionConfig
 from tallyhouse.functions.columns import among, decode
-from tallyhouse.functions.votes import ANNULLED_NUMBER, BLANK_NUMBER, VOID_NUMBER
+from tallyhouse.functions.votes import ANNULLED_NUMBER, BLANK_NUMBER, VOID_NUMBER, in_periods
 from tallyhouse.keys import OFFICE, PERIOD
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import periods_in, stack
 from tallyhouse.operators.ranking import first_rows
 
 # Reports name no state: the municipality code alone places a section.
@@ -82,8 +82,9 @@ def audit_against_reports(
         .where("nr_votavel IS NOT NULL")
         .select(*choice, "votes")
     )
+    published = section_votes.where(in_periods(periods_in(current_reports))).select(*choice, "qt_votos")
     differing = (
-        stack([reported, section_votes.select(*choice, "qt_votos")])
+        stack([reported, published])
         .where(config.covers_office())
         .groupBy(*choice)
         .agg(F.expr("coalesce(sum(votes), 0) AS report_votes"), F.expr("coalesce(sum(qt_votos), 0) AS table_votes"))

@@ -20,7 +20,8 @@ from tallyhouse.functions.votes import (
     participation_sums,
 )
 from tallyhouse.keys import MUNICIPALITY, OFFICE, PERIOD, SECTION, STATE, ZONE, Area, contest, in_period
-from tallyhouse.operators.frames import join_summary, smallest_labels, stack_as
+from tallyhouse.operators.frames import smallest_labels, stack_as
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ranking import first_rows
 
 # Vote classes, as published documents spell them.

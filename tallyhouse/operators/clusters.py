@@ -11,7 +11,8 @@ from tallyhouse.config import FIRST_ROUND
 from tallyhouse.functions.lists import ordered_list
 from tallyhouse.functions.votes import counted_votes, is_presidential
 from tallyhouse.keys import MUNICIPALITY
-from tallyhouse.operators.frames import join_summary, literal_table, stack
+from tallyhouse.operators.frames import literal_table, stack
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.runtime import materialise, run_concurrently
 
 _RESULT = "ano int, sg_uf string, cd_municipio bigint, votes bigint, cluster int, distance double"

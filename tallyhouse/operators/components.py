@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import regroup
+from tallyhouse.arrow import regroup
 from tallyhouse.runtime import materialise
 
 EDGES_IN_MEMORY = 1_000_000

@@ -1,12 +1,13 @@
 """Matching electoral municipality codes to the gazetteer's, which the map uses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import min_each
 from tallyhouse.functions.text import fold, name_key
 from tallyhouse.keys import ABROAD, MUNICIPALITY, in_period
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ranking import first_rows, number_rows
 from tallyhouse.operators.similar_names import similar_names
 from tallyhouse.runtime import materialise
@@ -34,20 +35,24 @@ def municipality_crosswalk(zone_totals: DataFrame, gazetteer: DataFrame, name_ov
     unmatched one gives a row without a code.
     """
     known = stack(
-        table.select("sg_uf", name_key(name).alias("name_key"), "cd_ibge", F.lit(overrides).alias("by_override"))
-        for table, name, overrides in ((name_overrides, "nm_tse", True), (gazetteer, "nm_municipio", False))
+        [
+            gazetteer.selectExpr("*", "nm_municipio AS spelling", "false AS by_override"),
+            name_overrides.selectExpr("*", "nm_tse AS spelling", "true AS by_override"),
+        ]
     )
-    overridden = known.where("by_override")
-    codes = stack([overridden, known.where("NOT by_override").join(overridden, _NAME, "left_anti")]).distinct()
-    about_codes = (
-        stack([gazetteer.select("cd_ibge", "nm_municipio"), name_overrides.select("cd_ibge", "sem_poligono")])
-        .groupBy("cd_ibge")
-        .agg(F.min("nm_municipio").alias("gazetteer_name"), F.bool_or("sem_poligono").alias("no_polygon"))
+    same_code = Window.partitionBy("cd_ibge")
+    described = known.select(
+        *("sg_uf", "cd_ibge", "by_override"),
+        name_key("spelling").alias("name_key"),
+        F.min("nm_municipio").over(same_code).alias("gazetteer_name"),
+        F.bool_or("sem_poligono").over(same_code).alias("no_polygon"),
     )
+    precedence = F.rank().over(Window.partitionBy(*_NAME).orderBy(F.desc("by_override")))
+    codes = described.withColumn("precedence", precedence).where("precedence = 1").distinct()
     return (
         latest_names(zone_totals)
         .withColumn("name_key", name_key("nm_municipio"))
-        .join(codes.join(about_codes, "cd_ibge"), _NAME, "left")
+        .transform(join_summary, codes, _NAME, "left")
         .select(*MUNICIPALITY, "cd_ibge", "nm_municipio", "gazetteer_name", "by_override", "no_polygon")
         .fillna(False)
     )
@@ -69,11 +74,8 @@ def crosswalk_suggestions(crosswalk: DataFrame, gazetteer: DataFrame, count: int
 
     One without any similar name gets a single row with `list_order` 0.
     """
-    unmatched = materialise(
-        crosswalk.where("cd_ibge IS NULL").select(
-            *MUNICIPALITY, "nm_municipio", name_key("nm_municipio").alias("name_key")
-        )
-    )
+    names = crosswalk.where("cd_ibge IS NULL").select(*MUNICIPALITY, "nm_municipio")
+    unmatched = materialise(names.withColumn("name_key", name_key("nm_municipio")))
     entries = gazetteer.select(
         "sg_uf", name_key("nm_municipio").alias("known"), "cd_ibge", F.col("nm_municipio").alias("gazetteer_name")
     )

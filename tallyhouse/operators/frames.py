@@ -1,40 +1,15 @@
-"""General DataFrame building blocks: unions, levels, and joins that hold up under skew."""
+"""General DataFrame building blocks: unions, levels and labels."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tallyhouse.arrow import arrow_batch, arrow_schema
 from tallyhouse.functions.columns import ColumnOrName, min_each, named
-from tallyhouse.keys import Area
-from tallyhouse.runtime import materialise
-
-BROADCAST_LIMIT_BYTES = 64 << 20
-
-
-def arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def arrow_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
-def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The same rows in contiguous tables of between `rows` and twice as many; the last can be smaller."""
-    held, size = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            held.append(batch.slice(start, rows))
-            if (size := size + len(held[-1])) >= rows:
-                yield pa.Table.from_batches(held).combine_chunks()
-                held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+from tallyhouse.keys import PERIOD, Area, Period
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -76,33 +51,12 @@ def smallest_labels(rows: DataFrame, keys: Sequence[str], **labels: ColumnOrName
     return spellings.repartition(*keys).groupBy(*keys).agg(*min_each(labels))
 
 
+def periods_in(rows: DataFrame) -> list[Period]:
+    """The few elections that `rows` belong to. As a filter on another table, they prune its partitions."""
+    return sorted(Period(*row) for row in rows.select(*PERIOD).dropna().distinct().collect())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give costly per-row work all cores when its input lies in too few files to do so itself."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if len(scan.inputFiles()) >= cores else scan.repartition(cores)
-
-
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Materialise a lookup table, measure it, and mark it for broadcast only if it is within the limit.
-
-    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
-    """
-    stored = materialise(lookup)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit_bytes else stored
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
-) -> DataFrame:
-    """Join detail rows to an aggregate with one row per key, where one key may hold most of the rows.
-
-    Adaptive execution cannot split a hot key while the aggregate runs in the same stage as the
-    join. Rebalancing ends that stage, and shows the aggregate's true size for the choice of join.
-    """
-    summary = summary.hint("rebalance")
-    if not nulls_match:
-        return rows.join(summary, list(keys), how)
-    theirs = {key: f"summary_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
-    return rows.join(summary.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())

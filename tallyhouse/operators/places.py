@@ -6,15 +6,16 @@ A place is *mapped* in a period if it has a number, both coordinates and votes.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.config import DEFAULT_CONFIG, PRESIDENT, ElectionConfig
-from tallyhouse.functions.columns import bounding_box, sum_each
-from tallyhouse.functions.lists import or_empty, ordered_list
+from tallyhouse.config import DEFAULT_CONFIG, MAJORITARIAN, ElectionConfig
+from tallyhouse.functions.columns import bounding_box
+from tallyhouse.functions.lists import or_empty, ordered_list, record
 from tallyhouse.functions.numbers import ABSTENTION_BANDS, INVALID_VOTE_BANDS, band_label, percent
 from tallyhouse.functions.text import portuguese_order
-from tallyhouse.functions.votes import PARTICIPATION, is_majoritarian, participation_sums
+from tallyhouse.functions.votes import PARTICIPATION, is_majoritarian, is_presidential, participation_sums
 from tallyhouse.keys import MUNICIPALITY, NEIGHBOURHOOD, OFFICE, PLACE, SECTION, contest, in_period
 from tallyhouse.operators.choices import CANDIDATE, classified_sums
-from tallyhouse.operators.frames import at_levels, join_summary, smallest_labels
+from tallyhouse.operators.frames import at_levels, smallest_labels
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ranking import first_rows, number_rows
 from tallyhouse.runtime import materialise
 
@@ -70,45 +71,50 @@ def mapped_places(
 
 
 def place_participation(places: DataFrame, section_totals: DataFrame) -> DataFrame:
-    """Mapped places with their `participation` per majoritarian office.
+    """Mapped places with their `participation` per majoritarian office, and the `sections` it comes from.
 
     The `electorate` is the president's where there was such a contest, else the largest one.
     """
-    by_office = (
-        section_totals.where(is_majoritarian()).groupBy(*contest(PLACE)).agg(*participation_sums(nulls_as_zero=True))
+    counts = (
+        section_totals.where(is_majoritarian())
+        .groupBy(*contest(PLACE))
+        .agg(*participation_sums(nulls_as_zero=True), _distinct_sections())
+        .groupBy(*_PLACE_KEY)
+        .agg(
+            F.max(F.when(is_presidential(), F.col("eligible"))).alias("presidential"),
+            F.max("eligible").alias("largest"),
+            ordered_list(F.struct(OFFICE, *PARTICIPATION)).alias("participation"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("sections")))).alias("sections"),
+        )
     )
-    electorate = f"coalesce(max(if({OFFICE} = {PRESIDENT}, eligible, NULL)), greatest(max(eligible), 0))"
-    counts = by_office.groupBy(*_PLACE_KEY).agg(F.expr(electorate).alias("electorate"), _participation_list())
+    electorate = F.expr("coalesce(presidential, greatest(largest, 0)) AS electorate")
     return places.join(counts, _PLACE_KEY, "left").select(
-        *places.columns, F.zeroifnull("electorate").alias("electorate"), or_empty("participation")
+        *places.columns, electorate, or_empty("participation"), or_empty("sections")
     )
 
 
-def neighbourhood_rollup(participation: DataFrame, section_votes: DataFrame, section_totals: DataFrame) -> DataFrame:
+def neighbourhood_rollup(participation: DataFrame, section_votes: DataFrame) -> DataFrame:
     """`place_participation` added up per neighbourhood, whose point is the plain mean of its places."""
-    keys = in_period(NEIGHBOURHOOD)
-    names = smallest_labels(section_votes, _PLACE_KEY, place_name="nm_local_votacao")
-    sections = section_totals.where(is_majoritarian()).groupBy(*_PLACE_KEY).agg(_distinct_sections())
-    places = participation.join(names, _PLACE_KEY, "left").join(sections, _PLACE_KEY, "left")
 
+    def office_total(code: int) -> Column:
+        item = F.expr(f"get(participation, int(array_position(participation.{OFFICE}, {code})) - 1)")
+        sums = {name: F.sum(item[name]) for name in PARTICIPATION}
+        return F.when(F.count(item) > 0, record(cd_cargo=F.lit(code), **sums))
+
+    names = smallest_labels(section_votes, _PLACE_KEY, place_name="nm_local_votacao")
     name = F.expr("coalesce(place_name, 'Local ' || nr_local_votacao)")
-    points = places.groupBy(*keys).agg(
-        F.count("*").alias("places"),
-        F.avg("latitude").alias("latitude"),
-        F.avg("longitude").alias("longitude"),
-        F.sum("electorate").alias("electorate"),
-        F.sort_array(F.flatten(F.collect_list("sections"))).alias("sections"),
-        F.array_join(ordered_list(name, portuguese_order(name)), " · ").alias("place_names"),
-    )
-    counts = (
-        participation.select(*keys, F.inline("participation"))
-        .groupBy(*keys, OFFICE)
-        .agg(*sum_each(PARTICIPATION))
-        .groupBy(*keys)
-        .agg(_participation_list())
-    )
-    return points.join(counts, keys, "left").select(
-        *keys, "places", "latitude", "longitude", "electorate", or_empty("participation"), "sections", "place_names"
+    return (
+        participation.join(names, _PLACE_KEY, "left")
+        .groupBy(*in_period(NEIGHBOURHOOD))
+        .agg(
+            F.count("*").alias("places"),
+            F.avg("latitude").alias("latitude"),
+            F.avg("longitude").alias("longitude"),
+            F.sum("electorate").alias("electorate"),
+            F.array_compact(F.array(*map(office_total, MAJORITARIAN))).alias("participation"),
+            F.sort_array(F.flatten(F.collect_list("sections"))).alias("sections"),
+            F.array_join(ordered_list(name, portuguese_order(name)), " · ").alias("place_names"),
+        )
     )
 
 
@@ -209,9 +215,5 @@ def _distinct_sections() -> Column:
     return F.sort_array(F.collect_set("nr_secao")).alias("sections")
 
 
-def _participation_list() -> Column:
-    return ordered_list(F.struct(OFFICE, *PARTICIPATION)).alias("participation")
-
-
 def _podium_order() -> list[Column]:
     return [F.desc("votes"), F.asc("nr_votavel")]

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import among, row_count
+from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.text import fold
-from tallyhouse.keys import MUNICIPALITY, PERIOD, in_period
-from tallyhouse.operators.frames import broadcast_if_small, stack_as
+from tallyhouse.functions.votes import in_periods
+from tallyhouse.keys import PERIOD, Period
+from tallyhouse.operators.frames import stack_as
+from tallyhouse.runtime import materialise
 from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.store import Draft, Store
 
@@ -42,21 +44,16 @@ def resolve_municipality(zone_totals: DataFrame, state: str, name: str) -> DataF
 
 def extract_municipality(draft: Draft, national: Tables, state: str, name: str) -> None:
     """Store the municipality's unchanged rows of the three section-level tables, and how it was resolved."""
-    resolved = broadcast_if_small(resolve_municipality(national.table("zone_totals"), state, name))
-    periods = resolved.collect()
-    for period in periods:
-        if period["error"]:
-            log.error("%s/%s in %d/%d: %s", state, name, period["ano"], period["turno"], period["error"])
-    # As literals, the few codes reach the scan and skip the row groups of other municipalities.
-    nearby = (F.col("sg_uf") == state) & among(
-        "cd_municipio", {row["cd_municipio"] for row in periods if not row["error"]}
-    )
-    slices = {}
-    for table_name in SLICED_TABLES:
-        table = national.table(table_name)
-        slices[table_name] = (
-            table.where(nearby).join(resolved, in_period(MUNICIPALITY), "left_semi").select(*table.columns)
-        )
+    resolved = materialise(resolve_municipality(national.table("zone_totals"), state, name))
+    # There is one row per period. As a literal filter, the codes reach the scans and no join is needed.
+    in_focus = F.lit(False)
+    for row in resolved.collect():
+        period = Period(row["ano"], row["turno"])
+        if row["error"]:
+            log.error("%s/%s in %s: %s", state, name, period, row["error"])
+        else:
+            in_focus |= in_periods([period]) & (F.col("cd_municipio") == row["cd_municipio"])
+    slices = {table: national.table(table).where((F.col("sg_uf") == state) & in_focus) for table in SLICED_TABLES}
     draft.replace_all(slices | {RESOLUTION: resolved})
 
 

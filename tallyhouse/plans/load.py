@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
-from tallyhouse.functions.columns import row_count
+from tallyhouse.functions.columns import among, row_count
 from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import PERIOD, Period
-from tallyhouse.operators.frames import literal_table, stack, stack_as
+from tallyhouse.operators.frames import literal_table, periods_in, stack, stack_as
 from tallyhouse.runtime import materialise, run_concurrently, scratch_folder
 from tallyhouse.sources import conform
 from tallyhouse.sources.downloads import fingerprints, lineage, of_sources
@@ -106,8 +106,8 @@ class Intake:
         return {year for (year,) in self.faults.where("severity = 'error'").select("ano").distinct().collect()}
 
     @cached_property
-    def _periods_with_votes(self) -> set[Period]:
-        return {Period(*row) for row in self.rows(CANDIDATE_VOTES).select(*PERIOD).distinct().collect()}
+    def _periods_with_votes(self) -> list[Period]:
+        return periods_in(self.rows(CANDIDATE_VOTES))
 
     def _land(self, layout: Layout) -> None:
         """Kept records land in their period's partition, and all others in the one without a period."""
@@ -145,7 +145,7 @@ def replace_periods(
 
     A loaded period loses all its old rows, even in a table that gets no new ones. Its archives, and
     any `other_files` of the download table that it depends on, are recorded in `lineage`, and its
-    row counts in `load_summary`.
+    row counts in `load_summary`. Stored marts stay as they are until they are refreshed.
     """
     for layout in intake.layouts:
         draft.require_schema(layout.table, layout.schema)
@@ -176,6 +176,7 @@ def load_photos(
     """Store the presidential candidates' photos for `periods`, or for all, and return the allow-list."""
     if periods is not None:
         candidate_votes = candidate_votes.where(in_periods(periods))
+        downloads = downloads.where(among("ano", {period.year for period in periods}))
     allowlist = materialise(photo_allowlist(list_photos(downloads), candidate_votes))
     if periods is None:
         draft.replace("photos", allowed_photos(downloads, allowlist))

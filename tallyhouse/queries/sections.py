@@ -72,14 +72,14 @@ def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points for polling places, with the electorate and participation of their sections."""
     warehouse = Warehouse.of_folder(spark, data_dir)
-    return places.place_participation(warehouse.mapped_places(), warehouse["section_totals"])
+    return places.place_participation(warehouse.mapped_places(), warehouse["section_totals"]).drop("sections")
 
 
 def neighbourhood_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points for neighbourhoods, added up from their polling places."""
     warehouse = Warehouse.of_folder(spark, data_dir)
     by_place = places.place_participation(warehouse.mapped_places(), warehouse["section_totals"])
-    return places.neighbourhood_rollup(by_place, warehouse["section_votes"], warehouse["section_totals"])
+    return places.neighbourhood_rollup(by_place, warehouse["section_votes"])
 
 
 def local_podium(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from zipfile import BadZipFile, ZipFile, ZipInfo
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import arrow_batch, arrow_schema, spread
+from tallyhouse.arrow import arrow_batch, arrow_schema, each_row
+from tallyhouse.operators.frames import spread
 from tallyhouse.runtime import materialise
 from tallyhouse.sources.downloads import of_sources
 from tallyhouse.sources.layouts import STAGED
@@ -58,13 +59,6 @@ def member_chunks(archive: ZipFile, member: ZipInfo, size: int = CHUNK_BYTES) ->
         yield from iter(partial(stream.read, size), b"")
 
 
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches, converted one at a time because each holds a whole file."""
-    for batch in batches:
-        for row in zip(*batch.columns, strict=True):
-            yield tuple(value.as_py() for value in row)
-
-
 def extract_archives(downloads: DataFrame, folder: str) -> DataFrame:
     """Unpack the selected members of all CSV archives under `folder`, and list every member.
 

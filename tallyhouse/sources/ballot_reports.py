@@ -17,7 +17,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import arrow_schema, spread
+from tallyhouse.arrow import arrow_schema
+from tallyhouse.operators.frames import spread
 
 _ENTRY = "struct<kind: int, votes: bigint, nr_partido: int, nr_votavel: int>"
 _OFFICE = f"struct<cd_cargo: int, entries: array<{_ENTRY}>>"

@@ -7,7 +7,7 @@ from tallyhouse.config import DEFAULT_CONFIG, ROUNDS, ElectionConfig
 from tallyhouse.functions.columns import among, decode, row_count
 from tallyhouse.functions.votes import is_presidential
 from tallyhouse.keys import MUNICIPALITY, OFFICE, in_period
-from tallyhouse.operators.frames import join_summary
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.sources.layouts import Field, Layout
 from tallyhouse.sources.zipped_csv import read_text_rows
 

@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.arrow import arrow_batch, arrow_schema, each_row
 from tallyhouse.functions.columns import min_each
 from tallyhouse.functions.votes import is_presidential
 from tallyhouse.keys import PERIOD
-from tallyhouse.operators.frames import arrow_batch, arrow_schema
 from tallyhouse.operators.ranking import first_rows
-from tallyhouse.sources.archives import each_row, open_archive
+from tallyhouse.sources.archives import open_archive
 from tallyhouse.sources.downloads import PHOTO_SOURCE, of_sources
 
 # A photo's name ends in its candidate's id. The pattern is valid in Python and in Spark.

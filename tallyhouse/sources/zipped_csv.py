@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import arrow_batch, arrow_schema, regroup
-from tallyhouse.sources.archives import CHUNK_BYTES, each_row, is_selected, member_chunks, open_archive
+from tallyhouse.arrow import arrow_batch, arrow_schema, each_row, regroup
+from tallyhouse.sources.archives import CHUNK_BYTES, is_selected, member_chunks, open_archive
 from tallyhouse.sources.downloads import of_sources
 from tallyhouse.sources.layouts import Layout
 

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import sum_each
 from tallyhouse.functions.votes import in_periods
-from tallyhouse.keys import PERIOD, Period
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import periods_in, stack
+from tallyhouse.runtime import materialise
 from tallyhouse.storage.folders import folder_uri
 from tallyhouse.storage.store import Draft
 
@@ -36,9 +36,11 @@ class Inbox:
 
 
 def merge_stream(
-    spark: SparkSession, inbox: Inbox, schema: str, store_root: str | os.PathLike, merge: Callable[
-        [DataFrame, Draft], None
-    ]
+    spark: SparkSession,
+    inbox: Inbox,
+    schema: str,
+    store_root: str | os.PathLike,
+    merge: Callable[[DataFrame, Draft], None],
 ) -> StreamingQuery:
     """Start merging the inbox into a store of the job's own, which also keeps the stream's progress."""
     root = folder_uri(spark, store_root)
@@ -69,19 +71,16 @@ def accumulate(
         draft.replace(table, condense(stack([draft.table(table), rows])).hint("rebalance"))
 
 
-def periods_in(rows: DataFrame) -> list[Period]:
-    return [Period(*row) for row in rows.select(*PERIOD).distinct().collect()]
-
-
 def add_to_totals(
     draft: Draft,
     table: str,
     amounts: DataFrame,
     keys: Sequence[str],
-    periods: Sequence[Period],
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> None:
-    """Add `amounts` to the stored sums with the same keys. Only the `periods` they touch are rewritten."""
+    """Add `amounts` to the stored sums with the same keys. Only the periods they touch are rewritten."""
+    summed = sum_each(name for name in amounts.columns if name not in keys)
+    increments = materialise(amounts.groupBy(*keys).agg(*summed))
+    periods = periods_in(increments)
     earlier = [draft.table(table).where(in_periods(periods))] if table in draft else []
-    summed = [name for name in amounts.columns if name not in keys]
-    draft.replace_periods(table, finish(stack([amounts, *earlier]).groupBy(*keys).agg(*sum_each(summed))), periods)
+    draft.replace_periods(table, finish(stack([increments, *earlier]).groupBy(*keys).agg(*summed)), periods)

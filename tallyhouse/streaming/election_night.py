@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import OFFICE, PERIOD
 from tallyhouse.operators.ballots import REPORTING_SECTION, one_report_per_section, receipt_order, report_entries
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import periods_in, stack
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.runtime import materialise, run_concurrently
 from tallyhouse.sources.ballot_reports import decode_reports, readable, unreadable
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.store import Draft, Store
-from tallyhouse.streaming.batches import Inbox, accumulate, add_to_totals, merge_stream, periods_in, unseen
+from tallyhouse.streaming.batches import Inbox, accumulate, add_to_totals, merge_stream, unseen
 
 TALLY, PROGRESS, REPORTS, UNREADABLE = "ballot_tally", "count_progress", "section_reports", "unreadable_reports"
 PROGRESS_STEP = "10 minutes"
@@ -71,9 +73,9 @@ def _changes(arrived: DataFrame, draft: Draft, latest: bool) -> DataFrame:
     challengers = one_report_per_section(arrived, latest).withColumn("sign", F.lit(1))
     if REPORTS not in draft:
         return challengers
-    challenged = draft.table(REPORTS).join(
-        arrived.select(*REPORTING_SECTION).distinct(), REPORTING_SECTION, "left_semi"
-    )
+    sections = broadcast_if_small(arrived.select(*REPORTING_SECTION).distinct())
+    stored = draft.table(REPORTS).where(in_periods(periods_in(arrived)))
+    challenged = stored.join(sections, REPORTING_SECTION, "left_semi")
     holders = one_report_per_section(challenged, latest).withColumn("sign", F.lit(-1))
     # A report that arrives again ties with its stored self, and the stored one stays.
     contest = Window.partitionBy(*REPORTING_SECTION).orderBy(*receipt_order(latest), "sign")
@@ -85,7 +87,7 @@ def _move_tally(changes: DataFrame, draft: Draft) -> None:
     keys = [*PERIOD, "cd_municipio", OFFICE, "kind", "nr_votavel"]
     by_report = report_entries(changes).groupBy(*keys, "report_id", "sign").agg(F.sum("votes").alias("votes"))
     amounts = by_report.selectExpr(*keys, "sign * votes AS votes", "sign AS sections")
-    add_to_totals(draft, TALLY, amounts, keys, periods_in(changes), lambda totals: totals.where("sections > 0"))
+    add_to_totals(draft, TALLY, amounts, keys, lambda totals: totals.where("sections > 0"))
 
 
 def _move_progress(changes: DataFrame, draft: Draft) -> None:
@@ -95,7 +97,7 @@ def _move_progress(changes: DataFrame, draft: Draft) -> None:
         F.expr("sign AS sections"),
         F.expr("sign * coalesce(array_max(results.turnout), 0) AS voters"),
     )
-    add_to_totals(draft, PROGRESS, amounts, [*PERIOD, "window_start"], periods_in(changes), _with_running_totals)
+    add_to_totals(draft, PROGRESS, amounts, [*PERIOD, "window_start"], _with_running_totals)
 
 
 def _with_running_totals(steps: DataFrame) -> DataFrame:

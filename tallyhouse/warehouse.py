@@ -13,7 +13,8 @@ from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
 from tallyhouse.functions.votes import office_name
 from tallyhouse.keys import MUNICIPALITY, PLACE, SECTION, STATE, ZONE, Area
 from tallyhouse.operators import choices, crosswalk, history, places, results, turnout, winners
-from tallyhouse.operators.frames import broadcast_if_small, literal_table, stack_as
+from tallyhouse.operators.frames import literal_table, stack_as
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.runtime import materialise
 from tallyhouse.sources import downloads, meshes, photos
 from tallyhouse.sources.tables import ParquetFolder, Tables

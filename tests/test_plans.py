@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import queries
 from tallyhouse.operators import choices
-from tallyhouse.operators.frames import broadcast_if_small, join_summary
+from tallyhouse.operators.joins import broadcast_if_small, join_summary
 from tallyhouse.queries import quality, results, sections, sql
 from tallyhouse.storage.store import Draft
 from tallyhouse.warehouse import Warehouse

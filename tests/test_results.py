@@ -55,9 +55,10 @@ def test_the_leading_party_need_not_be_the_leading_candidates(spark):
         for party, nominal, listed in ((10, 40, 0), (20, 30, 5), (20, 20, 5))
     ]
     data = warehouse(
-        spark, candidate_votes=[tally(1001, 40, cd_cargo=6)], party_votes=parties, zone_totals=[
-            {"cd_cargo": 6, "qt_votos_validos": 100}
-        ]
+        spark,
+        candidate_votes=[tally(1001, 40, cd_cargo=6)],
+        party_votes=parties,
+        zone_totals=[{"cd_cargo": 6, "qt_votos_validos": 100}],
     )
     assert values_of(data.state_winners(), "sq_candidato", "number", "share") == [(None, 20, 60.0)]
 
@@ -157,7 +158,7 @@ def test_neighbourhoods_add_up_their_mapped_places(spark):
         ],
     )
     by_place = places.place_participation(data.mapped_places(), data["section_totals"])
-    rollup = places.neighbourhood_rollup(by_place, data["section_votes"], data["section_totals"])
+    rollup = places.neighbourhood_rollup(by_place, data["section_votes"])
     assert values_of(rollup, "neighbourhood", "latitude", "electorate") == [("Sem bairro", -12.0, 130)]
     assert values_of(rollup, "participation.turnout", "sections") == [([0, 10], [1, 1])]
     assert values_of(rollup, "place_names") == [("ÁGORA · ESCOLA · Local 3",)]
