@@ -33,7 +33,8 @@ class LoadStatus(StrEnum):
 class Intake:
     """CSV archives, parsed once into typed scratch tables from which any of their periods can be loaded.
 
-    Use it in a `with` block, which parses on entry and removes the scratch tables on exit.
+    Use it in a `with` block, which parses on entry and removes the scratch tables on exit. The reports
+    `faults`, `used_files` and `summary` stay readable afterwards if they were asked for inside it.
     """
 
     def __init__(
@@ -62,7 +63,7 @@ class Intake:
 
     @cached_property
     def faults(self) -> DataFrame:
-        """Every archive, member and row that was skipped, and why. It outlives the scratch tables."""
+        """Every archive, member and row that was skipped, and why."""
         skipped = {layout: self._records[layout].where("ano IS NULL") for layout in self.layouts}
         return materialise(stack(conform.faults(records, layout) for layout, records in skipped.items()))
 
@@ -85,14 +86,15 @@ class Intake:
         archives = of_sources(self.downloads, *(layout.source for layout in self.layouts))
         return materialise(fingerprints(archives).join(self.faults.where("member = ''"), "url", "left_anti"))
 
-    def summary(self, periods: Sequence[Period]) -> DataFrame:
+    @cached_property
+    def summary(self) -> DataFrame:
         """Per period and table: its rows, its municipalities on the fallback, and whether its source is absent."""
         keys = [*PERIOD, "table_name"]
-        loads = [(*period, layout.table, layout.source) for period in periods for layout in self.layouts]
+        loads = [(*period, layout.table, layout.source) for period in self.config.periods for layout in self.layouts]
         rows = stack_as("table_name", {layout.table: self.rows(layout).select(*PERIOD) for layout in self.layouts})
         fallbacks = self.fallback_use().groupBy(*keys).agg(F.count("*").alias("fallback_municipalities"))
         archives = self.used_files.groupBy("ano", "fonte").agg(F.count("*").alias("archives"))
-        return (
+        return materialise(
             literal_table(self.spark, loads, "ano int, turno int, table_name string, fonte string")
             .join(rows.groupBy(*keys).agg(row_count()), keys, "left")
             .join(fallbacks, keys, "left")
@@ -153,7 +155,7 @@ def replace_periods(
     if loaded := [period for period, status in statuses.items() if status is LoadStatus.LOADED]:
         files = intake.used_files if other_files is None else stack([intake.used_files, fingerprints(other_files)])
         tables = {layout.table: intake.rows(layout) for layout in intake.layouts}
-        tables |= {"lineage": lineage(files, loaded), "load_summary": intake.summary(loaded)}
+        tables |= {"lineage": lineage(files, loaded), "load_summary": intake.summary}
         run_concurrently(
             draft.spark, [partial(draft.replace_periods, name, rows, loaded) for name, rows in tables.items()]
         )

@@ -11,7 +11,6 @@ from tallyhouse.keys import PERIOD
 from tallyhouse.operators.frames import stack, stack_as
 from tallyhouse.plans import focus, load
 from tallyhouse.queries.outputs import output_uri, save_report, updating
-from tallyhouse.runtime import materialise
 from tallyhouse.sources import conform, layouts
 from tallyhouse.sources.archives import extract_archives
 from tallyhouse.sources.downloads import GAZETTEER_SOURCE, MESH_SOURCE, download_status
@@ -97,7 +96,7 @@ def load_gazetteer(spark: SparkSession, data_dir: str, output: str | None = None
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading each election would bring: rows per table, use of the fallback, and absent sources."""
     with load.Intake(_downloads(spark, data_dir)) as intake:
-        return materialise(intake.summary(DEFAULT_CONFIG.periods))
+        return intake.summary
 
 
 def photo_allowlist(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
