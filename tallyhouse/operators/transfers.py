@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import FIRST_ROUND, ROUNDS, RUN_OFF
 from tallyhouse.functions.columns import among, sum_each
+from tallyhouse.functions.lists import record
 from tallyhouse.functions.votes import is_presidential
 from tallyhouse.keys import SECTION, in_period
 
-_PRODUCTS = "ano int, from_number int, turno int, number int, product double, sections bigint"
+_PRODUCTS = "ano int, from_round int, from_number int, to_round int, to_number int, product double"
 _MODEL = "ano int, to_number int, from_number int, sections bigint, coefficient double"
+# An extra round and number with one vote in every section. Its product with itself counts the sections.
+_COUNTER = 0
 
 
 def runoff_transfer_model(section_votes: DataFrame) -> DataFrame:
@@ -37,17 +40,18 @@ def runoff_transfer_model(section_votes: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("turno", "nr_votavel", "votes")).alias("ballot"))
         .where("array_min(ballot.turno) < array_max(ballot.turno)")
     )
+    counter = record(turno=F.lit(_COUNTER), nr_votavel=F.lit(_COUNTER), votes=F.lit(1.0))
     products = (
-        ballots.select("ano", "ballot")
+        ballots.select("ano", F.array_append("ballot", counter).alias("ballot"))
         .mapInArrow(_multiply_out, _PRODUCTS)
-        .groupBy("ano", "from_number", "turno", "number")
-        .agg(*sum_each(["product", "sections"]))
+        .groupBy("ano", "from_round", "from_number", "to_round", "to_number")
+        .agg(*sum_each(["product"]))
     )
     return products.groupBy("ano").applyInPandas(_solve, _MODEL)
 
 
 def _multiply_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch and year, first-round votes times the votes of both rounds, summed over sections."""
+    """For each batch and year, the Gram matrix of its sections' votes by round and number."""
     for batch in batches:
         for year in pc.unique(batch["ano"]):
             ballots = batch["ballot"].filter(pc.equal(batch["ano"], year))
@@ -56,33 +60,27 @@ def _multiply_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             matrix = np.zeros((len(ballots), len(choices)))
             matrix[pc.list_parent_indices(ballots).to_numpy(), columns.ravel()] = votes
 
-            first = choices[:, 0] == FIRST_ROUND
-            products = matrix[:, first].T @ matrix
-            sources, targets = np.indices(products.shape).reshape(2, -1)
-            # The batch's sections are counted on its first row only, so that a plain sum totals them.
-            sections = np.zeros(products.size, np.int64)
-            sections[0] = len(ballots)
+            gram = matrix.T @ matrix
+            sources, targets = np.indices(gram.shape).reshape(2, -1)
             yield pa.record_batch(
                 {
-                    "ano": pa.repeat(year, products.size),
-                    "from_number": choices[first, 1][sources],
-                    "turno": choices[targets, 0],
-                    "number": choices[targets, 1],
-                    "product": products.ravel(),
-                    "sections": sections,
+                    "ano": pa.repeat(year, gram.size),
+                    "from_round": choices[sources, 0],
+                    "from_number": choices[sources, 1],
+                    "to_round": choices[targets, 0],
+                    "to_number": choices[targets, 1],
+                    "product": gram.ravel(),
                 }
             )
 
 
 def _solve(products: pd.DataFrame) -> pd.DataFrame:
-    table = products.pivot(index="from_number", columns=["turno", "number"], values="product").fillna(0.0)
-    gram, moments = table[FIRST_ROUND][table.index].to_numpy(), table[RUN_OFF]
+    table = products.pivot(index=["from_round", "from_number"], columns=["to_round", "to_number"], values="product")
+    sections = int(table.loc[(_COUNTER, _COUNTER), (_COUNTER, _COUNTER)])
+    first_round = table.loc[FIRST_ROUND].fillna(0.0)
+    gram, moments = first_round[FIRST_ROUND][first_round.index].to_numpy(), first_round[RUN_OFF]
     # Scaling keeps minor candidates from being lost in the rounding error of the major ones.
     scale = np.sqrt(np.maximum(np.diag(gram), 1.0))[:, None]
     weights = np.linalg.lstsq(gram / scale / scale.T, moments.to_numpy() / scale, rcond=1e-13)[0] / scale
-    model = pd.DataFrame(weights, table.index, moments.columns.rename("to_number"))
-    return (
-        model.melt(value_name="coefficient", ignore_index=False)
-        .reset_index()
-        .assign(ano=products["ano"].iloc[0], sections=products["sections"].sum())
-    )
+    model = pd.DataFrame(weights, moments.index, moments.columns).melt(value_name="coefficient", ignore_index=False)
+    return model.reset_index().assign(ano=products["ano"].iloc[0], sections=sections)
