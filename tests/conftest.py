@@ -12,7 +12,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     session = (
         session_builder("tallyhouse-tests")
-        .master("local[*]")
+        # Tasks get a second attempt, as they do on a cluster.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")

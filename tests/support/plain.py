@@ -202,6 +202,7 @@ def release_findings(files: list[dict]) -> set[tuple]:
     findings, cited = set(), set()
     for file in (file for file in files if file["path"].endswith(".json")):
         where = file["release_id"], file["path"]
+        national = re.fullmatch(r"(\d+)/\d+/brasil\.json", file["path"])
         try:
             waiting = [("$", "", json.loads(file["content"].decode()))]
         except ValueError:
@@ -215,10 +216,8 @@ def release_findings(files: list[dict]) -> set[tuple]:
             elif isinstance(value, dict):
                 waiting += [(f"{location}.{name}", name, item) for name, item in value.items()]
                 findings |= {(*where, f"{location}.{name}", "name", "") for name in value if has_personal_name(name)}
-            elif re.fullmatch(r"\$\.presidente\.candidatos\[\d+]\.foto", location) and file["path"].endswith(
-                "/brasil.json"
-            ):
-                if re.fullmatch(rf"fotos/{file['path'].split('/')[0]}/\d+\.jpg", str(value)):
+            elif national and re.fullmatch(r"\$\.presidente\.candidatos\[\d+]\.foto", location):
+                if re.fullmatch(rf"fotos/{national[1]}/\d+\.jpg", str(value)):
                     cited.add((file["release_id"], value))
     images = {(f["release_id"], f["path"]) for f in files if re.search(r"\.(jpe?g|png|webp|gif)$", f["path"].lower())}
     return findings | {(*image, "", "image", "") for image in images - cited}

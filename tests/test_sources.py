@@ -185,18 +185,28 @@ def test_download_status(spark):
 
 
 def test_a_download_folder_reads_like_the_download_table(spark, tmp_path):
+    register = [
+        "url,tamanho,sha256,baixado_em",
+        f"fotos/foto_cand2022_BR.zip,3,{plain.sha256(b'abc')},",
+        "fotos/foto_cand2026_BR.zip,,,",
+    ]
     contents = {
         "fotos/foto_cand2022_BR.zip": "abc",
         "votacao_secao/votacao_secao_2018_0001.zip": "abd",
         "malha/malha_2022.json": "{}",
-        "register.csv": f"url,tamanho,sha256,baixado_em\nfotos/foto_cand2022_BR.zip,3,{plain.sha256(b'abc')},\n",
+        "register.csv": "\n".join(register),
     }
     for path, text in contents.items():
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text(text)
     folder = DownloadFolder(spark, tmp_path)
     status = values_of(download_status(folder.table("source_files")), "fonte", "ano", "status")
-    assert status == [("fotos", 2022, "intact"), ("malha", None, "new"), ("votacao_secao", 2018, "new")]
+    assert status == [
+        ("fotos", 2022, "intact"),
+        ("fotos", 2026, "missing"),
+        ("malha", None, "new"),
+        ("votacao_secao", 2018, "new"),
+    ]
     assert values_of(folder.table("source_files").where("fonte = 'fotos' AND ano = 2022"), "content") == [(b"abc",)]
     assert folder.table("name_overrides").isEmpty()
 

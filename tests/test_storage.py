@@ -3,10 +3,12 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.keys import Period
 from tallyhouse.operators.frames import literal_table, stack
+from tallyhouse.storage import file_sink
 from tallyhouse.storage.file_sink import piece, pieces, write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.store import ConcurrentChange, Draft, SchemaMismatch, Store
@@ -92,6 +94,22 @@ def test_pieces_from_many_partitions_form_one_document(spark, tmp_path):
     assert values_of(written) == [("a/b.json", len(content), plain.sha256(content))]
 
 
+def test_a_task_that_dies_while_writing_is_simply_repeated(spark, tmp_path, monkeypatch):
+    separated = file_sink._separated
+
+    def dying_at_first(contents):
+        for chunk in separated(contents):
+            yield chunk
+            if chunk == b"7" and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(file_sink, "_separated", dying_at_first)
+    rows = spark.range(10).selectExpr("if(id < 5, 'a', 'b') AS path", "id")
+    written = write_files(pieces(rows, piece(["id"], F.expr("string(id)"))), Folder(f"file://{tmp_path}"))
+    assert (tmp_path / "b").read_text() == ",\n".join("56789") and any((tmp_path / "_unfinished").iterdir())
+    assert values_of(written, "sha256") == sorted((plain.sha256((tmp_path / name).read_bytes()),) for name in "ab")
+
+
 @pytest.mark.parametrize("path", ["../outside", "/absolute", "a//b"])
 def test_paths_cannot_leave_their_folder(tmp_path, path):
     with pytest.raises(ValueError, match="not a path inside"):

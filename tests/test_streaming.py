@@ -54,9 +54,8 @@ def test_archive_totals_equal_a_batch_load(spark, data_dir, tmp_path):
         votes = (
             row["qt_votos_nominais"] if row["qt_votos_nominais_validos"] is None else row["qt_votos_nominais_validos"]
         )
-        groups[row["ano"], row["turno"], row["sg_uf"], row["cd_cargo"], row["sq_candidato"]].append(
-            (file["url"], votes)
-        )
+        key = row["ano"], row["turno"], row["sg_uf"], row["cd_cargo"], row["sq_candidato"]
+        groups[key].append((file["url"], votes))
     expected = [
         (
             *key,
