@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import min_each
+from tallyhouse.functions.columns import min_each, named
 from tallyhouse.functions.text import fold, name_key
 from tallyhouse.keys import ABROAD, MUNICIPALITY, in_period
 from tallyhouse.operators.frames import stack
@@ -47,8 +47,8 @@ def municipality_crosswalk(zone_totals: DataFrame, gazetteer: DataFrame, name_ov
         F.min("nm_municipio").over(same_code).alias("gazetteer_name"),
         F.bool_or("sem_poligono").over(same_code).alias("no_polygon"),
     )
-    precedence = F.rank().over(Window.partitionBy(*_NAME).orderBy(F.desc("by_override")))
-    codes = described.withColumn("precedence", precedence).where("precedence = 1").distinct()
+    overridden = name_overrides.select("sg_uf", *named(name_key=name_key("nm_tse"), overridden=F.lit(True))).distinct()
+    codes = join_summary(described, overridden, _NAME, "left").where("by_override OR overridden IS NULL").distinct()
     return (
         latest_names(zone_totals)
         .withColumn("name_key", name_key("nm_municipio"))
