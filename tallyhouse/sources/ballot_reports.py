@@ -12,13 +12,14 @@ With `#n` a position and `[n]` a context tag, the parts that are read are::
 """
 
 from collections.abc import Iterator
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.arrow import arrow_schema
+from tallyhouse.arrow import regroup
 from tallyhouse.operators.frames import spread
+from tallyhouse.sources.ber import BerBatch
 
 _ENTRY = "struct<kind: int, votes: bigint, nr_partido: int, nr_votavel: int>"
 _OFFICE = f"struct<cd_cargo: int, entries: array<{_ENTRY}>>"
@@ -29,15 +30,13 @@ _DECODED = (
 )
 _RECEIPT = "report_id bigint, ano int, turno int, received_at timestamp"
 
-_NESTED_BIT, _CONTEXT_CLASS, _LONG_LENGTH = 0x20, 0x80, 0x80
-_REPORTS_PER_BATCH = 500
+_REPORTS_PER_BATCH = 1000
 
 
 def decode_reports(reports: DataFrame) -> DataFrame:
     """Each report's receipt, section and nested `results`. These two are null if it is unreadable."""
     files = spread(reports.select("report_id", "ano", "turno", "received_at", "content"))
-    decode = partial(_decode_batches, decoded=pa.struct(arrow_schema(_DECODED)))
-    return files.mapInArrow(decode, f"{_RECEIPT}, {_DECODED}")
+    return files.mapInArrow(_decode_batches, f"{_RECEIPT}, {_DECODED}")
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -49,91 +48,62 @@ def unreadable(decoded: DataFrame) -> DataFrame:
     return decoded.where("nr_secao IS NULL").select("report_id", "ano", "turno", "received_at")
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], decoded: pa.StructType) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _REPORTS_PER_BATCH):
-            *receipt, contents = batch.slice(start, _REPORTS_PER_BATCH).columns
-            reports = pa.array([_decode(content.as_py() or b"") for content in contents], decoded)
-            names = [*batch.schema.names[:-1], *(field.name for field in decoded)]
-            yield pa.record_batch([*receipt, *reports.flatten()], names)
-
-
-class _Items:
-    """The BER items in some bytes. Raises ValueError or IndexError if any, at any depth, is cut short."""
-
-    __slots__ = ("tags", "values")
-
-    def __init__(self, data: bytes):
-        self.tags: list[int] = []
-        self.values: list[bytes | _Items] = []
-        end = 0
-        while end < len(data):
-            tag, length, start = data[end], data[end + 1], end + 2
-            if length > _LONG_LENGTH:
-                start += length - _LONG_LENGTH
-                length = int.from_bytes(data[end + 2 : start])
-            elif length == _LONG_LENGTH:
-                raise ValueError("indefinite length")
-            end = start + length
-            if end > len(data):
-                raise ValueError("item is cut short")
-            self.tags.append(tag & ~_NESTED_BIT)
-            self.values.append(_Items(data[start:end]) if tag & _NESTED_BIT else data[start:end])
-
-    def has(self, context_tag: int) -> bool:
-        return _CONTEXT_CLASS | context_tag in self.tags
-
-    def find(self, context_tag: int) -> int:
-        """The position of the item with a context tag."""
-        return self.tags.index(_CONTEXT_CLASS | context_tag)
-
-    def nested(self, position: int) -> "_Items":
-        if not isinstance(value := self.values[position], _Items):
-            raise ValueError("expected a nested item")
-        return value
-
-    def each(self, position: int) -> Iterator["_Items"]:
-        """The members of the list at a position."""
-        members = self.nested(position)
-        return map(members.nested, range(len(members.values)))
-
-    def octets(self, position: int) -> bytes:
-        if not isinstance(value := self.values[position], bytes):
-            raise ValueError("expected a plain item")
-        return value
-
-    def integer(self, position: int, bits: int = 64) -> int:
-        value = int.from_bytes(self.octets(position), signed=True)
-        if value >> (bits - 1) not in (0, -1):
-            raise ValueError("integer is out of range")
-        return value
-
-
-def _decode(content: bytes) -> tuple | None:
-    try:
-        report = _Items(_Items(content).nested(0).octets(4)).nested(0)
-        identity = report.nested(3)
-        zone = identity.nested(identity.find(0))
-        section = [
-            items.integer(items.find(tag)) for items, tag in ((zone, 0), (zone, 1), (identity, 1), (identity, 2))
-        ]
-        results = [
-            (election.integer(0), election.integer(1), result.integer(1), list(map(_office, result.each(2))))
-            for election in report.each(8)
-            for result in election.each(4)
-        ]
-    except (ValueError, IndexError, RecursionError):
-        return None
-    return (*section, results)
-
-
-def _office(office: _Items) -> tuple:
-    return office.integer(0, bits=32), list(map(_entry, office.each(2)))
-
-
-def _entry(entry: _Items) -> tuple:
-    counted = entry.integer(entry.find(1), bits=32), entry.integer(entry.find(2))
-    if not entry.has(3):
-        return (*counted, None, None)
-    choice = entry.nested(entry.find(3))
-    return (*counted, choice.integer(0, bits=32), choice.integer(1, bits=32))
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in regroup(batches, _REPORTS_PER_BATCH):
+        reports = _decode(files["content"].combine_chunks())
+        receipts = files.drop_columns("content")
+        names = [*receipts.column_names, *(field.name for field in reports.type)]
+        yield from pa.table([*receipts.columns, *reports.flatten()], names).to_batches()
+
+
+def _decode(contents: pa.Array) -> pa.StructArray:
+    """The reports in a batch of files, null where a file is unreadable."""
+    outer = BerBatch.of(contents)
+    ber = outer.embedded(outer.child(outer.child(outer.files, 0), 4))
+    reports = ber.child(ber.files, 0)
+    identities = ber.child(reports, 3)
+    zones = ber.tagged(identities, 0)
+    fields = {
+        "cd_municipio": ber.integers(ber.tagged(zones, 0)),
+        "nr_zona": ber.integers(ber.tagged(zones, 1)),
+        "nr_local_votacao": ber.integers(ber.tagged(identities, 1)),
+        "nr_secao": ber.integers(ber.tagged(identities, 2)),
+        "results": _results(ber, reports),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(outer.damaged | ber.damaged))
+
+
+def _results(ber: BerBatch, reports: np.ndarray) -> pa.ListArray:
+    """Each report's results across its elections, every one with its election's id and electorate."""
+    elections, election_offsets = ber.members(ber.child(reports, 8))
+    results, offsets = ber.members(ber.child(elections, 4))
+    election_of_result = np.repeat(np.arange(len(elections)), np.diff(offsets))
+    return _lists(
+        offsets[election_offsets],
+        election_id=ber.integers(ber.child(elections, 0)).take(election_of_result),
+        eligible=ber.integers(ber.child(elections, 1)).take(election_of_result),
+        turnout=ber.integers(ber.child(results, 1)),
+        offices=_offices(ber, results),
+    )
+
+
+def _offices(ber: BerBatch, results: np.ndarray) -> pa.ListArray:
+    offices, offsets = ber.members(ber.child(results, 2))
+    return _lists(offsets, cd_cargo=ber.integers(ber.child(offices, 0), np.int32), entries=_entries(ber, offices))
+
+
+def _entries(ber: BerBatch, offices: np.ndarray) -> pa.ListArray:
+    entries, offsets = ber.members(ber.child(offices, 2))
+    choices = ber.tagged(entries, 3, optional=True)
+    return _lists(
+        offsets,
+        kind=ber.integers(ber.tagged(entries, 1), np.int32),
+        votes=ber.integers(ber.tagged(entries, 2)),
+        nr_partido=ber.integers(ber.child(choices, 0), np.int32),
+        nr_votavel=ber.integers(ber.child(choices, 1), np.int32),
+    )
+
+
+def _lists(offsets: np.ndarray, **fields: pa.Array) -> pa.ListArray:
+    members = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), members)

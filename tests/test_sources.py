@@ -4,6 +4,7 @@ import csv
 import io
 import json
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tallyhouse.plans.load import Intake
 from tallyhouse.sources import conform, gazetteer, meshes, photos
 from tallyhouse.sources.archives import extract_archives, is_selected
 from tallyhouse.sources.ballot_reports import decode_reports, readable, unreadable
+from tallyhouse.sources.ber import BerBatch
 from tallyhouse.sources.downloads import download_status
 from tallyhouse.sources.layouts import CANDIDATES, PARTY_VOTES, SECTION_VOTES, Field, Layout
 from tallyhouse.sources.manifests import manifest_status
@@ -270,6 +272,20 @@ def test_only_the_first_photo_of_a_presidential_candidate_is_kept(spark):
     assert values_of(photos.allowed_photos(files, allowlist)) == [(2022, 1, 9010, 10, b"first")]
 
 
+@given(st.lists(st.lists(st.integers(-(2**63) + 1, 2**63 - 1), max_size=40), min_size=1, max_size=5))
+def test_ber_lists_survive_a_round_trip(lists):
+    batch = BerBatch.of(pa.array([ber(0x10, [ber(0x02, value) for value in values]) for values in lists]))
+    items, offsets = batch.members(batch.child(batch.files, 0))
+    assert pa.LargeListArray.from_arrays(offsets, batch.integers(items)).to_pylist() == lists
+    assert not batch.damaged.any()
+
+
+def test_a_file_cut_anywhere_is_damaged_and_harms_no_other():
+    whole = report_bytes(5, 250, {1: [(1, 250, number) for number in range(10, 30)]})
+    batch = BerBatch.of(pa.array([content for end in range(1, len(whole)) for content in (whole[:end], whole)]))
+    assert batch.damaged.tolist() == [True, False] * (len(whole) - 1)
+
+
 def test_reports_survive_a_round_trip_and_broken_ones_are_set_aside(spark):
     entries = [(1, 70_000, 1000 + number) for number in range(30)] + [(2, -3), (9, 0)]
     sound = report_bytes(5, 250, {6: entries, 3: []})
