@@ -27,11 +27,6 @@ VOTE_KINDS = {
 _NUMBERED_KINDS = (1, 4)
 _RESERVED_NUMBERS = {2: BLANK_NUMBER, 3: VOID_NUMBER, 6: ANNULLED_NUMBER, 7: ANNULLED_NUMBER}
 
-_OFFICES = """flatten(transform(results, r -> transform(r.offices, o ->
-    struct(r.election_id, r.eligible, r.turnout, o.cd_cargo, o.entries))))"""
-_ENTRIES = f"""flatten(transform({_OFFICES}, o -> transform(o.entries, e ->
-    struct(o.election_id, o.eligible, o.turnout, o.cd_cargo, e.kind, e.nr_partido, e.nr_votavel, e.votes))))"""
-
 
 def receipt_order(latest_first: bool) -> list[Column]:
     direction = F.desc if latest_first else F.asc
@@ -43,10 +38,13 @@ def one_report_per_section(reports: DataFrame, latest: bool = True) -> DataFrame
     return first_rows(reports, REPORTING_SECTION, receipt_order(latest)).drop("list_order")
 
 
+def report_offices(reports: DataFrame) -> DataFrame:
+    """One row per office of a report, with its election, turnout and list of `entries`."""
+    return _unnest(_unnest(reports, "results"), "offices")
+
+
 def report_entries(reports: DataFrame) -> DataFrame:
-    """One row per vote entry, numbered from 0 within its report in byte order."""
-    each_entry = reports.selectExpr("* EXCEPT (results)", f"posexplode({_ENTRIES}) AS (entry, item)")
-    return each_entry.selectExpr("* EXCEPT (item)", "item.*")
+    return _unnest(report_offices(reports), "entries")
 
 
 def report_votes(reports: DataFrame) -> DataFrame:
@@ -62,10 +60,9 @@ def report_votes(reports: DataFrame) -> DataFrame:
 
 def unbalanced_offices(reports: DataFrame, config: ElectionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Offices whose votes don't add up to the turnout. Senators, with one or two votes a voter, are left out."""
-    offices = reports.selectExpr("*", f"posexplode({_OFFICES}) AS (office_index, office)").selectExpr(
-        *("report_id", "office_index", *REPORTING_SECTION),
-        *("office.election_id", "office.cd_cargo", "office.turnout"),
-        "aggregate(office.entries.votes, 0L, (total, votes) -> total + votes) AS votes",
+    offices = report_offices(reports).selectExpr(
+        *("report_id", "office_index", *REPORTING_SECTION, "election_id", OFFICE, "turnout"),
+        "aggregate(entries.votes, 0L, (total, votes) -> total + votes) AS votes",
     )
     return offices.where(config.covers_office() & F.expr(f"{OFFICE} != {SENATOR} AND votes != turnout"))
 
@@ -93,3 +90,7 @@ def audit_against_reports(
     return differing.join(current_reports.select(*REPORTING_SECTION, "report_id"), REPORTING_SECTION).selectExpr(
         *choice, "report_id", "report_votes", "table_votes", "table_votes - report_votes AS difference"
     )
+
+
+def _unnest(rows: DataFrame, records: str) -> DataFrame:
+    return rows.select("*", F.inline(records)).drop(records)

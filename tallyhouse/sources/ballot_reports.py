@@ -21,8 +21,8 @@ from tallyhouse.arrow import regroup
 from tallyhouse.operators.frames import spread
 from tallyhouse.sources.ber import BerBatch
 
-_ENTRY = "struct<kind: int, votes: bigint, nr_partido: int, nr_votavel: int>"
-_OFFICE = f"struct<cd_cargo: int, entries: array<{_ENTRY}>>"
+_ENTRY = "struct<entry: int, kind: int, votes: bigint, nr_partido: int, nr_votavel: int>"
+_OFFICE = f"struct<office_index: int, cd_cargo: int, entries: array<{_ENTRY}>>"
 _RESULT = f"struct<election_id: bigint, eligible: bigint, turnout: bigint, offices: array<{_OFFICE}>>"
 _DECODED = (
     "cd_municipio bigint, nr_zona bigint, nr_local_votacao bigint, nr_secao bigint, "
@@ -34,7 +34,10 @@ _REPORTS_PER_BATCH = 1000
 
 
 def decode_reports(reports: DataFrame) -> DataFrame:
-    """Each report's receipt, section and nested `results`. These two are null if it is unreadable."""
+    """Each report's receipt, section and nested `results`. These two are null if it is unreadable.
+
+    A report's offices and entries are numbered from 0 in byte order, in `office_index` and `entry`.
+    """
     files = spread(reports.select("report_id", "ano", "turno", "received_at", "content"))
     return files.mapInArrow(_decode_batches, f"{_RECEIPT}, {_DECODED}")
 
@@ -89,7 +92,12 @@ def _results(ber: BerBatch, reports: np.ndarray) -> pa.ListArray:
 
 def _offices(ber: BerBatch, results: np.ndarray) -> pa.ListArray:
     offices, offsets = ber.members(ber.child(results, 2))
-    return _lists(offsets, cd_cargo=ber.integers(ber.child(offices, 0), np.int32), entries=_entries(ber, offices))
+    return _lists(
+        offsets,
+        office_index=ber.ordinals(offices),
+        cd_cargo=ber.integers(ber.child(offices, 0), np.int32),
+        entries=_entries(ber, offices),
+    )
 
 
 def _entries(ber: BerBatch, offices: np.ndarray) -> pa.ListArray:
@@ -97,6 +105,7 @@ def _entries(ber: BerBatch, offices: np.ndarray) -> pa.ListArray:
     choices = ber.tagged(entries, 3, optional=True)
     return _lists(
         offsets,
+        entry=ber.ordinals(entries),
         kind=ber.integers(ber.tagged(entries, 1), np.int32),
         votes=ber.integers(ber.tagged(entries, 2)),
         nr_partido=ber.integers(ber.child(choices, 0), np.int32),

@@ -69,6 +69,11 @@ class BerBatch:
         offsets = np.concatenate([[0], np.cumsum(counts)])
         return np.repeat(self._first_child[lists] - offsets[:-1], counts) + np.arange(offsets[-1]), offsets
 
+    def ordinals(self, members: np.ndarray) -> pa.Array:
+        """Numbers `members`, which come in file order, from 0 within each file."""
+        files = self._file[members]
+        return pa.array(np.arange(len(files)) - np.searchsorted(files, files), pa.int32())
+
     def integers(self, items: np.ndarray, kind: type[np.signedinteger] = np.int64) -> pa.Array:
         """The values of plain items of up to eight bytes; null for an optional item that is absent."""
         items = self._require(items, ~self._is_nested(items) & (self._end[items] - self._start[items] <= 8))
