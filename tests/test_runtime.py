@@ -30,6 +30,14 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+@pytest.mark.parametrize(("in_use", "changes"), [("hdfs://name-node/shared/app", False), ("file:/tmp/app", True)])
+def test_the_sessions_setting_beats_another_checkpoint_folder(in_use, changes):
+    session = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"})
+    session.sparkContext.getCheckpointDir.return_value = in_use
+    shared_folder(session)
+    assert session.sparkContext.setCheckpointDir.called is changes
+
+
 def test_a_cluster_takes_only_folders_with_a_scheme():
     assert folder_uri(cluster_session({}), "hdfs:///stores/main/") == "hdfs:///stores/main"
     with pytest.raises(ValueError, match="scheme"):
