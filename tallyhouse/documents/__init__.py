@@ -3,4 +3,10 @@
 Each module's `build` gives a document's content twice: as rows to query, and as pieces to write.
 Percentages are rounded here and nowhere earlier. No document holds a candidate id, because some of
 those ids pass the tax-id checksum by chance.
+
+The modules describe their documents with these shared parts::
+
+    CANDIDATE  {numero, nome, partido, federacao, votos, pct, situacao, posicao}
+    COUNTS     {aptos, comparecimento, abstencoes, brancos, nulos}
+    TURNOUT    COUNTS + {pct_comparecimento, pct_abstencao}, and {pct_brancos, pct_nulos} from zone totals
 """

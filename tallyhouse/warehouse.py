@@ -91,6 +91,7 @@ class Warehouse:
 
     @derived
     def offices(self) -> DataFrame:
+        """Each configured year and office, with its name and votes per voter."""
         pairs = [(year, office) for year in self.config.years for office in self.config.offices]
         return literal_table(self.spark, pairs, "ano int, cd_cargo int").withColumns(
             {"office_name": office_name(), "votes_per_voter": self.config.votes_per_voter()}
@@ -125,6 +126,7 @@ class Warehouse:
         return turnout.turnout_levels(self["zone_totals"], levels, self.config)
 
     def turnout_at(self, *levels: str) -> DataFrame:
+        """Only the given levels of `turnout_levels`."""
         return self.turnout_levels(levels=levels).where(F.col("level").isin(*levels))
 
     def municipal_parties(self) -> DataFrame:
@@ -149,9 +151,11 @@ class Warehouse:
 
     @derived
     def roster(self) -> DataFrame:
+        """The lookup that classifies section votes. It is computed and measured on first use."""
         return broadcast_if_small(choices.ballot_roster(self["candidate_votes"]))
 
     def choices(self, area: Area, named: bool) -> DataFrame:
+        """Section results added up to any area. Leaving the names out is cheaper."""
         return choices.choice_results(self["section_votes"], self.roster(), area, named, self.config)
 
     @derived
@@ -214,10 +218,12 @@ class Warehouse:
 
     @derived
     def photos(self) -> DataFrame:
+        """The bytes of the presidential candidates' photos, by period and candidate."""
         return photos.allowed_photos(self["source_files"], self.computed("photo_allowlist"))
 
     @derived
     def lineage(self) -> DataFrame:
+        """The downloaded files behind each period."""
         return downloads.lineage(downloads.fingerprints(self["source_files"]), self.config.periods)
 
     def _candidate_results(self, area: Area, labels: Sequence[str]) -> DataFrame:
