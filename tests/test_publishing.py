@@ -136,6 +136,22 @@ def test_a_release_that_leaks_or_drops_an_election_is_not_published(spark, publi
     assert everything_under(published) == before
 
 
+def test_shared_codes_and_null_keys_still_give_valid_whole_documents(spark, tmp_path):
+    tables = clean_election()
+    for name in ("candidate_votes", "zone_totals"):
+        tables[name] += [row | {"cd_municipio": 3} for row in tables[name] if row["sg_uf"] == "AA"]
+    for name in ("section_votes", "section_totals"):
+        tables[name].append(tables[name][0] | {"cd_municipio": None})
+    tables["name_overrides"] = [{"cd_ibge": 501, "sem_poligono": True}]
+    assert publish_release(warehouse(spark, **tables), tmp_path, NOON).publishable
+
+    files = published_files(spark, tmp_path)
+    detail = parse(files["2022/1/municipios/AA/presidente.json"])["municipios"]
+    assert {key: entry["codigo_tse"] for key, entry in detail.items()} == {"501": 3, "501-1-1": 1}
+    assert parse(files["2022/1/mapa/presidente.json"])["sem_geometria"] == {"501": {"nome": "São Bento", "uf": "AA"}}
+    assert len(parse(files["historico/AA-null.json"])["partidos"]) == 1
+
+
 def test_a_run_refuses_other_periods_and_other_stores(spark, tmp_path):
     inputs = MadeUpTables(spark)
     for year, round_number in ((2020, 1), (2022, 3)):
