@@ -56,7 +56,7 @@ def photo_allowlist(listing: DataFrame, candidate_votes: DataFrame) -> DataFrame
 def allowed_photos(downloads: DataFrame, allowlist: DataFrame) -> DataFrame:
     """The unchanged bytes of the stored photos, by period and candidate.
 
-    Only these members are taken out, so a refused photo never reaches a shuffle or a checkpoint.
+    Only these members leave their archives. Of a refused photo, just the name is ever kept.
     """
     stored = allowlist.where("status = 'stored'")
     wanted = stored.groupBy("url").agg(F.collect_set("member_index").alias("member_indexes"))

@@ -3,7 +3,7 @@
 Spark's CSV reader opens no ZIP files, binds the columns of all files by position, and cannot split
 a file whose values hold line breaks. So one step unpacks members and cuts them into blocks of whole
 records, a shuffle spreads the blocks, and a second step splits them into columns with Arrow. One
-huge member therefore keeps the whole cluster busy, and no task holds more than a few blocks.
+huge member therefore keeps the whole cluster busy, and no task holds all of it unpacked.
 """
 
 import csv
