@@ -24,7 +24,7 @@ MAX_FOLDERS = 24
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files arrive.
+    """A folder in which Parquet files arrive. Each must be complete when it appears there.
 
     With a `poll_interval` such as "1 minute", a job runs until it is stopped. Without one, it takes
     what has arrived and ends.

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse import cli
 from tallyhouse.sources.layouts import CANDIDATE_VOTES
 from tallyhouse.storage.store import Draft, Store
 from tallyhouse.streaming import archive_totals, batches, election_night
@@ -26,12 +27,15 @@ class Feed:
         self.inbox, self.root = folder / "inbox", folder / "store"
         self.inbox.mkdir()
 
+    def put(self, rows) -> None:
+        """A file appears under its name only when it is complete."""
+        hidden = self.inbox / ".incomplete"
+        pq.write_table(made_up.table(self.spark, self.table, rows).toArrow(), hidden)
+        hidden.rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+
     def deliver(self, *files) -> Store:
         for rows in files:
-            pq.write_table(
-                made_up.table(self.spark, self.table, rows).toArrow(),
-                self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet",
-            )
+            self.put(rows)
         self.start(self.spark, Inbox(str(self.inbox), files_per_batch=1), self.root).awaitTermination()
         return Store(self.spark, self.root)
 
@@ -136,6 +140,28 @@ def test_an_earlier_report_that_arrives_late_moves_its_section(spark, tmp_path):
     ]
 
 
+def test_a_polling_job_is_readable_between_batches_and_the_command_line_resumes_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "ballot_reports", election_night.start_ballot_tally)
+
+    def arrive(section):
+        feed.put([report(section, 0, report_bytes(section, 1, {1: [(1, 1, 10)]}))])
+
+    def tally():
+        return values_of(Store(spark, feed.root).table(election_night.TALLY), "votes")
+
+    query = election_night.start_ballot_tally(spark, Inbox(str(feed.inbox), poll_interval="1 second"), feed.root)
+    try:
+        for section in (1, 2):
+            arrive(section)
+            query.processAllAvailable()
+            assert tally() == [(section,)]
+    finally:
+        query.stop()
+    arrive(3)
+    assert cli.main(["stream", "ballot-tally", "--inbox", str(feed.inbox), "--store", str(feed.root)]) == 0
+    assert tally() == [(3,)]
+
+
 def test_a_batch_that_is_repeated_after_its_commit_counts_once(spark, tmp_path, monkeypatch):
     commit = Draft.commit
 
