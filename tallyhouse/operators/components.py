@@ -50,6 +50,17 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     return labels
 
 
+def merge_trees(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The root of each numbered node after adding edges, given as two rows of `ends`. The smallest node is the root."""
+    roots, ends = roots.copy(), roots[ends]
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _contract_partition(batches: Iterator[pa.RecordBatch], seed: int, limit: int) -> Iterator[pa.RecordBatch]:
     return (_contract(edges, seed) for edges in regroup(batches, limit))
 
@@ -59,11 +70,5 @@ def _contract(edges: pa.Table, seed: int) -> pa.RecordBatch:
     ends, nodes = pd.factorize(np.concatenate([side.to_numpy() for side in edges.columns]))
     by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
     nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-
-    parent = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        ends = parent[ends]
-    return pa.record_batch([pa.array(nodes, pa.string()), pa.array(nodes[parent], pa.string())], ["node", "root"])
+    roots = merge_trees(np.arange(len(nodes)), ends)
+    return pa.record_batch([pa.array(nodes, pa.string()), pa.array(nodes[roots], pa.string())], ["node", "root"])

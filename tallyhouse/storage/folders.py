@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterable
 from contextlib import suppress
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 from tallyhouse.runtime import runs_locally
@@ -45,9 +45,13 @@ class Folder:
     def has(self, path: str) -> bool:
         return self._system.get_file_info(self._locate(path)).type != fs.FileType.NotFound
 
+    def open(self, path: str) -> NativeFile:
+        """The file for reading, as a stream or by byte ranges."""
+        return self._system.open_input_file(self._locate(path))
+
     def read(self, path: str) -> bytes:
-        with self._system.open_input_stream(self._locate(path), compression=None) as stream:
-            return stream.read()
+        with self.open(path) as file:
+            return file.read()
 
     def write(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
         """Stream `chunks` to `path`, and return the file's size and SHA-256.
