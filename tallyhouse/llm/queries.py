@@ -7,8 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.llm import bpe, decontamination, exact_dedup, line_dedup, simhash, warc
-from tallyhouse.llm.corpus import read_table, table_path
+from tallyhouse.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
+from tallyhouse.llm.corpus import in_fold, read_table, table_path
 from tallyhouse.operators.frames import spread
 from tallyhouse.runtime import scratch_folder
 
@@ -28,6 +39,43 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that learned from `labels` of all but a held-out fifth."""
+    held_out = in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that a document with a smaller id has too."""
+    cleaned = substring_dedup.remove_repeated_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removal = named(
+        n_removed=F.col("n_bytes") - F.length("kept"), n_spans=_count("removed"), kept_sha256=F.sha2("kept", 256)
+    )
+    return cleaned.select("doc_id", "n_bytes", *removal)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language, by a model that learned from `lang` of all but a held-out third."""
+    held_out = in_fold(1, 3)
+    identifier = language_id.train_identifier(read_table(spark, data_dir, "documents").where(~held_out))
+    identified = language_id.identify_languages(_documents(spark, data_dir), identifier)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under token counts and a hidden Markov model of all but a held-out fifth."""
+    held_out, documents = in_fold(1, 5), _documents(spark, data_dir)
+    model = lm_scoring.train_language_model(documents.where(~held_out))
+    scored = lm_scoring.score_texts(documents, model).withColumns(
+        {"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")}
+    )
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in 13-word passages of `benchmark`, and of which items."""
     found = decontamination.find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

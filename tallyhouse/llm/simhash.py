@@ -46,6 +46,21 @@ def near_duplicate_groups(
     document of each group: the one with that id, and on a tie a fixed one of the texts. Null and blank
     texts have fingerprint zero and link like any other. `page_size` does not change the result.
     """
+    return join_results(documents, _groups(documents, shingle_words, max_distance, page_size))
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """One row for each group's representative, with its own columns only. Of repeated rows, any one stays."""
+    groups = _groups(documents, shingle_words, max_distance, PAGE_SIZE)
+    rows = documents.select(document_key(), F.struct("*").alias("row"))
+    kept = rows.join(groups.where("representative"), "document", "left_semi")
+    return kept.dropDuplicates(["document"]).select("row.*")
+
+
+def _groups(documents: DataFrame, shingle_words: int, max_distance: int, page_size: int) -> DataFrame:
+    """Copies are first reduced to one fingerprint, so that no group of them is ever searched or paired."""
     prints = materialise(documents.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint")))
     precedence = record(unidentified=F.isnull("document.doc_id"), document="document")
     classes = materialise(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
@@ -57,10 +72,9 @@ def near_duplicate_groups(
     led = classes.join(leaders.select("fingerprint", "leader"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first")["document"].alias("leader")
     )
-    results = join_summary(prints.distinct(), led, ["fingerprint"]).selectExpr(
+    return join_summary(prints.distinct(), led, ["fingerprint"]).selectExpr(
         "document", "fingerprint", "leader.doc_id AS component_id", "document = leader AS representative"
     )
-    return join_results(documents, results)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
