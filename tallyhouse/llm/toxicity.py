@@ -31,6 +31,8 @@ _MAX_FEATURES, _MIN_TEXTS = 1 << 17, 2
 _PRIOR_TEXTS, _WEAK_EVIDENCE = 10, 0.7
 _STEPS, _BATCH = 300, 32
 _NETWORK_RATE, _WORD_RATE, _GRAM_RATE = 0.02, 0.05, 0.005
+# The assumed chance of a toxic label without any toxic window. It keeps such labels from being memorised.
+_UNEXPLAINED = 0.1
 _WINDOWS_AT_ONCE = 1024
 
 
@@ -125,7 +127,9 @@ def fit(sample: pa.Table, seed: int) -> ToxicityModel:
         worst = np.lexsort([logits, owners(bounds)])[bounds[1:] - 1]
 
         words, present = words[:, worst], present[:, worst]
-        of_network, of_inputs = recurrent.gradients(model.network, _inputs(lookups, words), present, toxic[batch])
+        belief = recurrent.sigmoid(logits[worst])
+        targets = toxic[batch] * belief / (_UNEXPLAINED + (1 - _UNEXPLAINED) * belief)
+        of_network, of_inputs = recurrent.gradients(model.network, _inputs(lookups, words), present, targets)
         optimiser.update(of_network, pace * _NETWORK_RATE)
         slopes = np.split(of_inputs.swapaxes(0, 1).reshape(2 * _DIMENSIONS, -1), 2)
         for lookup, slope, rate in zip(lookups, slopes, (_WORD_RATE, _GRAM_RATE), strict=True):
