@@ -1,0 +1,105 @@
+"""Walking a JSON file of any size and depth as a stream.
+
+Spark's parsers have ceilings on size, depth and string length, and keep one value of a repeated key.
+An audit can afford none of these, so it walks the text itself.
+"""
+
+import json
+import re
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from typing import NamedTuple, TextIO
+
+BUFFER_CHARACTERS = 1 << 20
+
+_SPACE = re.compile(r"[ \t\r\n]*")
+_TOKEN = re.compile(
+    r'[][{}:,]|"(?:[^"\\\0-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"|true|false|null'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![.eE])"
+)
+_CLOSING = {"[": "]", "{": "}"}
+# Only containers this near the root are tried in one piece, so that deep nesting isn't parsed over and over.
+_SKIPPED_LEVELS = 8
+
+
+class Node(NamedTuple):
+    """`key` is that of the nearest object around the node. `scalar` is JSON text, and None for a container."""
+
+    location: str
+    key: str
+    is_member: bool
+    scalar: str | None
+
+
+def walk(file: TextIO, matters: Callable[[str], bool]) -> Iterator[Node]:
+    """The nodes whose key or scalar `matters`, a test of JSON text that must also hold for any text around it.
+
+    Raises `ValueError` unless the file is exactly one JSON value.
+    """
+    tokens = _Tokens(file)
+    # For each open container: its closing bracket, the step to it, its key, and its number of children.
+    parents: list[list] = []
+    step, key, key_text, token = "$", "", "", tokens.next()
+    while True:
+        scalar = None if token in _CLOSING else token
+        _require(token not in ("", ":", ",", "]", "}"))
+        if (key_text and matters(key_text)) or (scalar and matters(scalar)):
+            yield Node("".join([*(parent[1] for parent in parents), step]), key, bool(key_text), scalar)
+        if not scalar and not (len(parents) < _SKIPPED_LEVELS and tokens.skip_container_unless(matters)):
+            parents.append([_CLOSING[token], step, key, 0])
+
+        token = tokens.next()
+        while parents and token == parents[-1][0]:
+            parents.pop()
+            token = tokens.next()
+        if not parents:
+            _require(token == "")
+            return
+
+        closing, _, key, index = parents[-1]
+        parents[-1][3] += 1
+        if index:
+            _require(token == ",")
+            token = tokens.next()
+        step, key_text = f"[{index}]", ""
+        if closing == "}":
+            _require(token.startswith('"') and tokens.next() == ":")
+            key, key_text, token = json.loads(token), token, tokens.next()
+            step = f".{key}"
+
+
+class _Tokens:
+    def __init__(self, file: TextIO):
+        self._file, self._text, self._at = file, "", 0
+        self._decoder = json.JSONDecoder(parse_constant=lambda _name: _require(False))
+
+    def next(self) -> str:
+        """The next token, or an empty string at the end of the file."""
+        while True:
+            self._at = _SPACE.match(self._text, self._at).end()
+            found = _TOKEN.match(self._text, self._at)
+            if (found and found.end() < len(self._text)) or not self._read_more():
+                break
+        _require(found or self._at == len(self._text))
+        self._at = found.end() if found else self._at
+        return found[0] if found else ""
+
+    def skip_container_unless(self, matters: Callable[[str], bool]) -> bool:
+        """Pass over the container that was just opened, if the fast parser accepts it and nothing in it matters."""
+        with suppress(ValueError, RecursionError):
+            _, end = self._decoder.raw_decode(self._text, self._at - 1)
+            if not matters(self._text[self._at : end]):
+                self._at = end
+                return True
+        return False
+
+    def _read_more(self) -> bool:
+        rest = self._text[self._at :]
+        if more := self._file.read(max(BUFFER_CHARACTERS, len(rest))):
+            self._text, self._at = rest + more, 0
+        return bool(more)
+
+
+def _require(condition: object) -> None:
+    if not condition:
+        raise ValueError("Not JSON")

@@ -1,16 +1,22 @@
 """Plain files in a shared folder, for the few things that Spark's own writers can't name or place."""
 
 import hashlib
+import io
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from functools import partial
+from typing import BinaryIO
 
-from pyarrow import NativeFile, fs
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.arrow import each_row
+from tallyhouse.operators.frames import literal_table
 from tallyhouse.runtime import runs_locally
 
 _SCHEME = re.compile(r"[a-z][a-z0-9+.-]+:/")
@@ -27,6 +33,20 @@ def folder_uri(spark: SparkSession, path: str | os.PathLike) -> str:
     return f"file://{os.path.abspath(path)}"
 
 
+def list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The `path` of every file under a folder. Spark's own listing would skip names that start with `_` or `.`."""
+    entries = literal_table(spark, zip(Folder(uri).names()), "path string")
+    return entries.mapInArrow(partial(_list_entries, uri=uri), "path string")
+
+
+def open_content(content: bytes | None, uri: str | None) -> BinaryIO:
+    """A file that a row gives by its URI or else by its bytes. With neither it is empty."""
+    if uri is None:
+        return io.BytesIO(content or b"")
+    parent, _, name = uri.rpartition("/")
+    return Folder(parent).open(name)
+
+
 class Folder:
     """A folder on any file system that Arrow reaches. Paths in it are relative and use `/`."""
 
@@ -37,15 +57,22 @@ class Folder:
         else:
             self._system, self._root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
-    def names(self, path: str) -> list[str]:
-        """The sorted names directly under `path`; none if it doesn't exist."""
-        entries = self._system.get_file_info(fs.FileSelector(self._locate(path), allow_not_found=True))
-        return sorted(entry.base_name for entry in entries)
+    def names(self, path: str | None = None) -> list[str]:
+        """The sorted names directly under `path`, by default under the folder itself; none if it doesn't exist."""
+        selector = fs.FileSelector(self._locate(path) if path else self._root, allow_not_found=True)
+        return sorted(entry.base_name for entry in self._system.get_file_info(selector))
+
+    def files(self, path: str) -> list[str]:
+        """`path` if it is a file, and else the paths of all files at any depth under it."""
+        if self._system.get_file_info(self._locate(path)).is_file:
+            return [path]
+        entries = self._system.get_file_info(fs.FileSelector(self._locate(path), recursive=True))
+        return [posixpath.relpath(entry.path, self._root) for entry in entries if entry.is_file]
 
     def has(self, path: str) -> bool:
         return self._system.get_file_info(self._locate(path)).type != fs.FileType.NotFound
 
-    def open(self, path: str) -> NativeFile:
+    def open(self, path: str) -> pa.NativeFile:
         """The file for reading, as a stream or by byte ranges."""
         return self._system.open_input_file(self._locate(path))
 
@@ -85,3 +112,9 @@ class NewFolder(Folder):
     def remove(self) -> None:
         with suppress(FileNotFoundError):
             self._system.delete_dir(self._root)
+
+
+def _list_entries(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    folder = Folder(uri)
+    for (entry,) in each_row(batches):
+        yield pa.record_batch([pa.array(folder.files(entry), pa.string())], ["path"])
