@@ -1,11 +1,10 @@
-"""Opening downloaded ZIP archives on the executors."""
+"""Opening downloaded ZIP archives on the executors, from their bytes or from where they lie."""
 
-import hashlib
-import io
 import lzma
 import posixpath
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile, ZipInfo
@@ -16,9 +15,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.arrow import arrow_batch, arrow_schema, each_row
 from tallyhouse.operators.frames import spread
 from tallyhouse.runtime import materialise
-from tallyhouse.sources.downloads import of_sources
-from tallyhouse.sources.layouts import STAGED
-from tallyhouse.storage.folders import Folder, folder_uri
+from tallyhouse.sources.downloads import of_sources, to_open
+from tallyhouse.sources.layouts import CSV_SOURCES
+from tallyhouse.storage.folders import NewFolder, folder_uri, open_content
 
 CHUNK_BYTES = 1 << 20
 
@@ -31,6 +30,10 @@ _MEMBERS = (
 )
 
 
+class DamagedArchive(Exception):
+    """An archive cannot be listed, or a member does not unpack to its checksum."""
+
+
 def is_selected(source: str, year: int | None, member: str) -> bool:
     """Whether a member holds rows of the source and year. `_BRASIL` repeats all the other members."""
     stem = f"{source}_{year}"
@@ -38,50 +41,50 @@ def is_selected(source: str, year: int | None, member: str) -> bool:
     return year is not None and named_for_source and not member.endswith("_BRASIL.csv")
 
 
-def open_archive(content: bytes | None, wanted: Callable[[str], object]) -> ZipFile | None:
-    """The archive, or None unless every wanted member unpacks and passes its checksum.
-
-    Checking first means that a damaged archive gives no rows rather than some of them.
-    """
-    try:
-        archive = ZipFile(io.BytesIO(content or b""))
-        for member in archive.infolist():
-            if wanted(member.filename):
-                sum(map(len, member_chunks(archive, member)))
-    except _DAMAGE:
-        return None
-    return archive
+@contextmanager
+def open_archive(content: bytes | None, uri: str | None) -> Iterator[ZipFile]:
+    """Only the archive's directory is read, so damage to a member shows when that member is unpacked."""
+    with open_content(content, uri) as file:
+        try:
+            archive = ZipFile(file)
+        except _DAMAGE as error:
+            raise DamagedArchive from error
+        yield archive
 
 
 def member_chunks(archive: ZipFile, member: ZipInfo, size: int = CHUNK_BYTES) -> Iterator[bytes]:
     """A member's bytes, unpacked piece by piece so that its size doesn't matter."""
-    with archive.open(member) as stream:
-        yield from iter(partial(stream.read, size), b"")
+    try:
+        with archive.open(member) as stream:
+            yield from iter(partial(stream.read, size), b"")
+    except _DAMAGE as error:
+        raise DamagedArchive from error
 
 
 def extract_archives(downloads: DataFrame, folder: str) -> DataFrame:
     """Unpack the selected members of all CSV archives under `folder`, and list every member.
 
-    Each archive gets a subfolder of its own, so equal member names don't collide. `extracted_to` is
-    the path within `folder`; it and `sha256` are null for members that are not selected. The files
-    are raw and can hold personal data, so `folder` should be scratch space.
+    Each archive gets a subfolder of its own, so equal member names don't collide; a damaged one
+    leaves none. `extracted_to` is the path within `folder`; it and `sha256` are null for members that
+    are not selected. The files are raw and can hold personal data, so `folder` should be scratch space.
     """
-    archives = of_sources(downloads, *(layout.source for layout in STAGED))
-    extract = partial(_extract, uri=folder_uri(downloads.sparkSession, folder), schema=arrow_schema(_MEMBERS))
-    return materialise(spread(archives.select("url", "fonte", "ano", "content")).mapInArrow(extract, _MEMBERS))
-
-
-def _extract(batches: Iterator[pa.RecordBatch], uri: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    folder = Folder(uri)
-    for url, source, year, content in each_row(batches):
-        wanted = partial(is_selected, source, year)
-        archive = open_archive(content, wanted)
-        subfolder = hashlib.sha256(url.encode()).hexdigest()
-        rows = []
-        for index, member in enumerate(archive.infolist() if archive else ()):
-            path = digest = None
-            if selected := wanted(member.filename):
-                path = f"{subfolder}/{index}-{quote(posixpath.basename(member.filename))}"
-                _, digest = folder.write(path, member_chunks(archive, member))
-            rows.append((url, member.filename, source, year, member.file_size, selected, digest, path))
-        yield arrow_batch(rows, schema)
+    archives = to_open(of_sources(downloads, *CSV_SOURCES), "url", "fonte", "ano")
+    extract = partial(_extract, folder=folder_uri(downloads.sparkSession, folder), schema=arrow_schema(_MEMBERS))
+    return materialise(spread(archives).mapInArrow(extract, _MEMBERS))
+
+
+def _extract(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for url, source, year, *file in each_row(batches):
+        target, rows = NewFolder(folder, "archive-"), []
+        try:
+            with open_archive(*file) as archive:
+                for index, member in enumerate(archive.infolist()):
+                    path = digest = None
+                    if selected := is_selected(source, year, member.filename):
+                        name = f"{index}-{quote(posixpath.basename(member.filename))}"
+                        path, digest = f"{target.name}/{name}", target.write(name, member_chunks(archive, member))[1]
+                    rows.append((url, member.filename, source, year, member.file_size, selected, digest, path))
+        except DamagedArchive:
+            target.remove()
+        else:
+            yield arrow_batch(rows, schema)

@@ -57,7 +57,9 @@ def staged_rows(kept: DataFrame, layout: Layout) -> DataFrame:
 
 def fallback_use(kept: DataFrame) -> DataFrame:
     """The periods and municipalities whose presidential rows came from the national file."""
-    return _fallback_records(kept).groupBy(*in_period(MUNICIPALITY)).agg(row_count())
+    presidential = kept.where(is_presidential()).groupBy(*in_period(MUNICIPALITY))
+    counted = presidential.agg(row_count(), F.every(_is_national()).alias("fell_back"))
+    return counted.where("fell_back").drop("fell_back")
 
 
 def faults(records: DataFrame, layout: Layout) -> DataFrame:

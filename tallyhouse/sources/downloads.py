@@ -1,12 +1,19 @@
-"""The download table: each file's `url`, source (`fonte`), year (`ano`), register entry and `content`."""
+"""The download table: each file's `url`, source (`fonte`), year (`ano`), register entry and `content`.
 
+A table may also have the column `uri`. Archives are then opened where they lie, need no `content`, and
+can be of any size. A file with neither is absent.
+"""
+
+import hashlib
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import record
 from tallyhouse.keys import Period
+from tallyhouse.storage.folders import open_content
 
 GAZETTEER_SOURCE = "municipios"
 MESH_SOURCE = "malha"
@@ -18,30 +25,31 @@ def of_sources(downloads: DataFrame, *sources: str) -> DataFrame:
     return downloads.where(F.col("fonte").isin(*sources))
 
 
+def to_open(downloads: DataFrame, *columns: str) -> DataFrame:
+    """`columns`, and then the `content` and `uri` by which a task opens each file."""
+    return downloads.selectExpr(*columns, "content", "uri" if "uri" in downloads.columns else "string(NULL) AS uri")
+
+
 def download_status(downloads: DataFrame) -> DataFrame:
     """Each file's true size and hash, and whether it is `missing`, `new`, `intact` or `changed`.
 
     Only a file whose size and hash both equal its register entry is intact and needn't be fetched.
     """
-    measured = downloads.selectExpr(
-        "*", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS actual_sha256"
-    )
-    status = """CASE WHEN content IS NULL THEN 'missing'
+    status = """CASE WHEN size_bytes IS NULL THEN 'missing'
                      WHEN sha256 IS NULL THEN 'new'
                      WHEN tamanho = size_bytes AND sha256 = actual_sha256 THEN 'intact'
                      ELSE 'changed' END AS status"""
-    return measured.selectExpr("url", "fonte", "ano", "size_bytes", "actual_sha256", status)
+    return _measured(downloads).selectExpr("url", "fonte", "ano", "size_bytes", "actual_sha256", status)
 
 
 def fingerprints(downloads: DataFrame) -> DataFrame:
     """The source, year, true SHA-256 and size of every file that is present."""
-    return downloads.where("content IS NOT NULL").selectExpr(
-        "url", "fonte", "ano", "sha2(content, 256) AS sha256", "bigint(length(content)) AS size_bytes"
-    )
+    present = downloads.where(F.isnotnull("uri" if "uri" in downloads.columns else "content"))
+    return _measured(present).selectExpr("url", "fonte", "ano", "actual_sha256 AS sha256", "size_bytes")
 
 
 def lineage(files: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """One row per period and fingerprinted file behind it: those of its year, and the geography."""
+    """One row per loaded period and file behind it: of the used `files`, those of its year and the geography."""
     each_period = F.array(*(record(ano=F.lit(year), turno=F.lit(number)) for year, number in periods))
     return (
         files.withColumnRenamed("ano", "file_year")
@@ -49,3 +57,20 @@ def lineage(files: DataFrame, periods: Sequence[Period]) -> DataFrame:
         .where(F.expr("file_year = ano") | F.col("fonte").isin(*GEOGRAPHY_SOURCES))
         .select("ano", "turno", "fonte", "url", "sha256", "size_bytes")
     )
+
+
+def _measured(downloads: DataFrame) -> DataFrame:
+    if "uri" not in downloads.columns:
+        return downloads.selectExpr("*", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS actual_sha256")
+    measure = F.arrow_udf(_measure_files, "size_bytes bigint, actual_sha256 string")
+    return downloads.withColumn("measured", measure("uri")).select("*", "measured.*")
+
+
+def _measure_files(uris: pa.Array) -> pa.Array:
+    def measure(uri: str) -> tuple[int, str]:
+        with open_content(None, uri) as file:
+            digest = hashlib.file_digest(file, "sha256")
+            return file.tell(), digest.hexdigest()
+
+    measures = pa.struct({"size_bytes": pa.int64(), "actual_sha256": pa.string()})
+    return pa.array([measure(uri) if uri else None for uri in uris.to_pylist()], measures)

@@ -1,11 +1,10 @@
 """Candidate photos. Only those of presidential candidates may be kept."""
 
-import hashlib
-import io
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
-from zipfile import ZipFile
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,9 +14,10 @@ from tallyhouse.arrow import arrow_batch, arrow_schema, each_row
 from tallyhouse.functions.columns import min_each
 from tallyhouse.functions.votes import is_presidential
 from tallyhouse.keys import PERIOD
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ranking import first_rows
-from tallyhouse.sources.archives import open_archive
-from tallyhouse.sources.downloads import PHOTO_SOURCE, of_sources
+from tallyhouse.sources.archives import DamagedArchive, member_chunks, open_archive
+from tallyhouse.sources.downloads import PHOTO_SOURCE, of_sources, to_open
 
 # A photo's name ends in its candidate's id. The pattern is valid in Python and in Spark.
 PHOTO_NAME = r"(?i)([0-9]+)_div\.jpe?g(?![\s\S])"
@@ -27,9 +27,13 @@ _LISTING = "url string, ano int, member_index int, member string, sha256 string"
 _CONTENTS = "url string, member_index int, content binary"
 
 
+def is_photo(member: str) -> bool:
+    return bool(re.search(PHOTO_NAME, member, re.ASCII))
+
+
 def list_photos(downloads: DataFrame) -> DataFrame:
     """Where the photo of each year and candidate id is: the first by url, then by order in the archive."""
-    archives = of_sources(downloads, PHOTO_SOURCE).select("url", "ano", "content")
+    archives = to_open(of_sources(downloads, PHOTO_SOURCE), "url", "ano")
     members = archives.mapInArrow(partial(_list_members, schema=arrow_schema(_LISTING)), _LISTING)
     photos = members.withColumn("sq_candidato", F.regexp_extract("member", PHOTO_NAME, 1).try_cast("bigint"))
     identified = photos.where("sq_candidato IS NOT NULL")
@@ -59,26 +63,25 @@ def allowed_photos(downloads: DataFrame, allowlist: DataFrame) -> DataFrame:
     Only these members leave their archives. Of a refused photo, just the name is ever kept.
     """
     stored = allowlist.where("status = 'stored'")
-    wanted = stored.groupBy("url").agg(F.collect_set("member_index").alias("member_indexes"))
-    archives = of_sources(downloads, PHOTO_SOURCE).select("url", "content").join(wanted, "url")
+    wanted = broadcast_if_small(stored.groupBy("url").agg(F.collect_set("member_index").alias("member_indexes")))
+    archives = to_open(of_sources(downloads, PHOTO_SOURCE), "url").join(wanted, "url")
     contents = archives.mapInArrow(partial(_read_members, schema=arrow_schema(_CONTENTS)), _CONTENTS)
     return stored.join(contents, ["url", "member_index"]).select(*_CANDIDATE, "nr_candidato", "content")
 
 
 def _list_members(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    is_photo = re.compile(PHOTO_NAME, re.ASCII).search
-    for url, year, content in each_row(batches):
-        archive = open_archive(content, is_photo)
-        rows = [
-            (url, year, index, member.filename, hashlib.sha256(archive.read(member)).hexdigest())
-            for index, member in enumerate(archive.infolist() if archive else ())
-            if is_photo(member.filename)
-        ]
-        yield arrow_batch(rows, schema)
+    for url, year, content, uri in each_row(batches):
+        with suppress(DamagedArchive), open_archive(content, uri) as archive:
+            rows = [
+                (url, year, index, member.filename, sha256(b"".join(member_chunks(archive, member))).hexdigest())
+                for index, member in enumerate(archive.infolist())
+                if is_photo(member.filename)
+            ]
+            yield arrow_batch(rows, schema)
 
 
 def _read_members(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for url, content, indexes in each_row(batches):
-        archive = ZipFile(io.BytesIO(content))
-        for index in indexes:
-            yield arrow_batch([(url, index, archive.read(archive.infolist()[index]))], schema)
+    for url, content, uri, indexes in each_row(batches):
+        with open_archive(content, uri) as archive:
+            for index in indexes:
+                yield arrow_batch([(url, index, archive.read(archive.infolist()[index]))], schema)

@@ -4,10 +4,14 @@ Spark's CSV reader opens no ZIP files, binds the columns of all files by positio
 a file whose values hold line breaks. So one step unpacks members and cuts them into blocks of whole
 records, a shuffle spreads the blocks, and a second step splits them into columns with Arrow. One
 huge member therefore keeps the whole cluster busy, and no task holds all of it unpacked.
+
+A member is unpacked once, so its checksum is known only after its blocks have left. If it fails, a
+notice follows them to every partition, and the whole archive's blocks are dropped there.
 """
 
 import csv
 import io
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
@@ -16,10 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.arrow import arrow_batch, arrow_schema, each_row, regroup
-from tallyhouse.sources.archives import CHUNK_BYTES, is_selected, member_chunks, open_archive
-from tallyhouse.sources.downloads import of_sources
+from tallyhouse.runtime import shuffle_partitions
+from tallyhouse.sources.archives import CHUNK_BYTES, DamagedArchive, is_selected, member_chunks, open_archive
+from tallyhouse.sources.downloads import of_sources, to_open
 from tallyhouse.sources.layouts import Layout
 
 ENCODING, DELIMITER = "latin-1", ";"
@@ -32,6 +38,19 @@ CODE_NULL_MARKERS = ("-1", "-3")
 PROVENANCE = "url string, archive_year int, member string, fault string, fault_columns string"
 _BLOCKS = "url string, year int, member string, fault string, block int, header array<string>, records binary"
 _ROWS_PER_BATCH = 10_000
+_RECALLED = "recalled"
+_SLOTS_PER_PARTITION = 8
+# An archive that is opened by its path is unpacked by this many tasks, each taking a share of the members.
+_TASKS_PER_ARCHIVE = 32
+
+# Whole records as the parser sees them: a quote opens a value only at the start of a field.
+_RECORDS = re.compile(
+    rb"""(?:
+        (?: (?<![^;\r\n]) (?:"[^"]*+")++ (?!") | [^"\r\n]++ | (?<=[^;\r\n])" )*+
+        (?: \r?\n | \r(?=[^\n]) )
+    )*+""",
+    re.VERBOSE,
+)
 
 
 def read_text_rows(downloads: DataFrame, layout: Layout, block_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -41,34 +60,39 @@ def read_text_rows(downloads: DataFrame, layout: Layout, block_bytes: int = CHUN
     `unreadable` or has `no_member`, a member with a `missing_column`, or a `ragged_row` whose number
     of values is not its header's.
     """
-    cut = partial(_cut_archives, source=layout.source, block_bytes=block_bytes, schema=arrow_schema(_BLOCKS))
-    blocks = of_sources(downloads, layout.source).select("url", "ano", "content").mapInArrow(cut, _BLOCKS)
+    partitions = shuffle_partitions(downloads.sparkSession)
+    archives, shares = to_open(of_sources(downloads, layout.source), "url", "ano", "0 AS share"), 1
+    if "uri" in downloads.columns:
+        shares = _TASKS_PER_ARCHIVE
+        archives = archives.withColumn("share", F.expr(f"explode(sequence(0, {shares - 1}))"))
+        archives = archives.repartition(partitions, "url", "share")
+    cut = partial(_cut_archives, source=layout.source, shares=shares, size=block_bytes, schema=arrow_schema(_BLOCKS))
+
+    slots = _SLOTS_PER_PARTITION * partitions
+    own_slot = f"array(pmod(hash(url, member, block), {slots}))"
+    blocks = (
+        archives.mapInArrow(cut, _BLOCKS)
+        .selectExpr("*", f"explode(if(fault = '{_RECALLED}', sequence(0, {slots - 1}), {own_slot})) AS slot")
+        .repartition("slot")
+        .sortWithinPartitions(F.isnull("fault"))
+    )
     text_schema = ", ".join([PROVENANCE, *(f"{name} string" for name in layout.columns)])
-    read = partial(_read_blocks, layout=layout, schema=arrow_schema(text_schema))
-    return blocks.hint("rebalance", "url", "member", "block").mapInArrow(read, text_schema)
+    return blocks.mapInArrow(partial(_read_blocks, layout=layout, schema=arrow_schema(text_schema)), text_schema)
 
 
 def record_blocks(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """Regroup CSV bytes so that every block ends where a record ends.
-
-    Quotes inside values are doubled, so a line break ends a record exactly when an even number of
-    quotes precedes it.
-    """
-    held: list[bytes] = []
-    quotes = 0
+    """Regroup CSV bytes so that every block ends where a record ends."""
+    held, unfinished = bytearray(), 0
     for chunk in chunks:
-        quotes += chunk.count(b'"')
-        end, quotes_before = len(chunk), quotes
-        while (line_break := chunk.rfind(b"\n", 0, end)) >= 0:
-            quotes_before -= chunk.count(b'"', line_break, end)
-            if quotes_before % 2 == 0:
-                yield b"".join([*held, chunk[: line_break + 1]])
-                held = []
-                break
-            end = line_break
-        held.append(chunk[line_break + 1 :])
-    if rest := b"".join(held):
-        yield rest
+        held += chunk
+        # Waiting for twice the bytes keeps the search through a very long record linear.
+        if len(held) >= 2 * unfinished:
+            if end := _RECORDS.match(held).end():
+                yield bytes(held[:end])
+                del held[:end]
+            unfinished = len(held)
+    if held:
+        yield bytes(held)
 
 
 def resolve_headers(layout: Layout, header: list[str]) -> dict[str, int]:
@@ -86,20 +110,24 @@ def _split_header(first_block: bytes) -> tuple[list[str], bytes]:
 
 
 def _cut_archives(
-    batches: Iterator[pa.RecordBatch], source: str, block_bytes: int, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], source: str, shares: int, size: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for url, year, content in each_row(batches):
-        wanted = partial(is_selected, source, year)
-        archive = open_archive(content, wanted)
-        members = [member for member in archive.infolist() if wanted(member.filename)] if archive else []
-        if not members:
-            fault = "absent" if content is None else "no_member" if archive else "unreadable"
+    for url, year, share, content, uri in each_row(batches):
+        members, fault = [], "no_member"
+        try:
+            with open_archive(content, uri) as archive:
+                members = [member for member in archive.infolist() if is_selected(source, year, member.filename)]
+                for member in members[share::shares]:
+                    blocks = record_blocks(member_chunks(archive, member, size))
+                    header, first_records = _split_header(next(blocks, b""))
+                    for number, records in enumerate(chain([first_records], blocks)):
+                        yield arrow_batch([(url, year, member.filename, None, number, header, records)], schema)
+        except DamagedArchive:
+            fault = "absent" if content is None and uri is None else "unreadable"
+            if members:
+                yield arrow_batch([(url, year, "", _RECALLED, 0, None, None)], schema)
+        if not members and share == 0:
             yield arrow_batch([(url, year, "", fault, 0, None, None)], schema)
-        for member in members:
-            blocks = record_blocks(member_chunks(archive, member, block_bytes))
-            header, first_records = _split_header(next(blocks, b""))
-            for number, records in enumerate(chain([first_records], blocks)):
-                yield arrow_batch([(url, year, member.filename, None, number, header, records)], schema)
 
 
 def _read_blocks(blocks: Iterator[pa.RecordBatch], layout: Layout, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -115,8 +143,14 @@ def _read_blocks(blocks: Iterator[pa.RecordBatch], layout: Layout, schema: pa.Sc
 def _split_blocks(
     batches: Iterator[pa.RecordBatch], layout: Layout, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for url, year, member, fault, number, header, records in each_row(batches):
+    recalled = set()
+    for url, year, member, fault, number, header, records, slot in each_row(batches):
         origin = {"url": url, "archive_year": year, "member": member}
+        if fault == _RECALLED:
+            recalled.add(url)
+            fault = "unreadable" if slot == 0 else None
+        if url in recalled and not fault:
+            continue
         positions = resolve_headers(layout, header or [])
         missing = [field.name for field in layout.fields if field.required and field.name not in positions]
         if fault:
