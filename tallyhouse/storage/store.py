@@ -26,6 +26,9 @@ from tallyhouse.operators.frames import literal_table
 from tallyhouse.runtime import run_concurrently
 from tallyhouse.storage.folders import Folder, NewFolder, folder_uri
 
+# A column of this name divides a table's periods into further partitions, and is not stored as a column.
+BUCKET = "bucket"
+
 
 class SchemaMismatch(ValueError):
     """A stored table's column names, types or order are not the expected ones."""
@@ -41,7 +44,11 @@ class StoredTable(NamedTuple):
 
 
 def schema_of(frame: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+    return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes if name != BUCKET)
+
+
+def partition_keys(rows: DataFrame) -> list[str]:
+    return [*(PERIOD if set(PERIOD) < set(rows.columns) else ()), *([BUCKET] if BUCKET in rows.columns else ())]
 
 
 class Store:
@@ -72,13 +79,13 @@ class Store:
         """The URIs of the folders that hold a table's rows now."""
         return [f"{self._table_uri(name)}/{folder}" for folder in self._listed(name)]
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table. Filters on year and round prune its partitions."""
+    def table(self, name: str, partitions: Sequence[str] = ("",)) -> DataFrame:
+        """A stored table, or only some `partitions` such as `/ano=2022/turno=1`. Filters on the period prune too."""
         schema = self._tables[name].schema
-        if not self._listed(name):
+        if not (folders := [folder for folder in self.folders(name) if folder.endswith(tuple(partitions))]):
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self._table_uri(name))
-        return reader.parquet(*self.folders(name)).to(StructType.fromDDL(schema))
+        return reader.parquet(*folders).to(StructType.fromDDL(schema))
 
     def superseded_folders(self) -> list[str]:
         """The URIs of writes and releases that this version doesn't use.
@@ -128,17 +135,16 @@ class Draft(Store):
         """Replace several tables, writing them side by side."""
         run_concurrently(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Swap the old rows of `partitions` for `rows`, which must lie in them. Other partitions aren't touched."""
         self.require_schema(name, schema_of(rows))
-        self._tables[name] = StoredTable(schema_of(rows), self._listed(name) + self._write(name, rows))
+        kept = [folder for folder in self._listed(name) if not folder.endswith(tuple(partitions))]
+        self._tables[name] = StoredTable(schema_of(rows), kept + (self._write(name, rows) if partitions else []))
 
     def replace_periods(self, name: str, rows: DataFrame, periods: Sequence[Period]) -> None:
-        """Swap the periods' old rows for their new ones, even for none. Other periods aren't touched."""
-        self.require_schema(name, schema_of(rows))
-        partitions = tuple(f"/ano={year}/turno={number}" for year, number in periods)
-        kept = [folder for folder in self._listed(name) if not folder.endswith(partitions)]
-        written = self._write(name, rows.where(in_periods(periods)))
-        self._tables[name] = StoredTable(schema_of(rows), kept + written)
+        """Swap the periods' old rows for their new ones, even for none."""
+        partitions = [f"/ano={year}/turno={number}" for year, number in periods]
+        self.replace_partitions(name, rows.where(in_periods(periods)), partitions)
 
     def drop(self, names: Iterable[str]) -> None:
         for name in names:
@@ -172,8 +178,8 @@ class Draft(Store):
         return folder
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        """Write `rows`, partitioned by period if they have one, and list the folders that got any."""
-        partitioning = PERIOD if set(PERIOD) < set(rows.columns) else ()
+        """Write `rows`, partitioned by period and bucket if they have them, and list the folders that got any."""
+        partitioning = partition_keys(rows)
         target = self._new_folder(self._table_uri(name), "write=w")
         rows.write.partitionBy(*partitioning).parquet(target.uri)
         folders = [target.name]

@@ -17,7 +17,7 @@ from tallyhouse.sources.downloads import of_sources
 from tallyhouse.sources.layouts import CANDIDATE_VOTES
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.store import Draft
-from tallyhouse.streaming.batches import Inbox, accumulate, add_to_totals, merge_stream, unseen
+from tallyhouse.streaming.batches import Inbox, add_to_totals, merge_stream, unseen, upsert
 
 TOTALS, INGESTED, FAULTS = "state_totals", "ingested_archives", "archive_faults"
 
@@ -50,8 +50,8 @@ def merge_archives(downloads: DataFrame, draft: Draft, config: ElectionConfig =
     run_concurrently(
         draft.spark,
         [
-            lambda: add_to_totals(draft, TOTALS, by_archive.drop("url"), _CANDIDATE),
-            lambda: accumulate(draft, INGESTED, archives.select("url")),
-            lambda: accumulate(draft, FAULTS, conform.faults(records, CANDIDATE_VOTES)),
+            lambda: add_to_totals(draft, TOTALS, by_archive.drop("url"), _CANDIDATE, STATE),
+            lambda: upsert(draft, INGESTED, archives.select("url"), ["url"]),
+            lambda: upsert(draft, FAULTS, conform.faults(records, CANDIDATE_VOTES), ["url"]),
         ],
     )

@@ -2,6 +2,9 @@
 
 After a crash Spark repeats the last batch, which may already have been committed. Every merge
 therefore recognises from the store itself what it has seen, and changes nothing the second time.
+
+Stored tables are partitioned by period and by a hash bucket of their key. A batch reads and rewrites
+only the partitions in which it has rows.
 """
 
 import os
@@ -9,17 +12,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import sum_each
-from tallyhouse.functions.votes import in_periods
-from tallyhouse.operators.frames import periods_in, stack
+from tallyhouse.operators.frames import stack
 from tallyhouse.runtime import materialise
 from tallyhouse.storage.folders import folder_uri
-from tallyhouse.storage.store import Draft
+from tallyhouse.storage.store import BUCKET, Draft, partition_keys
 
-# Appending adds folders to a table. Beyond this many, it is rewritten so that reading stays cheap.
-MAX_FOLDERS = 24
+# Part of the stored layout: a store must be rebuilt if this changes.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -61,14 +64,26 @@ def unseen(rows: DataFrame, draft: Draft, table: str, key: str) -> DataFrame:
     return rows.join(draft.table(table), key, "left_anti") if table in draft else rows
 
 
-def accumulate(
-    draft: Draft, table: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+def stored_beside(draft: Draft, table: str, rows: DataFrame, bucket_by: Sequence[str]) -> DataFrame:
+    """The stored rows of just those partitions to which `rows` belong."""
+    return draft.table(table, _partitions_of(_bucketed(rows, bucket_by)))
+
+
+def upsert(
+    draft: Draft,
+    table: str,
+    rows: DataFrame,
+    bucket_by: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
 ) -> None:
-    """Append to a table, and now and then rewrite it as `condense` of all its rows."""
-    if len(draft.folders(table)) < MAX_FOLDERS:
-        draft.append(table, rows)
-    else:
-        draft.replace(table, condense(stack([draft.table(table), rows])).hint("rebalance"))
+    """Merge `rows` into a table. `combine` makes one row per key of them and the stored rows of their partitions.
+
+    `bucket_by` is part of the key; without any column the table has one bucket. `rows` is read twice.
+    """
+    touched = _partitions_of(_bucketed(rows, bucket_by))
+    earlier = [draft.table(table, touched)] if table in draft else []
+    merged = _bucketed(combine(stack([rows, *earlier])), bucket_by)
+    draft.replace_partitions(table, merged.hint("rebalance", *partition_keys(merged)), touched)
 
 
 def add_to_totals(
@@ -76,11 +91,22 @@ def add_to_totals(
     table: str,
     amounts: DataFrame,
     keys: Sequence[str],
+    bucket_by: Sequence[str],
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> None:
-    """Add `amounts` to the stored sums with the same keys. Only the periods they touch are rewritten."""
-    summed = sum_each(name for name in amounts.columns if name not in keys)
-    increments = materialise(amounts.groupBy(*keys).agg(*summed))
-    periods = periods_in(increments)
-    earlier = [draft.table(table).where(in_periods(periods))] if table in draft else []
-    draft.replace_periods(table, finish(stack([increments, *earlier]).groupBy(*keys).agg(*summed)), periods)
+    """Add `amounts` to the stored sums with the same keys."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*sum_each(name for name in amounts.columns if name not in keys))
+
+    upsert(draft, table, materialise(summed(amounts)), bucket_by, lambda rows: finish(summed(rows)))
+
+
+def _bucketed(rows: DataFrame, bucket_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.hash(*bucket_by), F.lit(BUCKETS)) if bucket_by else F.lit(0))
+
+
+def _partitions_of(rows: DataFrame) -> list[str]:
+    """The folder names that Spark gives the rows' partitions. There are at most `BUCKETS` per period."""
+    names = (f"'/{key}=' || coalesce(string({key}), '__HIVE_DEFAULT_PARTITION__')" for key in partition_keys(rows))
+    return [partition for (partition,) in rows.selectExpr(" || ".join(names)).distinct().collect()]

@@ -1,8 +1,8 @@
 """A running tally and a progress count, from ballot-box reports as they arrive.
 
 Reports can be days late, and a late one may still be the one that counts. So there is no watermark:
-each section's counting report is kept in a stored table, and totals move by the difference whenever
-a report takes another's place. A batch writes its own reports and the totals, never all reports.
+a stored table has one row per section with the report that counts, and totals move by the difference
+whenever a report takes another's place.
 """
 
 import os
@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import OFFICE, PERIOD
 from tallyhouse.operators.ballots import REPORTING_SECTION, one_report_per_section, receipt_order, report_entries
-from tallyhouse.operators.frames import periods_in, stack
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.runtime import materialise, run_concurrently
 from tallyhouse.sources.ballot_reports import decode_reports, readable, unreadable
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.storage.store import Draft, Store
-from tallyhouse.streaming.batches import Inbox, accumulate, add_to_totals, merge_stream, unseen
+from tallyhouse.storage.store import Draft
+from tallyhouse.streaming.batches import Inbox, add_to_totals, merge_stream, stored_beside, upsert
 
 TALLY, PROGRESS, REPORTS, UNREADABLE = "ballot_tally", "count_progress", "section_reports", "unreadable_reports"
 PROGRESS_STEP = "10 minutes"
 
+# A zone sends its reports together, so they share a bucket.
+_SENDER = ["cd_municipio", "nr_zona"]
+
 
 def start_ballot_tally(spark: SparkSession, inbox: Inbox, store_root: str | os.PathLike) -> StreamingQuery:
     """Keep TALLY: votes per municipality, office, kind and number, from each section's latest report."""
@@ -39,31 +41,33 @@ def start_count_progress(spark: SparkSession, inbox: Inbox, store_root: str | os
 
 
 def merge_into_tally(reports: DataFrame, draft: Draft) -> None:
-    _upsert_reports(reports, draft, _move_tally, latest=True)
+    decoded = materialise(decode_reports(reports))
+    _upsert_reports(readable(decoded), unreadable(decoded), draft, _move_tally, latest=True)
 
 
 def merge_into_progress(reports: DataFrame, draft: Draft) -> None:
-    _upsert_reports(reports, draft, _move_progress, latest=False)
-
-
-def current_reports(tally_store: Store) -> DataFrame:
-    """Each section's report that the tally counts. Replaced ones stay in REPORTS until it is next rewritten."""
-    return one_report_per_section(tally_store.table(REPORTS))
+    decoded = materialise(decode_reports(reports))
+    arrived = readable(decoded).selectExpr(
+        "report_id", *REPORTING_SECTION, "received_at", "coalesce(array_max(results.turnout), 0) AS voters"
+    )
+    _upsert_reports(arrived, unreadable(decoded), draft, _move_progress, latest=False)
 
 
 def _upsert_reports(
-    reports: DataFrame, draft: Draft, move_totals: Callable[[DataFrame, Draft], None], latest: bool
+    arrived: DataFrame,
+    set_aside: DataFrame,
+    draft: Draft,
+    move_totals: Callable[[DataFrame, Draft], None],
+    latest: bool,
 ) -> None:
-    decoded = materialise(decode_reports(reports))
-    changes = materialise(_changes(readable(decoded), draft, latest))
-    set_aside = unseen(unreadable(decoded).distinct(), draft, UNREADABLE, "report_id")
-    accepted = changes.where("sign = 1").select(*decoded.columns)
+    changes = materialise(_changes(arrived, draft, latest))
+    accepted = changes.where("sign = 1").select(*arrived.columns)
     run_concurrently(
         draft.spark,
         [
             lambda: move_totals(changes, draft),
-            lambda: accumulate(draft, REPORTS, accepted, partial(one_report_per_section, latest=latest)),
-            lambda: accumulate(draft, UNREADABLE, set_aside),
+            lambda: upsert(draft, REPORTS, accepted, _SENDER, partial(one_report_per_section, latest=latest)),
+            lambda: upsert(draft, UNREADABLE, set_aside, ["report_id"]),
         ],
     )
 
@@ -74,9 +78,8 @@ def _changes(arrived: DataFrame, draft: Draft, latest: bool) -> DataFrame:
     if REPORTS not in draft:
         return challengers
     sections = broadcast_if_small(arrived.select(*REPORTING_SECTION).distinct())
-    stored = draft.table(REPORTS).where(in_periods(periods_in(arrived)))
-    challenged = stored.join(sections, REPORTING_SECTION, "left_semi")
-    holders = one_report_per_section(challenged, latest).withColumn("sign", F.lit(-1))
+    stored = stored_beside(draft, REPORTS, arrived, _SENDER)
+    holders = stored.join(sections, REPORTING_SECTION, "left_semi").withColumn("sign", F.lit(-1))
     # A report that arrives again ties with its stored self, and the stored one stays.
     contest = Window.partitionBy(*REPORTING_SECTION).orderBy(*receipt_order(latest), "sign")
     decided = stack([challengers, holders]).withColumn("winner", F.first("sign").over(contest))
@@ -87,7 +90,7 @@ def _move_tally(changes: DataFrame, draft: Draft) -> None:
     keys = [*PERIOD, "cd_municipio", OFFICE, "kind", "nr_votavel"]
     by_report = report_entries(changes).groupBy(*keys, "report_id", "sign").agg(F.sum("votes").alias("votes"))
     amounts = by_report.selectExpr(*keys, "sign * votes AS votes", "sign AS sections")
-    add_to_totals(draft, TALLY, amounts, keys, lambda totals: totals.where("sections > 0"))
+    add_to_totals(draft, TALLY, amounts, keys, ["cd_municipio"], lambda totals: totals.where("sections > 0"))
 
 
 def _move_progress(changes: DataFrame, draft: Draft) -> None:
@@ -95,9 +98,9 @@ def _move_progress(changes: DataFrame, draft: Draft) -> None:
         *PERIOD,
         F.window("received_at", PROGRESS_STEP)["start"].alias("window_start"),
         F.expr("sign AS sections"),
-        F.expr("sign * coalesce(array_max(results.turnout), 0) AS voters"),
+        F.expr("sign * voters AS voters"),
     )
-    add_to_totals(draft, PROGRESS, amounts, [*PERIOD, "window_start"], _with_running_totals)
+    add_to_totals(draft, PROGRESS, amounts, [*PERIOD, "window_start"], [], _with_running_totals)
 
 
 def _with_running_totals(steps: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate, groupby
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import cli
 from tallyhouse.sources.layouts import CANDIDATE_VOTES
 from tallyhouse.storage.store import Draft, Store
-from tallyhouse.streaming import archive_totals, batches, election_night
+from tallyhouse.streaming import archive_totals, election_night
 from tallyhouse.streaming.batches import Inbox
 from tests.support import made_up, plain
 from tests.support.compare import input_rows, rows_of, values_of
@@ -91,6 +92,9 @@ def test_the_tally_counts_each_sections_latest_report(spark, data_dir, tmp_path)
         (*key, votes[key], len(sections[key])) for key in votes
     )
     assert store.table(election_night.UNREADABLE).count() == len(rows) - len(reports)
+    assert values_of(store.table(election_night.REPORTS), "report_id") == sorted(
+        (counted["report_id"],) for counted in plain.counting_reports(reports, latest=True)
+    )
 
 
 def test_progress_counts_each_sections_first_report(spark, data_dir, tmp_path):
@@ -110,8 +114,7 @@ def test_progress_counts_each_sections_first_report(spark, data_dir, tmp_path):
     ) == expected
 
 
-def test_an_amended_report_replaces_the_whole_earlier_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_FOLDERS", 1)
+def test_an_amended_report_replaces_the_whole_earlier_one(spark, tmp_path):
     feed = Feed(spark, tmp_path, "ballot_reports", election_night.start_ballot_tally)
     assert feed.deliver([report(9, 0, b"junk")]).table(election_night.TALLY).isEmpty()
     first = [
@@ -127,7 +130,24 @@ def test_an_amended_report_replaces_the_whole_earlier_one(spark, tmp_path, monke
     )
     store = feed.deliver([amended], [outdated, report(8, 99, b"junk")])
     assert values_of(store.table(election_night.TALLY), "nr_votavel", "votes", "sections") == [(10, 3, 1), (20, 9, 1)]
-    assert values_of(election_night.current_reports(store), "nr_secao", "report_id") == [(1, 1), (2, 6)]
+    assert values_of(store.table(election_night.REPORTS), "nr_secao", "report_id") == [(1, 1), (2, 6)]
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_partitions_of_other_municipalities(spark, tmp_path):
+    def sent(report_id, municipality):
+        return report(report_id, report_id, report_bytes(1, 9, {1: [(1, report_id, 10)]}, municipality))
+
+    def folders(store):
+        return {folder for table in (election_night.REPORTS, election_night.TALLY) for folder in store.folders(table)}
+
+    feed = Feed(spark, tmp_path, "ballot_reports", election_night.start_ballot_tally)
+    others = folders(feed.deliver([sent(1, municipality=1)]))
+    # Reading these files would now fail.
+    for folder in others:
+        for file in Path(folder.removeprefix("file://")).glob("*.parquet"):
+            file.write_bytes(b"deliberately damaged")
+    store = feed.deliver([sent(2, municipality=4)], [sent(3, municipality=4)])
+    assert others < folders(store) and len(folders(store)) == 4
 
 
 def test_an_earlier_report_that_arrives_late_moves_its_section(spark, tmp_path):
