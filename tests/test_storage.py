@@ -95,15 +95,15 @@ def test_pieces_from_many_partitions_form_one_document(spark, tmp_path):
 
 
 def test_a_task_that_dies_while_writing_is_simply_repeated(spark, tmp_path, monkeypatch):
-    separated = file_sink._separated
+    chunks = file_sink._chunks
 
-    def dying_at_first(contents):
-        for chunk in separated(contents):
-            yield chunk
-            if chunk == b"7" and TaskContext.get().attemptNumber() == 0:
+    def dying_at_first(batches):
+        for path, chunk in chunks(batches):
+            yield path, chunk
+            if path == "b" and TaskContext.get().attemptNumber() == 0:
                 raise ConnectionError("executor lost")
 
-    monkeypatch.setattr(file_sink, "_separated", dying_at_first)
+    monkeypatch.setattr(file_sink, "_chunks", dying_at_first)
     rows = spark.range(10).selectExpr("if(id < 5, 'a', 'b') AS path", "id")
     written = write_files(pieces(rows, piece(["id"], F.expr("string(id)"))), Folder(f"file://{tmp_path}"))
     assert (tmp_path / "b").read_text() == ",\n".join("56789") and any((tmp_path / "_unfinished").iterdir())
