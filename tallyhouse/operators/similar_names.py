@@ -1,13 +1,17 @@
-"""An exact edit-distance join that doesn't compare all pairs of a state's names.
+"""An exact edit-distance join that measures few of a state's pairs of names, and each of them once.
 
 Two names are *similar* if at most d = floor(2n / 5) edits separate them, n being the longer one's
 length; that is a similarity of 0.6 or more. If a known name is cut into d + 1 pieces, d edits leave
 one piece untouched, and that piece appears in the sought name close to where it was. So names are
 joined on pieces, and only those that share one are measured. The bounds on a piece's shift are from
 Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2011).
+
+At this similarity a piece is two or three letters, so the join still visits a fixed share of all
+pairs. Inside it, a bound from the names' letter counts discards most of them before any row is made.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _PIECE_KEY = ["sg_uf", "known_length", "max_edits", "piece_number", "piece"]
 
@@ -38,23 +42,27 @@ def similar_names(sought: DataFrame, known: DataFrame) -> DataFrame:
         .where("start + shift BETWEEN 0 AND length(sought) - size")
         .selectExpr("*", "substr(sought, start + shift + 1, size) AS piece")
     )
+    # Each letter that only one of two names has costs an edit.
+    surplus = "greatest(bit_count(sought_letters & ~known_letters), bit_count(known_letters & ~sought_letters))"
     # Spark estimates an exploded table at its size before the explosion, so it mustn't pick a broadcast.
     return (
-        pieces.select(*_PIECE_KEY, "known")
-        .join(probes.select(*_PIECE_KEY, "sought").hint("merge"), _PIECE_KEY)
-        .where("levenshtein(sought, known) <= max_edits")
-        .selectExpr(
-            "sg_uf",
-            "sought",
-            "known",
-            "1 - levenshtein(sought, known) / greatest(length(sought), known_length) AS similarity",
-        )
-        .distinct()
+        pieces.select(*_PIECE_KEY, "known", "known_letters")
+        .join(probes.select(*_PIECE_KEY, "sought", "sought_letters").hint("merge"), _PIECE_KEY)
+        .where(f"{surplus} <= max_edits")
+        .groupBy("sg_uf", "sought", "known")
+        .agg(F.expr("levenshtein(sought, known, max(max_edits)) AS edits"))
+        .where("edits >= 0")
+        .selectExpr("sg_uf", "sought", "known", "1 - edits / greatest(length(sought), length(known)) AS similarity")
     )
 
 
 def _distinct_names(names: DataFrame, column: str) -> DataFrame:
-    return names.toDF("sg_uf", column).where(f"{column} != ''").distinct()
+    """Each name with a bit set of its letters, in which the repeats of a letter count as further members."""
+    letter = f"substr({column}, place, 1)"
+    repeat = f"place - length(replace(left({column}, place), {letter}))"
+    bit = f"shiftleft(1L, ascii({letter}) + 26 * ({repeat}))"
+    letters = f"aggregate(sequence(1, length({column})), 0L, (bits, place) -> bits | {bit}) AS {column}_letters"
+    return names.toDF("sg_uf", column).where(f"{column} != ''").distinct().selectExpr("*", letters)
 
 
 def _each_piece(cuts: DataFrame) -> DataFrame:
