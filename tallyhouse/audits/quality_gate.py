@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.audits import checks
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.json_text import to_json
-from tallyhouse.operators.frames import literal_table, stack
-from tallyhouse.operators.ranking import first_rows
-from tallyhouse.runtime import materialise, run_concurrently
+from tallyhouse.keys import MUNICIPALITY, PERIOD, Period
+from tallyhouse.operators.frames import literal_table
+from tallyhouse.operators.joins import join_nulls_equal
+from tallyhouse.runtime import run_concurrently
 from tallyhouse.sources.layouts import STAGED
 from tallyhouse.warehouse import Warehouse
 
@@ -20,11 +22,19 @@ EXAMPLES_PER_RULE = 5
 
 
 class Check(NamedTuple):
-    """A function that finds violating rows, and the severity of each `rule` that it can report."""
+    """A function that finds violating rows, and the severity of each `rule` that it can report.
+
+    When one period is judged, its `period_rules` count only the rows of that period, or of its municipalities.
+    """
 
     find: Callable[[Warehouse], DataFrame]
     severities: Mapping[str, str]
+    period_rules: Sequence[str] = ()
+
 
+_GAPS = ("state_missing", "sections_missing")
+_LEVEL_SUMS = ("votes_state", "turnout_state", "votes_municipality", "turnout_municipality")
+_UNDRAWN = ("unmatched", "no_polygon")
 
 CHECKS = (
     Check(checks.section_balance, {"section_balance": ERROR}),
@@ -32,14 +42,11 @@ CHECKS = (
     Check(checks.unique_keys, {f"unique_{layout.table}": ERROR for layout in STAGED}),
     Check(checks.value_domains, {"office_domain": ERROR, "non_negative": ERROR}),
     Check(checks.section_candidates, {"candidate_unknown": ERROR, "candidate_untallied": WARNING}),
-    Check(checks.completeness, {"state_missing": ERROR, "sections_missing": ERROR}),
+    Check(checks.completeness, dict.fromkeys(_GAPS, ERROR), _GAPS),
     Check(checks.shares_total, {"shares_total": ERROR}),
-    Check(checks.crosswalk, {"unmatched": ERROR, "duplicate_match": ERROR, "no_polygon": ERROR}),
-    Check(
-        checks.level_sums,
-        {"votes_state": ERROR, "turnout_state": ERROR, "votes_municipality": ERROR, "turnout_municipality": ERROR},
-    ),
-    Check(checks.party_total, {"party_total": WARNING}),
+    Check(checks.crosswalk, dict.fromkeys([*_UNDRAWN, "duplicate_match"], ERROR), _UNDRAWN),
+    Check(checks.level_sums, dict.fromkeys(_LEVEL_SUMS, ERROR), _LEVEL_SUMS),
+    Check(checks.party_total, {"party_total": WARNING}, ["party_total"]),
 )
 
 
@@ -67,24 +74,77 @@ class QualityReport(NamedTuple):
         return literal_table(spark, [(*result, self.passed) for result in self.results], schema)
 
 
+class _Found(NamedTuple):
+    """A rule's violations in one period, or without a period in the whole store."""
+
+    rule: str
+    period: Period | None
+    violations: int
+    examples: list[str]
+
+
 def run_quality_gate(warehouse: Warehouse, gate: Sequence[Check] = CHECKS) -> QualityReport:
     """Run all checks side by side, whether or not some fail. Pass a longer `gate` to add your own.
 
-    Violations stay on the cluster; only each rule's count and first few examples are fetched.
+    Violations are counted as they are found. Only each rule's count and a few examples are kept.
     """
-    violations = stack(run_concurrently(warehouse.spark, [partial(_violations, check, warehouse) for check in gate]))
-    examples = first_rows(violations, ["rule"], ["example"], EXAMPLES_PER_RULE)
-    summary = violations.groupBy("rule").count().join(
-        examples.groupBy("rule").agg(F.sort_array(F.collect_list("example"))), "rule"
-    )
-    found = {rule: (count, texts) for rule, count, texts in summary.collect()}
-    # A rule that a check reports without declaring it blocks, rather than passing unseen.
-    severities = {rule: severity for check in gate for rule, severity in check.severities.items()}
-    severities |= dict.fromkeys(found.keys() - severities.keys(), ERROR)
-    return QualityReport(
-        [RuleResult(rule, severity, *found.get(rule, (0, []))) for rule, severity in severities.items()]
-    )
+    return _report(gate, _run(warehouse, [check._replace(period_rules=()) for check in gate]))
+
+
+def run_period_gates(
+    warehouse: Warehouse, periods: Sequence[Period], gate: Sequence[Check] = CHECKS
+) -> dict[Period, QualityReport]:
+    """Judge each period as the one being loaded: another period's gaps and sums don't count against it.
+
+    All other rules still cover the whole store. The checks run once, however many periods are judged.
+    """
+    for period in periods:
+        warehouse.config.require(period)
+    found = _run(warehouse, gate)
+    return {period: _report(gate, [entry for entry in found if entry.period in (None, period)]) for period in periods}
 
 
-def _violations(check: Check, warehouse: Warehouse) -> DataFrame:
-    return materialise(check.find(warehouse).select("rule", to_json(F.struct("*")).alias("example")))
+def _run(warehouse: Warehouse, gate: Sequence[Check]) -> list[_Found]:
+    summaries = run_concurrently(warehouse.spark, [partial(_summarise, check, warehouse) for check in gate])
+    return [entry for summary in summaries for entry in summary]
+
+
+def _report(gate: Sequence[Check], found: Sequence[_Found]) -> QualityReport:
+    severities = {rule: severity for check in gate for rule, severity in check.severities.items()}
+    # A rule that a check reports without declaring it blocks, rather than passing unseen.
+    severities |= {entry.rule: ERROR for entry in found if entry.rule not in severities}
+
+    def result(rule: str) -> RuleResult:
+        own = [entry for entry in found if entry.rule == rule]
+        examples = [example for entry in own for example in entry.examples][:EXAMPLES_PER_RULE]
+        return RuleResult(rule, severities[rule], sum(entry.violations for entry in own), examples)
+
+    return QualityReport([result(rule) for rule in severities])
+
+
+def _summarise(check: Check, warehouse: Warehouse) -> list[_Found]:
+    """Each task deals a rule's rows in turn into as many piles as there are examples, and keeps one of each."""
+    keys = ["rule", "period"]
+    pile = F.struct(F.spark_partition_id(), F.monotonically_increasing_id() % EXAMPLES_PER_RULE)
+    piles = (
+        _by_period(check, warehouse)
+        .sortWithinPartitions(*keys)
+        .withColumn("pile", pile)
+        .groupBy(*keys, "pile")
+        .agg(F.count("*").alias("violations"), F.first("row").alias("row"))
+    )
+    examples = F.transform(F.slice(F.collect_list("row"), 1, EXAMPLES_PER_RULE), lambda row: to_json(row))
+    return [_Found(*row) for row in piles.groupBy(*keys).agg(F.sum("violations"), F.sort_array(examples)).collect()]
+
+
+def _by_period(check: Check, warehouse: Warehouse) -> DataFrame:
+    """Each violating `row` with its `rule`, once for every `period` that it counts against; null stands for all."""
+    rows = check.find(warehouse).withColumn("row", F.struct("*"))
+    scoped = F.col("rule").isin(*check.period_rules) if check.period_rules else F.lit(False)
+    if set(PERIOD) <= set(rows.columns):
+        return rows.withColumn("period", F.when(scoped, F.struct(*PERIOD)))
+    if not check.period_rules:
+        return rows.withColumn("period", F.lit(None).cast("int"))
+    voted = warehouse["zone_totals"].select(*MUNICIPALITY, *named(scoped=F.lit(True), period=F.struct(*PERIOD)))
+    matched = join_nulls_equal(rows.withColumn("scoped", scoped), voted.distinct(), [*MUNICIPALITY, "scoped"], "left")
+    return matched.where("NOT scoped OR period IS NOT NULL")
