@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import queries
-from tallyhouse.audits.quality_gate import run_quality_gate
+from tallyhouse.audits.quality_gate import run_period_gates, run_quality_gate
 from tallyhouse.audits.release_privacy import audit_release_folder
 from tallyhouse.audits.table_privacy import audit_store
 from tallyhouse.config import DEFAULT_CONFIG, ROUNDS, ElectionConfig
+from tallyhouse.keys import Period
 from tallyhouse.plans.election import NotPublished, run_election
+from tallyhouse.plans.sync import sync_downloads
 from tallyhouse.runtime import session_builder
 from tallyhouse.sources.raw_files import DownloadFolder
-from tallyhouse.sources.tables import ParquetFolder
+from tallyhouse.sources.readiness import check_readiness
+from tallyhouse.sources.tables import ParquetFolder, Tables
 from tallyhouse.storage.store import Store
 from tallyhouse.streaming.archive_totals import start_archive_totals
 from tallyhouse.streaming.batches import Inbox
@@ -44,27 +47,42 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="take one election from its archives to a published release")
-    run.add_argument("--year", type=int, required=True)
-    run.add_argument("--round", type=int, choices=ROUNDS, required=True)
-    inputs = run.add_mutually_exclusive_group(required=True)
-    inputs.add_argument("--data", help="folder with the tables source_files and name_overrides")
-    inputs.add_argument("--downloads", help="folder with the downloaded files themselves")
-    run.add_argument("--store", required=True)
     run.add_argument("--generated-at", help="the manifest's time; by default, now")
     run.set_defaults(command=_run)
 
+    ready = commands.add_parser("ready", help="check that every year of the calendar has its required sources")
+    ready.set_defaults(command=_ready)
+
+    sync = commands.add_parser("sync", help="bring a store's staged tables in step with new and changed archives")
+    sync.add_argument("--force", action="store_true", help="unpack unchanged archives too")
+    sync.set_defaults(command=_sync)
+
+    gate = commands.add_parser("gate", help="decide whether one stored election may be published")
+    gate.set_defaults(command=_gate)
+
     audit = commands.add_parser("audit", help="apply the quality gate and the privacy audits to a store")
-    audit.add_argument("--store", required=True)
     audit.set_defaults(command=_audit)
-    for command in (run, audit):
-        command.add_argument("--config", type=ElectionConfig.from_file, default=DEFAULT_CONFIG, help="calendar as JSON")
 
     query = commands.add_parser("query", help="show or save a ready-made query")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder with the input tables")
+    tables = query.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data", help="folder with the input tables")
+    tables.add_argument("--store", help="a store that earlier runs have loaded")
     query.add_argument("--save", help="a new folder for the whole result, as Parquet")
     query.set_defaults(command=_query)
 
+    for command in (run, gate):
+        command.add_argument("--year", type=int, required=True)
+        command.add_argument("--round", type=int, choices=ROUNDS, required=True)
+    for command in (run, ready, sync):
+        inputs = command.add_mutually_exclusive_group(required=True)
+        inputs.add_argument("--data", help="folder with the tables source_files and name_overrides")
+        inputs.add_argument("--downloads", help="folder with the downloaded files themselves")
+    for command in (run, sync, gate, audit):
+        command.add_argument("--store", required=True)
+    for command in (run, ready, sync, gate, audit, query):
+        command.add_argument("--config", type=ElectionConfig.from_file, default=DEFAULT_CONFIG, help="calendar as JSON")
+
     stream = commands.add_parser("stream", help="keep stored totals current from arriving files")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True)
@@ -74,8 +92,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    return ParquetFolder(spark, options.data) if options.data else DownloadFolder(spark, options.downloads)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
-    inputs = ParquetFolder(spark, options.data) if options.data else DownloadFolder(spark, options.downloads)
+    inputs = _inputs(spark, options)
     try:
         run_election(inputs, options.store, options.year, options.round, options.generated_at, options.config)
     except NotPublished as failure:
@@ -87,6 +109,29 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _ready(spark: SparkSession, options: argparse.Namespace) -> bool:
+    years = check_readiness(_inputs(spark, options).table("source_files"), options.config)
+    for year in years:
+        print(year.year, "lacks" if year.failing else "is ready", *year.failing)
+        if year.absent_optional:
+            print(year.year, "has none of the optional", *year.absent_optional)
+    return not any(year.failing for year in years)
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> bool:
+    downloads = _inputs(spark, options).table("source_files")
+    for table, counts in sync_downloads(downloads, options.store, options.force, options.config).items():
+        print(f"{table}: {counts.read} archives read, {counts.reused} reused")
+    return True
+
+
+def _gate(spark: SparkSession, options: argparse.Namespace) -> bool:
+    period = Period(options.year, options.round)
+    report = run_period_gates(Warehouse(Store(spark, options.store), options.config), [period])[period]
+    _show(report.as_table(spark))
+    return report.passed
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
     store = Store(spark, options.store)
     if store.release is None:
@@ -100,7 +145,8 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
-    result = queries.by_name()[options.name](spark, options.data)
+    tables = ParquetFolder(spark, options.data) if options.data else Store(spark, options.store)
+    result = queries.by_name()[options.name](spark, Warehouse(tables, options.config))
     if options.save:
         result.write.parquet(options.save)
     else:

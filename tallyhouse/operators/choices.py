@@ -29,6 +29,7 @@ CANDIDATE, PARTY_LIST, BLANK, VOID, ANNULLED = "candidato", "legenda", "branco",
 RESERVED_NAMES = {BLANK_NUMBER: "Brancos", VOID_NUMBER: "Nulos", ANNULLED_NUMBER: "Anulados"}
 
 _CANDIDATE_KEY = [*PERIOD, "sq_candidato"]
+_LABELS = ("nm_votavel", "party", "ballot_name")
 
 
 def is_valid_choice() -> Column:
@@ -75,23 +76,23 @@ def classified_sums(section_votes: DataFrame, roster: DataFrame, area: Area, nam
     return classify(section_votes.groupBy(*contest(area), *choice).agg(F.sum("qt_votos").alias("votes")), roster)
 
 
-def choice_results(
-    section_votes: DataFrame,
-    roster: DataFrame,
-    area: Area,
-    named: bool = True,
-    config: ElectionConfig = DEFAULT_CONFIG,
-) -> DataFrame:
-    """Votes per contest, vote class and ballot number. Only candidates and lists get share and position.
+def roll_up(classified: DataFrame, area: Area) -> DataFrame:
+    """`classified_sums` of small areas added up to larger ones."""
+    choice = [name for name in ("vote_class", "nr_votavel", *_LABELS) if name in classified.columns]
+    return classified.groupBy(*contest(area), *choice).agg(*sum_each(["votes"]))
+
+
+def choice_results(classified: DataFrame, area: Area, named: bool = True) -> DataFrame:
+    """Classified `votes` per contest, vote class and ballot number. Only candidates and lists get share and position.
 
-    With `named`, rows also carry `nm_votavel`, `party` and `ballot_name`.
+    A contest's rows meet in one task, so for areas above a section pass sums. With `named`, rows also
+    carry `nm_votavel`, `party` and `ballot_name`.
     """
     keys = contest(area)
     totals = (
-        classified_sums(section_votes.where(config.covers()), roster, area, named)
-        .repartition(*keys)
+        classified.repartition(*keys)
         .groupBy(*keys, "vote_class", "nr_votavel")
-        .agg(*min_each(["nm_votavel", "party", "ballot_name"] if named else []), *sum_each(["votes"]))
+        .agg(*min_each(_LABELS if named else []), *sum_each(["votes"]))
     )
     # Valid choices sort first, so one pass gives both their rank and their total.
     valid = is_valid_choice()
@@ -141,22 +142,18 @@ def municipality_deputies(
     )
 
 
-def choice_names(section_votes: DataFrame, roster: DataFrame, config: ElectionConfig = DEFAULT_CONFIG) -> DataFrame:
+def choice_names(named_sums: DataFrame) -> DataFrame:
     """One `name` per municipal contest and ballot number, preferring the official ballot name."""
-    return (
-        classified_sums(section_votes.where(config.covers()), roster, MUNICIPALITY, named=True)
-        .groupBy(*contest(MUNICIPALITY), "nr_votavel")
-        .agg(F.min(F.coalesce("ballot_name", "nm_votavel")).alias("name"))
-    )
+    name = F.min(F.coalesce("ballot_name", "nm_votavel")).alias("name")
+    return named_sums.groupBy(*contest(MUNICIPALITY), "nr_votavel").agg(name)
 
 
 def section_lookup(
-    section_votes: DataFrame, section_totals: DataFrame, roster: DataFrame, config: ElectionConfig = DEFAULT_CONFIG
+    section_votes: DataFrame, section_totals: DataFrame, names: DataFrame, config: ElectionConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """One row per section and office, with its electorate and its named `choices`, most voted first."""
+    """One row per section and office, with its electorate and its `choices` by `choice_names`, most voted first."""
     keys = contest(SECTION)
     sums = section_votes.where(config.covers()).groupBy(*keys, "nr_votavel").agg(F.sum("qt_votos").alias("votes"))
-    names = choice_names(section_votes, roster, config)
     name = F.coalesce(decode("nr_votavel", RESERVED_NAMES), "name", _number_as_name())
     choice = record(number="nr_votavel", name=name, votes="votes")
     ballots = (

@@ -3,28 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.config import DEFAULT_CONFIG, FIRST_ROUND, GOVERNOR, ElectionConfig
+from tallyhouse.config import FIRST_ROUND, GOVERNOR
 from tallyhouse.functions.columns import sum_each
 from tallyhouse.functions.numbers import percent, two_decimals
 from tallyhouse.functions.votes import is_majoritarian, is_presidential
 from tallyhouse.keys import MUNICIPALITY, OFFICE, contest
-from tallyhouse.operators.choices import classified_sums, is_valid_choice
+from tallyhouse.operators.choices import is_valid_choice
 from tallyhouse.operators.ranking import first_rows
 
 
-def party_shares(section_votes: DataFrame, roster: DataFrame, config: ElectionConfig = DEFAULT_CONFIG) -> DataFrame:
+def party_shares(municipal_sums: DataFrame) -> DataFrame:
     """Candidate plus list votes, and their share, per municipal contest and party acronym.
 
     Votes of no known party form a group of their own, and a renamed party is another party.
     """
     keys = contest(MUNICIPALITY)
-    sums = (
-        classified_sums(section_votes.where(config.covers()), roster, MUNICIPALITY)
-        .where(is_valid_choice())
-        .repartition(*keys)
-        .groupBy(*keys, "party")
-        .agg(*sum_each(["votes"]))
-    )
+    sums = municipal_sums.where(is_valid_choice()).repartition(*keys).groupBy(*keys, "party").agg(*sum_each(["votes"]))
     return sums.withColumn("share", percent("votes", F.sum("votes").over(Window.partitionBy(*keys))))
 
 

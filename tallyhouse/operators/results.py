@@ -72,14 +72,6 @@ def party_results(
     return _placed(totalled, valid_votes_by_contest(zone_totals, area, config), area)
 
 
-def state_party_results(
-    municipal_parties: DataFrame, zone_totals: DataFrame, config: ElectionConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """The municipalities' party results added up to states."""
-    summed = municipal_parties.groupBy(*contest(STATE), "nr_partido").agg(*sum_each(["votes"]))
-    return _placed(summed, valid_votes_by_contest(zone_totals, STATE, config), STATE)
-
-
 def top_candidates(
     national: DataFrame, municipal: DataFrame, zonal: DataFrame, deputies: int = 10, presidents: int = 3
 ) -> DataFrame:

@@ -4,35 +4,75 @@ Majoritarian offices are won by a candidate. Proportional ones are shown by part
 party needn't be the leading candidate's.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import ABSTENTION_BANDS, SHARE_BANDS, band_floor
-from tallyhouse.functions.votes import is_majoritarian, is_presidential, is_proportional, office_layer
-from tallyhouse.keys import MUNICIPALITY, OFFICE, PERIOD, WHOLE_COUNTRY, Area, contest
-from tallyhouse.operators.frames import stack
+from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
+from tallyhouse.functions.columns import min_each, named, sum_each
+from tallyhouse.functions.numbers import ABSTENTION_BANDS, SHARE_BANDS, band_floor, percent
+from tallyhouse.functions.votes import (
+    PARTICIPATION,
+    counted_votes,
+    is_majoritarian,
+    is_presidential,
+    is_proportional,
+    office_layer,
+    valid_votes,
+)
+from tallyhouse.keys import MUNICIPALITY, OFFICE, PERIOD, STATE, WHOLE_COUNTRY, contest
+from tallyhouse.operators.frames import at_levels, stack_as
+
+LEVELS = {"municipality": MUNICIPALITY, "state": STATE}
+
+_RACE = contest(MUNICIPALITY)
+_ATTENDANCE = ("eligible", "turnout", "abstentions")
+_TOTALS = ("valid_votes", *_ATTENDANCE)
 
 
-def leaders(candidates: DataFrame, parties: DataFrame, turnout: DataFrame, area: Area) -> DataFrame:
-    """The first-placed candidates or parties of each contest, with its rates. A tie gives several rows."""
-    keys = contest(area)
-    first = F.col("position") == 1
-    by_candidate = candidates.where(is_majoritarian() & first).withColumnRenamed("nr_candidato", "number")
-    by_party = parties.where(is_proportional() & first).withColumnRenamed("nr_partido", "number")
-    leading = stack([by_candidate, by_party]).select(*keys, "sq_candidato", "number", "votes", "share")
-    return leading.join(turnout.select(*keys, "turnout_rate", "abstention_rate"), keys)
+def leaders(
+    candidate_votes: DataFrame,
+    party_votes: DataFrame,
+    zone_totals: DataFrame,
+    levels: Sequence[str] = tuple(LEVELS),
+    config: ElectionConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """The first-placed candidates or parties of each contest that has totals, with its rates. A tie gives several rows.
+
+    Each table is read once. Their sums are stacked, so a contest's totals lie beside its choices without a join.
+    """
+    municipal = _municipal_sums(candidate_votes, party_votes, zone_totals, config)
+    sums = (
+        at_levels(municipal, {level: LEVELS[level] for level in levels}, MUNICIPALITY)
+        .where("level = 'state' OR cd_municipio IS NOT NULL")
+        .groupBy("level", *_RACE, "part", "choice")
+        .agg(*min_each(["number"]), *sum_each(["votes", *_TOTALS]))
+    )
+    is_totals = F.col("part") == "totals"
+    ordered = Window.partitionBy("level", *_RACE).orderBy("is_totals", F.desc("votes"))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = sums.withColumn("is_totals", is_totals).withColumns(
+        {"position": F.rank().over(ordered), "totals": F.max(F.when(is_totals, F.struct(*_TOTALS))).over(whole)}
+    )
+    return placed.where("position = 1 AND NOT is_totals AND totals IS NOT NULL").select(
+        *("level", *_RACE, F.expr("if(part = 'candidate', choice, NULL) AS sq_candidato"), "number", "votes"),
+        percent("votes", "totals.valid_votes").alias("share"),
+        percent("totals.turnout", "totals.eligible").alias("turnout_rate"),
+        percent("totals.abstentions", "totals.eligible").alias("abstention_rate"),
+    )
 
 
-def winners(leading: DataFrame, area: Area) -> DataFrame:
+def winners(leading: DataFrame) -> DataFrame:
     """One row per contest of `leaders`. A `tie` has no winner, but keeps the leaders' common share."""
-    decided = leading.groupBy(*contest(area)).agg(
+    decided = leading.groupBy("level", *_RACE).agg(
         F.expr("if(count(*) = 1, max(number), NULL) AS winner_number"),
         F.expr("count(*) > 1 AS tie"),
         F.expr("max(share) AS share"),
         F.expr("max(abstention_rate) AS abstention_rate"),
     )
     return decided.select(
-        *contest(area),
+        *("level", *_RACE),
         office_layer().alias("layer"),
         *("winner_number", "tie", "share", "abstention_rate"),
         band_floor("share", SHARE_BANDS).alias("share_band"),
@@ -60,3 +100,30 @@ def contested_layers(state_results: DataFrame) -> DataFrame:
     return state_results.groupBy(*PERIOD, office_layer().alias("layer"), is_proportional().alias("by_party")).agg(
         F.sort_array(F.collect_set(OFFICE)).alias("offices"), F.sort_array(F.collect_set("sg_uf")).alias("states")
     )
+
+
+def _municipal_sums(
+    candidate_votes: DataFrame, party_votes: DataFrame, zone_totals: DataFrame, config: ElectionConfig
+) -> DataFrame:
+    """A row per municipal contest and candidate or party, and one of its totals. Parties count only beside totals."""
+    attendance = {name: PARTICIPATION[name] for name in _ATTENDANCE}
+    parts = {
+        "candidate": candidate_votes.where(is_majoritarian()).select(
+            *_RACE, *named(choice="sq_candidato", number="nr_candidato", nominal=counted_votes(), listed=F.lit(0))
+        ),
+        "party": party_votes.where(is_proportional()).select(
+            *_RACE,
+            *named(choice="nr_partido", number="nr_partido"),
+            *named(nominal="qt_votos_nominais_validos", listed="qt_votos_legenda_validos"),
+        ),
+        "totals": zone_totals.select(*_RACE, *named(valid_votes=valid_votes(), **attendance)),
+    }
+    return (
+        stack_as("part", parts)
+        .where(config.covers())
+        .dropna(subset=contest(STATE))
+        .groupBy(*_RACE, "part", "choice")
+        .agg(*min_each(["number"]), F.expr("sum(nominal) + sum(listed) AS votes"), *sum_each(_TOTALS))
+        .withColumn("totalled", F.bool_or(F.col("part") == "totals").over(Window.partitionBy(*_RACE)))
+        .where("part != 'party' OR (totalled AND cd_municipio IS NOT NULL)")
+    )

@@ -15,20 +15,19 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.audits.quality_gate import QualityReport, run_quality_gate
+from tallyhouse.audits.quality_gate import CHECKS, Check, QualityReport, run_quality_gate
 from tallyhouse.audits.table_privacy import audit_store
 from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
 from tallyhouse.functions.columns import among
 from tallyhouse.keys import Period
 from tallyhouse.plans import load
 from tallyhouse.plans.marts import refresh_marts
-from tallyhouse.plans.publish import write_release
+from tallyhouse.plans.publish import ReleaseCheck, write_release
 from tallyhouse.runtime import run_concurrently
-from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE, of_sources
+from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES
 from tallyhouse.sources.layouts import CANDIDATE_VOTES, STAGED
 from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.store import Draft
-from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +64,13 @@ def run_election(
     round_number: int,
     generated_at: str | None = None,
     config: ElectionConfig = DEFAULT_CONFIG,
+    checks: Sequence[Check | ReleaseCheck] = (),
 ) -> RunReport:
-    """Publish one election from the `source_files` and `name_overrides` of `inputs`, or raise `NotPublished`."""
-    (report,) = run_elections(inputs, store_root, [Period(year, round_number)], generated_at, config)
+    """Publish one election from the `source_files` and `name_overrides` of `inputs`, or raise `NotPublished`.
+
+    `checks` are the caller's own rules for the tables or for the written release. They can block it like any other.
+    """
+    (report,) = run_elections(inputs, store_root, [Period(year, round_number)], generated_at, config, checks)
     if report.outcome is not Outcome.PUBLISHED:
         raise NotPublished(report)
     return report
@@ -79,16 +82,17 @@ def run_elections(
     periods: Sequence[Period],
     generated_at: str | None = None,
     config: ElectionConfig = DEFAULT_CONFIG,
+    checks: Sequence[Check | ReleaseCheck] = (),
 ) -> Iterator[RunReport]:
     """Run the periods one after the other, parsing their archives only once. A failure stops no later run."""
     for period in periods:
         config.require(period)
     generated_at = generated_at or datetime.now(UTC).isoformat(timespec="seconds")
     needed = among("ano", {period.year for period in periods}) | F.col("fonte").isin(*GEOGRAPHY_SOURCES)
-    with load.Intake(inputs.table("source_files").where(needed), STAGED, config) as intake:
+    with load.Intake(inputs.table("source_files").where(needed), STAGED, config, whole_election=True) as intake:
         for period in periods:
             with Draft(inputs.spark, store_root) as draft:
-                report = _attempt(period, intake, inputs.table("name_overrides"), draft, generated_at)
+                report = _attempt(period, intake, inputs.table("name_overrides"), draft, generated_at, checks)
                 if report.outcome is Outcome.PUBLISHED:
                     draft.commit()
             log.info("%s: %s %s", period, report.outcome, " ".join(report.failed_rules))
@@ -96,26 +100,34 @@ def run_elections(
 
 
 def _attempt(
-    period: Period, intake: load.Intake, name_overrides: DataFrame, draft: Draft, generated_at: str
+    period: Period,
+    intake: load.Intake,
+    name_overrides: DataFrame,
+    draft: Draft,
+    generated_at: str,
+    checks: Sequence[Check | ReleaseCheck],
 ) -> RunReport:
     status = intake.status(period)
     if status is not load.LoadStatus.LOADED:
         return RunReport(period, Outcome(status), evidence=intake.faults.where(F.col("ano") == period.year))
 
     _stage(period, intake, name_overrides, draft)
-    refresh_marts(draft, config=intake.config)
+    warehouse = refresh_marts(draft, config=intake.config)
 
-    warehouse = Warehouse(draft, intake.config)
-    quality, privacy = run_concurrently(draft.spark, [lambda: run_quality_gate(warehouse), lambda: audit_store(draft)])
+    gate = [*CHECKS, *(check for check in checks if isinstance(check, Check))]
+    quality, privacy = run_concurrently(
+        draft.spark, [lambda: run_quality_gate(warehouse, gate), lambda: audit_store(draft)]
+    )
     if not quality.passed:
         violated = quality.as_table(draft.spark).where("violations > 0")
         return RunReport(period, Outcome.REJECTED, quality.failed_rules, quality, violated)
     if not privacy.passed:
         return RunReport(period, Outcome.LEAK, quality=quality, evidence=privacy.findings)
 
-    release = write_release(warehouse, draft, generated_at)
-    if release.removed_periods:
-        return RunReport(period, Outcome.REJECTED, ["removed_periods"], quality)
+    release_checks = [check for check in checks if isinstance(check, ReleaseCheck)]
+    release = write_release(warehouse, draft, generated_at, release_checks)
+    if release.failed_rules:
+        return RunReport(period, Outcome.REJECTED, release.failed_rules, quality)
     if not release.privacy.passed:
         return RunReport(period, Outcome.LEAK, quality=quality, evidence=release.privacy.findings)
     return RunReport(period, Outcome.PUBLISHED, quality=quality)
@@ -123,11 +135,10 @@ def _attempt(
 
 def _stage(period: Period, intake: load.Intake, name_overrides: DataFrame, draft: Draft) -> None:
     downloads = intake.downloads
-    other_files = of_sources(downloads, PHOTO_SOURCE, *GEOGRAPHY_SOURCES)
     run_concurrently(
         draft.spark,
         [
-            lambda: load.replace_periods(draft, intake, [period], other_files),
+            lambda: load.replace_periods(draft, intake, [period]),
             lambda: load.load_photos(draft, downloads, intake.rows(CANDIDATE_VOTES), [period]),
             lambda: load.load_gazetteer(draft, downloads),
             lambda: load.load_meshes(draft, downloads),

@@ -15,18 +15,20 @@ from tallyhouse.storage.store import Draft, Store
 from tallyhouse.warehouse import MARTS, Warehouse
 
 
-def refresh_marts(draft: Draft, staged: Tables | None = None, config: ElectionConfig = DEFAULT_CONFIG) -> None:
+def refresh_marts(draft: Draft, staged: Tables | None = None, config: ElectionConfig = DEFAULT_CONFIG) -> Warehouse:
     """Replace all marts in `draft` with ones built from `staged`, by default the draft's own tables.
 
-    Readers keep the earlier marts until the draft is committed.
+    Readers keep the earlier marts until the draft is committed. Returns the warehouse that built
+    them, whose sums later steps can use again.
     """
     draft.drop(MARTS)
-    warehouse = Warehouse(staged or draft, config)
+    warehouse = Warehouse(staged or draft, config, share_sums=True)
 
     def build(name: str) -> None:
         draft.replace(name, getattr(warehouse, name)())
 
     run_concurrently(draft.spark, [partial(build, name) for name in MARTS])
+    return warehouse
 
 
 def mart_totals(store: Store) -> DataFrame:

@@ -1,6 +1,7 @@
 """Writing a release, auditing what was written, and publishing it only if it is clean."""
 
 import os
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -45,29 +46,46 @@ BUILDERS = {
 }
 
 
+class ReleaseCheck(NamedTuple):
+    """A caller's own test of a written release. `passes` gets its folder and the table of its files."""
+
+    rule: str
+    passes: Callable[[Folder, DataFrame], bool]
+
+
 class Release(NamedTuple):
     """A written release. `files` has each path's kind, size and hash."""
 
     files: DataFrame
     privacy: PrivacyReport
     removed_periods: list[str]
+    failed_checks: list[str]
+
+    @property
+    def failed_rules(self) -> list[str]:
+        return sorted([*self.failed_checks, *(["removed_periods"] if self.removed_periods else [])])
 
     @property
     def publishable(self) -> bool:
-        return self.privacy.passed and not self.removed_periods
+        return self.privacy.passed and not self.failed_rules
 
 
-def publish_release(warehouse: Warehouse, store_root: str | os.PathLike, generated_at: str) -> Release:
+def publish_release(
+    warehouse: Warehouse, store_root: str | os.PathLike, generated_at: str, checks: Sequence[ReleaseCheck] = ()
+) -> Release:
     """Write a release, and make it the store's current one if it is publishable. Otherwise it is removed."""
+    sharing = Warehouse(warehouse.tables, warehouse.config, share_sums=True)
     with Draft(warehouse.spark, store_root) as draft:
-        release = write_release(warehouse, draft, generated_at)
+        release = write_release(sharing, draft, generated_at, checks)
         if release.publishable:
             draft.commit()
     return release
 
 
-def write_release(warehouse: Warehouse, draft: Draft, generated_at: str) -> Release:
-    """Write all files to a new release folder of `draft`, the manifest last, and audit the folder.
+def write_release(
+    warehouse: Warehouse, draft: Draft, generated_at: str, checks: Sequence[ReleaseCheck] = ()
+) -> Release:
+    """Write all files to a new release folder of `draft`, the manifest last, and audit every one as it was written.
 
     The same data and `generated_at` always give the same bytes.
     """
@@ -86,9 +104,9 @@ def write_release(warehouse: Warehouse, draft: Draft, generated_at: str) -> Rele
     )
     manifest_file = write_files(stack([about_data, manifest.describe_files(stack(written))]), folder)
     files = stack_as("kind", dict(zip(BUILDERS, written, strict=True)) | {"manifest": manifest_file})
-    return Release(
-        files.select("path", "kind", "size_bytes", "sha256"), audit_release_folder(spark, folder.uri), removed
-    )
+    files = files.select("path", "kind", "size_bytes", "sha256")
+    failed = [check.rule for check in checks if not check.passes(folder, files)]
+    return Release(files, audit_release_folder(spark, folder.uri, files), removed, failed)
 
 
 def _periods_lost(earlier: Folder, warehouse: Warehouse) -> list[str]:

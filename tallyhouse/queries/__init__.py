@@ -1,7 +1,9 @@
-"""Ready-made queries and jobs over a folder of input tables.
+"""Ready-made queries and jobs.
 
-Every public function takes `(spark, data_dir)` and returns a DataFrame. Those that write something
-also take `output`, where to put it; by default that is a new folder under `spark.checkpoint.dir`.
+Every public function takes `(spark, data)` and returns a DataFrame. `data` is a folder of input tables,
+or a `Warehouse`, such as `Warehouse(Store(spark, root), config)` for what earlier runs have loaded.
+Those that write something also take `output`, where to put it; by default that is a new folder under
+`spark.checkpoint.dir`.
 """
 
 from collections.abc import Callable

@@ -6,12 +6,12 @@ from tallyhouse.operators import ballots
 from tallyhouse.queries.outputs import updating
 from tallyhouse.runtime import materialise
 from tallyhouse.sources.ballot_reports import decode_reports, readable, unreadable
-from tallyhouse.sources.tables import ParquetFolder
+from tallyhouse.warehouse import Data, Warehouse
 
 
-def ballot_report_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ballot_report_scan(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the vote entries of all reports as `report_votes`, and the other reports as `unreadable_reports`."""
-    decoded = materialise(_decoded(spark, data_dir))
+    decoded = materialise(_decoded(spark, data))
     with updating(spark, output) as store:
         store.replace_all(
             {"report_votes": ballots.report_votes(readable(decoded)), "unreadable_reports": unreadable(decoded)}
@@ -19,21 +19,22 @@ def ballot_report_scan(spark: SparkSession, data_dir: str, output: str | None =
     return store.table("report_votes")
 
 
-def unreadable_ballot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_ballot_reports(spark: SparkSession, data: Data) -> DataFrame:
     """The reports that are cut short or junk, and have to be sent again."""
-    return unreadable(_decoded(spark, data_dir))
+    return unreadable(_decoded(spark, data))
 
 
-def check_ballot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_ballot_reports(spark: SparkSession, data: Data) -> DataFrame:
     """Offices in a report whose votes don't add up to the turnout."""
-    return ballots.unbalanced_offices(readable(_decoded(spark, data_dir)))
+    return ballots.unbalanced_offices(readable(_decoded(spark, data)), Warehouse.of(spark, data).config)
 
 
-def ballot_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ballot_report_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Ballot numbers on which the published section votes and the section's latest report disagree."""
-    current = materialise(ballots.one_report_per_section(readable(_decoded(spark, data_dir))))
-    return ballots.audit_against_reports(current, ParquetFolder(spark, data_dir).table("section_votes"))
+    current = materialise(ballots.one_report_per_section(readable(_decoded(spark, data))))
+    warehouse = Warehouse.of(spark, data)
+    return ballots.audit_against_reports(current, warehouse["section_votes"], warehouse.config)
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_reports(ParquetFolder(spark, data_dir).table("ballot_reports"))
+def _decoded(spark: SparkSession, data: Data) -> DataFrame:
+    return decode_reports(Warehouse.of(spark, data)["ballot_reports"])

@@ -10,60 +10,60 @@ from tallyhouse.queries.outputs import output_uri, save_report
 from tallyhouse.sources.meshes import mesh_faults
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Data, Warehouse
 
 
-def doc_national(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def doc_national(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Each election's national document: presidential ranking with photos, turnout and state winners."""
-    return _write(national.build, spark, data_dir, output)
+    return _write(national.build, spark, data, output)
 
 
-def doc_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def doc_state(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Each state's document: all its offices with their ranked candidates and turnout."""
-    return _write(state.build, spark, data_dir, output)
+    return _write(state.build, spark, data, output)
 
 
-def doc_map_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def doc_map_layer(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The compact map layers, as one row per municipality or state cell."""
-    return _write(map_layer.build, spark, data_dir, output)
+    return _write(map_layer.build, spark, data, output)
 
 
-def doc_state_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def doc_state_detail(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The drill-down documents per state and layer, as one row per municipality or zone block."""
-    return _write(state_detail.build, spark, data_dir, output)
+    return _write(state_detail.build, spark, data, output)
 
 
-def doc_municipality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def doc_municipality(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Each municipality's in-depth document, as one row per office and municipality, zone or place."""
-    return _write(municipality.build, spark, data_dir, output)
+    return _write(municipality.build, spark, data, output)
 
 
-def doc_sections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def doc_sections(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Each municipality's document of section counts and votes, as one row per section."""
-    return _write(sections.build, spark, data_dir, output)
+    return _write(sections.build, spark, data, output)
 
 
-def doc_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def doc_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Each municipality's document of party results and turnout over all elections."""
-    return _write(history.build, spark, data_dir, output)
+    return _write(history.build, spark, data, output)
 
 
-def mesh_attributes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mesh_attributes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The valid meshes with each polygon's code, name and state. Invalid files go to the table `mesh_faults`."""
     output = output_uri(spark, output, "meshes")
-    save_report("mesh_faults", mesh_faults(Warehouse.of_folder(spark, data_dir)["source_files"]), output)
-    return _write(mesh.build, spark, data_dir, output)
+    save_report("mesh_faults", mesh_faults(Warehouse.of(spark, data)["source_files"]), output)
+    return _write(mesh.build, spark, data, output)
 
 
-def winner_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def winner_dictionary(spark: SparkSession, data: Data) -> DataFrame:
     """The legend of each map layer: its winners' index, key, number, name and party. Nothing is written."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return map_layer.winner_dictionary(warehouse, map_layer.area_visits(warehouse))
 
 
 def _write(
-    build: Callable[[Warehouse], Documents], spark: SparkSession, data_dir: str, output: str | None
+    build: Callable[[Warehouse], Documents], spark: SparkSession, data: Data, output: str | None
 ) -> DataFrame:
-    documents = build(Warehouse.of_folder(spark, data_dir))
+    documents = build(Warehouse.of(spark, data))
     write_files(documents.pieces, Folder(output_uri(spark, output, "documents")))
     return documents.rows

@@ -4,61 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import crosswalk, geometry, regions
 from tallyhouse.sources.meshes import mesh_arcs
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Data, Warehouse
 
 
-def municipality_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_crosswalk(spark: SparkSession, data: Data) -> DataFrame:
     """Electoral municipality codes matched to gazetteer codes by state and name, with hand-kept overrides."""
-    return Warehouse.of_folder(spark, data_dir).municipality_crosswalk()
+    return Warehouse.of(spark, data).municipality_crosswalk()
 
 
-def crosswalk_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def crosswalk_suggestions(spark: SparkSession, data: Data) -> DataFrame:
     """The closest gazetteer names for unmatched municipalities, from which overrides can be written."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return crosswalk.crosswalk_suggestions(warehouse.municipality_crosswalk(), warehouse["gazetteer"])
 
 
-def municipality_directory(spark: SparkSession, data_dir: str, term: str = " SAO ") -> DataFrame:
+def municipality_directory(spark: SparkSession, data: Data, term: str = " SAO ") -> DataFrame:
     """Each state's municipalities in alphabetical order, marked where the name contains `term`."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return crosswalk.municipality_directory(
         warehouse["gazetteer"], warehouse.mesh_geometries(), warehouse.municipality_crosswalk(), term
     )
 
 
-def areas_without_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
+def areas_without_polygon(spark: SparkSession, data: Data) -> DataFrame:
     """Municipalities that have results but are known to lack a polygon, so that a map can list them."""
-    return crosswalk.areas_without_polygon(Warehouse.of_folder(spark, data_dir).municipality_crosswalk())
+    return crosswalk.areas_without_polygon(Warehouse.of(spark, data).municipality_crosswalk())
 
 
-def area_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_extents(spark: SparkSession, data: Data) -> DataFrame:
     """The bounding box of each state and of the country."""
-    return geometry.area_extents(*_attributes_and_arcs(Warehouse.of_folder(spark, data_dir)))
+    return geometry.area_extents(*_attributes_and_arcs(Warehouse.of(spark, data)))
 
 
-def boundary_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_arcs(spark: SparkSession, data: Data) -> DataFrame:
     """The arcs that form state borders and the country's outline."""
-    return geometry.boundary_arcs(*_attributes_and_arcs(Warehouse.of_folder(spark, data_dir)))
+    return geometry.boundary_arcs(*_attributes_and_arcs(Warehouse.of(spark, data)))
 
 
-def state_border_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_border_lines(spark: SparkSession, data: Data) -> DataFrame:
     """State borders and the outline as continuous lines, ready to draw."""
-    return geometry.border_lines(boundary_arcs(spark, data_dir))
+    return geometry.border_lines(boundary_arcs(spark, data))
 
 
-def shared_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_zones(spark: SparkSession, data: Data) -> DataFrame:
     """For each zone of a municipality, how many other municipalities it serves."""
-    return regions.shared_zones(Warehouse.of_folder(spark, data_dir)["zone_totals"])
+    warehouse = Warehouse.of(spark, data)
+    return regions.shared_zones(warehouse["zone_totals"], warehouse.config)
 
 
-def zone_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_networks(spark: SparkSession, data: Data) -> DataFrame:
     """The smallest groups of municipalities within which results by zone and by municipality are comparable."""
-    return regions.zone_networks(Warehouse.of_folder(spark, data_dir)["zone_totals"])
+    return regions.zone_networks(Warehouse.of(spark, data)["zone_totals"])
 
 
-def winner_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def winner_regions(spark: SparkSession, data: Data) -> DataFrame:
     """The contiguous regions of the map in which the same presidential candidate won."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     codes = crosswalk.map_codes(warehouse.municipality_crosswalk())
     return regions.winner_regions(warehouse.municipal_winners(), codes, warehouse.mesh_geometries())
 

@@ -1,14 +1,17 @@
 """From downloaded files to staged tables."""
 
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.audits.table_privacy import unauthorised_photos
-from tallyhouse.config import DEFAULT_CONFIG
 from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import PERIOD
-from tallyhouse.operators.frames import stack, stack_as
+from tallyhouse.operators.frames import literal_table, stack, stack_as
 from tallyhouse.plans import focus, load
 from tallyhouse.queries.outputs import output_uri, save_report, updating
 from tallyhouse.sources import conform, layouts
@@ -16,107 +19,126 @@ from tallyhouse.sources.archives import extract_archives
 from tallyhouse.sources.downloads import GAZETTEER_SOURCE, MESH_SOURCE, download_status
 from tallyhouse.sources.gazetteer import gazetteer_faults
 from tallyhouse.sources.meshes import mesh_faults
-from tallyhouse.sources.tables import ParquetFolder
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.sources.readiness import check_readiness
+from tallyhouse.warehouse import Data, Warehouse
+
+log = logging.getLogger(__name__)
 
 
-def changed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_sources(spark: SparkSession, data: Data) -> DataFrame:
     """Each downloaded file compared with its register entry, so that only what isn't intact is fetched again."""
-    return download_status(_downloads(spark, data_dir))
+    return download_status(_downloads(spark, data))
+
 
+def source_readiness(spark: SparkSession, data: Data, added_years: Sequence[int] = (2030,)) -> DataFrame:
+    """For each year of the calendar and of `added_years`: the state of every source, and whether a run can start."""
+    warehouse = Warehouse.of(spark, data)
+    calendar = replace(warehouse.config, years=tuple({*warehouse.config.years, *added_years}))
+    years = check_readiness(warehouse["source_files"], calendar)
+    for year in years:
+        if year.failing:
+            log.error("%d is not ready: %s", year.year, ", ".join(year.failing))
+        if year.absent_optional:
+            log.warning("%d lacks optional sources: %s", year.year, ", ".join(year.absent_optional))
+    schema = "ano int, fonte string, required boolean, files bigint, usable bigint, status string, year_ready boolean"
+    rows = [(year.year, *state, not year.failing) for year in years for state in year.sources]
+    return literal_table(spark, rows, schema)
 
-def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The url, hash and size of every downloaded file behind each election."""
-    return Warehouse.of_folder(spark, data_dir).lineage()
 
+def source_lineage(spark: SparkSession, data: Data) -> DataFrame:
+    """The url, hash and size of the archives that each loadable election uses, as `replace_period` records them."""
+    with _intake(Warehouse.of(spark, data)) as intake:
+        return intake.lineage
 
-def archive_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def archive_scan(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Unpack the wanted CSV members of all archives, and list every member."""
-    return extract_archives(_downloads(spark, data_dir), output_uri(spark, output, "members")).drop("extracted_to")
+    return extract_archives(_downloads(spark, data), output_uri(spark, output, "members")).drop("extracted_to")
 
 
-def source_faults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def source_faults(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Everything in the CSV archives that must stop a load, and absent optional sources.
 
     The stored table `source_faults` also has a `message` that names a missing column's accepted headers.
     """
-    downloads = _downloads(spark, data_dir)
+    downloads = _downloads(spark, data)
     found = stack(conform.faults(conform.read_records(downloads, layout), layout) for layout in layouts.STAGED)
     return save_report("source_faults", found, output).drop("message")
 
 
-def geography_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_faults(spark: SparkSession, data: Data) -> DataFrame:
     """The gazetteer and mesh files that cannot be used, each with the reason."""
-    downloads = _downloads(spark, data_dir)
+    downloads = _downloads(spark, data)
     return stack_as("fonte", {GAZETTEER_SOURCE: gazetteer_faults(downloads), MESH_SOURCE: mesh_faults(downloads)})
 
 
-def load_candidate_votes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_candidate_votes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the candidate tallies of all years, whose layouts drift, as one typed table."""
-    return _load(spark, data_dir, layouts.CANDIDATE_VOTES, output)
+    return _load(spark, data, layouts.CANDIDATE_VOTES, output)
 
 
-def load_zone_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_zone_totals(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the zones' participation, whose count columns were renamed between years, as one typed table."""
-    return _load(spark, data_dir, layouts.ZONE_TOTALS, output)
+    return _load(spark, data, layouts.ZONE_TOTALS, output)
 
 
-def load_party_votes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_party_votes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the party tallies of the proportional offices as one typed table."""
-    return _load(spark, data_dir, layouts.PARTY_VOTES, output)
+    return _load(spark, data, layouts.PARTY_VOTES, output)
 
 
-def load_section_votes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_section_votes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the section votes, with presidential rows from the national file where state files have none."""
-    return _load(spark, data_dir, layouts.SECTION_VOTES, output)
+    return _load(spark, data, layouts.SECTION_VOTES, output)
 
 
-def load_section_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_section_totals(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the sections' participation, with the national file as the fallback for president."""
-    return _load(spark, data_dir, layouts.SECTION_TOTALS, output)
+    return _load(spark, data, layouts.SECTION_TOTALS, output)
 
 
-def load_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_candidates(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the candidate register. Only allow-listed columns are read, so no personal data gets in."""
-    return _load(spark, data_dir, layouts.CANDIDATES, output)
+    return _load(spark, data, layouts.CANDIDATES, output)
 
 
-def load_polling_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_polling_places(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the polling places and their coordinates as one typed table."""
-    return _load(spark, data_dir, layouts.POLLING_PLACES, output)
+    return _load(spark, data, layouts.POLLING_PLACES, output)
 
 
-def load_gazetteer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_gazetteer(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Replace the stored gazetteer with the downloaded edition."""
     with updating(spark, output) as store:
-        load.load_gazetteer(store, _downloads(spark, data_dir))
+        load.load_gazetteer(store, _downloads(spark, data))
     return store.table("gazetteer")
 
 
-def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loading each election would bring: rows per table, use of the fallback, and absent sources."""
-    with load.Intake(_downloads(spark, data_dir)) as intake:
+def load_summary(spark: SparkSession, data: Data) -> DataFrame:
+    """How loading each election would end, what it would bring to each table and the photos, and lacking sources."""
+    with _intake(Warehouse.of(spark, data), whole_election=True) as intake:
         return intake.summary
 
 
-def photo_allowlist(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def photo_allowlist(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the presidential candidates' photos, and list which photos are stored, missing or refused."""
-    candidate_votes = ParquetFolder(spark, data_dir).table("candidate_votes")
+    candidate_votes = Warehouse.of(spark, data)["candidate_votes"]
     with updating(spark, output) as store:
-        allowlist = load.load_photos(store, _downloads(spark, data_dir), candidate_votes)
+        allowlist = load.load_photos(store, _downloads(spark, data), candidate_votes)
         if not unauthorised_photos(store.table("photos"), candidate_votes).isEmpty():
             raise RuntimeError("A stored photo shows none of its period's presidential candidates")
     return allowlist.drop("url", "member_index")
 
 
-def replace_period(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replace_period(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Start a store from the staged tables, and reload every election whose archives are sound.
 
     Returns each stored table's rows and summed counts per period, and whether the period was reloaded.
     """
-    with updating(spark, output) as store, load.Intake(_downloads(spark, data_dir)) as intake:
-        load.import_staged(store, ParquetFolder(spark, data_dir))
-        statuses = load.replace_periods(store, intake, DEFAULT_CONFIG.periods)
+    warehouse = Warehouse.of(spark, data)
+    with updating(spark, output) as store, _intake(warehouse) as intake:
+        load.import_staged(store, warehouse.tables)
+        statuses = load.replace_periods(store, intake, warehouse.config.periods)
 
     def counts(layout: layouts.Layout) -> DataFrame:
         total = " + ".join(["0L", *(f"coalesce({name}, 0)" for name in layout.count_columns)])
@@ -132,19 +154,24 @@ def replace_period(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def focus_extract(
-    spark: SparkSession, data_dir: str, state: str = "VA", name: str = "porto velurio", output: str | None = None
+    spark: SparkSession, data: Data, state: str = "VA", name: str = "porto velurio", output: str | None = None
 ) -> DataFrame:
     """Store one municipality's section-level data, found by name in each election, and summarise it."""
     with updating(spark, output) as store:
-        focus.extract_municipality(store, ParquetFolder(spark, data_dir), state, name)
+        focus.extract_municipality(store, Warehouse.of(spark, data).tables, state, name)
     return focus.extract_summary(store)
 
 
-def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ParquetFolder(spark, data_dir).table("source_files")
+def _downloads(spark: SparkSession, data: Data) -> DataFrame:
+    return Warehouse.of(spark, data)["source_files"]
+
+
+def _intake(warehouse: Warehouse, whole_election: bool = False) -> load.Intake:
+    return load.Intake(warehouse["source_files"], layouts.STAGED, warehouse.config, whole_election)
 
 
-def _load(spark: SparkSession, data_dir: str, layout: layouts.Layout, output: str | None) -> DataFrame:
+def _load(spark: SparkSession, data: Data, layout: layouts.Layout, output: str | None) -> DataFrame:
+    warehouse = Warehouse.of(spark, data)
     with updating(spark, output) as store:
-        load.load_table(store, _downloads(spark, data_dir), layout)
+        load.load_table(store, warehouse["source_files"], layout, warehouse.config)
     return store.table(layout.table)

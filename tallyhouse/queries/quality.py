@@ -3,101 +3,128 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audits import checks
-from tallyhouse.audits.quality_gate import run_quality_gate
+from tallyhouse.audits.quality_gate import CHECKS, run_period_gates, run_quality_gate
+from tallyhouse.audits.reconciliation import tally_differences
 from tallyhouse.audits.table_privacy import audit_tables
+from tallyhouse.keys import PERIOD
 from tallyhouse.operators import profiles
 from tallyhouse.operators.crosswalk import map_codes
+from tallyhouse.operators.frames import literal_table, periods_in, stack
 from tallyhouse.sources.layouts import STAGED
 from tallyhouse.sources.tables import ParquetFolder
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Data, Warehouse
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data: Data) -> DataFrame:
     """All 24 rules with their violation counts and examples, and whether the data may be published."""
-    return run_quality_gate(Warehouse.of_folder(spark, data_dir)).as_table(spark)
+    return run_quality_gate(Warehouse.of(spark, data)).as_table(spark)
+
+
+def period_gate(spark: SparkSession, data: Data) -> DataFrame:
+    """Each stored election's own verdict: its gaps and sums (`scope` period), and the store-wide rules."""
+    warehouse = Warehouse.of(spark, data)
+    stored = periods_in(stack(warehouse[name].select(*PERIOD) for name in ("candidate_votes", "zone_totals")))
+    reports = run_period_gates(warehouse, [period for period in stored if period in warehouse.config.periods])
+    scopes = {rule: "period" for check in CHECKS for rule in check.period_rules}
+    rows = [
+        (*period, rule, scopes.get(rule, "store"), *outcome, report.passed)
+        for period, report in reports.items()
+        for rule, *outcome in report.results
+    ]
+    schema = (
+        "ano int, turno int, rule string, scope string, severity string, violations bigint, examples array<string>, "
+        "gate_passed boolean"
+    )
+    return literal_table(spark, rows, schema)
+
+
+def tally_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
+    """Votes and participation counts on which a municipality's official tally and its sections disagree."""
+    return tally_differences(Warehouse.of(spark, data))
 
 
-def check_section_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_section_balance(spark: SparkSession, data: Data) -> DataFrame:
     """Sections whose votes don't add up to their turnout."""
-    return checks.section_balance(Warehouse.of_folder(spark, data_dir))
+    return checks.section_balance(Warehouse.of(spark, data))
 
 
-def check_zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_zone_balance(spark: SparkSession, data: Data) -> DataFrame:
     """Zone totals whose kinds of vote don't add up to their turnout."""
-    return checks.zone_balance(Warehouse.of_folder(spark, data_dir))
+    return checks.zone_balance(Warehouse.of(spark, data))
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Natural keys that occur more than once in a staged table."""
-    return checks.unique_keys(Warehouse.of_folder(spark, data_dir))
+    return checks.unique_keys(Warehouse.of(spark, data))
 
 
-def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_value_domains(spark: SparkSession, data: Data) -> DataFrame:
     """Counts of unconfigured offices and of negative values."""
-    return checks.value_domains(Warehouse.of_folder(spark, data_dir))
+    return checks.value_domains(Warehouse.of(spark, data))
 
 
-def check_section_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_section_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Candidates with section votes who are missing from the official tally, or from the register too."""
-    return checks.section_candidates(Warehouse.of_folder(spark, data_dir))
+    return checks.section_candidates(Warehouse.of(spark, data))
 
 
-def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_completeness(spark: SparkSession, data: Data) -> DataFrame:
     """States missing from a first round, and municipalities without section data for an office."""
-    return checks.completeness(Warehouse.of_folder(spark, data_dir))
+    return checks.completeness(Warehouse.of(spark, data))
 
 
-def check_shares_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_shares_total(spark: SparkSession, data: Data) -> DataFrame:
     """Majoritarian contests whose shares don't total 100."""
-    return checks.shares_total(Warehouse.of_folder(spark, data_dir))
+    return checks.shares_total(Warehouse.of(spark, data))
 
 
-def check_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_crosswalk(spark: SparkSession, data: Data) -> DataFrame:
     """Municipalities that are unmatched, matched twice or without a polygon."""
-    return checks.crosswalk(Warehouse.of_folder(spark, data_dir))
+    return checks.crosswalk(Warehouse.of(spark, data))
 
 
-def check_level_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_level_sums(spark: SparkSession, data: Data) -> DataFrame:
     """Zones that don't add up to their municipality, and municipalities that don't add up to their state."""
-    return checks.level_sums(Warehouse.of_folder(spark, data_dir))
+    return checks.level_sums(Warehouse.of(spark, data))
 
 
-def check_party_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_party_total(spark: SparkSession, data: Data) -> DataFrame:
     """Municipal contests whose party votes don't add up to the valid votes."""
-    return checks.party_total(Warehouse.of_folder(spark, data_dir))
+    return checks.party_total(Warehouse.of(spark, data))
 
 
-def privacy_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def privacy_audit_tables(spark: SparkSession, data: Data) -> DataFrame:
     """Personal data in any column of the staged and geography tables, masked. No rows means a pass."""
-    folder = ParquetFolder(spark, data_dir)
+    tables = Warehouse.of(spark, data).tables
+    read = tables.table_as_stored if isinstance(tables, ParquetFolder) else tables.table
     names = [*(layout.table for layout in STAGED), "gazetteer", "name_overrides"]
-    return audit_tables({name: folder.table_as_stored(name) for name in names}).findings
+    return audit_tables({name: read(name) for name in names}).findings
 
 
-def duplicate_party_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_party_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The whole rows behind each party that appears more than once in a zone."""
-    return profiles.duplicate_party_rows(Warehouse.of_folder(spark, data_dir)["party_votes"])
+    return profiles.duplicate_party_rows(Warehouse.of(spark, data)["party_votes"])
 
 
-def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_profile(spark: SparkSession, data: Data) -> DataFrame:
     """How many municipalities, zones, sections and places each election covers."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return profiles.coverage_profile(
         warehouse["candidate_votes"], warehouse["section_votes"], warehouse["polling_places"]
     )
 
 
-def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """One-pass estimates of the sections, places and candidates per state and nationally."""
-    return profiles.approx_coverage(Warehouse.of_folder(spark, data_dir)["section_votes"])
+    return profiles.approx_coverage(Warehouse.of(spark, data)["section_votes"])
 
 
-def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rate_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The spread of the sections' abstention, blank and void rates, per state and nationally."""
-    return profiles.approx_rate_quantiles(Warehouse.of_folder(spark, data_dir)["section_totals"])
+    return profiles.approx_rate_quantiles(Warehouse.of(spark, data)["section_totals"])
 
 
-def dominant_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_municipality(spark: SparkSession, data: Data) -> DataFrame:
     """The municipality with the most section-vote rows, which a release's manifest names."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return profiles.dominant_municipality(warehouse["section_votes"], map_codes(warehouse.municipality_crosswalk()))

@@ -3,49 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import results, turnout, winners
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Data, Warehouse
 
 _STATUS = ("ds_sit_tot_turno",)
 
 
-def results_national(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_national(spark: SparkSession, data: Data) -> DataFrame:
     """The presidential result of each election, votes from abroad included."""
-    return Warehouse.of_folder(spark, data_dir).results_national()
+    return Warehouse.of(spark, data).results_national()
 
 
-def results_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_state(spark: SparkSession, data: Data) -> DataFrame:
     """Every candidate's votes, share of the valid vote and position in each state contest."""
-    return Warehouse.of_folder(spark, data_dir).results_state()
+    return Warehouse.of(spark, data).results_state()
 
 
-def results_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_municipality(spark: SparkSession, data: Data) -> DataFrame:
     """Every candidate's votes, share and position in each municipality."""
-    return Warehouse.of_folder(spark, data_dir).results_municipality()
+    return Warehouse.of(spark, data).results_municipality()
 
 
-def results_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_zone(spark: SparkSession, data: Data) -> DataFrame:
     """Every candidate's votes, share and position in each zone of each municipality."""
-    return Warehouse.of_folder(spark, data_dir).results_zone()
+    return Warehouse.of(spark, data).results_zone()
 
 
-def party_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_results(spark: SparkSession, data: Data) -> DataFrame:
     """Each party's candidate plus list votes, share and position, per municipality and per zone."""
-    return Warehouse.of_folder(spark, data_dir).party_results()
+    return Warehouse.of(spark, data).party_results()
 
 
-def turnout_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnout_levels(spark: SparkSession, data: Data) -> DataFrame:
     """Participation counts and rates for the nation, states, municipalities and zones."""
-    return Warehouse.of_folder(spark, data_dir).turnout_levels()
+    return Warehouse.of(spark, data).turnout_levels()
 
 
-def largest_electorates(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_electorates(spark: SparkSession, data: Data) -> DataFrame:
     """The five largest state electorates of each year's first presidential round."""
-    return turnout.largest_electorates(Warehouse.of_folder(spark, data_dir).turnout_at("state"))
+    return turnout.largest_electorates(Warehouse.of(spark, data).turnout_at("state"))
 
 
-def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """The ten leading deputy candidates of each municipality and zone, and the nation's top three for president."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return results.top_candidates(
         warehouse.results_national(labels=()),
         warehouse.results_municipality(labels=()),
@@ -53,32 +53,32 @@ def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deputy_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def deputy_lists(spark: SparkSession, data: Data) -> DataFrame:
     """Each state's deputy candidates, split into those shown (the first 30 and all elected) and the rest."""
-    return results.deputy_lists(Warehouse.of_folder(spark, data_dir).results_state(labels=_STATUS))
+    return results.deputy_lists(Warehouse.of(spark, data).results_state(labels=_STATUS))
 
 
-def contest_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def contest_outcome(spark: SparkSession, data: Data) -> DataFrame:
     """The headline of each presidential election: elected, run-off or leading."""
-    return results.contest_outcome(Warehouse.of_folder(spark, data_dir).results_national(labels=_STATUS))
+    return results.contest_outcome(Warehouse.of(spark, data).results_national(labels=_STATUS))
 
 
-def state_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_winners(spark: SparkSession, data: Data) -> DataFrame:
     """The leading candidate, or for deputies the leading party, of each state contest."""
-    return Warehouse.of_folder(spark, data_dir).state_winners()
+    return Warehouse.of(spark, data).state_winners()
 
 
-def area_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_winners(spark: SparkSession, data: Data) -> DataFrame:
     """The winner, share and abstention of each municipality and state, in the map's bands."""
-    return Warehouse.of_folder(spark, data_dir).area_winners()
+    return Warehouse.of(spark, data).area_winners()
 
 
-def areas_won(spark: SparkSession, data_dir: str) -> DataFrame:
+def areas_won(spark: SparkSession, data: Data) -> DataFrame:
     """How many municipalities each candidate or party won."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return winners.areas_won(warehouse.municipal_winners(), warehouse.municipality_crosswalk())
 
 
-def contested_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def contested_layers(spark: SparkSession, data: Data) -> DataFrame:
     """The map layers that each election has, with the offices and states behind them."""
-    return winners.contested_layers(Warehouse.of_folder(spark, data_dir).results_state(labels=()))
+    return winners.contested_layers(Warehouse.of(spark, data).results_state(labels=()))

@@ -4,104 +4,108 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.keys import MUNICIPALITY, PLACE, SECTION, ZONE, contest
 from tallyhouse.operators import choices, places
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Data, Warehouse
 
 
-def classify_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_votes(spark: SparkSession, data: Data) -> DataFrame:
     """Every section vote with its class (candidate, list, blank, void or annulled) and its party."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     votes = warehouse["section_votes"].select(*contest(SECTION), "nr_votavel", "sq_candidato", "qt_votos")
     return choices.classify(votes, warehouse.roster()).drop("ballot_name")
 
 
-def choices_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+def choices_municipality(spark: SparkSession, data: Data) -> DataFrame:
     """Each municipality's votes for candidates and lists, and its blank, void and annulled votes."""
-    return Warehouse.of_folder(spark, data_dir).choices_municipality()
+    return Warehouse.of(spark, data).choices_municipality()
 
 
-def choices_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def choices_zone(spark: SparkSession, data: Data) -> DataFrame:
     """The full result of each zone."""
-    return Warehouse.of_folder(spark, data_dir).choices_zone()
+    return Warehouse.of(spark, data).choices_zone()
 
 
-def choices_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def choices_place(spark: SparkSession, data: Data) -> DataFrame:
     """The full result of each polling place, with its name, address, neighbourhood and coordinates."""
-    return Warehouse.of_folder(spark, data_dir).choices_place()
+    return Warehouse.of(spark, data).choices_place()
 
 
-def choices_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def choices_section(spark: SparkSession, data: Data) -> DataFrame:
     """The full result of each polling section."""
-    return Warehouse.of_folder(spark, data_dir).choices_section()
+    return Warehouse.of(spark, data).choices_section()
 
 
-def turnout_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnout_section(spark: SparkSession, data: Data) -> DataFrame:
     """Participation counts and turnout rate of each section and office."""
-    return Warehouse.of_folder(spark, data_dir).turnout_section()
+    return Warehouse.of(spark, data).turnout_section()
 
 
-def section_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """How each section voted for each office, as one row with a list of named choices."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
-    return choices.section_lookup(warehouse["section_votes"], warehouse["section_totals"], warehouse.roster())
+    warehouse = Warehouse.of(spark, data)
+    return choices.section_lookup(
+        warehouse["section_votes"], warehouse["section_totals"], warehouse.choice_names(), warehouse.config
+    )
 
 
-def place_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_leaderboard(spark: SparkSession, data: Data) -> DataFrame:
     """What a polling place's page lists: all majoritarian results, ten deputy choices, and invalid votes."""
-    return Warehouse.of_folder(spark, data_dir).choices(PLACE, named=False).where(choices.on_leaderboard())
+    return Warehouse.of(spark, data).choices(PLACE, named=False).where(choices.on_leaderboard())
 
 
-def zone_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_leaders(spark: SparkSession, data: Data) -> DataFrame:
     """Each zone's leading candidates, and each municipality's top three for its main office."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return choices.zone_leaders(warehouse.choices(ZONE, named=False), warehouse.choices(MUNICIPALITY, named=False))
 
 
-def municipality_deputies(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_deputies(spark: SparkSession, data: Data) -> DataFrame:
     """The deputy candidates each municipality voted for, and whether they won a seat in the state."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return choices.municipality_deputies(
         warehouse.choices(MUNICIPALITY, named=True), warehouse["candidate_votes"], warehouse["zone_totals"]
     )
 
 
-def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_directory(spark: SparkSession, data: Data) -> DataFrame:
     """One entry per polling place and election, with its attributes and sections."""
-    return Warehouse.of_folder(spark, data_dir).place_directory()
+    return Warehouse.of(spark, data).place_directory()
 
 
-def place_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_participation(spark: SparkSession, data: Data) -> DataFrame:
     """Map points for polling places, with the electorate and participation of their sections."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return places.place_participation(warehouse.mapped_places(), warehouse["section_totals"]).drop("sections")
 
 
-def neighbourhood_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbourhood_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Map points for neighbourhoods, added up from their polling places."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     by_place = places.place_participation(warehouse.mapped_places(), warehouse["section_totals"])
     return places.neighbourhood_rollup(by_place, warehouse["section_votes"])
 
 
-def local_podium(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_podium(spark: SparkSession, data: Data) -> DataFrame:
     """The three leading candidates of each polling place and neighbourhood."""
-    return places.local_podium(_local_votes(Warehouse.of_folder(spark, data_dir)))
+    return places.local_podium(_local_votes(Warehouse.of(spark, data)))
 
 
-def local_areas_won(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_areas_won(spark: SparkSession, data: Data) -> DataFrame:
     """How many polling places and neighbourhoods each candidate leads in each municipality."""
-    return places.local_areas_won(_local_votes(Warehouse.of_folder(spark, data_dir)))
+    return places.local_areas_won(_local_votes(Warehouse.of(spark, data)))
 
 
-def local_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_rate_bands(spark: SparkSession, data: Data) -> DataFrame:
     """Banded abstention, blank and void rates of sections, places, neighbourhoods and municipalities."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
-    return places.local_rate_bands(warehouse.mapped_places(), warehouse["section_totals"])
+    warehouse = Warehouse.of(spark, data)
+    return places.local_rate_bands(warehouse.mapped_places(), warehouse["section_totals"], warehouse.config)
 
 
-def core_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_extent(spark: SparkSession, data: Data) -> DataFrame:
     """Each municipality's opening map view: the box around the 80% of its places nearest its centre."""
-    return places.core_extent(Warehouse.of_folder(spark, data_dir).mapped_places())
+    return places.core_extent(Warehouse.of(spark, data).mapped_places())
 
 
 def _local_votes(warehouse: Warehouse) -> DataFrame:
-    return places.local_candidate_votes(warehouse["section_votes"], warehouse["polling_places"], warehouse.roster())
+    return places.local_candidate_votes(
+        warehouse["section_votes"], warehouse["polling_places"], warehouse.roster(), warehouse.config
+    )

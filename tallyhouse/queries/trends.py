@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import clusters, history, transfers
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Data, Warehouse
 
 
-def party_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each party's votes and share in every municipality, office and election, beside the turnout."""
-    return Warehouse.of_folder(spark, data_dir).party_history()
+    return Warehouse.of(spark, data).party_history()
 
 
-def turnout_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnout_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each municipality's participation over all elections, summed from its sections."""
-    return Warehouse.of_folder(spark, data_dir).turnout_history()
+    return Warehouse.of(spark, data).turnout_history()
 
 
-def party_swing(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_swing(spark: SparkSession, data: Data) -> DataFrame:
     """How each party's share moved between a municipality's two latest first rounds."""
-    return history.party_swing(Warehouse.of_folder(spark, data_dir).party_history(with_turnout=False))
+    return history.party_swing(Warehouse.of(spark, data).party_history(with_turnout=False))
 
 
-def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Each municipality's latest presidential leader, unbroken governor party and range of turnout."""
-    warehouse = Warehouse.of_folder(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return history.history_summary(warehouse.party_history(with_turnout=False), warehouse.turnout_history())
 
 
-def runoff_transfer_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def runoff_transfer_model(spark: SparkSession, data: Data) -> DataFrame:
     """Least-squares estimates of how first-round presidential votes moved to the run-off choices."""
-    return transfers.runoff_transfer_model(Warehouse.of_folder(spark, data_dir)["section_votes"])
+    return transfers.runoff_transfer_model(Warehouse.of(spark, data)["section_votes"])
 
 
-def municipality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Five groups per year of municipalities with similar first-round presidential results."""
-    return clusters.municipality_clusters(Warehouse.of_folder(spark, data_dir)["candidate_votes"])
+    return clusters.municipality_clusters(Warehouse.of(spark, data)["candidate_votes"])

@@ -4,7 +4,6 @@ import os
 from collections.abc import Callable, Hashable, Sequence
 from functools import wraps
 from threading import Lock
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,10 @@ from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
 from tallyhouse.functions.votes import office_name
 from tallyhouse.keys import MUNICIPALITY, PLACE, SECTION, STATE, ZONE, Area
 from tallyhouse.operators import choices, crosswalk, history, places, results, turnout, winners
-from tallyhouse.operators.frames import literal_table, stack_as
+from tallyhouse.operators.frames import literal_table, periods_in, stack_as
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.runtime import materialise
-from tallyhouse.sources import downloads, meshes, photos
+from tallyhouse.sources import downloads, meshes, photos, readiness
 from tallyhouse.sources.tables import ParquetFolder, Tables
 
 # The tables that a refresh stores. Each is the `Warehouse` method of that name.
@@ -57,19 +56,23 @@ def derived(define: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 class Warehouse:
     """The input tables by name (`warehouse["zone_totals"]`) and the tables derived from them.
 
-    Asking for fewer labels, where a method allows it, keeps those columns out of the scan.
+    Asking for fewer labels, where a method allows it, keeps those columns out of the scan. A job that
+    needs section results at several levels sets `share_sums`: section_votes is then summed and
+    classified once, by place, and all of them roll up from that.
     """
 
-    def __init__(self, tables: Tables, config: ElectionConfig = DEFAULT_CONFIG):
+    def __init__(self, tables: Tables, config: ElectionConfig = DEFAULT_CONFIG, share_sums: bool = False):
         self.tables = tables
         self.config = config
+        self.share_sums = share_sums
         self.spark = tables.spark
         self._frames: dict[Hashable, DataFrame] = {}
         self._locks: dict[Hashable, Lock] = {}
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, folder: str | os.PathLike, config: ElectionConfig = DEFAULT_CONFIG) -> Self:
-        return cls(ParquetFolder(spark, folder), config)
+    def of(cls, spark: SparkSession, data: "Data") -> "Warehouse":
+        """`data` itself if it is a warehouse, and else that folder of input tables with the default calendar."""
+        return data if isinstance(data, Warehouse) else cls(ParquetFolder(spark, data))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.once(name, lambda: self.tables.table(name))
@@ -134,18 +137,15 @@ class Warehouse:
 
     @derived
     def state_winners(self) -> DataFrame:
-        parties = results.state_party_results(self.municipal_parties(), self["zone_totals"], self.config)
-        return winners.leaders(self.results_state(labels=()), parties, self.turnout_at("state"), STATE)
+        return self._leaders("state").drop("level", "cd_municipio")
 
     @derived
     def municipal_winners(self) -> DataFrame:
-        candidates, rates = self.results_municipality(labels=()), self.turnout_at("municipality")
-        return winners.winners(winners.leaders(candidates, self.municipal_parties(), rates, MUNICIPALITY), MUNICIPALITY)
+        return winners.winners(self._leaders("municipality")).drop("level")
 
     @derived
     def area_winners(self) -> DataFrame:
-        by_level = {"municipality": self.municipal_winners(), "state": winners.winners(self.state_winners(), STATE)}
-        return stack_as("level", by_level)
+        return winners.winners(self._leaders(*winners.LEVELS))
 
     # Results from the sections
 
@@ -154,9 +154,19 @@ class Warehouse:
         """The lookup that classifies section votes. It is computed and measured on first use."""
         return broadcast_if_small(choices.ballot_roster(self["candidate_votes"]))
 
+    def choice_sums(self, area: Area, named: bool) -> DataFrame:
+        """Classified section votes, summed to places or larger areas. Leaving the names out is cheaper."""
+        if not self.share_sums:
+            return self._classified_sums(area, named)
+        by_place = self.once("place_sums", lambda: materialise(self._classified_sums(PLACE, named=True)))
+        return by_place if area == PLACE else choices.roll_up(by_place, area)
+
     def choices(self, area: Area, named: bool) -> DataFrame:
-        """Section results added up to any area. Leaving the names out is cheaper."""
-        return choices.choice_results(self["section_votes"], self.roster(), area, named, self.config)
+        return choices.choice_results(self.choice_sums(area, named), area, named)
+
+    @derived
+    def choice_names(self) -> DataFrame:
+        return choices.choice_names(self.choice_sums(MUNICIPALITY, named=True))
 
     @derived
     def choices_municipality(self) -> DataFrame:
@@ -173,7 +183,10 @@ class Warehouse:
 
     @derived
     def choices_section(self) -> DataFrame:
-        return self.choices((*SECTION, "nr_local_votacao"), named=True).drop("ballot_name")
+        """Rows are nearly unique at this level, so they are not summed before their one shuffle."""
+        votes = self["section_votes"].where(self.config.covers()).withColumnRenamed("qt_votos", "votes")
+        classified = choices.classify(votes, self.roster())
+        return choices.choice_results(classified, (*SECTION, "nr_local_votacao")).drop("ballot_name")
 
     @derived
     def turnout_section(self) -> DataFrame:
@@ -185,7 +198,7 @@ class Warehouse:
 
     @derived
     def party_history(self, *, with_turnout: bool = True) -> DataFrame:
-        shares = history.party_shares(self["section_votes"], self.roster(), self.config)
+        shares = history.party_shares(self.choice_sums(MUNICIPALITY, named=False))
         return history.beside_turnout(shares, self.turnout_history()) if with_turnout else shares
 
     @derived
@@ -221,10 +234,27 @@ class Warehouse:
         """The bytes of the presidential candidates' photos, by period and candidate."""
         return photos.allowed_photos(self["source_files"], self.computed("photo_allowlist"))
 
+    def photographed(self) -> DataFrame:
+        """The candidates that have a photo, found without unpacking any."""
+        if "photos" in self.tables:
+            return self["photos"].drop("content")
+        return self.computed("photo_allowlist").where("status = 'stored'")
+
     @derived
     def lineage(self) -> DataFrame:
-        """The downloaded files behind each period."""
-        return downloads.lineage(downloads.fingerprints(self["source_files"]), self.config.periods)
+        """The files behind each period. Where no load has recorded them: the usable ones of periods with results."""
+        files = readiness.usable_fingerprints(self["source_files"])
+        return downloads.lineage(files, periods_in(self["candidate_votes"].where(self.config.covers())))
+
+    def _leaders(self, *levels: str) -> DataFrame:
+        return winners.leaders(self["candidate_votes"], self["party_votes"], self["zone_totals"], levels, self.config)
+
+    def _classified_sums(self, area: Area, named: bool) -> DataFrame:
+        return choices.classified_sums(self["section_votes"].where(self.config.covers()), self.roster(), area, named)
 
     def _candidate_results(self, area: Area, labels: Sequence[str]) -> DataFrame:
         return results.candidate_results(self["candidate_votes"], self["zone_totals"], area, labels, self.config)
+
+
+# What the ready-made queries read: a folder of input tables, or a warehouse over any tables and calendar.
+Data = str | os.PathLike | Warehouse
