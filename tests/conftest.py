@@ -7,6 +7,9 @@ from tallyhouse.runtime import CHECKPOINT_SETTING, session_builder
 
 pytest.register_assert_rewrite("tests.support")
 
+# Test queries are too short to repay the optimising compiler.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -29,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample data sets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -37,9 +42,11 @@ def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(","))
 def data_dir(data_root, request) -> str:
     """Each of the chosen sample data sets in turn."""
+    if not (data_root / request.param).is_dir():
+        pytest.skip(f"There is no sample data set {request.param}")
     return str(data_root / request.param)
 
 

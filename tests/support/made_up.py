@@ -188,6 +188,15 @@ def as_downloads(tables: dict[str, list[dict]], year: int = 2022) -> list[dict]:
     return [*archives, *tables["source_files"], download("municipios", json.dumps(entries).encode(), None)]
 
 
+def write_downloads(folder: Path, files: list[dict]) -> None:
+    """Rows of the download table as the plain files of a download folder."""
+    for file in files:
+        name = file["url"].rsplit("/", 1)[-1].removesuffix(".json")
+        (folder / file["fonte"]).mkdir(parents=True, exist_ok=True)
+        suffix = f"_{file['ano']}.zip" if file["ano"] else ".json"
+        (folder / file["fonte"] / f"{name}{suffix}").write_bytes(file["content"])
+
+
 def ber(tag: int, value: int | bytes | list[bytes]) -> bytes:
     """One BER item. A list makes it nested."""
     if isinstance(value, list):

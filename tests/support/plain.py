@@ -221,3 +221,51 @@ def release_findings(files: list[dict]) -> set[tuple]:
                     cited.add((file["release_id"], value))
     images = {(f["release_id"], f["path"]) for f in files if re.search(r"\.(jpe?g|png|webp|gif)$", f["path"].lower())}
     return findings | {(*image, "", "image", "") for image in images - cited}
+
+
+def release_results(files: list[dict]) -> list[dict]:
+    layers = {1: "presidente", 3: "governador", 5: "senador", 6: "deputado-federal"}
+    layers |= dict.fromkeys([7, 8], "deputado-estadual")
+    columns = "release_id level ano turno layer sg_uf cd_ibge item chave nome partido votos pct".split()
+
+    def parsed(file: dict) -> dict:
+        try:
+            return json.loads(file["content"].decode())
+        except ValueError:
+            return {}
+
+    def ranking(race: dict | None) -> list[tuple]:
+        return [
+            (str(entry["numero"]), *map(entry.get, ("nome", "partido", "votos", "pct")))
+            for entry in (race or {}).get("candidatos") or ()
+        ]
+
+    def lists(names: list[str], document: dict) -> Iterator[tuple]:
+        match names:
+            case ["brasil"]:
+                yield "nation", "presidente", None, None, ranking(document.get("presidente"))
+            case ["uf", state]:
+                for race in document.get("cargos") or ():
+                    yield "state", layers.get(race["codigo"]), state, None, ranking(race)
+            case ["municipios", state, layer]:
+                labels = document.get("votaveis") or {}
+                for code, area in (document.get("municipios") or {}).items():
+                    entries = [
+                        (key, *map(labels.get(key, {}).get, ("nome", "partido")), votes, share)
+                        for key, votes, share in area["total"]["votos"] or ()
+                    ]
+                    yield "municipality", layer, state, int(code), entries
+
+    manifests = {file["release_id"]: parsed(file) for file in files if file["path"] == "manifest.json"}
+    rows = []
+    for file in files:
+        manifest = manifests.get(file["release_id"], {})
+        named = re.fullmatch(r"(\d+)/(\d+)/(.*)\.json", file["path"])
+        vouched = manifest["arquivos"] if manifest.get("schema_versao") == 2 else {}
+        if named and vouched.get(file["path"]) == sha256(file["content"]):
+            period = int(named[1]), int(named[2])
+            if any(year["ano"] == period[0] and period[1] in year["turnos"] for year in manifest["periodos"]):
+                for level, *area, entries in lists(named[3].split("/"), parsed(file)):
+                    where = file["release_id"], level, *period, *area
+                    rows += [(*where, item, *entry) for item, entry in enumerate(entries)]
+    return [dict(zip(columns, row, strict=True)) for row in rows]

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import queries
+from tallyhouse.documents.sections import section_rows
 from tallyhouse.operators import choices
 from tallyhouse.operators.joins import broadcast_if_small, join_summary
 from tallyhouse.queries import quality, results, sections, sql
 from tallyhouse.storage.store import Draft
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import MARTS, Warehouse
 from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.made_up import write_tables
 
@@ -52,7 +53,8 @@ def test_no_cross_join_single_partition_or_python(spark, tiny_dir, plan_of, name
 
 @pytest.mark.parametrize("name", queries.by_name())
 def test_every_query_copes_with_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"quality_gate": 24, "election_run": 6, "load_summary": 42, "refresh_marts": 1, "publish_release": 1}
+    fixed_rows = {"quality_gate": 24, "election_run": 6, "load_summary": 48, "refresh_marts": 1, "publish_release": 1}
+    fixed_rows["source_readiness"] = 40
     assert len(queries.by_name()[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
 
 
@@ -72,8 +74,10 @@ def test_scans_read_only_the_needed_columns_and_offices(spark, tiny_dir, plan_of
         (quality.check_zone_balance, 0),
         (results.turnout_levels, 1),
         (quality.check_value_domains, 1),
-        (sections.choices_section, 2),
+        (quality.tally_reconciliation, 1),
+        (sections.choices_section, 1),
         (results.results_zone, 3),
+        (results.area_winners, 4),
     ],
 )
 def test_number_of_shuffles(spark, tiny_dir, plan_of, settings, query, shuffles):
@@ -81,9 +85,30 @@ def test_number_of_shuffles(spark, tiny_dir, plan_of, settings, query, shuffles)
     assert len(re.findall(r"\bExchange ", plan_of(query(spark, tiny_dir)))) == shuffles
 
 
+def test_winners_scan_each_table_once(spark, tiny_dir, plan_of):
+    scanned = re.findall(r"(\w+)\.parquet", plan_of(results.area_winners(spark, tiny_dir)))
+    assert sorted(scanned) == ["candidate_votes", "party_votes", "zone_totals"]
+
+
+def test_section_documents_shuffle_each_table_once(spark, tiny_dir, plan_of):
+    assert len(re.findall(r"\bExchange ", plan_of(section_rows(Warehouse.of(spark, tiny_dir))))) == 2
+
+
+def test_marts_above_the_section_roll_up_from_shared_sums(spark, tiny_dir, plan_of):
+    warehouse = Warehouse(Warehouse.of(spark, tiny_dir).tables, share_sums=True)
+    plans = {name: plan_of(getattr(warehouse, name)()) for name in (*MARTS, "choice_names")}
+    assert [name for name, plan in plans.items() if "qt_votos:int" in plan] == ["choices_section"]
+
+
+def test_photo_archives_cross_no_exchange(spark, tiny_dir, plan_of, settings):
+    settings(NO_AUTOMATIC_BROADCAST)
+    plan = plan_of(Warehouse.of(spark, tiny_dir).photos())
+    assert "Exchange" not in plan[plan.index("MapInArrow") : plan.index("source_files.parquet")]
+
+
 def test_a_roster_beyond_the_limit_is_joined_by_shuffle(spark, tiny_dir, plan_of, settings):
     settings(NO_AUTOMATIC_BROADCAST)
-    warehouse, expected = Warehouse.of_folder(spark, tiny_dir), stated_rows(tiny_dir, "classify_votes")
+    warehouse, expected = Warehouse.of(spark, tiny_dir), stated_rows(tiny_dir, "classify_votes")
     roster = broadcast_if_small(choices.ballot_roster(warehouse["candidate_votes"]), limit_bytes=100)
     classified = choices.classify(warehouse["section_votes"], roster).select(*expected[0])
     assert "Broadcast" not in plan_of(classified)
@@ -106,7 +131,7 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, plan_of, settings, nulls
 
 def test_stored_tables_prune_periods(spark, tiny_dir, plan_of, tmp_path):
     with Draft(spark, tmp_path) as draft:
-        draft.replace("zone_totals", Warehouse.of_folder(spark, tiny_dir)["zone_totals"])
+        draft.replace("zone_totals", Warehouse.of(spark, tiny_dir)["zone_totals"])
         assert re.search(
             r"PartitionFilters: \[.*ano#\d+ = 2022", plan_of(draft.table("zone_totals").where(F.col("ano") == 2022))
         )

@@ -6,16 +6,31 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.config import ElectionConfig
 from tallyhouse.keys import Period
 from tallyhouse.plans import focus
 from tallyhouse.plans.election import NotPublished, Outcome, run_election, run_elections
-from tallyhouse.plans.publish import publish_release
-from tallyhouse.queries import releases
-from tallyhouse.sources.layouts import ZONE_TOTALS
+from tallyhouse.plans.load import import_staged
+from tallyhouse.plans.publish import ReleaseCheck, publish_release
+from tallyhouse.queries import releases, results, trends
+from tallyhouse.sources.layouts import PARTY_VOTES, ZONE_TOTALS
+from tallyhouse.sources.raw_files import DownloadFolder
 from tallyhouse.storage.store import Draft, SchemaMismatch, Store
+from tallyhouse.warehouse import Warehouse
 from tests.support import plain
 from tests.support.compare import stated_rows, values_of
-from tests.support.made_up import EMAIL, MadeUpTables, as_downloads, clean_election, download, table, vote, warehouse
+from tests.support.made_up import (
+    EMAIL,
+    MadeUpTables,
+    as_downloads,
+    clean_election,
+    download,
+    strip_mesh,
+    table,
+    vote,
+    warehouse,
+    write_downloads,
+)
 
 NOON = "2022-10-03T12:00:00+00:00"
 
@@ -57,6 +72,7 @@ def test_the_manifest_accounts_for_every_file(spark, published):
     assert manifest["municipio"] == {"codigo": 1, "nome": "SÃO BENTO", "uf": "AA", "ibge": 501, "linhas": 8}
     sources = {file["url"]: plain.sha256(file["content"]) for file in as_downloads(clean_election())}
     assert {source["url"]: source["sha256"] for source in manifest["origens"]} == sources
+    assert {(source["ano"], source["turno"]) for source in manifest["origens"]} == {(2022, 1)}
     assert {path: content for path, content in files.items() if path.startswith("fotos")} == {
         "fotos/2022/10.jpg": b"made-up photo"
     }
@@ -127,11 +143,20 @@ def test_runs_that_fail_change_nothing(spark, published):
 def test_a_release_that_leaks_or_drops_an_election_is_not_published(spark, published):
     other_year = clean_election(2018)
     other_year["section_votes"][0]["ds_local_votacao_endereco"] = EMAIL
+    other_year["gazetteer"].append({"cd_ibge": 503, "nm_municipio": EMAIL})
+    other_year["source_files"] += [strip_mesh([503], name) for name in ("_strip.json", "strip.topo")]
     before = everything_under(published)
-    release = publish_release(warehouse(spark, **other_year), published, NOON)
+    own_checks = [
+        ReleaseCheck("has_manifest", lambda folder, _files: folder.has("manifest.json")),
+        ReleaseCheck("is_tiny", lambda _folder, files: files.count() < 3),
+    ]
+    release = publish_release(warehouse(spark, **other_year), published, NOON, own_checks)
     assert release.removed_periods == ["2022/1"] and not release.publishable
+    assert release.failed_rules == ["is_tiny", "removed_periods"]
     assert values_of(release.privacy.findings, "path", "location") == [
-        ("2018/1/foco/AA-1.json", "$.locais[0].endereco")
+        ("2018/1/foco/AA-1.json", "$.locais[0].endereco"),
+        ("geo/_strip.json", "$.objects.municipios.geometries[0].properties.nome"),
+        ("geo/strip.topo", "$.objects.municipios.geometries[0].properties.nome"),
     ]
     assert everything_under(published) == before
 
@@ -140,18 +165,44 @@ def test_shared_codes_and_null_keys_still_give_valid_whole_documents(spark, tmp_
     tables = clean_election()
     for name in ("candidate_votes", "zone_totals"):
         tables[name] += [row | {"cd_municipio": 3} for row in tables[name] if row["sg_uf"] == "AA"]
+        tables[name] += [row | {"cd_cargo": code} for row in tables[name] if row["cd_cargo"] == 6 for code in (7, 8)]
     for name in ("section_votes", "section_totals"):
         tables[name].append(tables[name][0] | {"cd_municipio": None})
     tables["name_overrides"] = [{"cd_ibge": 501, "sem_poligono": True}]
     assert publish_release(warehouse(spark, **tables), tmp_path, NOON).publishable
 
     files = published_files(spark, tmp_path)
-    detail = parse(files["2022/1/municipios/AA/presidente.json"])["municipios"]
-    assert {key: entry["codigo_tse"] for key, entry in detail.items()} == {"501": 3, "501-1-1": 1}
+    detail = parse(files["2022/1/municipios/AA/deputado-estadual.json"])["municipios"]
+    races = [detail["501"], *detail["501"]["outros"]]
+    assert list(detail) == ["501"] and all(len(race["zonas"]) == 1 for race in races)
+    assert [(race["codigo_tse"], race["codigo_cargo"]) for race in races] == [(3, 8), (1, 7), (1, 8), (3, 7)]
     assert parse(files["2022/1/mapa/presidente.json"])["sem_geometria"] == {"501": {"nome": "São Bento", "uf": "AA"}}
     assert len(parse(files["historico/AA-null.json"])["partidos"]) == 1
 
 
+def test_an_added_year_is_published_from_plain_files_and_queried_from_the_store(spark, tmp_path):
+    config, root = ElectionConfig(years=(2026, 2030)), tmp_path / "store"
+    with Draft(spark, root) as draft:
+        import_staged(draft, MadeUpTables(spark, **clean_election(2026)))
+        draft.commit()
+    files = as_downloads(clean_election(2030), 2030)
+
+    write_downloads(tmp_path / "in", [file for file in files if file["fonte"] != PARTY_VOTES.source])
+    with pytest.raises(NotPublished, match="load_failed") as failure:
+        run_election(DownloadFolder(spark, tmp_path / "in"), root, 2030, 1, NOON, config)
+    ((url, fault),) = values_of(failure.value.report.evidence, "url", "fault")
+    assert url.startswith(PARTY_VOTES.source) and fault == "absent"
+
+    write_downloads(tmp_path / "in", files)
+    run_election(DownloadFolder(spark, tmp_path / "in"), root, 2030, 1, NOON, config)
+    stored = Warehouse(Store(spark, root), config)
+    presidential = "cd_cargo = 1 AND sg_uf = 'AA'"
+    assert values_of(results.results_state(spark, stored).where(presidential), "ano", "votes") == [
+        (year, votes) for year in config.years for votes in (20, 50)
+    ]
+    assert trends.party_swing(spark, stored).where(presidential).count() == 2
+
+
 def test_a_run_refuses_other_periods_and_other_stores(spark, tmp_path):
     inputs = MadeUpTables(spark)
     for year, round_number in ((2020, 1), (2022, 3)):
@@ -174,6 +225,9 @@ def test_the_command_line_audits_a_store_and_saves_queries(spark, published, tin
     ) == 1
     assert cli.main(["query", "contest_outcome", "--data", tiny_dir, "--save", str(tmp_path / "saved")]) == 0
     assert spark.read.parquet(str(tmp_path / "saved")).count() == 5
+    assert cli.main(["query", "results_national", "--store", str(published)]) == 0
+    assert cli.main(["gate", "--year", "2022", "--round", "1", "--store", str(published)]) == 0
+    assert cli.main(["ready", "--data", tiny_dir]) == 1
 
 
 def test_the_sample_release_is_whole_and_independent_of_partitioning(spark, settings, tiny_dir, tmp_path):
@@ -187,10 +241,11 @@ def test_the_sample_release_is_whole_and_independent_of_partitioning(spark, sett
     documents = {path: parse(content) for path, content in files.items() if path.endswith(".json")}
     assert not any(b"sq_candidato" in files[path] for path in documents)
     blocks = sum(
-        1 + len(entry["zonas"])
+        1 + len(race["zonas"])
         for path in documents
         if "/municipios/" in path
         for entry in documents[path]["municipios"].values()
+        for race in [entry, *entry["outros"]]
     )
     assert blocks == len(stated_rows(tiny_dir, "doc_state_detail"))
 

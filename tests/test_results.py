@@ -127,7 +127,7 @@ def test_section_lookup_names_every_choice(spark):
     data = warehouse(
         spark, candidate_votes=[tally(10, 5)], section_votes=ballots, section_totals=[counts(9, 8, nr_secao=3)]
     )
-    lookup = choices.section_lookup(data["section_votes"], data["section_totals"], data.roster())
+    lookup = choices.section_lookup(data["section_votes"], data["section_totals"], data.choice_names())
     names = {
         row["nr_secao"]: (row["turnout"], [choice["name"] for choice in row["choices"]]) for row in rows_of(lookup)
     }

@@ -9,17 +9,20 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.config import ElectionConfig
 from tallyhouse.keys import Period
 from tallyhouse.operators import ballots
 from tallyhouse.plans.load import Intake
-from tallyhouse.sources import conform, gazetteer, meshes, photos
+from tallyhouse.sources import conform, gazetteer, meshes, photos, zipped_csv
 from tallyhouse.sources.archives import extract_archives, is_selected
 from tallyhouse.sources.ballot_reports import decode_reports, readable, unreadable
 from tallyhouse.sources.ber import BerBatch
 from tallyhouse.sources.downloads import download_status
 from tallyhouse.sources.layouts import CANDIDATES, PARTY_VOTES, SECTION_VOTES, Field, Layout
 from tallyhouse.sources.manifests import manifest_status
+from tallyhouse.sources.published_results import flat_results, result_documents
 from tallyhouse.sources.raw_files import DownloadFolder, read_report_folder
+from tallyhouse.sources.readiness import check_readiness
 from tallyhouse.sources.zipped_csv import read_text_rows, record_blocks
 from tests.support import made_up, plain
 from tests.support.compare import values_of
@@ -73,6 +76,36 @@ def test_blocks_end_where_records_end(records, chunk_size):
     ] == records
 
 
+@given(st.text('a;"\r\n', max_size=60), st.integers(1, 12))
+def test_blocks_parse_like_the_whole_text_whatever_its_quotes(text, chunk_size):
+    def parse(content):
+        return list(csv.reader(io.StringIO(content.decode(), newline=""), delimiter=";"))
+
+    data = text.encode()
+    blocks = record_blocks(data[start : start + chunk_size] for start in range(0, len(data), chunk_size))
+    assert [row for block in blocks for row in parse(block)] == parse(data)
+
+
+def test_a_stray_quote_costs_no_row_and_swells_no_block(spark):
+    text = 'NEW_AMOUNT;LABEL\n0;12" tall\n' + "".join(f'{number};"two\nlines"\n' for number in range(1, 300))
+    files = downloads(spark, download("sample", zipped({"sample_2022.csv": text})))
+    expected = sorted([("0", '12" tall'), *((str(number), "two\nlines") for number in range(1, 300))])
+    for block_bytes in (50, 1 << 20):
+        assert values_of(read_text_rows(files, SAMPLE, block_bytes), "amount", "label") == expected
+    assert max(map(len, record_blocks([b'0;12" tall\n', *[b"1;plain\n"] * 100]))) < 20
+
+
+def test_a_member_is_unpacked_once(spark, monkeypatch):
+    unpacked, member_chunks = spark.sparkContext.accumulator(0), zipped_csv.member_chunks
+
+    def counting(*arguments):
+        unpacked.add(1)
+        return member_chunks(*arguments)
+
+    monkeypatch.setattr(zipped_csv, "member_chunks", counting)
+    assert len(sample_records(spark, "NEW_AMOUNT\n1\n", "NEW_AMOUNT\n2\n").collect()) == unpacked.value == 2
+
+
 def test_a_member_is_read_whole_from_many_blocks(spark):
     labels = [f'ÁREA {number}; "A"\nFUNDOS' for number in range(400)] + ["x" * 300_000]
     files = downloads(spark, archive(SAMPLE, [{"amount": 1, "label": label} for label in labels]))
@@ -202,17 +235,45 @@ def test_a_download_folder_reads_like_the_download_table(spark, tmp_path):
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text(text)
     folder = DownloadFolder(spark, tmp_path)
-    status = values_of(download_status(folder.table("source_files")), "fonte", "ano", "status")
-    assert status == [
+    status = download_status(folder.table("source_files"))
+    assert values_of(status.where("status != 'missing' OR fonte = 'fotos'"), "fonte", "ano", "status") == [
         ("fotos", 2022, "intact"),
         ("fotos", 2026, "missing"),
         ("malha", None, "new"),
         ("votacao_secao", 2018, "new"),
     ]
-    assert values_of(folder.table("source_files").where("fonte = 'fotos' AND ano = 2022"), "content") == [(b"abc",)]
+    assert values_of(status.where("status = 'missing' AND fonte = 'votacao_secao'"), "ano") == [(2022,), (2026,)]
+    assert values_of(folder.table("source_files").select("fonte", "content").dropna()) == [("malha", b"{}")]
     assert folder.table("name_overrides").isEmpty()
 
 
+def test_archives_are_read_by_path_and_one_bad_member_recalls_the_others(spark, tmp_path):
+    sound = zipped({f"sample_2022_{number}.csv": f"NEW_AMOUNT\n{number}\n" for number in range(700, 740)})
+    (tmp_path / "sample").mkdir()
+    (tmp_path / "sample" / "_sound_2022.zip").write_bytes(sound)
+    (tmp_path / "sample" / "flipped_2022.zip").write_bytes(sound.replace(b"\n738\n", b"\n999\n"))
+    records = conform.read_records(DownloadFolder(spark, tmp_path).table("source_files"), SAMPLE)
+    loaded = [(None, number) for number in range(700, 740)]
+    assert values_of(records, "fault", "amount") == [*loaded, ("unreadable", None)]
+
+
+def test_a_year_is_ready_only_with_all_its_required_archives(spark):
+    files = made_up.as_downloads(made_up.clean_election())
+    files = [file for file in files if file["fonte"] != CANDIDATES.source] + [download("malha", b"junk", None, "b")]
+    files += [archive(PARTY_VOTES, [], 2030), download(PARTY_VOTES.source, None, 2030, "b")]
+    files += [download(SECTION_VOTES.source, zipped({"other.csv": ""}), 2030), download("fotos", None, 2030)]
+    ready, later = check_readiness(downloads(spark, *files), ElectionConfig(years=(2030, 2022)))
+    assert (ready.year, ready.failing, ready.absent_optional) == (2022, [], [CANDIDATES.source])
+    assert len(later.failing) == 5
+    assert {state.source: state[2:] for state in later.sources if state.files} == {
+        SECTION_VOTES.source: (1, 0, "unusable"),
+        PARTY_VOTES.source: (2, 1, "partial"),
+        "fotos": (1, 0, "absent"),
+        "municipios": (1, 1, "complete"),
+        "malha": (2, 1, "partial"),
+    }
+
+
 def test_a_report_folder_reads_like_the_report_table(spark, tmp_path):
     for section in (3, 4):
         (tmp_path / f"{section}.bu").write_bytes(report_bytes(section, 9, {}))
@@ -320,3 +381,41 @@ def test_manifest_status(spark):
         (3, "unreadable", None),
         (4, "missing", None),
     ]
+
+
+def test_only_documents_that_the_manifest_vouches_for_are_read_back(spark):
+    candidate = {"numero": 10, "nome": "ANA", "partido": "P10", "votos": 7, "pct": 70.0}
+    documents = {
+        "2022/1/brasil.json": {"presidente": {"candidatos": [candidate, {"numero": 20}]}},
+        "2022/1/uf/AA.json": {"cargos": [{"codigo": 8, "candidatos": [candidate]}, {"codigo": 25, "candidatos": None}]},
+        "2022/1/municipios/AA/senador.json": {
+            "votaveis": {"101": {"nome": "BIA", "partido": "P10"}},
+            "municipios": {"501": {"total": {"votos": [["101", 3, 37.5], ["202", 5, None]]}}},
+        },
+        **dict.fromkeys(["2022/1/uf/ALTERED.json", "2022/1/uf/UNLISTED.json", "2018/1/brasil.json"], {}),
+    }
+    contents = {path: json.dumps(document).encode() for path, document in documents.items()}
+    contents["2022/1/uf/CUT.json"] = b'{"cargos": ['
+    listed = {path: plain.sha256(content) for path, content in contents.items() if "UNLISTED" not in path}
+    listed |= {"2022/1/uf/ALTERED.json": "0", "2022/1/uf/GONE.json": "0"}
+    files = []
+    for release_id, version in ((1, 2), (2, 1)):
+        manifest = {"schema_versao": version, "periodos": [{"ano": 2022, "turnos": [1]}], "arquivos": listed}
+        everything = contents | {"manifest.json": json.dumps(manifest).encode()}
+        files += [{"release_id": release_id, "path": path, "content": content} for path, content in everything.items()]
+
+    found = result_documents(made_up.table(spark, "release_files", files))
+    assert values_of(found.where("fault IS NOT NULL"), "sg_uf", "fault") == [
+        (None, "unlisted"),
+        ("ALTERED", "altered"),
+        ("CUT", "unparsable"),
+        ("GONE", "missing"),
+        ("UNLISTED", "unlisted"),
+    ]
+    assert values_of(flat_results(found)) == [
+        (1, "municipality", 2022, 1, "senador", "AA", 501, 0, "101", "BIA", "P10", 3, 37.5),
+        (1, "municipality", 2022, 1, "senador", "AA", 501, 1, "202", None, None, 5, None),
+        (1, "nation", 2022, 1, "presidente", None, None, 0, "10", "ANA", "P10", 7, 70.0),
+        (1, "nation", 2022, 1, "presidente", None, None, 1, "20", None, None, None, None),
+        (1, "state", 2022, 1, "deputado-estadual", "AA", None, 0, "10", "ANA", "P10", 7, 70.0),
+    ]
