@@ -30,7 +30,8 @@ HIT_PERCENT = 5
 SHINGLE_WORDS = 3
 
 _BITMAP_BITS = 1 << 26
-_PROBED = "n_words bigint, probes array<struct<shingle: bigint, position: bigint, context_start: bigint, context: binary>>"
+_PROBE = "struct<shingle: bigint, position: bigint, context_start: bigint, context: binary>"
+_PROBED = f"n_words bigint, probes array<{_PROBE}>"
 
 
 class _Sieve(NamedTuple):

@@ -56,7 +56,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, page_size: int =
 
 
 def _pages(fingerprints: DataFrame, page_size: int) -> DataFrame:
-    """Runs of Gray `ranks`, each with its first rank as `page` and with the `mask` and `pattern` of its fingerprints."""
+    """Runs of Gray `ranks`, each with its first rank as `page`, and its fingerprints' `mask` and `pattern`."""
     ranks = fingerprints.toDF("rank")
     for shift in _GRAY_SHIFTS:
         ranks = ranks.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))

@@ -106,7 +106,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     lexicon = model.lexicon
     score_block = per_text(partial(_score_block, lexicon=lexicon, chain=model.chain), _PARTLY_SCORED, _BLOCK_BYTES)
-    rows = documents.select(document_key(), F.monotonically_increasing_id().alias("row"), score_block("text").alias("part"))
+    rows = documents.select(document_key(), *named(row=F.monotonically_increasing_id(), part=score_block("text")))
     rows = scratch_table(rows.select("document", "row", "part.*"), "scores")
     rare_known = (
         rows.select("row", F.explode("rare").alias("token"))

@@ -51,7 +51,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that a document with a smaller id has too."""
-    cleaned = substring_dedup.remove_repeated_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = substring_dedup.remove_repeated_substrings(documents)
     removal = named(
         n_removed=F.col("n_bytes") - F.length("kept"), n_spans=_count("removed"), kept_sha256=F.sha2("kept", 256)
     )
@@ -94,9 +95,8 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents share."""
     cleaned = line_dedup.drop_common_lines(_documents(spark, data_dir))
     dropped = _count("dropped_lines")
-    return cleaned.select(
-        "doc_id", *named(n_lines=_count("kept_lines") + dropped, n_dropped=dropped, kept_sha256=F.sha2("kept_text", 256))
-    )
+    counts = named(n_lines=_count("kept_lines") + dropped, n_dropped=dropped)
+    return cleaned.select("doc_id", *counts, F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

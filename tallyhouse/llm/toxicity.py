@@ -50,7 +50,7 @@ class ToxicityModel(NamedTuple):
 
 
 class _Texts:
-    """Texts as runs of `words`, which number the distinct words. `features` has the hashes and bounds of both inputs."""
+    """Texts as runs of `words`, which number the distinct words. `features` has both inputs' hashes and bounds."""
 
     def __init__(self, texts: pa.Array):
         split = split_words(texts, WHITE_SPACE_AND_PUNCTUATION)
@@ -79,7 +79,8 @@ class _Lookup:
 
     def __init__(self, embedding: Embedding, hashes: np.ndarray, bounds: np.ndarray):
         rows = embedding.known.get_indexer(hashes)
-        self.vectors, self.rows, self.bounds = embedding.vectors, rows[rows >= 0], bounds_of(run_sums(rows >= 0, bounds))
+        known = rows >= 0
+        self.vectors, self.rows, self.bounds = embedding.vectors, rows[known], bounds_of(run_sums(known, bounds))
 
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         counts = self.bounds[words + 1] - self.bounds[words]
@@ -111,7 +112,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
 def fit(sample: pa.Table, seed: int) -> ToxicityModel:
     chance, texts = np.random.default_rng(seed), _Texts(sample["text"].combine_chunks())
     toxic = sample["label"].to_numpy().astype(bool)
-    model = ToxicityModel(*_new_embeddings(texts, toxic, chance), recurrent.new_network(2 * _DIMENSIONS, _HIDDEN, chance))
+    embeddings = _new_embeddings(texts, toxic, chance)
+    model = ToxicityModel(*embeddings, recurrent.new_network(2 * _DIMENSIONS, _HIDDEN, chance))
     with_words = np.diff(texts.bounds) > 0
     classes = np.flatnonzero(with_words & toxic), np.flatnonzero(with_words & ~toxic)
     if not all(map(len, classes)):

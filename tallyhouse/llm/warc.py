@@ -35,6 +35,7 @@ MAX_READ_BYTES = 8 << 20
 
 _RECORDS_PER_ARCHIVE = 100_000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _INDEX = (
     "page_id bigint, url string, payload_digest string, record_id string, record_type string, "
     "file string, offset bigint, length bigint"
@@ -181,7 +182,7 @@ def _write_partition(
 
 
 def _format_record(page: _Page, date: str) -> bytes:
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(page.payload)
+    block = _HTTP_HEAD % len(page.payload)
     headers = {
         "WARC-Type": REVISIT if page.original_id else RESPONSE,
         "WARC-Record-ID": page.record_id,

@@ -43,7 +43,8 @@ def test_odd_rows(corpus, identifier, documents):
     german, english = (corpus.where(f"lang = '{lang}' AND n_chars > 2000").first().text for lang in ("de", "en"))
     rows = [(1, None), (2, ""), (3, "12 -- ½ …"), (4, german), (4, german), (None, english + german * 500), (5, "世")]
     found = values_of(identify_languages(documents(rows), identifier), "doc_id", "lang_pred", "rejected")
-    assert found[:-1] == [(None, "de", False), *((doc_id, "und", True) for doc_id in (1, 2, 3)), *[(4, "de", False)] * 2]
+    undetermined = [(doc_id, "und", True) for doc_id in (1, 2, 3)]
+    assert found[:-1] == [(None, "de", False), *undetermined, (4, "de", False), (4, "de", False)]
     assert found[-1][1] in identifier.languages
 
 

@@ -67,8 +67,8 @@ def test_upper_nodes_rule_out_most_pairs_of_pages(spark):
 def test_odd_rows(documents):
     long = " ".join(f"w{number % 70_001}" for number in range(150_000))
     rows = [(1, None), (2, " \n"), (3, "One  two"), (3, "One  two"), (None, "one\ttwo"), (4, long), (5, long + " x")]
-    groups = near_duplicate_groups(documents(rows)).select("doc_id", "text", "fingerprint", "component_id", "representative")
-    found = values_of(groups)
+    groups = near_duplicate_groups(documents(rows))
+    found = values_of(groups, "doc_id", "text", "fingerprint", "component_id", "representative")
     assert all(value % (1 << 64) == plain_fingerprint(text) for _, text, value, *_ in found)
     assert [(doc_id, *decision) for doc_id, _, _, *decision in found] == [
         (None, 3, False),

@@ -75,7 +75,8 @@ def test_an_unseen_spelling_is_found_at_every_place(model, documents):
 
 def test_odd_rows(model, documents):
     long = prose(random.Random(3), 400_000)
-    rows = [(1, None), (2, ""), (3, "?!"), (4, long), (5, f"{long} grumble"), (6, "grumble"), (6, "grumble"), (None, "la")]
+    rows = [(1, None), (2, ""), (3, "?!"), (4, long), (5, f"{long} grumble")]
+    rows += [(6, "grumble"), (6, "grumble"), (None, "la")]
     scores = values_of(score_toxicity(documents(rows), model), "doc_id", "score")
     assert scores[1:4] == [(1, 0.0), (2, 0.0), (3, 0.0)]
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [5, 6, 6]
