@@ -193,10 +193,16 @@ class _Job:
         return single, np.concatenate([_repeated_runs(repeated, hot.start, hot.windows)[0], conditional])
 
     def _sort_windows(self, text: np.ndarray, windows: np.ndarray, doc_order: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each window of fragments that lie end to end: its class, and whether an earlier document is in it."""
-        starts = ranges(bounds_of(self._sizes(windows))[:-1], windows)
-        classes, doc_order = equal_prefix_classes(text, starts, self.length), np.repeat(doc_order, windows)
-        earliest = np.full(len(starts), _LAST)
+        """For each window of fragments that lie end to end: its class, and whether an earlier document is in it.
+
+        Identical fragments share one place in the text whose suffixes are sorted.
+        """
+        stored = binary_array(text, bounds_of(self._sizes(windows))).dictionary_encode()
+        text, bounds = raw_bytes(stored.dictionary)
+        counts = np.diff(bounds) - self.length + 1
+        classes = equal_prefix_classes(text, ranges(bounds[:-1], counts), self.length)
+        classes = classes[ranges(bounds_of(counts)[stored.indices.to_numpy()], windows)]
+        doc_order, earliest = np.repeat(doc_order, windows), np.full(counts.sum(), _LAST)
         np.minimum.at(earliest, classes, doc_order)
         return classes, earliest[classes] < doc_order
 
