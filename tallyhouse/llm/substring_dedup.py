@@ -6,7 +6,7 @@ size, and there are more of them for a larger corpus. They exchange packed recor
 
 1. Blocks send the counts of their anchors to the shards.
 2. Shards answer with the anchors that occur more than once. No other suffix can begin a repeat.
-3. Blocks send the fragments of text that hold those anchors' suffixes.
+3. Blocks send the fragments of text that hold those anchors' suffixes, compressed since they overlap.
 4. Shards sort the suffixes, and answer with the windows that an earlier document has too.
 
 A very frequent anchor would swell its shard. Its suffixes are first sorted within each block, and only
@@ -15,10 +15,12 @@ one of each distinct window goes on, to a shard chosen by the whole window.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,12 +153,12 @@ class _Job:
     def find_repeats(self, shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """An oversized shard is taken in turns. Fragments that are wholly repeats play no part in later turns."""
         fragments, blocks, text = np.empty(0, _FRAGMENT), np.empty(0, np.int64), np.empty(0, np.uint8)
-        for messages in _in_turns(batches, self.bytes_at_once):
+        for messages in _in_turns(batches, self.bytes_at_once // self.length * _FRAGMENT.itemsize):
             yield from messages.filter(messages["texts"].is_null()).to_batches()
             messages = messages.drop_null()
             more_fragments, more_blocks, _ = _received(messages, _FRAGMENT)
             fragments, blocks = np.concatenate([fragments, more_fragments]), np.concatenate([blocks, more_blocks])
-            text = np.concatenate([text, raw_bytes(messages["texts"].combine_chunks())[0]])
+            text = np.concatenate([text, _decompressed(messages["texts"])])
 
             windows = fragments["windows"].astype(np.int64)
             _, repeated = self._sort_windows(text, windows, fragments["doc_order"])
@@ -212,7 +214,7 @@ class _Job:
         parts = np.array_split(fragments, len(fragments) * self.length // (1 << 20) + 1)
         texts = np.concatenate([text[ranges(part["start"], self._sizes(part["windows"]))] for part in parts])
         text_bounds = bounds_of(self._sizes(fragments["windows"]))[bounds // _FRAGMENT.itemsize]
-        return messages.drop_columns("texts").append_column("texts", binary_array(texts, text_bounds))
+        return messages.drop_columns("texts").append_column("texts", _compressed(texts, text_bounds))
 
     def _fragments(self, block: _Block) -> Iterator[Fragments]:
         yield Fragments(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))
@@ -279,12 +281,21 @@ def _received(messages: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndar
     return packed.view(layout), blocks, shards
 
 
+def _compressed(texts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(texts[start:end]) for start, end in pairwise(bounds)], pa.binary())
+
+
+def _decompressed(texts: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist())), np.uint8)
+
+
 def _in_turns(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """The messages in tables that each end with the one that takes their texts to `limit` bytes."""
+    """The messages in tables that each end with the one that takes their records to `limit` bytes."""
     held, size = [], 0
     for batch in batches:
         while len(batch):
-            ends = size + np.cumsum(pc.binary_length(batch["texts"]).fill_null(0).to_numpy())
+            ends = size + np.cumsum(pc.binary_length(batch["records"]).to_numpy())
             taken = min(np.searchsorted(ends, limit) + 1, len(batch))
             held, batch, size = [*held, batch[:taken]], batch[taken:], ends[taken - 1]
             if size >= limit:
