@@ -1,46 +1,50 @@
 """Byte-level BPE encoding and decoding as streaming transducers.
 
-Text is fed to the encoder a chunk at a time. It is split into special tokens and pieces (words,
-numbers, punctuation, white space), and the bytes of each piece are merged by the ranked merge list. A
-piece can be of any length, but what follows a position can change only the tokens within a fixed
-lookahead before it, which is computed from the merge list. Tokens further back are emitted, so the
-encoder's memory does not depend on the text.
+Text is fed in a chunk at a time. It is split into special tokens and pieces (words, numbers,
+punctuation, white space), and the bytes of each piece are merged by the ranked merge list. A piece can
+be of any length, but what follows a position can change only the tokens within a fixed lookahead
+before it, which is computed from the merge list. Everything further back is stable and is emitted, so
+the encoder's memory does not depend on the text. Stable segments get their ids in batches of a fixed size.
 """
 
 import codecs
 import heapq
 import json
 import os
-import struct
+import re
 import sys
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.arrays import raw_bytes
+from tallyhouse.llm.arrays import binary_array, bounds_of, owners, raw_bytes
 from tallyhouse.llm.frames import per_text
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# How byte-level tokenizers split text; {letter} and {number} stand for the Unicode classes L and N.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers split text; {letters} and {numbers} stand for the Unicode classes L and N.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^\s{letters}{numbers}]+|\s+(?!\S)|\s+"
 _LONGEST_CONTRACTION = 3
 _CHUNK = 1 << 16
-_CACHED_PIECES = 1 << 19
-_LONGEST_CACHED_PIECE = 32
+_SEGMENTS_AT_ONCE = 1 << 19
+_NO_MERGE = 1 << 30
+
+Segment = str | bytes
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The string of a special token gives its id, and none is added. A null or empty text has no tokens.
     """
-    encode = per_text(partial(_encode_block, encoder=Encoder(vocabulary)), "binary")
+    encode = per_text(Encoder(vocabulary).encode, "binary")
     encoded = documents.withColumn("token_ids", encode("text"))
     return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) DIV {ID_TYPE.itemsize}"))
 
@@ -116,48 +120,78 @@ def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
 
 
 class Encoder:
-    """Turns chunks of text into packed token ids. `finish` ends a text, and the next can follow."""
+    """Turns chunks of text into stable segments, and those into ids. `finish` ends a text, and the next can follow.
+
+    A segment is a special token, a whole piece, or one token of an overlong piece. Its tokens don't
+    depend on the text around it.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._sizes = np.diff(raw_bytes(vocabulary.tokens)[1])
+        self._merger = _BatchMerger(vocabulary)
         self._pieces = regex.compile(vocabulary.piece_pattern, regex.V1)
+        self._ascii_pieces = re.compile(_PIECE.format(letters="a-zA-Z", numbers="0-9"), re.ASCII)
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._specials = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._longest_special = max(map(len, longest_first), default=1)
-        self._known: dict[str, bytes] = {}
         # What is held back: text that may begin a special token, text whose piece may go on, and the
         # bytes of that piece before it whose tokens may still change.
         self._unscanned, self._unsplit, self._unmerged = "", "", b""
 
     @property
     def held(self) -> int:
-        """The number of characters and bytes that were fed but have no tokens yet."""
+        """The number of characters and bytes that were fed but not yet emitted."""
         return len(self._unscanned) + len(self._unsplit) + len(self._unmerged)
 
-    def feed(self, chunk: str) -> bytes:
-        """The tokens that no later text can change."""
+    def feed(self, chunk: str) -> list[Segment]:
+        """The segments that no later text can change."""
         return self._scan(chunk, final=False)
 
-    def finish(self, chunk: str = "") -> bytes:
-        """All the remaining tokens of a text that ends with `chunk`."""
+    def finish(self, chunk: str = "") -> list[Segment]:
+        """All the remaining segments of a text that ends with `chunk`."""
         return self._scan(chunk, final=True)
 
-    def _scan(self, chunk: str, final: bool) -> bytes:
+    def ids_of(self, segments: Sequence[Segment | None]) -> pa.Array:
+        """The packed ids of each segment."""
+        distinct, specials = pa.array(segments, pa.binary()).dictionary_encode(), self._vocabulary.special_ids
+        special_ids = binary_array(np.array([*specials.values()], ID_TYPE), np.arange(len(specials) + 1))
+        as_special = special_ids.take(pc.index_in(distinct.dictionary, pa.array([*specials], pa.binary())))
+        return pc.coalesce(as_special, self._merger.merge(distinct.dictionary)).take(distinct.indices)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        parts, bounds = [], [0]
+        for segments in batched(chain.from_iterable(self._stream(texts)), _SEGMENTS_AT_ONCE):
+            ids = self.ids_of(segments)
+            packed, offsets = raw_bytes(ids)
+            bounds.extend(sum(map(len, parts)) + offsets[np.flatnonzero(ids.is_null())])
+            parts.append(packed)
+        return binary_array(np.concatenate(parts), np.array(bounds))
+
+    def _stream(self, texts: pa.Array) -> Iterator[list[Segment | None]]:
+        """The segments of chunk after chunk, with a null at the end of each text."""
+        for content in texts.cast(pa.binary()).fill_null(b"").to_pylist():
+            text = content.decode(errors="replace")
+            *starts, last = range(0, len(text) + 1, _CHUNK)
+            yield from (self.feed(text[start : start + _CHUNK]) for start in starts)
+            yield self.finish(text[last:])
+            yield [None]
+
+    def _scan(self, chunk: str, final: bool) -> list[Segment]:
         text, emitted, done = self._unscanned + chunk, [], 0
         decided = len(text) if final else len(text) - self._longest_special + 1
         for special in self._specials.finditer(text):
             if special.start() >= decided:
                 break
-            emitted.append(self._split(text[done : special.start()], final=True))
-            emitted.append(_packed([self._vocabulary.special_ids[special[0]]]))
+            emitted += [*self._split(text[done : special.start()], final=True), special[0]]
             done = special.end()
         decided = max(decided, done)
         self._unscanned = text[decided:]
-        return b"".join([*emitted, self._split(text[done:decided], final)])
+        return emitted + self._split(text[done:decided], final)
 
-    def _split(self, chunk: str, final: bool) -> bytes:
-        pieces, opening = self._pieces.findall(self._unsplit + chunk), ""
+    def _split(self, chunk: str, final: bool) -> list[Segment]:
+        text, opening = self._unsplit + chunk, ""
+        pieces = (self._ascii_pieces if text.isascii() else self._pieces).findall(text)
         self._unsplit = pieces.pop() if pieces and not final else ""
         if len(self._unsplit) > _LONGEST_CONTRACTION:
             # Its last two characters are enough to find where a run of one class ends.
@@ -165,31 +199,57 @@ class Encoder:
         elif self._unsplit and pieces[-1:] == ["'"]:
             self._unsplit = pieces.pop() + self._unsplit
 
-        closing = self._merge(pieces.pop(0), final=True) if pieces and self._unmerged else b""
-        known = self._known.get
-        whole = [known(piece) or self._learn(piece) for piece in pieces]
-        return b"".join([closing, *whole, self._merge(opening, final=False)])
+        if self._unmerged or max(map(len, pieces), default=0) > self._vocabulary.lookahead:
+            pieces = [segment for piece in pieces for segment in self._advance(piece, final=True)]
+        return pieces + self._advance(opening, final=False) if opening else pieces
 
-    def _learn(self, piece: str) -> bytes:
-        tokens = self._merge(piece, final=True)
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            if len(self._known) >= _CACHED_PIECES:
-                self._known.clear()
-            self._known[piece] = tokens
-        return tokens
-
-    def _merge(self, chunk: str, final: bool) -> bytes:
+    def _advance(self, chunk: str, final: bool) -> list[Segment]:
+        """Go on with the open piece. Whenever its buffer is full, emit the tokens that end before the lookahead."""
         data, emitted, done = self._unmerged + chunk.encode(), [], 0
         lookahead = self._vocabulary.lookahead
-        step = 8 * (lookahead + 1)
-        while len(data) - done > step:
-            tokens = _apply_merges(data[done : done + step], self._vocabulary)
-            ends = np.cumsum(self._sizes[tokens])
-            stable = np.searchsorted(ends, step - lookahead, "right")
-            emitted += tokens[:stable]
-            done += ends[stable - 1]
+        buffer = 8 * (lookahead + 1)
+        while len(data) - done > buffer:
+            tokens = self._vocabulary.tokens.take(_merge_buffer(data[done : done + buffer], self._vocabulary))
+            bounds = raw_bytes(tokens)[1]
+            stable = np.searchsorted(bounds, buffer - lookahead, "right") - 1
+            emitted += tokens[:stable].to_pylist()
+            done += bounds[stable]
         self._unmerged = b"" if final else data[done:]
-        return _packed(emitted + _apply_merges(data[done:], self._vocabulary) if final else emitted)
+        return [*emitted, data[done:]] if final else emitted
+
+
+class _BatchMerger:
+    """Merges many short segments side by side: in each step, every segment's best-ranked, leftmost pair."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._byte_ids = np.array(vocabulary.byte_ids)
+        self._pairs = pd.Index([left << 32 | right for left, right in vocabulary.merges], np.int64)
+        self._ranks, self._products = np.array([*vocabulary.merges.values(), (_NO_MERGE, 0)]).T
+
+    def merge(self, segments: pa.Array) -> pa.Array:
+        data, bounds = raw_bytes(segments)
+        # Each token sits at its first byte. `open_places` are those of segments that can still merge.
+        ids, segment, open_places = self._byte_ids[data], owners(bounds), np.arange(len(data))
+        ids, segment, rules = np.append(ids, 0), np.append(segment, -1), np.full(len(data) + 1, -1)
+
+        def look_up(left: np.ndarray, right: np.ndarray) -> None:
+            found = self._pairs.get_indexer(ids[left] << 32 | ids[right])
+            rules[left] = np.where(segment[left] == segment[right], found, -1)
+
+        look_up(open_places, open_places + 1)
+        lengths = np.diff(bounds)
+        while len(lengths):
+            choices = self._ranks[rules[open_places]] << 32 | np.arange(len(open_places))
+            rank, best = np.divmod(np.minimum.reduceat(choices, bounds_of(lengths)[:-1]), 1 << 32)
+            merging, padded = rank != _NO_MERGE, np.append(open_places, len(data))
+            before, left, right, after = (padded[best[merging] + step] for step in range(-1, 3))
+            ids[left], ids[right] = self._products[rules[left]], -1
+            look_up(before, left)
+            look_up(left, after)
+            open_places = open_places[np.repeat(merging, lengths) & (ids[open_places] >= 0)]
+            lengths = lengths[merging] - 1
+        kept = np.flatnonzero(ids[:-1] >= 0)
+        return binary_array(ids[kept].astype(ID_TYPE), np.searchsorted(kept, bounds))
 
 
 def decode_stream(chunks: Iterable[np.ndarray], tokens: pa.Array) -> Iterator[str]:
@@ -200,8 +260,8 @@ def decode_stream(chunks: Iterable[np.ndarray], tokens: pa.Array) -> Iterator[st
     yield utf8.decode(b"", final=True)
 
 
-def _apply_merges(data: bytes, vocabulary: Vocabulary) -> list[int]:
-    """Merge the best-ranked pair, leftmost first, until none is left. A token sits at its first byte."""
+def _merge_buffer(data: bytes, vocabulary: Vocabulary) -> list[int]:
+    """The tokens of one long buffer, for which a heap is far cheaper than a batch step per merge."""
     rule = vocabulary.merges.get
     ids = [*map(vocabulary.byte_ids.__getitem__, data), None]
     following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
@@ -220,19 +280,6 @@ def _apply_merges(data: bytes, vocabulary: Vocabulary) -> list[int]:
     return [token for token in ids if token is not None]
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _encode_block(texts: pa.Array, encoder: Encoder) -> pa.Array:
-    encoded = []
-    for content in texts.cast(pa.binary()).fill_null(b"").to_pylist():
-        text = content.decode(errors="replace")
-        *chunks, last = (text[at : at + _CHUNK] for at in range(0, len(text) + 1, _CHUNK))
-        encoded.append(b"".join([*map(encoder.feed, chunks), encoder.finish(last)]))
-    return pa.array(encoded, pa.binary())
-
-
 def _decode_block(packed: pa.Array, tokens: pa.Array) -> pa.Array:
     texts = []
     for content in packed.fill_null(b"").to_pylist():
@@ -251,12 +298,12 @@ def _piece_pattern() -> str:
     """The split pattern, without the letters and numbers that are too new for the Unicode tables of `tokenizers`."""
     everything = np.arange(0x80, sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     splitter, classes = ByteLevel(add_prefix_space=False), {}
-    for name, members, common, example in (("letter", r"\p{L}", "a-zA-Z", "a"), ("number", r"\p{N}", "0-9", "0")):
+    for name, members, common, example in (("letters", r"\p{L}", "a-zA-Z", "a"), ("numbers", r"\p{N}", "0-9", "0")):
         recent = [found for found in regex.findall(members, everything) if unicodedata.category(found) == "Cn"]
         unknown = [ord(found) for found in recent if len(splitter.pre_tokenize_str(example + found)) > 1]
         runs = [[code for _, code in run] for _, run in groupby(enumerate(unknown), lambda item: item[1] - item[0])]
         excluded = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
-        classes[name] = f"[{common}[{members}--[{excluded}]]]" if excluded else members
+        classes[name] = f"{common}[{members}--[{excluded}]]" if excluded else members
     return _PIECE.format(**classes)
 
 
