@@ -1,22 +1,19 @@
-"""The tables of a corpus folder, and the folds that keep documents out of training."""
+"""The tables of a corpus folder, and the folds that keep documents out of training.
+
+A folder holds `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id, text) and
+`pages` (page_id, url, html), each as `<name>.parquet` and with any further columns.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def in_fold(fold: int, folds: int) -> Column:

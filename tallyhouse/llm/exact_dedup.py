@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import record
 from tallyhouse.llm.frames import whole_text, with_group_totals
-from tallyhouse.operators.frames import literal_table
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.runtime import materialise, shuffle_partitions, using_settings
 
@@ -58,7 +57,8 @@ def deduplicate_new_files(
     The ledger has a row for every source row, repeated ones too: `doc_id`, `locator`, `digest`, and the
     state's `first_id` and `first_locator`. `colliding_text` is null unless the text differs from the first's.
     """
-    literal_table(spark, [], _LEDGER).write.mode("ignore").parquet(f"{folder}/ledger/start")
+    # An empty first part makes the ledger readable before any file has arrived.
+    spark.range(0).write.mode("ignore").parquet(f"{folder}/ledger/start")
     reader = spark.readStream.schema(_SOURCE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -3,8 +3,8 @@
 Tokens are words between ASCII white space with A-Z in lower case, and then one end token. The states
 emit the most frequent tokens directly and all others through one class, within which a token has its
 smoothed share of the exact corpus counts. So the vocabulary is complete while the model has a fixed
-size. Tasks know the counts of a bounded number of frequent tokens; the rest are joined, and none of
-those can be a hot key of the training data.
+size. Tasks know the counts of a bounded number of short, frequent tokens, so only the rare and the
+overlong ones are joined.
 """
 
 from dataclasses import dataclass
@@ -37,6 +37,7 @@ TRAINING_SEGMENT = 512
 END = b""
 
 _BLOCK_BYTES = 8 << 20
+_LONGEST_FREQUENT_TOKEN = 64
 _PARTLY_SCORED = (
     "n_tokens bigint, n_known bigint, n_in_class bigint, log_counts double, log_counts_in_class double, "
     "chain_score double, rare array<binary>"
@@ -83,7 +84,8 @@ def train_language_model(
     total, distinct, ends = counts.select(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))).first()
 
     # Tokens seen once stay in the class, which thereby learns how likely an unseen token is.
-    top = counts.where(~is_end & (F.col("n") > 1)).orderBy(F.desc("n"), "token").limit(frequent_tokens).toArrow()
+    repeated = counts.where((F.col("n") > 1) & F.length("token").between(1, _LONGEST_FREQUENT_TOKEN))
+    top = repeated.orderBy(F.desc("n"), "token").limit(frequent_tokens).toArrow()
     top = top.sort_by([("n", "descending"), ("token", "ascending")])
     lexicon = _Lexicon(
         pa.concat_arrays([pa.array([END]), top["token"].combine_chunks().cast(pa.binary())]),

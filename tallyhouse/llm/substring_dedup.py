@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import LONGEST_WINDOW, SHORTEST_WINDOW, Fragments, anchored_fragments, hash_strings
@@ -81,7 +81,7 @@ def remove_repeated_substrings(
     )
     result = ", ".join([rows.select("others").schema.toDDL(), *map(" ".join, _RESULTS.items())])
 
-    def in_blocks(answers: DataFrame):
+    def in_blocks(answers: DataFrame) -> PandasCogroupedOps:
         return rows.toDF(*rows.columns).groupBy("block").cogroup(answers.groupBy("block"))
 
     def sort_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,8 @@ class _Job:
                 settled.append(repeats)
 
         start, windows, keys = map(np.concatenate, zip(*wanted, strict=True))
-        sent = _messages(_records(_FRAGMENT, start, windows, block.doc_order(start)), block.number, self._shard_of(keys))
+        fragments = _records(_FRAGMENT, start, windows, block.doc_order(start))
+        sent = _messages(fragments, block.number, self._shard_of(keys))
         # What the block settled by itself passes through a shard unchanged, to arrive with the answers.
         settled_here = _messages(np.concatenate(settled), block.number, block.number % self.shards)
         return pa.concat_tables([self._with_texts(sent, block.text), settled_here])

@@ -2,7 +2,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import SCHEMAS, table_path
+from tallyhouse.llm.corpus import table_path
 from tallyhouse.operators.frames import literal_table
 
 # Names that the operators use inside, or give to their results.
@@ -30,7 +30,7 @@ def stated(data_dir):
 
     def run(statement: str) -> list[dict]:
         connection = duckdb.connect()
-        for table in SCHEMAS:
+        for table in ("documents", "benchmark", "pages"):
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]

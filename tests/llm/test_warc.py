@@ -2,10 +2,11 @@ import gzip
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries, sql
+from tallyhouse.llm import queries, sql, warc
 from tallyhouse.llm.warc import ByteRange, coalesce_ranges, read_pages, write_archives
 from tallyhouse.operators.frames import literal_table
 from tests.support.compare import assert_same_rows, values_of
@@ -78,6 +79,20 @@ def test_an_index_that_points_elsewhere_is_refused(archive):
         read_pages(index.where("page_id = 3").withColumn("record_id", F.lit("other")), str(folder)).collect()
 
 
+def test_files_of_a_lost_task_are_not_in_the_index(spark, tmp_path, monkeypatch):
+    write_partition = warc._write_partition
+
+    def dying_at_first(*arguments, **options):
+        yield from write_partition(*arguments, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(warc, "_write_partition", dying_at_first)
+    index = write_archives(pages_of(spark, PAGES[4:7]), str(tmp_path))
+    assert values_of(read_pages(index, str(tmp_path)), "page_id") == [(3,), (4,), (5,)]
+    assert len(list(tmp_path.glob("archives/*"))) == 2 * index.select("file").distinct().count()
+
+
 def test_neighbouring_ranges_share_a_read():
     wanted = [("a", 0, 10), ("a", 0, 10), ("a", 15, 5), ("a", 26, 10), ("a", 36, 40), ("b", 76, 1)]
     groups = coalesce_ranges(map(ByteRange._make, wanted), max_gap=5, max_read=40)
