@@ -11,6 +11,11 @@ def place(number, neighbourhood, latitude=-19.0):
     return {"nr_local_votacao": number, "nm_bairro": neighbourhood, "nr_latitude": latitude, "nr_longitude": -48.0}
 
 
+def party(number, votes, municipality, **others):
+    names = ("nr_partido", "qt_votos_nominais_validos", "qt_votos_legenda_validos", "cd_municipio", "cd_cargo")
+    return dict(zip(names, (number, votes, 0, municipality, 6), strict=True)) | others
+
+
 def test_top_candidates_keep_every_tie_at_the_cut(spark):
     deputies = [tally(1000 + index, votes, cd_cargo=6) for index, votes in enumerate([*range(20, 11, -1), 0, 0, None])]
     presidents = [tally(10, 5), tally(20, 3), tally(30, 1), tally(40, 1), tally(50, 0)]
@@ -129,10 +134,6 @@ def test_areas_won_leave_out_ties_and_unmatched_municipalities(spark):
 
 
 def test_a_municipality_without_totals_counts_for_a_states_candidates_but_not_its_parties(spark):
-    def party(number, votes, code):
-        names = ("nr_partido", "qt_votos_nominais_validos", "qt_votos_legenda_validos", "cd_municipio", "cd_cargo")
-        return dict(zip(names, (number, votes, 0, code, 6), strict=True))
-
     data = warehouse(
         spark,
         candidate_votes=[tally(10, 5), tally(20, 9, cd_municipio=2)],
@@ -147,6 +148,14 @@ def test_a_municipality_without_totals_counts_for_a_states_candidates_but_not_it
     ]
 
 
+def test_a_winning_party_without_a_number_takes_its_acronym_from_its_own_contest(spark):
+    parties = [party(None, 5, 1, sg_partido="PZ"), party(None, 5, 2, sg_uf="BB", sg_partido="PA")]
+    parties += [party(None, 5, 3, sg_uf="CC"), party(10, 1, 3, sg_uf="CC", sg_partido="P10")]
+    totals = [{key: row.get(key, "AA") for key in ("sg_uf", "cd_municipio", "cd_cargo")} for row in parties]
+    cells = documents.doc_map_layer(spark, warehouse(spark, party_votes=parties, zone_totals=totals))
+    assert values_of(cells, "area", "winner_key") == [("AA", "PZ"), ("BB", "PA"), ("CC", "")]
+
+
 def test_zones_are_shared_within_a_state_and_layer(spark):
     served = [("AA", 1, 7), ("AA", 1, 7), ("AA", 2, 8), ("AA", 3, 1), ("BB", 4, 7), ("ZZ", 5, 1), ("AA", 6, 25)]
     totals = [{"sg_uf": state, "cd_municipio": code, "cd_cargo": office} for state, code, office in served]
