@@ -60,8 +60,8 @@ def merge_stream(
 
 
 def unseen(rows: DataFrame, draft: Draft, table: str, key: str) -> DataFrame:
-    """The rows whose `key` is not yet in a stored table."""
-    return rows.join(draft.table(table), key, "left_anti") if table in draft else rows
+    """The rows whose `key` is not yet in a table that is bucketed by it."""
+    return rows.join(stored_beside(draft, table, rows.select(key), [key]), key, "left_anti") if table in draft else rows
 
 
 def stored_beside(draft: Draft, table: str, rows: DataFrame, bucket_by: Sequence[str]) -> DataFrame:
