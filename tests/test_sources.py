@@ -18,7 +18,7 @@ from tallyhouse.sources.archives import extract_archives, is_selected
 from tallyhouse.sources.ballot_reports import decode_reports, readable, unreadable
 from tallyhouse.sources.ber import BerBatch
 from tallyhouse.sources.downloads import download_status
-from tallyhouse.sources.layouts import CANDIDATES, PARTY_VOTES, SECTION_VOTES, Field, Layout
+from tallyhouse.sources.layouts import CANDIDATES, PARTY_VOTES, SECTION_VOTES, ZONE_TOTALS, Field, Layout
 from tallyhouse.sources.manifests import manifest_status
 from tallyhouse.sources.published_results import flat_results, result_documents
 from tallyhouse.sources.raw_files import DownloadFolder, read_report_folder
@@ -119,6 +119,21 @@ def test_each_member_is_read_by_its_own_header(spark):
     assert values_of(records, "amount", "label", "fault") == [(None, None, None), (1, "x", None), (2, None, None)]
 
 
+def test_zone_totals_are_read_under_their_old_and_new_headers(spark):
+    shared = "NR_TURNO;SG_UF;CD_MUNICIPIO;NM_MUNICIPIO;NR_ZONA;CD_CARGO;QT_APTOS;QT_COMPARECIMENTO;QT_ABSTENCOES"
+    shared, values = f"{shared};QT_VOTOS_BRANCOS;CD_TIPO_ELEICAO", "1;AA;1;X;1;1;9;9;0;-1;-1"
+    old = f"{shared};AA_ELEICAO;QT_SECOES;QT_VOTOS_NOMINAIS;QT_VOTOS_LEGENDA;QT_VOTOS_NULOS\n{values};2022;1;2;3;4"
+    new = f"{shared};ANO_ELEICAO;QT_TOTAL_SECOES;QT_VOTOS_NOMINAIS_VALIDOS;QT_TOTAL_VOTOS_LEG_VALIDOS"
+    new += f";QT_VOTOS_NULOS;QT_TOTAL_VOTOS_NULOS\n{values};2022;5;6;7;8;#NULO#"
+    content = zipped({"detalhe_votacao_munzona_2022_A.csv": old, "detalhe_votacao_munzona_2022_B.csv": new})
+    records = conform.read_records(downloads(spark, download("detalhe_votacao_munzona", content)), ZONE_TOTALS)
+    renamed = ("ano", "qt_secoes", "qt_votos_nominais", "qt_votos_legenda", "qt_votos_nulos")
+    assert values_of(records, *renamed, "qt_votos_brancos", "cd_tipo_eleicao") == [
+        (2022, 1, 2, 3, 4, -1, None),
+        (2022, 5, 6, 7, None, -1, None),
+    ]
+
+
 def test_null_markers_padding_and_decimal_commas(spark):
     text = 'NEW_AMOUNT;CODE;DEGREES;LABEL\n-1;-1;-3;-1\n" 007\xa0";-3;-1,0;#NULO#\n#NE;5;2.5;"\xa0A  B "\n'
     rows = values_of(sample_records(spark, text), *SAMPLE.columns)
