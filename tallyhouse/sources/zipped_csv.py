@@ -43,14 +43,10 @@ _SLOTS_PER_PARTITION = 8
 # An archive that is opened by its path is unpacked by this many tasks, each taking a share of the members.
 _TASKS_PER_ARCHIVE = 32
 
-# Whole records as the parser sees them: a quote opens a value only at the start of a field.
-_RECORDS = re.compile(
-    rb"""(?:
-        (?: (?<![^;\r\n]) (?:"[^"]*+")++ (?!") | [^"\r\n]++ | (?<=[^;\r\n])" )*+
-        (?: \r?\n | \r(?=[^\n]) )
-    )*+""",
-    re.VERBOSE,
-)
+# Records as the parser sees them: a quote opens a value only at the start of a field. The two usual
+# kinds of field are tried first, which is much faster.
+_FIELD = rb'(?:"[^"]*+")*+(?!")[^;\r\n]*+'
+_RECORDS = re.compile(rb'(?:(?:"[^"]*+";|[0-9]++;|%b;)*+%b(?:\r?\n|\r(?=[^\n])))*+' % (_FIELD, _FIELD))
 
 
 def read_text_rows(downloads: DataFrame, layout: Layout, block_bytes: int = CHUNK_BYTES) -> DataFrame:
