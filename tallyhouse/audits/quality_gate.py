@@ -123,7 +123,10 @@ def _report(gate: Sequence[Check], found: Sequence[_Found]) -> QualityReport:
 
 
 def _summarise(check: Check, warehouse: Warehouse) -> list[_Found]:
-    """Each task deals a rule's rows in turn into as many piles as there are examples, and keeps one of each."""
+    """Each task deals a rule's rows in turn into as many piles as there are examples.
+
+    Only a count and one row of each pile leave the task, so a single task can merge them all.
+    """
     keys = ["rule", "period"]
     pile = F.struct(F.spark_partition_id(), F.monotonically_increasing_id() % EXAMPLES_PER_RULE)
     piles = (
@@ -132,6 +135,7 @@ def _summarise(check: Check, warehouse: Warehouse) -> list[_Found]:
         .withColumn("pile", pile)
         .groupBy(*keys, "pile")
         .agg(F.count("*").alias("violations"), F.first("row").alias("row"))
+        .coalesce(1)
     )
     examples = F.transform(F.slice(F.collect_list("row"), 1, EXAMPLES_PER_RULE), lambda row: to_json(row))
     return [_Found(*row) for row in piles.groupBy(*keys).agg(F.sum("violations"), F.sort_array(examples)).collect()]
