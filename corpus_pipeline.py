@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `token_ids`, `n_tokens` and `round_trips`: whether decoding gives the text back."""
     vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode_tokens(bpe.encode_texts(spread(docs), vocabulary), vocabulary)
+    decoded = bpe.round_trip(spread(docs), vocabulary)
     return decoded.withColumn("round_trips", F.col("decoded_text") == whole_text()).drop("text", "decoded_text")
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import binary_array, bounds_of, owners, raw_bytes
-from tallyhouse.llm.frames import per_text
+from tallyhouse.llm.frames import per_text, struct_array, with_results
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -102,6 +102,19 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded_text", decode("token_ids"))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode_texts` and then `decode_tokens` in one step, so that a task needs one Python worker instead of two."""
+    encoder = Encoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        n_tokens = np.diff(raw_bytes(ids)[1]) // ID_TYPE.itemsize
+        return struct_array(token_ids=ids, n_tokens=n_tokens, decoded_text=_decode_block(ids, vocabulary.tokens))
+
+    results = per_text(there_and_back, "token_ids binary, n_tokens bigint, decoded_text string")
+    return with_results(documents, results("text"))
+
+
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     """How many symbols before a cut can be tokenized differently because of what follows the cut.
 

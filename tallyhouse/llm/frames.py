@@ -86,6 +86,8 @@ def text_blocks(arrays: Iterable[pa.Array], block_bytes: int) -> Iterator[pa.Arr
         cuts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, len(texts)]):
             yield texts[start:stop]
+        # Workers outlive their tasks, and would otherwise keep the memory of their largest one.
+        pa.default_memory_pool().release_unused()
 
 
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:

@@ -102,7 +102,7 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document encoded with a byte-level BPE tokenizer and decoded again."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file)
-    decoded = bpe.decode_tokens(bpe.encode_texts(_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = bpe.round_trip(_documents(spark, data_dir), vocabulary)
     digests = named(ids_sha256=F.sha2("token_ids", 256), decoded_sha256=F.sha2("decoded_text", 256))
     return decoded.select("doc_id", "n_tokens", *digests)
 
