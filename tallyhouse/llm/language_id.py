@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, ranges, run_sums
 from tallyhouse.llm.frames import per_text, struct_array, with_results
+from tallyhouse.llm.memory import release_freed_memory
 from tallyhouse.llm.training import descend, draw_sample, embedding_sums, text_references
 from tallyhouse.llm.words import WHITE_SPACE_AND_PUNCTUATION, split_words, subwords
 
@@ -73,7 +74,9 @@ def train_identifier(
     is fitted so that scores are probabilities, and `min_score` is set to reject `rejection_rate` of them.
     """
     labelled = documents.select(F.col("lang").alias("label"), *text_references())
-    return fit(draw_sample(labelled, documents, sample_rows, sample_bytes), rejection_rate, seed)
+    identifier = fit(draw_sample(labelled, documents, sample_rows, sample_bytes), rejection_rate, seed)
+    release_freed_memory()
+    return identifier
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import recurrent
 from tallyhouse.llm.arrays import bounds_of, owners, ranges, run_sums
 from tallyhouse.llm.frames import per_text
+from tallyhouse.llm.memory import release_freed_memory
 from tallyhouse.llm.training import descend, draw_sample, embedding_sums, text_references
 from tallyhouse.llm.words import WHITE_SPACE_AND_PUNCTUATION, split_words, subwords
 
@@ -101,7 +102,9 @@ def train_toxicity_model(
     """
     marked = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     labelled = documents.select("doc_id", *text_references()).join(marked, "doc_id")
-    return fit(draw_sample(labelled, documents, sample_rows, sample_bytes), seed)
+    model = fit(draw_sample(labelled, documents, sample_rows, sample_bytes), seed)
+    release_freed_memory()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -111,6 +114,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
 
 def fit(sample: pa.Table, seed: int) -> ToxicityModel:
     chance, texts = np.random.default_rng(seed), _Texts(sample["text"].combine_chunks())
+    release_freed_memory()
     toxic = sample["label"].to_numpy().astype(bool)
     embeddings = _new_embeddings(texts, toxic, chance)
     model = ToxicityModel(*embeddings, recurrent.new_network(2 * _DIMENSIONS, _HIDDEN, chance))

@@ -14,6 +14,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 WHITE_SPACE_AND_PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _SPACE = ord(" ")
+# Hashing takes about a hundred bytes per character.
+_WORDS_AT_ONCE = 1 << 12
 
 
 class Words(NamedTuple):
@@ -51,6 +53,12 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 
 def subwords(words: pa.Array, sizes: Sequence[int]) -> Subwords:
     """The n-grams of the given sizes, where the spaces before and after a word count as characters."""
+    parts = [_subwords(words[at : at + _WORDS_AT_ONCE], sizes) for at in range(0, max(len(words), 1), _WORDS_AT_ONCE)]
+    whole, grams, counts = map(np.concatenate, zip(*parts, strict=True))
+    return Subwords(whole, grams, bounds_of(counts))
+
+
+def _subwords(words: pa.Array, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     line = " " + raw_bytes(_followed_by_space(words))[0].tobytes().decode(errors="replace").lower()
     places = np.arange(len(line) - 1)
     characters = np.frombuffer((line + "\0" * max(sizes)).encode("utf-32-le"), "<u4").astype(np.uint64)
@@ -65,7 +73,7 @@ def subwords(words: pa.Array, sizes: Sequence[int]) -> Subwords:
     fits = room[:, None] >= np.array(sizes)
     counts = sum(np.maximum(np.diff(spaces) + 1 - max(size - 1, 1), 0) for size in sizes)
     whole = run_sums(mix(mix(1, room.astype(np.uint64)), characters[: len(places)]), spaces)
-    return Subwords(whole, grams[fits], bounds_of(counts))
+    return whole, grams[fits], counts
 
 
 def _followed_by_space(values: pa.Array) -> pa.Array:

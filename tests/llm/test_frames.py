@@ -39,6 +39,16 @@ def test_words_equal_a_regular_expression(texts):
         assert found[words.text_bounds[number] : words.text_bounds[number + 1]] == expected
 
 
+def test_subwords_do_not_depend_on_the_other_words():
+    words = pa.array([f"É{number}ß" for number in range(10_000)])
+    whole, grams, bounds = subwords(words, sizes=(2, 4))
+    for number in (0, 4095, 4096, 9999):
+        alone = subwords(words[number : number + 1], sizes=(2, 4))
+        assert alone.whole.tolist() == [whole[number]]
+        assert alone.grams.tolist() == grams[bounds[number] : bounds[number + 1]].tolist()
+    assert subwords(words[:0], sizes=(2, 4)).gram_bounds.tolist() == [0]
+
+
 def test_subwords_ignore_case_and_stay_within_their_word():
     whole, grams, bounds = subwords(pa.array(["Été", "été", "étés", "a"]), sizes=(2, 4))
     assert whole[0] == whole[1] != whole[2] and bounds.tolist() == [0, 6, 12, 20, 22]
