@@ -46,22 +46,33 @@ def near_duplicate_groups(
     document of each group: the one with that id, and on a tie a fixed one of the texts. Null and blank
     texts have fingerprint zero and link like any other. `page_size` does not change the result.
     """
-    return join_results(documents, _groups(documents, shingle_words, max_distance, page_size))
+    prints = materialise(_fingerprinted(documents, shingle_words))
+    classes = _classes(prints, max_distance, page_size).drop("first")
+    groups = join_summary(prints.distinct(), classes, ["fingerprint"]).selectExpr(
+        "document", "fingerprint", "leader.doc_id AS component_id", "document = leader AS representative"
+    )
+    return join_results(documents, groups)
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row for each group's representative, with its own columns only. Of repeated rows, any one stays."""
-    groups = _groups(documents, shingle_words, max_distance, PAGE_SIZE)
+    classes = _classes(_fingerprinted(documents, shingle_words), max_distance, PAGE_SIZE)
+    representatives = classes.where("first = leader").selectExpr("leader AS document")
     rows = documents.select(document_key(), F.struct("*").alias("row"))
-    kept = rows.join(groups.where("representative"), "document", "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    return rows.join(representatives, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
+
+
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    return documents.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint"))
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int, page_size: int) -> DataFrame:
-    """Copies are first reduced to one fingerprint, so that no group of them is ever searched or paired."""
-    prints = materialise(documents.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint")))
+def _classes(prints: DataFrame, max_distance: int, page_size: int) -> DataFrame:
+    """Each distinct `fingerprint` with its own `first` document, and the `leader` of its whole group.
+
+    Copies are first reduced to one fingerprint, so that no group of them is ever searched or paired.
+    """
     precedence = record(unidentified=F.isnull("document.doc_id"), document="document")
     classes = materialise(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
@@ -69,11 +80,8 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, page_si
     components = connected_components(links.selectExpr("string(one)", "string(other)"))
     linked = classes.join(components.selectExpr("bigint(node) AS fingerprint", "component"), "fingerprint")
     leaders = with_group_totals(linked, ["component"], "fingerprint", leader=(F.min("first"), F.min))
-    led = classes.join(leaders.select("fingerprint", "leader"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("leader", "first")["document"].alias("leader")
-    )
-    return join_summary(prints.distinct(), led, ["fingerprint"]).selectExpr(
-        "document", "fingerprint", "leader.doc_id AS component_id", "document = leader AS representative"
+    return classes.join(leaders.select("fingerprint", "leader"), "fingerprint", "left").selectExpr(
+        "fingerprint", "first.document AS first", "coalesce(leader, first).document AS leader"
     )
 
 

@@ -4,7 +4,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import hamming_index, queries
 from tallyhouse.llm.hamming_index import spanning_links
-from tallyhouse.llm.simhash import near_duplicate_groups
+from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tallyhouse.operators.frames import literal_table
 from tests.support.compare import input_rows, values_of
 
@@ -81,5 +81,19 @@ def test_odd_rows(documents):
     ]
 
 
+def test_one_row_of_each_group_stays(documents):
+    long = " ".join(f"w{number}" for number in range(2000))
+    texts = [f"{long} {' '.join(map(str, range(added)))}" for added in range(0, 400, 10)]
+    prints = [plain_fingerprint(text) for text in texts]
+    leaders = sorted(set(smallest_reachable(range(len(texts)), near_pairs(prints, 2))))
+    assert 1 < len(leaders) < len(set(prints))
+
+    odd = [(50, "One two"), (50, "One two"), (None, "one\ttwo"), (None, "alone"), (51, None), (52, "")]
+    given = documents([*enumerate(texts), *odd])
+    kept = drop_near_duplicates(given)
+    assert kept.dtypes == given.dtypes
+    assert [doc_id for (doc_id,) in values_of(kept, "doc_id")] == [None, *leaders, 50, 51]
+
+
 def test_empty_table(documents):
     assert near_duplicate_groups(documents([])).collect() == []
