@@ -52,6 +52,7 @@ class Folder:
 
     def __init__(self, uri: str):
         self.uri = uri
+        self._prepared: set[str] = set()
         if uri.startswith("file:"):
             self._system, self._root = fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
         else:
@@ -86,8 +87,10 @@ class Folder:
         The file gets its name only when it is complete, so a lost or repeated task does no harm.
         """
         target, unfinished = self._locate(path), self._locate(f"{_UNFINISHED}/{uuid.uuid4().hex}")
-        for file in (target, unfinished):
-            self._system.create_dir(posixpath.dirname(file))
+        # On an object store, making a folder takes more requests than writing a small file.
+        for parent in {posixpath.dirname(target), posixpath.dirname(unfinished)} - self._prepared:
+            self._system.create_dir(parent)
+            self._prepared.add(parent)
         size, digest = 0, hashlib.sha256()
         with self._system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
             for chunk in chunks:
@@ -110,6 +113,7 @@ class NewFolder(Folder):
         super().__init__(f"{parent_uri}/{self.name}")
 
     def remove(self) -> None:
+        self._prepared.clear()
         with suppress(FileNotFoundError):
             self._system.delete_dir(self._root)
 

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tallyhouse.keys import Period
 from tallyhouse.operators.frames import literal_table, stack
 from tallyhouse.storage import file_sink
 from tallyhouse.storage.file_sink import piece, pieces, write_files
-from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.folders import Folder, NewFolder
 from tallyhouse.storage.store import ConcurrentChange, Draft, SchemaMismatch, Store
 from tests.support import plain
 from tests.support.compare import values_of
@@ -110,6 +111,25 @@ def test_a_task_that_dies_while_writing_is_simply_repeated(spark, tmp_path, monk
     assert values_of(written, "sha256") == sorted((plain.sha256((tmp_path / name).read_bytes()),) for name in "ab")
 
 
+def test_many_files_make_each_folder_once(tmp_path, monkeypatch):
+    made = []
+
+    class Recording(fs.LocalFileSystem):
+        def create_dir(self, path):
+            made.append(path.rpartition("/")[2])
+            super().create_dir(path)
+
+    monkeypatch.setattr(fs, "LocalFileSystem", Recording)
+    folder = NewFolder(f"file://{tmp_path}", "release-")
+    for path in ("a/1", "b/1", "a/2"):
+        folder.write(path, [b"old"])
+    assert sorted(made) == ["_unfinished", "a", "b"]
+
+    folder.remove()
+    folder.write("a/1", [b"new"])
+    assert folder.files("a") == ["a/1"] and folder.read("a/1") == b"new"
+
+
 @pytest.mark.parametrize("path", ["../outside", "/absolute", "a//b"])
 def test_paths_cannot_leave_their_folder(tmp_path, path):
     with pytest.raises(ValueError, match="not a path inside"):
