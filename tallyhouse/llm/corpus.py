@@ -1,7 +1,8 @@
 """The tables of a corpus folder, and the folds that keep documents out of training.
 
-A folder holds `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id, text) and
-`pages` (page_id, url, html), each as `<name>.parquet` and with any further columns.
+A folder holds `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id, text),
+`pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label), each as `<name>.parquet` and with
+any further columns.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,12 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case. `lower` is far cheaper than `translate`, and gives the same on plain ASCII."""
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def document_key() -> Column:
     """Identifies a document even where ids are null or repeated. Structs with null fields still join."""
     return record(doc_id="doc_id", text_key=F.xxhash64(whole_text())).alias("document")

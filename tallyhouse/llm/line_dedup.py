@@ -1,12 +1,10 @@
 """Removing lines that many documents share, such as menus, notices and licence lines."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import or_empty
-from tallyhouse.llm.frames import document_key, join_results, whole_text, with_group_totals
+from tallyhouse.llm.frames import document_key, join_results, lower_ascii, whole_text, with_group_totals
 from tallyhouse.llm.words import WHITE_SPACE
 
 MIN_DOCUMENTS = 10
@@ -26,7 +24,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
         .select("document", F.posexplode(_lines()).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE.decode())))
         .where(F.length("line") >= min_length)
-        .select("document", "position", F.unhex(F.sha2(_lower_ascii(F.col("line")), 256)).alias("line_hash"))
+        .select("document", "position", F.unhex(F.sha2(lower_ascii(F.col("line")), 256)).alias("line_hash"))
     )
     # All lines of a document fall in the same part of a group, so the parts' distinct counts add up.
     counted = with_group_totals(lines, ["line_hash"], "document", documents=(F.count_distinct("document"), F.sum))
@@ -47,9 +45,3 @@ def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
 
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
-
-
-def _lower_ascii(line: Column) -> Column:
-    """`lower` is far cheaper than `translate`, and gives the same on plain ASCII."""
-    plain = F.octet_length(line) == F.length(line)
-    return F.when(plain, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))

@@ -11,10 +11,13 @@ from tallyhouse.llm import (
     bpe,
     decontamination,
     exact_dedup,
+    hard_negatives,
     language_id,
     line_dedup,
     lm_scoring,
+    packing,
     simhash,
+    spelling,
     substring_dedup,
     toxicity,
     warc,
@@ -107,6 +110,24 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     return decoded.select("doc_id", "n_tokens", *digests)
 
 
+def training_triples(spark: SparkSession, data_dir: str, anchor_step: int = 100) -> DataFrame:
+    """Positives and hard negatives among all `embeddings`, for anchors whose id is a multiple of `anchor_step`."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_step == 0)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long, repeated word of the documents, with the commoner spelling that it is a variant of."""
+    return spelling.group_variants(spelling.word_occurrences(_documents(spark, data_dir)))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where every document, or each piece of a long one, lies in the training sequences of 2048 tokens."""
+    pieces = packing.cut_documents(_documents(spark, data_dir), bpe.Vocabulary.load(tokenizer_file))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", checksum))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

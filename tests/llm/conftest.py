@@ -1,7 +1,10 @@
+import os
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bpe import DEFAULT_FILE
 from tallyhouse.llm.corpus import table_path
 from tallyhouse.operators.frames import literal_table
 
@@ -24,6 +27,13 @@ def documents(spark):
     return make
 
 
+@pytest.fixture(scope="session")
+def tokenizer_file() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder of the tokenizer files")
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+
+
 @pytest.fixture
 def stated(data_dir):
     """Runs SQL over the corpus tables."""
