@@ -12,7 +12,7 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def arrow_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def arrow_batch(rows: Sequence[tuple] | Sequence[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import queries
 from tallyhouse.audits.quality_gate import run_period_gates, run_quality_gate
+from tallyhouse.audits.release_diff import compare_with_published, count_changes
 from tallyhouse.audits.release_privacy import audit_release_folder
 from tallyhouse.audits.table_privacy import audit_store
 from tallyhouse.config import DEFAULT_CONFIG, ROUNDS, ElectionConfig
@@ -18,6 +19,7 @@ from tallyhouse.runtime import session_builder
 from tallyhouse.sources.raw_files import DownloadFolder
 from tallyhouse.sources.readiness import check_readiness
 from tallyhouse.sources.tables import ParquetFolder, Tables
+from tallyhouse.storage.folders import folder_uri
 from tallyhouse.storage.store import Store
 from tallyhouse.streaming.archive_totals import start_archive_totals
 from tallyhouse.streaming.batches import Inbox
@@ -63,6 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", help="apply the quality gate and the privacy audits to a store")
     audit.set_defaults(command=_audit)
 
+    diff = commands.add_parser("diff", help="show what a proposed release would change against the published one")
+    diff.add_argument("--proposed", required=True, help="folder of the proposed release")
+    diff.add_argument("--save", help="a new folder for all changes, as Parquet")
+    diff.set_defaults(command=_diff)
+
     query = commands.add_parser("query", help="show or save a ready-made query")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
     tables = query.add_mutually_exclusive_group(required=True)
@@ -78,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
         inputs = command.add_mutually_exclusive_group(required=True)
         inputs.add_argument("--data", help="folder with the tables source_files and name_overrides")
         inputs.add_argument("--downloads", help="folder with the downloaded files themselves")
-    for command in (run, sync, gate, audit):
+    for command in (run, sync, gate, audit, diff):
         command.add_argument("--store", required=True)
     for command in (run, ready, sync, gate, audit, query):
         command.add_argument("--config", type=ElectionConfig.from_file, default=DEFAULT_CONFIG, help="calendar as JSON")
@@ -144,6 +151,15 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
     return quality.passed and tables.passed and release.passed
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> bool:
+    changes = compare_with_published(Store(spark, options.store), folder_uri(spark, options.proposed))
+    if options.save:
+        changes.write.parquet(options.save)
+    _show(count_changes(changes, changes))
+    _show(changes.drop("release_id", "previous_id").orderBy("path", "location"))
+    return True
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     tables = ParquetFolder(spark, options.data) if options.data else Store(spark, options.store)
     result = queries.by_name()[options.name](spark, Warehouse(tables, options.config))

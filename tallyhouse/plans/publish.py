@@ -6,7 +6,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.audits.release_privacy import audit_release_folder
 from tallyhouse.audits.table_privacy import PrivacyReport
@@ -26,7 +25,7 @@ from tallyhouse.keys import PERIOD
 from tallyhouse.operators.frames import stack, stack_as
 from tallyhouse.operators.releases import removed_periods
 from tallyhouse.runtime import materialise, run_concurrently
-from tallyhouse.sources.manifests import MANIFEST_PATH
+from tallyhouse.sources.manifests import manifest_file
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.store import Draft
@@ -102,18 +101,13 @@ def write_release(
             lambda: _periods_lost(earlier, warehouse) if earlier else [],
         ],
     )
-    manifest_file = write_files(stack([about_data, manifest.describe_files(stack(written))]), folder)
-    files = stack_as("kind", dict(zip(BUILDERS, written, strict=True)) | {"manifest": manifest_file})
+    listing = write_files(stack([about_data, manifest.describe_files(stack(written))]), folder)
+    files = stack_as("kind", dict(zip(BUILDERS, written, strict=True)) | {"manifest": listing})
     files = files.select("path", "kind", "size_bytes", "sha256")
     failed = [check.rule for check in checks if not check.passes(folder, files)]
     return Release(files, audit_release_folder(spark, folder.uri, files), removed, failed)
 
 
 def _periods_lost(earlier: Folder, warehouse: Warehouse) -> list[str]:
-    earlier_manifest = (
-        warehouse.spark.read.format("binaryFile")
-        .load(f"{earlier.uri}/{MANIFEST_PATH}")
-        .select(F.col("path").alias("release_id"), F.lit(MANIFEST_PATH).alias("path"), "content")
-    )
     new_periods = warehouse.results_state(labels=()).select(*PERIOD).distinct()
-    return removed_periods(earlier_manifest, new_periods).first()["removed"]
+    return removed_periods(manifest_file(warehouse.spark, earlier), new_periods).first()["removed"]

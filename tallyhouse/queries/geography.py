@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import crosswalk, geometry, regions
-from tallyhouse.sources.meshes import mesh_arcs
+from tallyhouse.sources.meshes import mesh_arcs, mesh_geometries
 from tallyhouse.warehouse import Data, Warehouse
 
 
@@ -65,4 +65,5 @@ def winner_regions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _attributes_and_arcs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return geometry.mesh_attributes(warehouse.mesh_geometries(), warehouse["gazetteer"]), mesh_arcs(warehouse.meshes())
+    meshes = warehouse.meshes()
+    return geometry.mesh_attributes(mesh_geometries(meshes), warehouse["gazetteer"]), mesh_arcs(meshes)

@@ -1,6 +1,6 @@
 """The download table: each file's `url`, source (`fonte`), year (`ano`), register entry and `content`.
 
-A table may also have the column `uri`. Archives are then opened where they lie, need no `content`, and
+A table may also have the column `uri`. Files are then opened where they lie, need no `content`, and
 can be of any size. A file with neither is absent.
 """
 
@@ -39,13 +39,13 @@ def download_status(downloads: DataFrame) -> DataFrame:
                      WHEN sha256 IS NULL THEN 'new'
                      WHEN tamanho = size_bytes AND sha256 = actual_sha256 THEN 'intact'
                      ELSE 'changed' END AS status"""
-    return _measured(downloads).selectExpr("url", "fonte", "ano", "size_bytes", "actual_sha256", status)
+    return measured(downloads).selectExpr("url", "fonte", "ano", "size_bytes", "actual_sha256", status)
 
 
 def fingerprints(downloads: DataFrame) -> DataFrame:
     """The source, year, true SHA-256 and size of every file that is present."""
     present = downloads.where(F.isnotnull("uri" if "uri" in downloads.columns else "content"))
-    return _measured(present).selectExpr("url", "fonte", "ano", "actual_sha256 AS sha256", "size_bytes")
+    return measured(present).selectExpr("url", "fonte", "ano", "actual_sha256 AS sha256", "size_bytes")
 
 
 def lineage(files: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -59,11 +59,12 @@ def lineage(files: DataFrame, periods: Sequence[Period]) -> DataFrame:
     )
 
 
-def _measured(downloads: DataFrame) -> DataFrame:
-    if "uri" not in downloads.columns:
-        return downloads.selectExpr("*", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS actual_sha256")
+def measured(files: DataFrame) -> DataFrame:
+    """Add each file's true `size_bytes` and `actual_sha256`."""
+    if "uri" not in files.columns:
+        return files.selectExpr("*", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS actual_sha256")
     measure = F.arrow_udf(_measure_files, "size_bytes bigint, actual_sha256 string")
-    return downloads.withColumn("measured", measure("uri")).select("*", "measured.*")
+    return files.withColumn("measured", measure("uri")).select("*", "measured.*")
 
 
 def _measure_files(uris: pa.Array) -> pa.Array:

@@ -1,19 +1,18 @@
 """The statistics office's list of municipalities, downloaded as JSON arrays."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import from_json_file
 from tallyhouse.sources.downloads import GAZETTEER_SOURCE, of_sources
+from tallyhouse.sources.json_parts import Part, split_json
 
 # The code comes as a number or as a string of digits, so it is read as text.
-_ENTRY = "`municipio-id` string, `municipio-nome` string, `UF-sigla` string"
+_ENTRY = Part("$[*]", "struct<`municipio-id`: string, `municipio-nome`: string, `UF-sigla`: string>")
 
 
 def read_gazetteer(downloads: DataFrame) -> DataFrame:
     """One row per entry of every readable file, with its text exactly as given."""
-    entries = _files(downloads).select(F.explode("entries").alias("entry"))
-    return entries.select(F.from_json("entry", _ENTRY).alias("entry")).selectExpr(
+    entries = _split(downloads).where("part = 'entry'").hint("rebalance")
+    return entries.selectExpr(
         "try_cast(entry.`municipio-id` AS bigint) AS cd_ibge",
         "entry.`municipio-nome` AS nm_municipio",
         "entry.`UF-sigla` AS sg_uf",
@@ -22,11 +21,9 @@ def read_gazetteer(downloads: DataFrame) -> DataFrame:
 
 def gazetteer_faults(downloads: DataFrame) -> DataFrame:
     """The files that give no rows: `absent`, or `unreadable` because they are no JSON array."""
-    unread = _files(downloads).where("entries IS NULL")
-    return unread.selectExpr("url", "if(absent, 'absent', 'unreadable') AS fault")
+    unread = _split(downloads).where("root != 'array'")
+    return unread.selectExpr("url", "if(root = 'absent', root, 'unreadable') AS fault")
 
 
-def _files(downloads: DataFrame) -> DataFrame:
-    return of_sources(downloads, GAZETTEER_SOURCE).select(
-        "url", F.isnull("content").alias("absent"), from_json_file("content", "array<string>").alias("entries")
-    )
+def _split(downloads: DataFrame) -> DataFrame:
+    return split_json(of_sources(downloads, GAZETTEER_SOURCE), ["url"], entry=_ENTRY)

@@ -1,61 +1,75 @@
-"""Municipal boundary meshes (TopoJSON) as tables of files, geometries and arcs."""
+"""Municipal boundary meshes (TopoJSON) as tables of geometries and arcs.
+
+One task streams through a file and only cuts it up. Its arcs and geometries are then spread over the
+cluster as JSON text, and their numbers are parsed there.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import from_json_file
+from tallyhouse.operators.joins import join_summary
+from tallyhouse.runtime import materialise
 from tallyhouse.sources.downloads import MESH_SOURCE, of_sources
+from tallyhouse.sources.json_parts import Part, split_json
 
-# Arcs and transform stay JSON text: they are republished unchanged, and their depth varies by type.
 _GEOMETRY = "struct<type: string, arcs: string, properties: struct<codarea: string>>"
-_TOPOLOGY = f"type string, arcs string, transform string, objects map<string, struct<geometries: array<{_GEOMETRY}>>>"
+_STRUCTURE = {
+    "kind": Part("$.type"),
+    "object": Part("$.objects.*"),
+    "shape": Part("$.objects.*.geometries[*]", _GEOMETRY),
+}
+# These are republished unchanged.
+_POSITIONS = {"transform": Part("$.transform", "binary"), "arc": Part("$.arcs[*]", "binary")}
+
+_FAULT = """CASE WHEN any(root = 'absent') THEN 'absent'
+                 WHEN any(root = 'unreadable') THEN 'unreadable'
+                 WHEN count_if(kind = 'Topology') = 0 THEN 'not_a_topology'
+                 WHEN count_if(part = 'object') != 1 THEN 'not_one_object'
+                 WHEN count_if(part = 'shape') = 0 THEN 'no_geometry'
+                 WHEN count_if(part = 'shape') > count(shape.properties.codarea) THEN 'missing_code' END AS fault"""
 
-_FAULT = """CASE WHEN absent THEN 'absent'
-                 WHEN mesh IS NULL THEN 'unreadable'
-                 WHEN NOT mesh.type <=> 'Topology' THEN 'not_a_topology'
-                 WHEN NOT size(mesh.objects) <=> 1 THEN 'not_one_object'
-                 WHEN geometries IS NULL OR size(geometries) = 0 THEN 'no_geometry'
-                 WHEN exists(geometries, g -> g.properties.codarea IS NULL) THEN 'missing_code' END"""
 
+def read_meshes(downloads: DataFrame, with_arcs: bool = True) -> DataFrame:
+    """The parts of every valid mesh: a topology with exactly one object, whose geometries all have a code.
 
-def read_meshes(downloads: DataFrame) -> DataFrame:
-    """One row per valid mesh: a topology with exactly one object, whose geometries all have a code."""
-    valid = _files(downloads).where("fault IS NULL")
-    return valid.select("url", "mesh.arcs", "mesh.transform", "geometries")
+    A `part` is a `shape` with its `geometry_type` and `cd_ibge`, an `arc`, or the `transform`. `index` is its
+    place in its list, and `json` has the shape's arc indexes or the other part itself.
+    """
+    split = _split(downloads, _POSITIONS if with_arcs else {})
+    parts = materialise(split.hint("rebalance", "url", "index"))
+    text = "coalesce(shape.arcs, string(arc), nullif(string(transform), 'null'))" if with_arcs else "shape.arcs"
+    valid = join_summary(parts, _verdicts(parts).where("fault IS NULL"), ["url"], "left_semi")
+    return valid.where(F.col("part").isin("shape", *_POSITIONS)).selectExpr(
+        *("url", "part", "index", f"{text} AS json"),
+        *("shape.type AS geometry_type", "try_cast(shape.properties.codarea AS bigint) AS cd_ibge"),
+    )
 
 
 def mesh_faults(downloads: DataFrame) -> DataFrame:
     """The mesh files that are not valid, each with the first reason."""
-    return _files(downloads).where("fault IS NOT NULL").select("url", "fault")
+    return _verdicts(_split(downloads, {})).where("fault IS NOT NULL")
 
 
 def mesh_geometries(meshes: DataFrame) -> DataFrame:
     """One row per geometry, with its gazetteer code and its arc indexes as polygons of rings."""
-    polygons = """CASE shape.type WHEN 'Polygon' THEN array(from_json(shape.arcs, 'array<array<int>>'))
-                                  WHEN 'MultiPolygon' THEN from_json(shape.arcs, 'array<array<array<int>>>') END"""
-    return meshes.select("url", F.posexplode("geometries").alias("geometry", "shape")).selectExpr(
-        "url",
-        "geometry",
-        "try_cast(shape.properties.codarea AS bigint) AS cd_ibge",
-        "shape.type AS geometry_type",
-        f"{polygons} AS polygons",
-    )
+    polygons = """CASE geometry_type WHEN 'Polygon' THEN array(from_json(json, 'array<array<int>>'))
+                                     WHEN 'MultiPolygon' THEN from_json(json, 'array<array<array<int>>>') END"""
+    shapes = meshes.where("part = 'shape'")
+    return shapes.selectExpr("url", "index AS geometry", "cd_ibge", "geometry_type", f"{polygons} AS polygons")
 
 
 def mesh_arcs(meshes: DataFrame) -> DataFrame:
     """One row per arc, with its stored `positions` and its file's `transform` (null if it has none)."""
-    parsed = meshes.select(
-        "url",
-        F.from_json("transform", "scale array<double>, translate array<double>").alias("transform"),
-        "arcs",
+    transforms = meshes.where("part = 'transform'").select(
+        "url", F.from_json("json", "scale array<double>, translate array<double>").alias("transform")
     )
-    each_arc = F.posexplode(F.from_json("arcs", "array<array<array<double>>>"))
-    return parsed.select("url", "transform", each_arc.alias("arc", "positions"))
+    arcs = join_summary(meshes.where("part = 'arc'"), transforms, ["url"], "left")
+    return arcs.selectExpr("url", "transform", "index AS arc", "from_json(json, 'array<array<double>>') AS positions")
 
 
-def _files(downloads: DataFrame) -> DataFrame:
-    files = of_sources(downloads, MESH_SOURCE).select(
-        "url", F.isnull("content").alias("absent"), from_json_file("content", _TOPOLOGY).alias("mesh")
-    )
-    with_geometries = files.withColumn("geometries", F.expr("get(map_values(mesh.objects), 0).geometries"))
-    return with_geometries.withColumn("fault", F.expr(_FAULT))
+def _split(downloads: DataFrame, more: dict[str, Part]) -> DataFrame:
+    return split_json(of_sources(downloads, MESH_SOURCE), ["url"], **_STRUCTURE, **more)
+
+
+def _verdicts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("url").agg(F.expr(_FAULT))

@@ -4,51 +4,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.json_text import from_json_file
 from tallyhouse.functions.votes import office_layer
 from tallyhouse.keys import OFFICE, PERIOD
-from tallyhouse.operators.frames import stack_as
+from tallyhouse.operators.frames import stack, stack_as
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.sources.manifests import SCHEMA_VERSION, listed_periods, read_manifests
+from tallyhouse.sources.json_parts import Part, split_json
+from tallyhouse.sources.manifests import listed_files, listed_periods, of_current_version, read_manifests
 
 # Captures year, round, the state of a state document, and the state and layer of a municipal one.
 _RESULT_PATH = r"\A([0-9]+)/([0-9]+)/(?:brasil|uf/([^/]+)|municipios/([^/]+)/([^/]+))\.json\z"
 # Leaves are read as text, so that one value of an unexpected type doesn't cost its whole list.
 _CANDIDATES = "array<struct<numero: string, nome: string, partido: string, votos: string, pct: string>>"
-_DOCUMENT = (
-    f"presidente struct<candidatos: {_CANDIDATES}>, cargos array<struct<codigo: string, candidatos: {_CANDIDATES}>>, "
-    "municipios map<string, struct<total: struct<votos: array<array<string>>>>>, "
-    "votaveis map<string, struct<nome: string, partido: string>>"
-)
+_PARTS = {
+    "nation": Part("$.presidente.candidatos", _CANDIDATES),
+    "race": Part("$.cargos[*]", f"struct<codigo: string, candidatos: {_CANDIDATES}>"),
+    "area": Part("$.municipios.*", "struct<total: struct<votos: array<array<string>>>>"),
+    "labels": Part("$.votaveis.*", "struct<nome: string, partido: string>"),
+}
+_FILE = ["release_id", "path"]
 _FAULT = """CASE WHEN actual IS NULL THEN 'missing'
                  WHEN listed IS NULL OR period_listed IS NULL THEN 'unlisted'
                  WHEN actual != listed THEN 'altered'
-                 WHEN document IS NULL THEN 'unparsable' END AS fault"""
+                 WHEN root = 'unreadable' THEN 'unparsable' END AS fault"""
 
 
 def result_documents(release_files: DataFrame) -> DataFrame:
     """The national, state and municipal documents that releases of the current version hold or list.
 
-    Each is parsed, or has a `fault`: it is `missing`, `unlisted` (itself or its period), `altered` or `unparsable`.
+    A sound one gives a row for each ranking, office, municipality and label in it. Any other gives one row
+    with its `fault`: it is `missing`, `unlisted` (itself or its period), `altered` or `unparsable`.
     """
-    manifests = read_manifests(release_files).where(F.col("schema_versao") == SCHEMA_VERSION)
-    is_result = F.col("path").rlike(_RESULT_PATH)
-    listed = manifests.select("release_id", F.explode("arquivos").alias("path", "listed")).where(is_result).distinct()
-    present = release_files.where(is_result).select(
-        "release_id", "path", *named(actual=F.sha2("content", 256), document=from_json_file("content", _DOCUMENT))
-    )
+    manifests, is_result = read_manifests(release_files), F.col("path").rlike(_RESULT_PATH)
+    listed = listed_files(manifests).where(is_result).withColumnRenamed("sha256", "listed").distinct()
+    present = release_files.where(is_result).withColumn("actual", F.sha2("content", 256))
+    parts = join_summary(split_json(present, [*_FILE, "actual"], **_PARTS), listed, _FILE, "left")
     year, number, state, detailed_state, layer = (
         F.nullif(F.regexp_extract("path", _RESULT_PATH, group), F.lit("")) for group in range(1, 6)
     )
-    files = present.join(listed, ["release_id", "path"], "full").select(
+    files = stack([parts, listed.join(present, _FILE, "left_anti")]).select(
         "*",
         *named(ano=year.try_cast("int"), turno=number.try_cast("int")),
         *named(sg_uf=F.coalesce(state, detailed_state), layer=layer),
     )
-    current = join_summary(files, manifests.select("release_id"), ["release_id"], "left_semi")
     periods = listed_periods(manifests).withColumn("period_listed", F.lit(True))
-    return join_summary(current, periods, ["release_id", *PERIOD], "left").selectExpr(
-        "release_id", "path", *PERIOD, "layer", "sg_uf", "document", _FAULT
+    return (
+        join_summary(of_current_version(files, manifests), periods, ["release_id", *PERIOD], "left")
+        .selectExpr(*_FILE, *PERIOD, "layer", "sg_uf", "part", "key", *_PARTS, _FAULT)
+        .where("fault IS NULL OR part IS NULL")
     )
 
 
@@ -63,21 +65,21 @@ def flat_results(documents: DataFrame) -> DataFrame:
     nation = sound.where("sg_uf IS NULL").withColumn("layer", F.lit("presidente"))
     states = (
         sound.where("sg_uf IS NOT NULL AND layer IS NULL")
-        .select(*where, F.inline("document.cargos"))
+        .select(*where, "race.*")
         .withColumn(OFFICE, F.col("codigo").try_cast("int"))
         .withColumn("layer", office_layer())
     )
     detailed = sound.where("layer IS NOT NULL")
-    names = detailed.select("release_id", "path", F.explode("document.votaveis").alias("chave", "labels"))
-    key = ["release_id", "path", "chave"]
+    names = detailed.where("part = 'labels'").withColumnRenamed("key", "chave")
+    key = [*_FILE, "chave"]
     municipalities = (
-        detailed.select(*where, "path", F.explode("document.municipios").alias("cd_ibge", "area"))
+        detailed.withColumnRenamed("key", "cd_ibge")
         .select(*where, "path", "cd_ibge", F.posexplode("area.total.votos").alias("item", "entry"))
         .withColumns({name: F.get("entry", index) for index, name in enumerate(("chave", "votos", "pct"))})
         .join(names.dropDuplicates(key).select(*key, "labels.*"), key, "left")
     )
     levels = {
-        "nation": candidates(nation, "document.presidente.candidatos"),
+        "nation": candidates(nation, "nation"),
         "state": candidates(states, "candidatos"),
         "municipality": municipalities,
     }

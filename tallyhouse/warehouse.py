@@ -218,12 +218,12 @@ class Warehouse:
         return crosswalk.municipality_crosswalk(self["zone_totals"], self["gazetteer"], self["name_overrides"])
 
     @derived
-    def meshes(self) -> DataFrame:
-        return meshes.read_meshes(self["source_files"])
+    def meshes(self, *, with_arcs: bool = True) -> DataFrame:
+        return meshes.read_meshes(self["source_files"], with_arcs)
 
     @derived
     def mesh_geometries(self) -> DataFrame:
-        return meshes.mesh_geometries(self.meshes())
+        return meshes.mesh_geometries(self.meshes(with_arcs=False))
 
     @derived
     def photo_allowlist(self) -> DataFrame:

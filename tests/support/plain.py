@@ -8,7 +8,9 @@ import re
 import zipfile
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 from fnmatch import fnmatchcase
+from itertools import pairwise, zip_longest
 
 from tallyhouse.sources.layouts import STAGED, Field, Layout
 
@@ -269,3 +271,33 @@ def release_results(files: list[dict]) -> list[dict]:
                     where = file["release_id"], level, *period, *area
                     rows += [(*where, item, *entry) for item, entry in enumerate(entries)]
     return [dict(zip(columns, row, strict=True)) for row in rows]
+
+
+def release_changes(files: list[dict]) -> list[dict]:
+    absent, private = object(), {finding[:3] for finding in release_findings(files)}
+    columns = "release_id previous_id path location change old_number new_number old_text new_text".split()
+
+    def differences(location: str, old: object, new: object) -> Iterator[tuple]:
+        if isinstance(old, dict) and isinstance(new, dict):
+            for key in old | new:
+                yield from differences(f"{location}.{key}", old.get(key, absent), new.get(key, absent))
+        elif isinstance(old, list) and isinstance(new, list):
+            for index, items in enumerate(zip_longest(old, new, fillvalue=absent)):
+                yield from differences(f"{location}[{index}]", *items)
+        elif (type(old), old) != (type(new), new):
+            yield location, "added" if old is absent else "removed" if new is absent else "changed", old, new
+
+    contents, rows = {(file["release_id"], file["path"]): file["content"] for file in files}, []
+    for ids in pairwise([None, *sorted({file["release_id"] for file in files})]):
+        for path in {path for release_id, path in contents if release_id in ids}:
+            sides = [contents.get((release_id, path), absent) for release_id in ids]
+            found = list(differences("", *sides))
+            if path.endswith(".json") and absent not in sides:
+                with suppress(ValueError):
+                    found += differences("$", *(json.loads(side.decode(), parse_int=float) for side in sides))
+            for location, change, *values in found:
+                shown = [None if (i, path, location) in private else v for i, v in zip(ids, values, strict=True)]
+                numbers = [value if type(value) is float else None for value in shown]
+                texts = [json.dumps(v) if type(v) is bool else v if type(v) is str else None for v in shown]
+                rows.append((*reversed(ids), path, location, change, *numbers, *texts))
+    return [dict(zip(columns, row, strict=True)) for row in rows]

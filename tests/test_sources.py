@@ -258,7 +258,7 @@ def test_a_download_folder_reads_like_the_download_table(spark, tmp_path):
         ("votacao_secao", 2018, "new"),
     ]
     assert values_of(status.where("status = 'missing' AND fonte = 'votacao_secao'"), "ano") == [(2022,), (2026,)]
-    assert values_of(folder.table("source_files").select("fonte", "content").dropna()) == [("malha", b"{}")]
+    assert values_of(meshes.mesh_faults(folder.table("source_files"))) == [("malha/malha_2022.json", "not_a_topology")]
     assert folder.table("name_overrides").isEmpty()
 
 
