@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import bounds_of, ranges, run_sums
 from tallyhouse.llm.frames import per_text, struct_array, with_results
 from tallyhouse.llm.memory import release_freed_memory
-from tallyhouse.llm.training import descend, draw_sample, embedding_sums, text_references
+from tallyhouse.llm.training import EXCERPT_BYTES, descend, draw_sample, embedding_sums, text_references
 from tallyhouse.llm.words import WHITE_SPACE_AND_PUNCTUATION, split_words, subwords
 
 UNDETERMINED = "und"
@@ -65,16 +65,20 @@ def train_identifier(
     documents: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
+    excerpt_bytes: int = EXCERPT_BYTES,
     rejection_rate: float = REJECTION_RATE,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Learn from `text` and non-null `lang` of a sample, bounded by `sample_rows` and `sample_bytes`.
 
+    Every language gets its share of the sample, however long its texts are. One over `excerpt_bytes` may
+    be represented by excerpts from all of it, as `draw_sample` describes.
+
     A tenth of the sample is kept out of gradient descent. On excerpts of it, the softmax's temperature
     is fitted so that scores are probabilities, and `min_score` is set to reject `rejection_rate` of them.
     """
     labelled = documents.select(F.col("lang").alias("label"), *text_references())
-    identifier = fit(draw_sample(labelled, documents, sample_rows, sample_bytes), rejection_rate, seed)
+    identifier = fit(draw_sample(labelled, documents, sample_rows, sample_bytes, excerpt_bytes), rejection_rate, seed)
     release_freed_memory()
     return identifier
 
@@ -83,7 +87,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     """Add the likeliest language `lang_pred`, its probability `score`, and whether that is `rejected` as too low.
 
     Only `text` is used. A text without any letter, a null included, is `und` with score 0 and rejected;
-    so is every text if no language was learned.
+    so is every text if no language was learned. Of equally likely languages, the first by name is given.
     """
     predict = per_text(partial(_predict, identifier=identifier), "lang_pred string, score double, rejected boolean")
     return with_results(documents, predict("text"))

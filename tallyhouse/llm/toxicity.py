@@ -5,6 +5,7 @@ so unseen spellings still carry meaning. A text is as toxic as its worst window,
 when learning, so that one toxic passage counts however much clean text surrounds it.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from tallyhouse.llm import recurrent
 from tallyhouse.llm.arrays import bounds_of, owners, ranges, run_sums
 from tallyhouse.llm.frames import per_text
 from tallyhouse.llm.memory import release_freed_memory
-from tallyhouse.llm.training import descend, draw_sample, embedding_sums, text_references
+from tallyhouse.llm.training import EXCERPT_BYTES, descend, draw_sample, embedding_sums, text_references
 from tallyhouse.llm.words import WHITE_SPACE_AND_PUNCTUATION, split_words, subwords
 
 SAMPLE_ROWS = 10_000
@@ -93,16 +94,21 @@ def train_toxicity_model(
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
+    excerpt_bytes: int = EXCERPT_BYTES,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn `labels` (`doc_id`, `toxic` 0 or 1) from a sample of texts, bounded by `sample_rows` and `sample_bytes`.
 
+    Both labels get their share of the sample, however long their texts are. A clean text over `excerpt_bytes`
+    may be represented by excerpts from all of it, as `draw_sample` describes. A toxic one is taken whole,
+    since a single window may be the reason for its label.
+
     Rows with a null id, text or label teach nothing. Unless both labels occur, the model gives all
     texts with words one score: high if there were only toxic examples, else low.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     labelled = documents.select("doc_id", *text_references()).join(marked, "doc_id")
-    model = fit(draw_sample(labelled, documents, sample_rows, sample_bytes), seed)
+    model = fit(draw_sample(labelled, documents, sample_rows, sample_bytes, excerpt_bytes, F.col("label")), seed)
     release_freed_memory()
     return model
 
@@ -127,12 +133,12 @@ def fit(sample: pa.Table, seed: int) -> ToxicityModel:
     lookups, optimiser = _lookups(model, texts), recurrent.Adam(model.network)
     for pace in np.linspace(1, 0, _STEPS, endpoint=False):
         batch = np.concatenate([chance.choice(members, _BATCH // 2) for members in classes])
-        starts, lengths, bounds = texts.windows(batch)
-        words, present = texts.padded(starts, lengths)
-        logits = recurrent.logits(model.network, _inputs(lookups, words), present)
-        worst = np.lexsort([logits, owners(bounds)])[bounds[1:] - 1]
+        distinct, places = np.unique(batch, return_inverse=True)
+        starts, lengths, bounds = texts.windows(distinct)
+        logits = _window_logits(model.network, texts, starts, lengths, partial(_inputs, lookups))
+        worst = np.lexsort([logits, owners(bounds)])[bounds[1:] - 1][places]
 
-        words, present = words[:, worst], present[:, worst]
+        words, present = texts.padded(starts[worst], lengths[worst])
         belief = recurrent.sigmoid(logits[worst])
         targets = toxic[batch] * belief / (_UNEXPLAINED + (1 - _UNEXPLAINED) * belief)
         of_network, of_inputs = recurrent.gradients(model.network, _inputs(lookups, words), present, targets)
@@ -175,15 +181,26 @@ def _inputs(lookups: list[_Lookup], words: np.ndarray) -> np.ndarray:
     return vectors.take(places.reshape(words.shape), axis=1).swapaxes(0, 1)
 
 
+def _window_logits(
+    network: recurrent.Network,
+    texts: _Texts,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    embed: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    logits = np.empty(len(starts), np.float32)
+    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
+        words, present = texts.padded(starts[some], lengths[some])
+        logits[some] = recurrent.logits(network, embed(words), present)
+    return logits
+
+
 def _score(block: pa.Array, model: ToxicityModel) -> pa.Array:
     texts, scores = _Texts(block), np.zeros(len(block))
     vectors = np.concatenate([embedding_sums(used.vectors, used.rows, used.bounds) for used in _lookups(model, texts)])
     with_words = np.flatnonzero(np.diff(texts.bounds))
     starts, lengths, bounds = texts.windows(with_words)
-    logits = np.empty(len(starts))
-    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-        some = slice(first, first + _WINDOWS_AT_ONCE)
-        words, present = texts.padded(starts[some], lengths[some])
-        logits[some] = recurrent.logits(model.network, vectors.take(words, axis=1).swapaxes(0, 1), present)
-    scores[with_words] = recurrent.sigmoid(np.maximum.reduceat(logits, bounds[:-1]))
+    logits = _window_logits(model.network, texts, starts, lengths, lambda words: vectors.take(words, 1).swapaxes(0, 1))
+    scores[with_words] = recurrent.sigmoid(np.maximum.reduceat(logits, bounds[:-1], dtype=np.float64))
     return pa.array(scores)

@@ -10,8 +10,10 @@ from tallyhouse.llm.arrays import run_sums
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.runtime import materialise
 
-# No text may take more than this share of a sample's bytes.
-LARGEST_SHARE = 0.01
+EXCERPT_BYTES = 1 << 16
+
+_EXCERPTS = 16
+_ORDER = [(name, "ascending") for name in ("turn", "text_key", "label")]
 
 
 def text_references() -> list[Column]:
@@ -19,25 +21,54 @@ def text_references() -> list[Column]:
     return named(text_key=F.xxhash64("text"), text_bytes=F.octet_length("text"))
 
 
-def draw_sample(labelled: DataFrame, documents: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Collect `text` and `label` of at most `max_rows` distinct texts, of at most `max_bytes` in all.
+def draw_sample(
+    labelled: DataFrame,
+    documents: DataFrame,
+    max_rows: int,
+    max_bytes: int,
+    excerpt_bytes: int = EXCERPT_BYTES,
+    needed_whole: Column | bool = False,
+) -> pa.Table:
+    """Collect `text` and `label` of at most `max_rows` distinct texts, and of `max_bytes` beyond each label's first.
+
+    `labelled` has `label` and the `text_references` of some of `documents`. Labels get equal shares of the
+    rows and bytes as far as their texts last, and no text is left out for its length. One that is longer
+    than both `excerpt_bytes` and an even share of `max_bytes` gives excerpts of that size in all, spread
+    evenly from its start to its end. One that is `needed_whole` is instead drawn less often the longer it is.
 
-    `labelled` has `label` and the `text_references` of some of `documents`. Labels get equal shares
-    as far as their texts last. Null labels and empty texts are left out, and the choice and its order
-    depend only on the texts and labels.
+    Null labels and empty texts are left out. The choice and its order depend only on the texts and labels.
     """
-    usable = F.isnotnull("label") & F.col("text_bytes").between(1, LARGEST_SHARE * max_bytes)
+    usable = F.isnotnull("label") & (F.col("text_bytes") > 0)
     candidates = materialise(labelled.where(usable).select("text_key", "text_bytes", "label").distinct())
     sized = join_summary(candidates, candidates.groupBy("label").count(), ["label"])
     # A text's hash times its label's size estimates its rank within the label.
-    ranked = sized.withColumn("turn", F.pmod("text_key", F.lit(1 << 32)) * F.col("count").cast("double"))
-    order = [(name, "ascending") for name in ("turn", "text_key", "label")]
-    chosen = ranked.orderBy(*dict(order)).limit(max_rows).toArrow().sort_by(order)
-    chosen = chosen[: np.searchsorted(np.cumsum(chosen["text_bytes"].to_numpy(), dtype=np.int64), max_bytes, "right")]
+    turn = f"pmod(text_key, {1 << 32}) * double(count) * if(whole, greatest(text_bytes / {excerpt_bytes}, 1), 1)"
+    ranked = sized.withColumn("whole", F.lit(needed_whole)).withColumn("turn", F.expr(turn))
+    chosen = _within_budget(ranked.orderBy(*dict(_ORDER)).limit(max_rows).toArrow(), max_bytes, excerpt_bytes)
 
     wanted = F.broadcast(documents.sparkSession.createDataFrame(chosen))
     texts = documents.select("text", *text_references()).join(wanted, ["text_key", "text_bytes"])
-    return texts.dropDuplicates(["text_key", "label"]).toArrow().sort_by(order).select(["text", "label"])
+    taken = texts.withColumn("text", F.when(F.expr("taken_bytes < text_bytes"), _excerpts()).otherwise(F.col("text")))
+    return taken.dropDuplicates(["text_key", "label"]).toArrow().sort_by(_ORDER).select(["text", "label"])
+
+
+def _within_budget(drawn: pa.Table, max_bytes: int, excerpt_bytes: int) -> pa.Table:
+    """Add `taken_bytes`, and admit next the text that leaves its label with the fewest, until they are spent."""
+    drawn = drawn.sort_by(_ORDER)
+    rows = drawn.to_pandas()
+    allowance = max(excerpt_bytes, max_bytes // max(len(rows), 1))
+    taken = rows["text_bytes"].where(rows["whole"] | (rows["text_bytes"] <= allowance), allowance).astype(np.int64)
+    in_label = taken.groupby(rows["label"]).cumsum().to_numpy()
+    queue = np.argsort(in_label, kind="stable")
+    admitted = in_label == taken.to_numpy()
+    admitted[queue[np.cumsum(taken.to_numpy()[queue]) <= max_bytes]] = True
+    return drawn.append_column("taken_bytes", pa.array(taken)).filter(admitted)
+
+
+def _excerpts() -> Column:
+    size = f"taken_bytes DIV {_EXCERPTS}"
+    excerpt = f"substr(binary(text), int(1 + n * (text_bytes - {size}) DIV {_EXCERPTS - 1}), int({size}))"
+    return F.expr(f"make_valid_utf8(array_join(transform(sequence(0, {_EXCERPTS - 1}), n -> string({excerpt})), ' '))")
 
 
 def embedding_sums(table: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -61,3 +61,27 @@ def test_the_sample_is_bounded_and_gives_a_rare_label_its_share(documents):
     assert len(by_rows["text"].unique()) == len(by_rows) == 50 and by_rows["label"].to_pylist().count(True) == 5
     by_bytes = draw_sample(labelled.repartition(7), texts, max_rows=500, max_bytes=1000)
     assert len(by_bytes) == 100 and by_bytes[:50].equals(by_rows)
+
+
+def test_a_language_with_only_very_long_texts_is_learned(corpus, documents):
+    english = [row.text for row in corpus.where("lang = 'en'").take(200)]
+    german = " ".join(row.text for row in corpus.where("lang = 'de'").collect()) * 3
+    texts = documents([*english, *(german[500 * number :][:300_000] for number in range(30))])
+    labelled = texts.withColumn("lang", F.expr("if(doc_id < 200, 'en', 'de')"))
+    found = identify_languages(labelled.where("lang = 'de'"), train_identifier(labelled))
+    assert values_of(found, "lang_pred") == [("de",)] * 30
+
+
+def test_a_text_beyond_the_budget_gives_excerpts_from_end_to_end_or_is_taken_whole(documents):
+    long = " ".join(f"é{number}" for number in range(50_000))
+    texts = documents([long, long + "!", "short"])
+    labelled = texts.select(F.col("doc_id").alias("label"), *text_references())
+    sample = draw_sample(labelled, texts, 10, max_bytes=1000, excerpt_bytes=800, needed_whole=F.col("label") == 1)
+    excerpts, whole, short = sample.sort_by("label")["text"].to_pylist()
+    assert len(excerpts) < 850 and excerpts.startswith("é0 ") and excerpts.endswith("é49999")
+    assert (whole, short) == (long + "!", "short")
+
+
+def test_a_tie_goes_to_the_first_language_by_name(identifier, documents):
+    undecided = identifier._replace(weights=0 * identifier.weights)
+    assert identify_languages(documents(["words"]), undecided).first().lang_pred == min(identifier.languages)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries, recurrent
-from tallyhouse.llm.toxicity import WINDOW_WORDS, score_toxicity, train_toxicity_model
+from tallyhouse.llm.toxicity import WINDOW_STRIDE, WINDOW_WORDS, score_toxicity, train_toxicity_model
 from tallyhouse.operators.frames import literal_table
 from tests.support.compare import input_rows, values_of
 
@@ -82,6 +82,23 @@ def test_odd_rows(model, documents):
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [5, 6, 6]
 
 
+def test_very_long_texts_teach_their_label(spark, documents):
+    chance = random.Random(4)
+    toxic = [f"{prose(chance, 9)} {chance.choice(INSULTS)}" for _ in range(30)]
+    texts = documents([*toxic, *(prose(chance, 20_000) for _ in range(30))])
+    labels = labels_of(spark, [(number, int(number < 30)) for number in range(60)])
+    model = train_toxicity_model(texts, labels, sample_bytes=100_000, excerpt_bytes=4000)
+    assert values_of(score_toxicity(texts, model).where("score >= 0.5"), "doc_id") == list(zip(range(30)))
+
+
+def test_a_text_scores_as_its_worst_window_does_alone(model, documents):
+    words = prose(random.Random(5), 150).split()
+    starts = [*range(0, len(words) - WINDOW_WORDS, WINDOW_STRIDE), len(words) - WINDOW_WORDS]
+    texts = [" ".join(words), *(" ".join(words[start:][:WINDOW_WORDS]) for start in starts)]
+    whole, *windows = (score for _, score in values_of(score_toxicity(documents(texts), model), "doc_id", "score"))
+    assert whole == pytest.approx(max(windows), rel=1e-4)
+
+
 def test_empty_tables(spark, model, documents):
     assert score_toxicity(documents([]), model).collect() == []
     untrained = train_toxicity_model(documents(["grumble"]), labels_of(spark, []))
