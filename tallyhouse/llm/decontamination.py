@@ -4,23 +4,35 @@ A window of an item is a set of word shingles at fixed places, and a document co
 has them all. For full containment the necessary prefix of a set is a single token, so each window is
 indexed under its rarest shingle in the corpus. An occurrence of that shingle fixes where the window
 would start. Length and positional bounds discard impossible places, and the rest are compared word
-by word.
+by word. Equal surroundings of a shingle are compared once, however often they occur and however many
+items share the window. Hits are kept as bits, so a text may consist of nothing but hits.
 
 Only bitmaps of a fixed size are broadcast, so the benchmark may be of any size. They keep shingles
 that cannot join from leaving their task; a wrong pass costs a row and never changes the result.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lists import or_empty
+from tallyhouse.arrow import arrow_schema
+from tallyhouse.functions.columns import named
+from tallyhouse.functions.lists import or_empty, ordered_list
 from tallyhouse.llm.arrays import binary_array, bounds_of, eight_bytes, list_array, mix, ranges
-from tallyhouse.llm.frames import document_key, join_results, per_block, per_text, struct_array
+from tallyhouse.llm.frames import (
+    BLOCK_BYTES,
+    document_key,
+    join_results,
+    per_block,
+    per_text,
+    text_blocks,
+    without_documents,
+)
 from tallyhouse.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words, split_words
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.runtime import materialise, scratch_table
@@ -30,8 +42,10 @@ HIT_PERCENT = 5
 SHINGLE_WORDS = 3
 
 _BITMAP_BITS = 1 << 26
-_PROBE = "struct<shingle: bigint, position: bigint, context_start: bigint, context: binary>"
-_PROBED = f"n_words bigint, probes array<{_PROBE}>"
+_WORDS_AT_ONCE, _PROBES_AT_ONCE = 1 << 18, 1 << 13
+# A shingle, the words that a window around it could cover, and how many of them come before it.
+_SITE = ["shingle", "context", "lead"]
+_PROBES = "n_words bigint, shingle bigint, context binary, lead bigint, positions array<bigint>"
 
 
 class _Sieve(NamedTuple):
@@ -50,65 +64,117 @@ def find_contamination(
     is `window_words` consecutive words of an item, or all words of a shorter one. Null and empty items
     have no windows; an item with a null id hits words but is not listed.
 
-    Adds `n_words`, `hit_words` (positions from 0), `item_ids` (sorted and distinct) and `contaminated`:
-    some word is hit, and at least `hit_percent` of all.
+    Adds `n_words`, `n_hit`, `hit_masks` (see `hit_positions`), `item_ids` (sorted and distinct) and
+    `contaminated`: some word is hit, and at least `hit_percent` of all.
     """
-    prefixes = materialise(_prefixes(materialise(_window_shingles(benchmark, window_words)), documents))
-    probe = per_text(partial(_probe, sieve=_sieve(prefixes), window_words=window_words), _PROBED)
-    probed = scratch_table(
-        documents.select(document_key(), probe("text").alias("found")).select("document", "found.*"), "probes"
+    probes, hits, windows = _match(documents, benchmark, window_words)
+    results = (
+        probes.where("shingle IS NULL")
+        .select("document", "n_words")
+        .distinct()
+        .join(_coverage(hits).drop("n_words"), "document", "left")
+        .join(_items(hits, windows), "document", "left")
+        .select("document", "n_words", F.zeroifnull("n_hit").alias("n_hit"), *map(or_empty, ("hit_masks", "item_ids")))
     )
+    return join_results(documents, results.withColumn("contaminated", _is_contaminated(hit_percent)))
+
 
-    candidates = join_summary(probed.select("document", "n_words", F.inline("probes")), prefixes, ["shingle"])
-    start, length = F.col("position") - F.col("offset"), F.size("words")
-    in_place = F.slice(F.split(F.col("context").cast("string"), " "), start - F.col("context_start") + 1, length)
-    within_bounds = (length <= F.col("n_words")) & start.between(F.col("context_start"), F.col("n_words") - length)
-    hits = (
-        candidates.where(F.when(within_bounds, in_place == F.col("words")))
-        .select("document", "item_id", F.explode(F.sequence(start, start + length - 1)).alias("hit_word"))
-        .groupBy("document")
-        .agg(
-            F.sort_array(F.collect_set("hit_word")).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, hit_percent: int = HIT_PERCENT
+) -> DataFrame:
+    """The rows that `find_contamination` would not call contaminated, with their own columns only."""
+    _, hits, _ = _match(documents, benchmark, window_words)
+    return without_documents(documents, _coverage(hits).where(_is_contaminated(hit_percent)))
+
+
+def hit_positions() -> Column:
+    """The hit words' positions from 0. Each of `hit_masks` has `bits` for the 64 words from its `first_word`."""
+    places = "filter(sequence(0, 63), place -> getbit(mask.bits, place) = 1)"
+    return F.expr(f"flatten(transform(hit_masks, mask -> transform({places}, place -> mask.first_word + place)))")
+
+
+def _is_contaminated(hit_percent: int) -> Column:
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= hit_percent * F.col("n_words"))
+
+
+def _match(documents: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All probes; those where `windows` occur, reaching so far `before` and `after` them; and the items' windows."""
+    windows = materialise(_windows(benchmark, window_words))
+    prefixes = materialise(_prefixes(materialise(_window_shingles(windows)), documents))
+    texts = documents.select(document_key(), "text")
+    ddl = f"{texts.select('document').schema.toNullable().toDDL()}, {_PROBES}"
+    probe = partial(_probe, sieve=_sieve(prefixes), window_words=window_words, schema=arrow_schema(ddl))
+    probes = scratch_table(texts.mapInArrow(probe, ddl), "probes")
+
+    start, length, context = F.expr("lead - offset"), F.size("words"), F.split(F.col("context").cast("string"), " ")
+    # The context ends in a space, which makes one more item.
+    within_bounds = (start >= 0) & (start + length < F.size(context))
+    reach = named(before=F.max("offset"), after=F.max(length - F.col("offset")))
+    verified = (
+        join_summary(prefixes, probes.select(*_SITE).distinct(), ["shingle"])
+        .where(F.when(within_bounds, F.slice(context, start + 1, length) == F.col("words")))
+        .groupBy(*_SITE)
+        .agg(*reach, F.collect_set("window").alias("windows"))
     )
+    return probes, materialise(join_summary(probes, verified, _SITE).drop(*_SITE)), windows
 
-    n_hit = F.size("hit_words").cast("long")
-    results = (
-        probed.select("document", "n_words")
-        .distinct()
-        .join(hits, "document", "left")
-        .select("document", "n_words", or_empty("hit_words"), or_empty("item_ids"))
-        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= hit_percent * F.col("n_words")))
+
+def _coverage(hits: DataFrame) -> DataFrame:
+    spans = hits.selectExpr("document", "n_words", "before", "after", "explode(positions) AS position").selectExpr(
+        "document", "n_words", "position - before AS low", "position + after - 1 AS high"
+    )
+    bits = "(-1L << int(greatest(low - first_word, 0))) & (-1L >>> int(greatest(first_word + 63 - high, 0)))"
+    return (
+        spans.selectExpr("*", "explode(sequence(low - low % 64, high, 64)) AS first_word")
+        .groupBy("document", "n_words", "first_word")
+        .agg(F.bit_or(F.expr(bits)).alias("bits"))
+        .groupBy("document", "n_words")
+        .agg(*named(n_hit=F.sum(F.bit_count("bits")), hit_masks=ordered_list(F.struct("first_word", "bits"))))
+    )
+
+
+def _items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The windows of a passage mostly have the same items, and a document fetches each such list once."""
+    occurring = hits.select("document", F.explode("windows").alias("window"))
+    lists = (
+        windows.join(occurring.select("window").distinct(), "window", "left_semi")
+        .groupBy("window")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("list", F.sha2(F.to_json("item_ids"), 256))
     )
-    return join_results(documents, results)
+    wanted = join_summary(occurring, lists.drop("item_ids"), ["window"]).select("document", "list").distinct()
+    fetched = join_summary(wanted.hint("rebalance"), lists.drop("window").distinct(), ["list"])
+    each_item = fetched.select("document", F.explode("item_ids").alias("item_id"))
+    return each_item.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """A row for each shingle of each window: `item_id`, the window's `words`, `shingle`, its `width` and `offset`."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each `item_id` with the `words` of its windows, and a digest of them that names the `window`."""
     words = per_text(_spaced_words, "binary")
     items = benchmark.select("item_id", F.split(F.rtrim(words("text").cast("string")), " ").alias("all_words"))
     first_words = F.sequence(F.lit(1), F.greatest(F.size("all_words") - window_words + 1, F.lit(1)))
-    windows = (
+    return (
         items.where(F.col("all_words")[0] != "")
         .select("item_id", "all_words", F.explode(first_words).alias("first_word"))
         .select("item_id", F.slice("all_words", "first_word", window_words).alias("words"))
         .distinct()
+        .withColumn("window", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     )
+
+
+def _window_shingles(windows: DataFrame) -> DataFrame:
+    """A row for each shingle of each distinct `window`: its `words`, the `shingle`, and its `width` and `offset`."""
     shingles = per_text(_widest_shingles, "array<bigint>")(F.array_join("words", " "))
-    return windows.withColumn("shingles", shingles).select(
-        "item_id",
-        "words",
-        F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("width"),
-        F.posexplode("shingles").alias("offset", "shingle"),
-    )
+    width = F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("width")
+    distinct = windows.select("window", "words").distinct().withColumn("shingles", shingles)
+    return distinct.select("window", "words", width, F.posexplode("shingles").alias("offset", "shingle"))
 
 
 def _prefixes(shingles: DataFrame, documents: DataFrame) -> DataFrame:
     """Of each window's shingles, the one that occurs least often in all the documents."""
     partial_counts = per_block(documents, partial(_count_shingles, sieve=_sieve(shingles)), "shingle bigint, n bigint")
     frequencies = partial_counts.groupBy("shingle").agg(F.sum("n").alias("frequency"))
-    rarest_first = Window.partitionBy("item_id", "words").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
+    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
     ranked = join_summary(shingles, frequencies, ["shingle"], "left").withColumn("rank", F.rank().over(rarest_first))
     return ranked.where("rank = 1").select(*shingles.columns)
 
@@ -126,8 +192,17 @@ def _sieve(shingles: DataFrame) -> _Sieve:
     return _Sieve([width for width in range(1, SHINGLE_WORDS + 1) if widths >> width & 1], bitmap)
 
 
-def _shingles(words: Words, sieve: _Sieve) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The first word, width, hash and text number of each shingle that passes the sieve, in text order."""
+def _shingles(words: Words, sieve: _Sieve) -> Iterator[np.ndarray]:
+    """The first word, width, hash and text number of each shingle that passes the sieve, as rows, part by part."""
+    for at in range(0, len(words.word_bounds), _WORDS_AT_ONCE):
+        bounds = words.word_bounds[at : at + _WORDS_AT_ONCE + SHINGLE_WORDS]
+        rows = _sift(Words(words.spaced[bounds[0] : bounds[-1]], bounds - bounds[0], words.text_bounds - at), sieve)
+        rows = rows[:, rows[0] < _WORDS_AT_ONCE]
+        rows[0] += at
+        yield rows
+
+
+def _sift(words: Words, sieve: _Sieve) -> np.ndarray:
     starts, lengths = words.word_bounds[:-1], np.diff(words.word_bounds)
     loaded, unused = eight_bytes(words.spaced), (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
     # A word's two ends and length tell it apart well enough, since every match is verified.
@@ -146,7 +221,7 @@ def _shingles(words: Words, sieve: _Sieve) -> tuple[np.ndarray, np.ndarray, np.n
             rows = np.stack([first, np.full_like(first, width), signed[first], text])
             found.append(rows[:, first + width <= words.text_bounds[text + 1]])
     rows = np.concatenate(found, axis=1)
-    return tuple(rows[:, np.argsort(rows[0], kind="stable")])
+    return rows[:, np.argsort(rows[0], kind="stable")]
 
 
 def _spaced_words(texts: pa.Array) -> pa.Array:
@@ -156,28 +231,46 @@ def _spaced_words(texts: pa.Array) -> pa.Array:
 
 def _widest_shingles(windows: pa.Array) -> pa.Array:
     words = split_words(windows, WHITE_SPACE_AND_PUNCTUATION)
-    _, width, hashes, window = _shingles(words, _Sieve(list(range(1, SHINGLE_WORDS + 1))))
+    _, width, hashes, window = np.hstack(list(_shingles(words, _Sieve(list(range(1, SHINGLE_WORDS + 1))))))
     widest = width == np.minimum(np.diff(words.text_bounds), SHINGLE_WORDS)[window]
     return list_array(pa.array(hashes[widest]), bounds_of(np.bincount(window[widest], minlength=len(windows))))
 
 
 def _count_shingles(texts: pa.Array, sieve: _Sieve) -> pa.RecordBatch:
-    _, _, hashes, _ = _shingles(split_words(texts, WHITE_SPACE_AND_PUNCTUATION), sieve)
-    return pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "n"])
-
-
-def _probe(texts: pa.Array, sieve: _Sieve, window_words: int) -> pa.Array:
-    """Each text's shingles that may be a prefix, with all the words that a window around them could cover."""
-    words = split_words(texts, WHITE_SPACE_AND_PUNCTUATION)
-    first, width, hashes, text = _shingles(words, sieve)
+    parts = _shingles(split_words(texts, WHITE_SPACE_AND_PUNCTUATION), sieve)
+    counts = np.hstack([np.unique(hashes, return_counts=True) for _, _, hashes, _ in parts])
+    return pa.record_batch(list(counts), ["shingle", "n"])
+
+
+def _probe(
+    batches: Iterator[pa.RecordBatch], sieve: _Sieve, window_words: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """A row without a shingle for each text, and rows with the `positions` of each site that may hold a prefix."""
+    for batch in batches:
+        done = 0
+        for texts in text_blocks([batch["text"]], BLOCK_BYTES):
+            words = split_words(texts, WHITE_SPACE_AND_PUNCTUATION)
+            own = [batch["document"].slice(done, len(texts)), pa.array(np.diff(words.text_bounds))]
+            done += len(texts)
+            yield pa.record_batch([*own, *(pa.nulls(len(texts), kind) for kind in schema.types[2:])], schema=schema)
+            for found in _shingles(words, sieve):
+                for at in range(0, found.shape[1], _PROBES_AT_ONCE):
+                    text, *sites = _sites(words, found[:, at : at + _PROBES_AT_ONCE], window_words)
+                    yield pa.record_batch([*(column.take(text) for column in own), *sites], schema=schema)
+
+
+def _sites(words: Words, shingles: np.ndarray, window_words: int) -> tuple:
+    """The text number, shingle, context, lead and positions of each text's distinct sites."""
+    first, width, hashes, text = shingles
     text_start, text_end = words.text_bounds[text], words.text_bounds[text + 1]
     # A narrower shingle is a whole item.
     reach = np.where(width == SHINGLE_WORDS, window_words - width, 0)
     low, high = np.maximum(first - reach, text_start), np.minimum(first + width + reach, text_end)
     sizes = words.word_bounds[high] - words.word_bounds[low]
     contexts = binary_array(words.spaced[ranges(words.word_bounds[low], sizes)], bounds_of(sizes))
-    probes = struct_array(shingle=hashes, position=first - text_start, context_start=low - text_start, context=contexts)
-    return struct_array(
-        n_words=np.diff(words.text_bounds),
-        probes=list_array(probes, bounds_of(np.bincount(text, minlength=len(texts)))),
-    )
+
+    keys = np.stack([first - low, contexts.dictionary_encode().indices.to_numpy(), hashes, text])
+    order = np.lexsort(keys)
+    bounds = np.flatnonzero(np.diff(keys[:, order], prepend=-1, append=-1).any(axis=0))
+    one, positions = order[bounds[:-1]], list_array(pa.array((first - text_start)[order]), bounds)
+    return text[one], hashes[one], contexts.take(one), keys[0, one], positions

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, named
 from tallyhouse.functions.lists import record
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.runtime import shuffle_partitions
 
 # How much text a task turns into arrays at once. Its working memory is a small multiple of this.
@@ -50,6 +51,13 @@ def join_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     return _unpack(joined.drop(key), name)
 
 
+def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """All rows but those of a `document` of `dropped`. No text is shuffled while these are few."""
+    key = _unused_name()
+    keys = broadcast_if_small(dropped.select(F.col("document").alias(key)))
+    return documents.withColumn(key, document_key()).join(keys, key, "left_anti").drop(key)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], salt_by: ColumnOrName, **totals: Total) -> DataFrame:
     """Give each row aggregates of its whole group, without bringing a large group to one task.
 

@@ -84,8 +84,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in 13-word passages of `benchmark`, and of which items."""
     found = decontamination.find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    hits = named(n_hit=_count("hit_words"), n_items=_count("item_ids"), items_sha256=F.sha2(listed, 256))
-    return found.select("doc_id", "n_words", *hits, "contaminated")
+    items = named(n_items=_count("item_ids"), items_sha256=F.sha2(listed, 256))
+    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tallyhouse.llm import decontamination, queries, sql
-from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.decontamination import drop_contaminated, find_contamination, hit_positions
 from tallyhouse.operators.frames import literal_table
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
@@ -37,9 +37,11 @@ def test_report_equals_sql(spark, data_dir, stated):
     assert_same_rows(queries.benchmark_overlap(spark, data_dir), stated(sql.BENCHMARK_OVERLAP))
 
 
-@pytest.mark.parametrize("window_words", [2, 5])
+@pytest.mark.parametrize("window_words", [2, 5, 13])
 def test_equals_brute_force_even_when_the_bitmap_lets_everything_pass(documents, items, monkeypatch, window_words):
     monkeypatch.setattr(decontamination, "_BITMAP_BITS", 64)
+    monkeypatch.setattr(decontamination, "_WORDS_AT_ONCE", 100)
+    monkeypatch.setattr(decontamination, "_PROBES_AT_ONCE", 70)
     chance = random.Random(1)
     # The last two words have the same ends and length, and so the same hash.
     vocabulary = ["a", "B", "é", "É", "7", "a-a", "\n", "beginning0andending", "beginning1andending"]
@@ -49,7 +51,9 @@ def test_equals_brute_force_even_when_the_bitmap_lets_everything_pass(documents,
 
     benchmark = [(number, prose(9)) for number in range(40)] + [(3, "7 7"), (3, "7 7"), (None, "b, é"), (99, None)]
     rows = [(number, prose(60)) for number in range(80)] + [(80, None), (81, "7 7"), (81, "7 7"), (None, "B É é")]
-    found = find_contamination(documents(rows), items(benchmark), window_words)
+    benchmark += [(100 + number, text[40:200]) for number, text in rows[:20]]
+    rows.append((82, " ".join(text for _, text in rows[:20])))
+    found = find_contamination(documents(rows), items(benchmark), window_words).withColumn("hit_words", hit_positions())
     expected = [brute_force(*row, benchmark, window_words) for row in rows]
     assert_same_rows(rows_of(found.select(*expected[0])), expected)
 
@@ -57,7 +61,7 @@ def test_equals_brute_force_even_when_the_bitmap_lets_everything_pass(documents,
 def test_threshold_edges_and_a_passage_at_the_end_of_a_long_text(documents, items):
     texts = ["x " * 247 + PASSAGE, "x " * 248 + PASSAGE, PASSAGE.removesuffix("2"), "x " * 2_000_000 + PASSAGE.upper()]
     found = find_contamination(documents(texts), items([(7, f"before {PASSAGE} after")]))
-    assert values_of(found.selectExpr("doc_id", "size(hit_words)", "contaminated")) == [
+    assert values_of(found.selectExpr("doc_id", "n_hit", "contaminated")) == [
         (0, 13, True),
         (1, 13, False),
         (2, 0, False),
@@ -65,6 +69,14 @@ def test_threshold_edges_and_a_passage_at_the_end_of_a_long_text(documents, item
     ]
 
 
+def test_a_text_of_nothing_but_hits_and_a_passage_that_many_items_share(documents, items):
+    benchmark = items([(-1, "0 " * 13), *((number, f"{PASSAGE} {PASSAGE}") for number in range(10_000))])
+    texts = documents(["0 " * 2_000_000, f"{PASSAGE} " * 1000, "clean"])
+    found = find_contamination(texts, benchmark).selectExpr("doc_id", "n_hit", "size(hit_masks)", "size(item_ids)")
+    assert values_of(found) == [(0, 2_000_000, 31_250, 1), (1, 13_000, 204, 10_000), (2, 0, 0, 0)]
+    assert drop_contaminated(texts, benchmark).collect() == texts.where("doc_id = 2").collect()
+
+
 def test_empty_tables(documents, items):
     assert find_contamination(documents([]), items([(1, PASSAGE)])).collect() == []
     assert values_of(find_contamination(documents([PASSAGE]), items([])), "n_words", "contaminated") == [(13, False)]
