@@ -1,4 +1,9 @@
-"""A hidden Markov model over numbered symbols, trained by Baum-Welch with counts summed across partitions."""
+"""A hidden Markov model over numbered symbols, trained by Baum-Welch with counts summed across partitions.
+
+All sequences of a batch advance together, a symbol at a time. A long one is cut into segments that advance
+side by side too. Each segment's transfer matrix first gives the exact messages that cross the cuts, so
+neither likelihoods nor expected counts depend on where they are.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -10,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import sum_each
-from tallyhouse.llm.arrays import bounds_of, owners, raw_bytes
+from tallyhouse.llm.arrays import bounds_of, owners, ranges, raw_bytes
 from tallyhouse.llm.frames import text_blocks
 
-SYMBOL_TYPE = np.dtype("<u2")
+SEGMENT_SYMBOLS = 1024
 
 _SYMBOLS_AT_ONCE = 1 << 19
 # States start out persistent, so the first passes tell apart what occurs together, such as languages.
@@ -22,42 +27,102 @@ _INITIAL_PERSISTENCE = 0.9
 _SMOOTHING = 0.05
 
 
+class _Segments(NamedTuple):
+    """Segments from the longest down, whose `symbols` are laid out by step: all first ones, then all second ones.
+
+    `entering` is the state distribution at a segment's first symbol, given all before it. `ahead` is
+    proportional to the probability of all after the segment, given the next state.
+    """
+
+    symbols: np.ndarray
+    steps: np.ndarray
+    lengths: np.ndarray
+    sequence: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    entering: np.ndarray
+    ahead: np.ndarray
+
+
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities: `start[state]`, `transitions[state, next state]` and `emissions[symbol, state]`."""
+    """Positive probabilities: `start[state]`, `transitions[state, next state]` and `emissions[symbol, state]`."""
 
     start: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
 
-    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray, segment: int = SEGMENT_SYMBOLS) -> np.ndarray:
         """The exact probability of each whole sequence, summed over all paths of states."""
-        places, sequence, steps = _by_step(bounds)
-        scales = np.empty(len(places))
-        for step, _, scale in self._forward(symbols[places], steps):
-            scales[step] = scale
-        return np.bincount(sequence, np.log10(scales), len(bounds) - 1)
-
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(bounds) - 1)
+        for part in self._segments(symbols, bounds, segment):
+            sums = np.zeros(len(part.lengths))
+            for _, _, scale in self._forward(part.symbols, part.steps, part.entering):
+                sums[: len(scale)] += np.log10(scale)
+            totals += np.bincount(part.sequence, sums, len(totals))
+        return totals
+
+    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, segment: int = SEGMENT_SYMBOLS) -> np.ndarray:
         """How often the sequences use each start, transition and emission, as the rows of one matrix."""
-        places, _, steps = _by_step(bounds)
-        symbols = symbols[places].astype(np.intp)
+        return sum(map(self._count, self._segments(symbols, bounds, segment)))
+
+    def _count(self, part: _Segments) -> np.ndarray:
+        symbols, steps = part.symbols, part.steps.tolist()
         posterior = np.empty((len(symbols), len(self.start)), self.start.dtype)
-        for step, belief, _ in self._forward(symbols, steps):
+        for step, belief, _ in self._forward(symbols, part.steps, part.entering):
             posterior[step] = belief
 
-        moves = np.zeros(self.transitions.shape)
+        ends = part.steps[part.lengths - 1] + np.arange(len(part.lengths))
+        final, onward = posterior[ends], part.ahead @ self.transitions.T
+        final /= (final * onward).sum(axis=1, keepdims=True)
+        posterior[ends] = final * onward
+        moves = (final[~part.is_last].T @ part.ahead[~part.is_last]).astype(np.float64)
         for earlier, later, end in zip(steps[-3::-1], steps[-2::-1], steps[::-1], strict=False):
             belief = posterior[earlier : earlier + end - later]
-            surprise = posterior[later:end] / (belief @ self.transitions)
-            moves += belief.T @ surprise
-            belief *= surprise @ self.transitions.T
+            surprise = posterior[later:end] / belief.dot(self.transitions)
+            moves += belief.T.dot(surprise)
+            belief *= surprise.dot(self.transitions.T)
+        starts = posterior[: steps[1]][part.is_first].sum(axis=0)
         emitted = [np.bincount(symbols, weights, len(self.emissions)) for weights in np.ascontiguousarray(posterior.T)]
-        return np.vstack([posterior[: steps[1]].sum(axis=0), moves * self.transitions, np.transpose(emitted)])
-
-    def _forward(self, symbols: np.ndarray, steps: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        return np.vstack([starts, moves * self.transitions, np.transpose(emitted)])
+
+    def _segments(self, symbols: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[_Segments]:
+        """The segments of non-empty sequences, in parts whose state distributions fit in memory."""
+        counts = -(-np.diff(bounds) // size)
+        sequence, number = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
+        starts = bounds[sequence] + size * number
+        lengths = np.minimum(bounds[sequence + 1] - starts, size)
+        is_first, is_last = number == 0, number == counts[sequence] - 1
+        longest_first = np.argsort(-lengths, kind="stable")
+
+        entering = np.tile(self.start, (len(starts), 1))
+        ahead, transfers = np.ones_like(entering), {}
+        for some in _in_parts(longest_first[~(is_first & is_last)[longest_first]], lengths):
+            transfers.update(zip(some, self._transfers(*_by_step(symbols, starts[some], lengths[some])), strict=True))
+        for before in np.flatnonzero(~is_last):
+            entering[before + 1] = _normalised(entering[before] @ transfers[before])
+        for after in np.flatnonzero(~is_first)[::-1]:
+            ahead[after - 1] = _normalised(transfers[after] @ ahead[after])
+
+        for some in _in_parts(longest_first, lengths):
+            about = (values[some] for values in (lengths, sequence, is_first, is_last, entering, ahead))
+            yield _Segments(*_by_step(symbols, starts[some], lengths[some]), *about)
+
+    def _transfers(self, symbols: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Up to a factor, the probability of each segment and the state after it, given the state at its start."""
+        states = len(self.start)
+        products = np.tile(np.eye(states, dtype=self.start.dtype), (steps[1], 1, 1))
+        for first, end in pairwise(steps.tolist()):
+            running, emitted = products[: end - first], self.emissions.take(symbols[first:end], axis=0)
+            emitted /= np.vecdot(running[:, 0], emitted)[:, None]
+            np.dot((running * emitted[:, None]).reshape(-1, states), self.transitions, running.reshape(-1, states))
+        return products
+
+    def _forward(
+        self, symbols: np.ndarray, steps: np.ndarray, predicted: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Each step's state distributions, scaled to sum to one, and the scales: the symbols' probabilities."""
-        predicted, ones = self.start[None], np.ones_like(self.start)
-        for first, end in pairwise(steps):
+        ones = np.ones_like(self.start)
+        for first, end in pairwise(steps.tolist()):
             belief = self.emissions.take(symbols[first:end], axis=0)
             belief *= predicted[: end - first]
             scale = belief.dot(ones)
@@ -66,6 +131,11 @@ class HiddenMarkovModel(NamedTuple):
             predicted = belief.dot(self.transitions)
 
 
+def symbol_type(count: int) -> np.dtype:
+    """How sequences over that many symbols are packed."""
+    return np.dtype("<u2" if count <= 1 << 16 else "<u4")
+
+
 def baum_welch(sequences: DataFrame, background: np.ndarray, states: int, passes: int, seed: int) -> HiddenMarkovModel:
     """Fit a model to a column `symbols` of packed, non-empty sequences. `background` is each symbol's probability.
 
@@ -94,9 +164,10 @@ def _count_partition(
     batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((1 + len(columns) + len(model.emissions), len(columns)))
-    for block in text_blocks((batch["symbols"] for batch in batches), _SYMBOLS_AT_ONCE * SYMBOL_TYPE.itemsize):
+    packed_as = symbol_type(len(model.emissions))
+    for block in text_blocks((batch["symbols"] for batch in batches), _SYMBOLS_AT_ONCE * packed_as.itemsize):
         packed, bounds = raw_bytes(block)
-        counts += model.expected_counts(packed.view(SYMBOL_TYPE), bounds // SYMBOL_TYPE.itemsize)
+        counts += model.expected_counts(packed.view(packed_as), bounds // packed_as.itemsize)
     used = np.flatnonzero(counts.any(axis=1))
     yield pa.record_batch([used, *counts[used].T.astype(np.float32, order="C")], ["row", *columns])
 
@@ -108,13 +179,17 @@ def _maximise(counts: np.ndarray, background: np.ndarray) -> HiddenMarkovModel:
     return HiddenMarkovModel(moves[0], moves[1:], emitted / emitted.sum(axis=0))
 
 
-def _by_step(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay sequences out so that all advance together: first symbols, then second ones, longest sequence first.
+def _in_parts(segments: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths[segments]) // (_SYMBOLS_AT_ONCE * 5 // 4), prepend=-1))
+    return np.split(segments, cuts)[1:]
 
-    Returns each symbol's original place and its sequence, and the bounds of the steps.
-    """
-    lengths = np.diff(bounds)
+
+def _by_step(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of segments of falling length, so that all advance together, and the bounds of the steps."""
     steps = bounds_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
     step = owners(steps)
-    sequence = np.argsort(-lengths, kind="stable")[np.arange(len(step)) - steps[step]]
-    return bounds[sequence] + step, sequence, steps
+    return symbols[starts[np.arange(len(step)) - steps[step]] + step].astype(np.intp), steps
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum()

@@ -3,12 +3,13 @@
 Tokens are words between ASCII white space with A-Z in lower case, and then one end token. The states
 emit the most frequent tokens directly and all others through one class, within which a token has its
 smoothed share of the exact corpus counts. So the vocabulary is complete while the model has a fixed
-size. Tasks know the counts of a bounded number of short, frequent tokens, so only the rare and the
-overlong ones are joined.
+size. Tasks know the counts of a bounded number of frequent tokens, so only the others are joined. A long
+token goes by its SHA-256 digest, which bounds their bytes too and changes no probability.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 from math import log10
 from typing import NamedTuple
 
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.llm.arrays import binary_array, bounds_of, list_array, owners, ranges, run_sums
+from tallyhouse.llm.arrays import binary_array, bounds_of, list_array, run_sums
 from tallyhouse.llm.frames import document_key, join_results, per_block, per_text, struct_array
-from tallyhouse.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkovModel, baum_welch
+from tallyhouse.llm.hidden_markov import HiddenMarkovModel, baum_welch, symbol_type
 from tallyhouse.llm.words import WHITE_SPACE, split_words
 from tallyhouse.runtime import scratch_table
 
@@ -31,13 +32,11 @@ EMITTED_TOKENS = 1 << 14
 FREQUENT_TOKENS = 1 << 18
 # Added to every count, including that of the one entry for all unseen tokens.
 PSEUDO_COUNT = 0.5
-# Training restarts the chain after this many tokens, which bounds the memory of the backward pass.
-TRAINING_SEGMENT = 512
 # No word is empty.
 END = b""
 
-_BLOCK_BYTES = 8 << 20
-_LONGEST_FREQUENT_TOKEN = 64
+_BLOCK_BYTES = 4 << 20
+_LONGEST_SPELLED_TOKEN = 64
 _PARTLY_SCORED = (
     "n_tokens bigint, n_known bigint, n_in_class bigint, log_counts double, log_counts_in_class double, "
     "chain_score double, rare array<binary>"
@@ -67,25 +66,26 @@ def train_language_model(
     documents: DataFrame,
     states: int = STATES,
     passes: int = PASSES,
-    emitted_tokens: int = EMITTED_TOKENS,
+    emitted_tokens: int | None = EMITTED_TOKENS,
     frequent_tokens: int = FREQUENT_TOKENS,
     seed: int = 0,
 ) -> LanguageModel:
     """Count and learn from every token of every row, repeated rows included. A null text is just the end token.
 
-    `emitted_tokens` bounds the tokens that states tell apart. `frequent_tokens` bounds those that are
-    collected and broadcast, and beyond `emitted_tokens` has no effect on scores. No rows give an untrained model.
+    `emitted_tokens` is the number of tokens that states tell apart, and so the model's size; None takes all
+    that occur more than once. `frequent_tokens` bounds the others that are collected and broadcast, and has
+    no effect on scores. No rows give an untrained model.
     """
-    if emitted_tokens >= np.iinfo(SYMBOL_TYPE).max:
-        raise ValueError(f"emitted_tokens must be below {np.iinfo(SYMBOL_TYPE).max}")
     partial_counts = per_block(documents, _count_tokens, "token binary, n bigint", _BLOCK_BYTES)
     counts = scratch_table(partial_counts.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
     is_end = F.col("token") == F.lit(END)
     total, distinct, ends = counts.select(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))).first()
 
     # Tokens seen once stay in the class, which thereby learns how likely an unseen token is.
-    repeated = counts.where((F.col("n") > 1) & F.length("token").between(1, _LONGEST_FREQUENT_TOKEN))
-    top = repeated.orderBy(F.desc("n"), "token").limit(frequent_tokens).toArrow()
+    repeated = counts.where((F.col("n") > 1) & ~is_end)
+    if emitted_tokens is None:
+        emitted_tokens = repeated.count()
+    top = repeated.orderBy(F.desc("n"), "token").limit(max(frequent_tokens, emitted_tokens)).toArrow()
     top = top.sort_by([("n", "descending"), ("token", "ascending")])
     lexicon = _Lexicon(
         pa.concat_arrays([pa.array([END]), top["token"].combine_chunks().cast(pa.binary())]),
@@ -95,8 +95,8 @@ def train_language_model(
 
     own = lexicon.counts[: lexicon.emitted]
     background = np.append(own, (total or 0) - own.sum()) + PSEUDO_COUNT
-    segments = per_block(documents, partial(_segments, lexicon=lexicon), "symbols binary", _BLOCK_BYTES)
-    chain = baum_welch(scratch_table(segments, "symbols"), background / background.sum(), states, passes, seed)
+    sequences = per_block(documents, partial(_sequences, lexicon=lexicon), "symbols binary", _BLOCK_BYTES)
+    chain = baum_welch(scratch_table(sequences, "symbols"), background / background.sum(), states, passes, seed)
     return LanguageModel(counts, total or 0, distinct, lexicon, chain)
 
 
@@ -134,6 +134,10 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, every token's index among them, and the bounds of the texts."""
     words = split_words(texts, WHITE_SPACE)
     distinct, indexes = words.distinct()
+    long = pc.greater(pc.binary_length(distinct), _LONGEST_SPELLED_TOKEN)
+    # No word holds a space, so none can be mistaken for a digest.
+    digests = [b" " + sha256(token).digest() for token in distinct.filter(long).to_pylist()]
+    distinct = pc.replace_with_mask(distinct, long, pa.array(digests, distinct.type)) if digests else distinct
     indexes = np.insert(indexes, words.text_bounds[1:], len(distinct))
     return pa.concat_arrays([distinct, pa.array([END])]), indexes, words.text_bounds + np.arange(len(texts) + 1)
 
@@ -147,12 +151,10 @@ def _count_tokens(texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch([distinct, np.bincount(indexes)], ["token", "n"])
 
 
-def _segments(texts: pa.Array, lexicon: _Lexicon) -> pa.RecordBatch:
+def _sequences(texts: pa.Array, lexicon: _Lexicon) -> pa.RecordBatch:
     distinct, indexes, bounds = _tokenize(texts)
-    symbols = _ranks(distinct, lexicon.tokens[: lexicon.emitted]).astype(SYMBOL_TYPE)[indexes]
-    pieces = -(-np.diff(bounds) // TRAINING_SEGMENT)
-    starts = bounds[owners(bounds_of(pieces))] + TRAINING_SEGMENT * ranges(np.zeros_like(pieces), pieces)
-    return pa.record_batch([binary_array(symbols, np.append(starts, len(symbols)))], ["symbols"])
+    symbols = _ranks(distinct, lexicon.tokens[: lexicon.emitted]).astype(symbol_type(lexicon.emitted + 1))
+    return pa.record_batch([binary_array(symbols[indexes], bounds)], ["symbols"])
 
 
 def _score_block(texts: pa.Array, lexicon: _Lexicon, chain: HiddenMarkovModel) -> pa.Array:

@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import hidden_markov, queries
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.hidden_markov import HiddenMarkovModel
 from tallyhouse.llm.lm_scoring import END, score_texts, train_language_model
@@ -25,7 +25,9 @@ def weighted_paths(model, sequence):
         yield path, model.start[path[0]] * moves * model.emissions[sequence, path].prod()
 
 
-def test_recursions_equal_a_sum_over_all_paths():
+@pytest.mark.parametrize("segment", [1, 2, 3, 100])
+def test_recursions_equal_a_sum_over_all_paths_wherever_sequences_are_cut(monkeypatch, segment):
+    monkeypatch.setattr(hidden_markov, "_SYMBOLS_AT_ONCE", 4)
     chance = np.random.default_rng(1)
     model = HiddenMarkovModel(chance.dirichlet([1] * 3), chance.dirichlet([1] * 3, 3), chance.dirichlet([1] * 4, 3).T)
     likelihoods, counts = [], np.zeros((1 + 3 + 4, 3))
@@ -37,8 +39,8 @@ def test_recursions_equal_a_sum_over_all_paths():
             np.add.at(counts, (rows, path * 2), weight / likelihoods[-1])
 
     packed = np.concatenate(SEQUENCES), bounds_of([len(sequence) for sequence in SEQUENCES])
-    assert model.log10_likelihoods(*packed) == pytest.approx(np.log10(likelihoods))
-    assert model.expected_counts(*packed) == pytest.approx(counts)
+    assert model.log10_likelihoods(*packed, segment) == pytest.approx(np.log10(likelihoods))
+    assert model.expected_counts(*packed, segment) == pytest.approx(counts)
 
 
 def test_report_has_exact_counts_and_beats_them_on_held_out_texts(spark, data_dir):
@@ -73,8 +75,23 @@ def test_odd_rows_get_the_probability_of_the_full_model(documents):
         assert 10**row.score == pytest.approx(in_class * sum(dict(weighted_paths(model.chain, symbols)).values()))
         assert (row.n_tokens, row.n_known) == (len(tokens), len(tokens) - tokens.count(b"new"))
 
-    (long,) = score_texts(documents(["a d " * 50_000]), model).collect()
-    assert long.n_tokens == 100_001 and -300_000 < long.score < -10_000
+    (long,) = score_texts(documents(["a d " * 500_000]), model).collect()
+    assert long.n_tokens == 1_000_001 and -3_000_000 < long.score < -100_000
+
+
+def test_the_length_of_a_token_changes_no_score(documents):
+    def scores(word):
+        texts = documents([f"{word} b {word} c {word}", f"{word} b c b"])
+        return values_of(score_texts(texts, train_language_model(texts, states=2, passes=1)), "score", "base_score")
+
+    assert np.array(scores("x" * 5000)) == pytest.approx(np.array(scores("x")))
+
+
+def test_states_can_tell_all_repeated_tokens_apart(documents):
+    texts = documents([" ".join(map(str, range(70_000)))] * 2)
+    model = train_language_model(texts, states=2, passes=1, emitted_tokens=None, frequent_tokens=1)
+    row = score_texts(texts, model).first()
+    assert len(model.chain.emissions) == 70_002 and row.score > row.base_score
 
 
 def test_empty_tables(documents):
