@@ -27,7 +27,7 @@ class Fragments(NamedTuple):
     windows: np.ndarray
     key: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "Fragments":
+    def take(self, chosen: np.ndarray | slice) -> "Fragments":
         return Fragments(*(values[chosen] for values in self))
 
 

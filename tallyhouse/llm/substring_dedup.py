@@ -45,6 +45,8 @@ BLOCK_BYTES = 8 << 20
 HOT_ANCHOR = 2048
 
 _SHARDS_PER_BLOCK = 2
+# In a run of one byte every window is a fragment, so their text is many times that of the run.
+_THINNED_BYTES = 3 << 20
 _LAST = np.iinfo(np.int64).max
 
 _MESSAGES = "block int, shard int, records binary, texts binary"
@@ -139,8 +141,10 @@ class _Job:
             found = pc.index_in(self._shard_of(part.key) << 32 | part.key.astype(np.uint32), names)
             total = totals[found.fill_null(-1).to_numpy()]
             wanted.append(part.take((total > 1) & (total < self.hot_anchor)))
-            if (hot := total >= self.hot_anchor).any():
-                firsts, repeats = self._thin_out(block, part.take(hot))
+            hot = part.take(total >= self.hot_anchor)
+            turns = np.cumsum(self._sizes(hot.windows)) // _THINNED_BYTES
+            for start, end in pairwise(np.flatnonzero(np.diff(turns, prepend=-1, append=-1))):
+                firsts, repeats = self._thin_out(block, hot.take(slice(start, end)))
                 wanted.append(firsts)
                 settled.append(repeats)
 
@@ -191,9 +195,11 @@ class _Job:
         starts = ranges(hot.start, hot.windows)
         firsts = starts[np.unique(classes, return_index=True)[1]]
         same_document = ~repeated & (starts != firsts[classes])
-        conditional = _records(_REPEAT, starts[same_document], 1, firsts[classes[same_document]])
+        conditional = _joined(starts[same_document], firsts[classes[same_document]], self.length)
+        certain = _joined(starts[repeated], np.zeros_like(starts[repeated]), 1)
+        certain["like"] = certain["start"]
         single = Fragments(firsts, np.ones_like(firsts), hash_strings(eight_bytes(block.text), firsts, self.length))
-        return single, np.concatenate([_repeated_runs(repeated, hot.start, hot.windows)[0], conditional])
+        return single, np.concatenate([certain, conditional])
 
     def _sort_windows(self, text: np.ndarray, windows: np.ndarray, doc_order: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each window of fragments that lie end to end: its class, and whether an earlier document is in it.
@@ -249,6 +255,16 @@ def _repeated_runs(repeated: np.ndarray, starts: np.ndarray, windows: np.ndarray
     return _records(_REPEAT, start, end - first, start), fragment
 
 
+def _joined(starts: np.ndarray, like: np.ndarray, widest_step: int) -> np.ndarray:
+    """One record for windows that have the same `like` and follow each other so closely. It covers the same bytes."""
+    order = np.lexsort([starts, like])
+    starts, like = starts[order], like[order]
+    # A record stays within 2^15 positions, so that its number of windows fits its field.
+    apart = (np.diff(like) != 0) | (np.diff(starts) > widest_step) | (np.diff(starts >> 15) != 0)
+    first, end = true_runs(np.ones(len(starts), bool), np.flatnonzero(apart) + 1)
+    return _records(_REPEAT, starts[first], starts[end - 1] - starts[first] + 1, like[first])
+
+
 def _inside(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` positions lie in any of the ranges."""
     depth = np.zeros(size + 1, np.int32)

@@ -1,14 +1,16 @@
 import random
 import re
+import tracemalloc
 from hashlib import sha256
 from math import inf
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, substring_dedup
 from tallyhouse.llm.anchors import anchored_fragments
 from tallyhouse.llm.substring_dedup import remove_repeated_substrings
 from tallyhouse.llm.suffix_array import COVER, PERIOD, SuffixSorter
@@ -85,6 +87,25 @@ def test_very_long_texts(documents):
     assert values_of(cleaned, "doc_id", "kept") == [(0, long.encode()), (1, b"new  end")]
 
 
+def test_long_runs_equal_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_THINNED_BYTES", 2_000_000)
+    texts = ["=" * 50, "x" + "=" * 90_000 + "y", "ab" * 25, "ab" * 45_000 + "a", "abc" * 9000, "abc" * 9000 + "=" * 49]
+    cleaned = remove_repeated_substrings(documents(texts)).select("doc_id", "n_bytes", "removed", "kept")
+    assert_same_rows(rows_of(cleaned), list(brute_force(list(enumerate(texts)), 50)))
+
+
+@pytest.mark.parametrize("run", [b"==", b"ab"])
+def test_a_long_run_takes_little_memory_and_few_records(run):
+    job = substring_dedup._Job(50, 1, substring_dedup.BLOCK_BYTES, substring_dedup.HOT_ANCHOR)
+    block = pa.table({"block": [0], "doc_order": [0], "text": [run * 1_000_000], "others": [0]})
+    shared = job.find_shared(job.count_anchors(block))
+    tracemalloc.start()
+    sent = job.send_fragments(block, shared)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 200 << 20 and sent.nbytes < 20_000
+
+
 def test_texts_are_shuffled_once(spark, tiny_dir):
     report = queries.repeated_substrings(spark, tiny_dir)
     report.collect()
