@@ -13,7 +13,7 @@ MIN_LENGTH = 7
 MIN_COUNT = 2
 DOMINANCE = 10
 # ASCII letters, and the last 64 code points of Latin-1.
-LETTERS = r"A-Za-zÀ-ÿ"
+LETTERS = "A-Za-zÀ-ÿ"
 
 
 def word_occurrences(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
