@@ -8,6 +8,7 @@ given. Null and empty texts, null ids and repeated rows follow the rules of `tal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.llm import bpe, decontamination, line_dedup, simhash, toxicity
 from tallyhouse.llm.corpus import in_fold, read_table
 from tallyhouse.llm.frames import whole_text
@@ -44,15 +45,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a twentieth or more of their words in benchmark passages. Texts without words stay."""
-    found = decontamination.find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unpacked(found.where(~F.col("contaminated")), docs)
+    return decontamination.drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace `text` by `token_ids`, `n_tokens` and `round_trips`: whether decoding gives the text back."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.round_trip(spread(docs), vocabulary)
-    return decoded.withColumn("round_trips", F.col("decoded_text") == whole_text()).drop("text", "decoded_text")
+    """Replace `text` by `token_ids`, `n_tokens` and `round_trips`: whether decoding gives the text back.
+
+    These three replace input columns of their names, and all others stay.
+    """
+    decoded = bpe.round_trip(_packed(docs), bpe.Vocabulary.load())
+    results = {"token_ids": "token_ids", "n_tokens": "n_tokens", "round_trips": F.col("decoded_text") == whole_text()}
+    others = [F.col("others")[name].alias(name) for name in docs.drop("text", *results).columns]
+    return decoded.select(*others, *named(**results))
 
 
 STAGES = [
