@@ -7,6 +7,8 @@ from tests.support.compare import input_rows, values_of
 
 STAGES = dict(corpus_pipeline.STAGES)
 
+pytestmark = pytest.mark.usefixtures("tokenizer_file")
+
 
 def test_planted_documents_go_and_clean_ones_stay(spark, data_root, documents, tmp_path):
     folder = str(data_root / "sf0.01")
@@ -41,6 +43,13 @@ def test_a_stage_accepts_an_empty_table(spark, tiny_dir, documents, name):
     assert STAGES[name](spark, documents([]), tiny_dir).collect() == []
 
 
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_keeps_a_very_long_text_a_null_id_and_extra_columns(spark, tiny_dir, documents, name):
+    rows = [(1, " ".join(map(str, range(300_000)))), (None, "11 22 33 44")]
+    kept = STAGES[name](spark, documents(rows).selectExpr("*", "1L AS n_chars", "'own' AS decoded_text"), tiny_dir)
+    assert values_of(kept, "doc_id", "decoded_text") == [(None, "own"), (1, "own")]
+
+
 def test_a_whole_run_keeps_most_documents(spark, tiny_dir):
     result, given = corpus_pipeline.run(spark, tiny_dir), read_table(spark, tiny_dir, "documents").count()
     assert given / 2 < result.where("round_trips").count() == result.select("doc_id").distinct().count() < given
