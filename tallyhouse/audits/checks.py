@@ -1,7 +1,9 @@
 """Data-quality checks. Each returns the rows that violate it, with the `rule` they break."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,49 @@ from tallyhouse.functions.votes import is_majoritarian, valid_votes
 from tallyhouse.keys import MUNICIPALITY, OFFICE, PERIOD, SECTION, STATE, WHOLE_COUNTRY, ZONE, contest, in_period
 from tallyhouse.operators.frames import stack, stack_as
 from tallyhouse.operators.joins import broadcast_if_small, join_nulls_equal, join_summary
-from tallyhouse.sources.layouts import STAGED, Layout
+from tallyhouse.runtime import materialise
+from tallyhouse.sources.layouts import SECTION_VOTES, STAGED, Layout
 from tallyhouse.warehouse import Warehouse
 
 SHARE_TOLERANCE = 1e-6
 
 
-def section_balance(warehouse: Warehouse) -> DataFrame:
+class VoteCounts(NamedTuple):
+    """section_votes as `qt_votos`, `row_count` and `negative_rows`, which add up over rows of the same key.
+
+    `by_contest` has every section's contests. `by_choice` adds the ballot number, and may leave out unique ones.
+    """
+
+    by_contest: DataFrame
+    by_choice: DataFrame
+
+
+VoteCounter = Callable[[Warehouse], VoteCounts]
+
+
+def unsummed_votes(warehouse: Warehouse) -> VoteCounts:
+    """The rows as they are, from which a check that runs alone reads and sums just what it needs."""
+    rows = warehouse["section_votes"].selectExpr(
+        *SECTION_VOTES.key, "qt_votos", "1L AS row_count", "if(qt_votos < 0, 1L, 0L) AS negative_rows"
+    )
+    return VoteCounts(rows, rows)
+
+
+def shared_vote_counts(warehouse: Warehouse) -> VoteCounts:
+    """Both sums from one scan and one shuffle, computed once for all the checks that ask the same warehouse."""
+
+    def summed() -> DataFrame:
+        key, rows = SECTION_VOTES.key, unsummed_votes(warehouse).by_choice
+        sums = rows.groupingSets([contest(SECTION), key], *key).agg(
+            *sum_each(rows.columns[len(key) :]), (F.grouping("nr_votavel") == 1).alias("is_contest")
+        )
+        return materialise(sums.where("is_contest OR row_count > 1"))
+
+    counts = warehouse.once("vote_counts", summed)
+    return VoteCounts(counts.where("is_contest"), counts.where("NOT is_contest"))
+
+
+def section_balance(warehouse: Warehouse, count_votes: VoteCounter = unsummed_votes) -> DataFrame:
     """Sections whose votes are not turnout × votes per voter, in any year and office.
 
     Every totals row is compared by itself. A missing side counts as 0.
@@ -28,7 +66,7 @@ def section_balance(warehouse: Warehouse) -> DataFrame:
     totals = warehouse["section_totals"].selectExpr(*keys, "bigint(qt_comparecimento) AS turnout").select("*", expected)
     # One shuffle finds the unbalanced sections, normally few. Only they are joined back to their totals rows.
     unbalanced = broadcast_if_small(
-        stack([warehouse["section_votes"].select(*keys, "qt_votos"), totals])
+        stack([count_votes(warehouse).by_contest.select(*keys, "qt_votos"), totals])
         .groupBy(*keys)
         .agg(*named(votes=F.sum("qt_votos"), lowest=F.min("expected"), highest=F.max("expected")))
         .where("zeroifnull(votes) != zeroifnull(lowest) OR lowest != highest")
@@ -58,39 +96,44 @@ def zone_balance(warehouse: Warehouse) -> DataFrame:
     return stack_as("rule", {"zone_balance": compared.where("NOT counted <=> expected")})
 
 
-def unique_keys(warehouse: Warehouse) -> DataFrame:
+def unique_keys(warehouse: Warehouse, count_votes: VoteCounter = unsummed_votes) -> DataFrame:
     """Natural keys that occur more than once in a staged table. Nulls equal each other."""
 
     def repeated(layout: Layout) -> DataFrame:
         as_text = ", ".join(f"string({name})" for name in layout.key)
-        counts = warehouse[layout.table].groupBy(*layout.key).agg(row_count())
+        if layout is SECTION_VOTES:
+            counts = count_votes(warehouse).by_choice.groupBy(*layout.key).agg(*sum_each(["row_count"]))
+        else:
+            counts = warehouse[layout.table].groupBy(*layout.key).agg(row_count())
         return counts.where("row_count > 1").selectExpr(f"array({as_text}) AS key_values", "row_count")
 
     return stack_as("rule", {f"unique_{layout.table}": repeated(layout) for layout in STAGED})
 
 
-def value_domains(warehouse: Warehouse) -> DataFrame:
+def value_domains(warehouse: Warehouse, count_votes: VoteCounter = unsummed_votes) -> DataFrame:
     """Counts of unconfigured offices and of negative values, from one scan of each table that has counts."""
 
     def offences(layout: Layout) -> DataFrame:
-        tests = {name: F.expr(f"{name} < 0") for name in layout.count_columns}
+        if layout is SECTION_VOTES:
+            rows, counts = count_votes(warehouse).by_contest, {"qt_votos": F.col("negative_rows")}
+        else:
+            rows = warehouse[layout.table].withColumn("row_count", F.lit(1))
+            counts = {name: F.expr(f"int({name} < 0)") for name in layout.count_columns}
         if OFFICE in layout.columns:
-            tests[OFFICE] = ~warehouse.config.covers_office()
-        offending = F.array(*(F.when(test, name) for name, test in tests.items()))
+            counts[OFFICE] = F.when(~warehouse.config.covers_office(), F.col("row_count"))
+        by_column = F.create_map(*(part for name, count in counts.items() for part in (F.lit(name), count)))
         kept = [name for name in (*PERIOD, OFFICE) if name in layout.columns]
-        return (
-            warehouse[layout.table]
-            .where(reduce(or_, tests.values()))
-            .select(F.explode(offending).alias("column_name"), *kept)
-        )
+        offending = rows.where(reduce(or_, (count > 0 for count in counts.values())))
+        return offending.select(F.explode(by_column).alias("column_name", "row_count"), *kept)
 
     found = stack_as("table_name", {layout.table: offences(layout) for layout in STAGED if layout.count_columns})
-    labelled = found.where("column_name IS NOT NULL").selectExpr(
+    labelled = found.where("row_count > 0").selectExpr(
         f"if(column_name = '{OFFICE}', 'office_domain', 'non_negative') AS rule",
         *("table_name", "column_name", *PERIOD),
         f"if(column_name = '{OFFICE}', {OFFICE}, NULL) AS {OFFICE}",
+        "row_count",
     )
-    return labelled.groupBy(*labelled.columns).agg(row_count())
+    return labelled.groupBy(*labelled.columns[:-1]).agg(*sum_each(["row_count"]))
 
 
 def section_candidates(warehouse: Warehouse) -> DataFrame:
@@ -113,9 +156,12 @@ def section_candidates(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def completeness(warehouse: Warehouse) -> DataFrame:
+def completeness(warehouse: Warehouse, count_votes: VoteCounter = unsummed_votes) -> DataFrame:
     """States absent from a first round, and municipalities without section rows for an office of their state."""
-    found = {"sections_missing": _missing_sections(warehouse), "state_missing": _missing_states(warehouse)}
+    found = {
+        "state_missing": _missing_states(warehouse),
+        "sections_missing": _missing_sections(warehouse, count_votes(warehouse).by_contest),
+    }
     return stack_as("rule", found).select("rule", *contest(MUNICIPALITY), "table_name")
 
 
@@ -199,13 +245,14 @@ def _missing_states(warehouse: Warehouse) -> DataFrame:
     return missing.select(*PERIOD, F.explode("missing").alias("sg_uf"))
 
 
-def _missing_sections(warehouse: Warehouse) -> DataFrame:
+def _missing_sections(warehouse: Warehouse, section_votes: DataFrame) -> DataFrame:
     zone_totals = warehouse["zone_totals"]
-    tables = {name: warehouse[name].select(*contest(MUNICIPALITY)) for name in ("section_votes", "section_totals")}
+    tables = {"section_votes": section_votes, "section_totals": warehouse["section_totals"]}
     state_offices = zone_totals.where(warehouse.config.covers_office()).select(*contest(STATE)).distinct()
     municipalities = zone_totals.select(*in_period(MUNICIPALITY)).distinct()
     expected = join_summary(municipalities, state_offices, in_period(STATE)).withColumn(
         "table_name", F.explode(F.lit(list(tables)))
     )
-    present = stack_as("table_name", tables).distinct()
+    races = {name: rows.select(*contest(MUNICIPALITY)) for name, rows in tables.items()}
+    present = stack_as("table_name", races).distinct()
     return expected.join(present, present.columns, "left_anti")

@@ -36,13 +36,18 @@ _GAPS = ("state_missing", "sections_missing")
 _LEVEL_SUMS = ("votes_state", "turnout_state", "votes_municipality", "turnout_municipality")
 _UNDRAWN = ("unmatched", "no_polygon")
 
+
+def _sharing(find: Callable[..., DataFrame]) -> Callable[[Warehouse], DataFrame]:
+    return partial(find, count_votes=checks.shared_vote_counts)
+
+
 CHECKS = (
-    Check(checks.section_balance, {"section_balance": ERROR}),
+    Check(_sharing(checks.section_balance), {"section_balance": ERROR}),
     Check(checks.zone_balance, {"zone_balance": ERROR}),
-    Check(checks.unique_keys, {f"unique_{layout.table}": ERROR for layout in STAGED}),
-    Check(checks.value_domains, {"office_domain": ERROR, "non_negative": ERROR}),
+    Check(_sharing(checks.unique_keys), {f"unique_{layout.table}": ERROR for layout in STAGED}),
+    Check(_sharing(checks.value_domains), {"office_domain": ERROR, "non_negative": ERROR}),
     Check(checks.section_candidates, {"candidate_unknown": ERROR, "candidate_untallied": WARNING}),
-    Check(checks.completeness, dict.fromkeys(_GAPS, ERROR), _GAPS),
+    Check(_sharing(checks.completeness), dict.fromkeys(_GAPS, ERROR), _GAPS),
     Check(checks.shares_total, {"shares_total": ERROR}),
     Check(checks.crosswalk, dict.fromkeys([*_UNDRAWN, "duplicate_match"], ERROR), _UNDRAWN),
     Check(checks.level_sums, dict.fromkeys(_LEVEL_SUMS, ERROR), _LEVEL_SUMS),
@@ -63,7 +68,11 @@ class QualityReport(NamedTuple):
     @property
     def failed_rules(self) -> list[str]:
         """The violated rules that block publication. Warnings never do."""
-        return sorted(result.rule for result in self.results if result.violations and result.severity == ERROR)
+        return self._violated(ERROR)
+
+    @property
+    def warnings(self) -> list[str]:
+        return self._violated(WARNING)
 
     @property
     def passed(self) -> bool:
@@ -73,6 +82,9 @@ class QualityReport(NamedTuple):
         schema = "rule string, severity string, violations bigint, examples array<string>, gate_passed boolean"
         return literal_table(spark, [(*result, self.passed) for result in self.results], schema)
 
+    def _violated(self, severity: str) -> list[str]:
+        return sorted(result.rule for result in self.results if result.violations and result.severity == severity)
+
 
 class _Found(NamedTuple):
     """A rule's violations in one period, or without a period in the whole store."""
@@ -105,7 +117,9 @@ def run_period_gates(
 
 
 def _run(warehouse: Warehouse, gate: Sequence[Check]) -> list[_Found]:
-    summaries = run_concurrently(warehouse.spark, [partial(_summarise, check, warehouse) for check in gate])
+    # Some checks begin by waiting for the sums that they share, so each gets a thread.
+    jobs = [partial(_summarise, check, warehouse) for check in gate]
+    summaries = run_concurrently(warehouse.spark, jobs, at_once=max(len(jobs), 1))
     return [entry for summary in summaries for entry in summary]
 
 
@@ -131,10 +145,10 @@ def _summarise(check: Check, warehouse: Warehouse) -> list[_Found]:
     pile = F.struct(F.spark_partition_id(), F.monotonically_increasing_id() % EXAMPLES_PER_RULE)
     piles = (
         _by_period(check, warehouse)
-        .sortWithinPartitions(*keys)
         .withColumn("pile", pile)
         .groupBy(*keys, "pile")
-        .agg(F.count("*").alias("violations"), F.first("row").alias("row"))
+        # Beside a set, `first` runs in a hash aggregate. Alone it would make Spark sort every violating row.
+        .agg(F.count("*").alias("violations"), F.when(F.size(F.collect_set("rule")) > 0, F.first("row")).alias("row"))
         .coalesce(1)
     )
     examples = F.transform(F.slice(F.collect_list("row"), 1, EXAMPLES_PER_RULE), lambda row: to_json(row))

@@ -91,11 +91,13 @@ def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def run_concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently[T](
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS
+) -> list[T]:
     """Submit independent Spark actions side by side, so that one job's tail doesn't idle the cluster.
 
     Results come in the order of `jobs`. A failure is raised once all jobs have ended.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
