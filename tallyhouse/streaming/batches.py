@@ -4,7 +4,7 @@ After a crash Spark repeats the last batch, which may already have been committe
 therefore recognises from the store itself what it has seen, and changes nothing the second time.
 
 Stored tables are partitioned by period and by a hash bucket of their key. A batch reads and rewrites
-only the partitions in which it has rows.
+only the partitions in which it has rows, so a store should have many more buckets than a batch has keys.
 """
 
 import os
@@ -19,10 +19,11 @@ from tallyhouse.functions.columns import sum_each
 from tallyhouse.operators.frames import stack
 from tallyhouse.runtime import materialise
 from tallyhouse.storage.folders import folder_uri
-from tallyhouse.storage.store import BUCKET, Draft, partition_keys
+from tallyhouse.storage.store import BUCKET, Draft, Store, partition_keys
 
-# Part of the stored layout: a store must be rebuilt if this changes.
-BUCKETS = 16
+DEFAULT_BUCKETS = 16
+
+_BUCKETS_FILE = "buckets.txt"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,19 @@ class Inbox:
     poll_interval: str | None = None
 
 
+def bucket_count(store: Store) -> int:
+    return int(store.root.read(_BUCKETS_FILE)) if store.root.has(_BUCKETS_FILE) else DEFAULT_BUCKETS
+
+
+def set_bucket_count(store: Store, buckets: int) -> None:
+    """Choose how finely a store's tables are divided. That is part of their layout, so the first batch fixes it."""
+    if buckets < 1:
+        raise ValueError("A store needs at least one bucket")
+    if store.version and buckets != bucket_count(store):
+        raise ValueError(f"{store.root.uri} already has {bucket_count(store)} buckets")
+    store.root.write(_BUCKETS_FILE, [str(buckets).encode()])
+
+
 def merge_stream(
     spark: SparkSession,
     inbox: Inbox,
@@ -66,7 +80,7 @@ def unseen(rows: DataFrame, draft: Draft, table: str, key: str) -> DataFrame:
 
 def stored_beside(draft: Draft, table: str, rows: DataFrame, bucket_by: Sequence[str]) -> DataFrame:
     """The stored rows of just those partitions to which `rows` belong."""
-    return draft.table(table, _partitions_of(_bucketed(rows, bucket_by)))
+    return draft.table(table, _partitions_of(_bucketed(rows, bucket_by, draft)))
 
 
 def upsert(
@@ -80,9 +94,9 @@ def upsert(
 
     `bucket_by` is part of the key; without any column the table has one bucket. `rows` is read twice.
     """
-    touched = _partitions_of(_bucketed(rows, bucket_by))
+    touched = _partitions_of(_bucketed(rows, bucket_by, draft))
     earlier = [draft.table(table, touched)] if table in draft else []
-    merged = _bucketed(combine(stack([rows, *earlier])), bucket_by)
+    merged = _bucketed(combine(stack([rows, *earlier])), bucket_by, draft)
     draft.replace_partitions(table, merged.hint("rebalance", *partition_keys(merged)), touched)
 
 
@@ -102,11 +116,11 @@ def add_to_totals(
     upsert(draft, table, materialise(summed(amounts)), bucket_by, lambda rows: finish(summed(rows)))
 
 
-def _bucketed(rows: DataFrame, bucket_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.hash(*bucket_by), F.lit(BUCKETS)) if bucket_by else F.lit(0))
+def _bucketed(rows: DataFrame, bucket_by: Sequence[str], store: Store) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.hash(*bucket_by), F.lit(bucket_count(store))) if bucket_by else F.lit(0))
 
 
 def _partitions_of(rows: DataFrame) -> list[str]:
-    """The folder names that Spark gives the rows' partitions. There are at most `BUCKETS` per period."""
+    """The folder names that Spark gives the rows' partitions. There is at most one per period and bucket."""
     names = (f"'/{key}=' || coalesce(string({key}), '__HIVE_DEFAULT_PARTITION__')" for key in partition_keys(rows))
     return [partition for (partition,) in rows.selectExpr(" || ".join(names)).distinct().collect()]

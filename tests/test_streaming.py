@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import cli
 from tallyhouse.sources.layouts import CANDIDATE_VOTES
 from tallyhouse.storage.store import Draft, Store
-from tallyhouse.streaming import archive_totals, election_night
+from tallyhouse.streaming import archive_totals, batches, election_night
 from tallyhouse.streaming.batches import Inbox
 from tests.support import made_up, plain
 from tests.support.compare import input_rows, rows_of, values_of
@@ -150,6 +150,19 @@ def test_a_batch_neither_reads_nor_rewrites_the_partitions_of_other_municipaliti
     assert others < folders(store) and len(folders(store)) == 4
 
 
+def test_a_batch_from_a_hundredth_of_the_zones_rewrites_a_small_share(spark, tmp_path):
+    batches.set_bucket_count(Store(spark, tmp_path), 100)
+    zones, folders = spark.range(1000).toDF("zone"), []
+    for batch in (zones, zones.where("zone % 100 = 0")):
+        with Draft(spark, tmp_path) as draft:
+            batches.upsert(draft, "zones", batch, ["zone"])
+            draft.commit()
+        folders.append(set(draft.folders("zones")))
+    assert len(folders[0]) == 100 and len(folders[1] - folders[0]) <= 10 and draft.table("zones").count() == 1000
+    with pytest.raises(ValueError, match="already has 100"):
+        batches.set_bucket_count(Store(spark, tmp_path), 16)
+
+
 def test_an_earlier_report_that_arrives_late_moves_its_section(spark, tmp_path):
     feed = Feed(spark, tmp_path, "ballot_reports", election_night.start_count_progress)
     feed.deliver([report(1, 3000, report_bytes(1, 50, {})), report(2, 10, report_bytes(2, 7, {}))])
