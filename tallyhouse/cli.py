@@ -2,7 +2,8 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tallyhouse.audits.release_privacy import audit_release_folder
 from tallyhouse.audits.table_privacy import audit_store
 from tallyhouse.config import DEFAULT_CONFIG, ROUNDS, ElectionConfig
 from tallyhouse.keys import Period
-from tallyhouse.plans.election import NotPublished, run_election
+from tallyhouse.plans.election import NotPublished, RunReport, refresh_election, run_election
 from tallyhouse.plans.sync import sync_downloads
 from tallyhouse.runtime import session_builder
 from tallyhouse.sources.raw_files import DownloadFolder
@@ -22,7 +23,7 @@ from tallyhouse.sources.tables import ParquetFolder, Tables
 from tallyhouse.storage.folders import folder_uri
 from tallyhouse.storage.store import Store
 from tallyhouse.streaming.archive_totals import start_archive_totals
-from tallyhouse.streaming.batches import Inbox
+from tallyhouse.streaming.batches import Inbox, set_bucket_count
 from tallyhouse.streaming.election_night import start_ballot_tally, start_count_progress
 from tallyhouse.warehouse import Warehouse
 
@@ -49,8 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="take one election from its archives to a published release")
-    run.add_argument("--generated-at", help="the manifest's time; by default, now")
-    run.set_defaults(command=_run)
+    run.set_defaults(command=partial(_publish, job=run_election))
+
+    refresh = commands.add_parser("refresh", help="like run, but redo only what changed and judge the period alone")
+    refresh.add_argument("--force", action="store_true", help="unpack and rebuild everything")
+    refresh.set_defaults(command=_refresh)
 
     ready = commands.add_parser("ready", help="check that every year of the calendar has its required sources")
     ready.set_defaults(command=_ready)
@@ -78,16 +82,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="a new folder for the whole result, as Parquet")
     query.set_defaults(command=_query)
 
-    for command in (run, gate):
+    for command in (run, refresh):
+        command.add_argument("--generated-at", help="the manifest's time; by default, now")
+    for command in (run, refresh, gate):
         command.add_argument("--year", type=int, required=True)
         command.add_argument("--round", type=int, choices=ROUNDS, required=True)
-    for command in (run, ready, sync):
+    for command in (run, refresh, ready, sync):
         inputs = command.add_mutually_exclusive_group(required=True)
         inputs.add_argument("--data", help="folder with the tables source_files and name_overrides")
         inputs.add_argument("--downloads", help="folder with the downloaded files themselves")
-    for command in (run, sync, gate, audit, diff):
+    for command in (run, refresh, sync, gate, audit, diff):
         command.add_argument("--store", required=True)
-    for command in (run, ready, sync, gate, audit, query):
+    for command in (run, refresh, ready, sync, gate, audit, query):
         command.add_argument("--config", type=ElectionConfig.from_file, default=DEFAULT_CONFIG, help="calendar as JSON")
 
     stream = commands.add_parser("stream", help="keep stored totals current from arriving files")
@@ -95,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--store", required=True)
     stream.add_argument("--poll", help='keep running at this interval, such as "1 minute"')
+    stream.add_argument("--buckets", type=int, help="for a new store: about ten times the zones of a batch")
     stream.set_defaults(command=_stream)
     return parser
 
@@ -103,19 +110,25 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return ParquetFolder(spark, options.data) if options.data else DownloadFolder(spark, options.downloads)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _publish(spark: SparkSession, options: argparse.Namespace, job: Callable[..., RunReport]) -> bool:
     inputs = _inputs(spark, options)
     try:
-        run_election(inputs, options.store, options.year, options.round, options.generated_at, options.config)
+        report = job(inputs, options.store, options.year, options.round, options.generated_at, options.config)
     except NotPublished as failure:
         print(failure)
         if failure.report.evidence is not None:
             _show(failure.report.evidence)
         return False
+    if report.warnings:
+        _show(report.quality.as_table(spark).where("violations > 0"))
     print(f"Published {Store(spark, options.store).release.uri}")
     return True
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
+    return _publish(spark, options, partial(refresh_election, force=options.force))
+
+
 def _ready(spark: SparkSession, options: argparse.Namespace) -> bool:
     years = check_readiness(_inputs(spark, options).table("source_files"), options.config)
     for year in years:
@@ -171,6 +184,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
+    if options.buckets is not None:
+        set_bucket_count(Store(spark, options.store), options.buckets)
     STREAMS[options.job](spark, Inbox(options.inbox, poll_interval=options.poll), options.store).awaitTermination()
     return True
 

@@ -28,6 +28,12 @@ def stack_as(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that two tables with the same columns don't hold equally often."""
+    signed = stack([one.withColumn("_sign", F.lit(1)), other.withColumn("_sign", F.lit(-1))])
+    return signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").drop("_sign")
+
+
 def at_levels(rows: DataFrame, levels: Mapping[str, Area], area_columns: Area) -> DataFrame:
     """Repeat each row once per `level`, with the `area_columns` outside that level set to null.
 

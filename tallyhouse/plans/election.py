@@ -1,40 +1,48 @@
 """The whole job: one election from downloaded archives to a published release.
 
 Everything is written to a draft of the store and audited there. One commit then makes the new
-staged rows, marts and release visible together, so a run that fails or is stopped changes nothing
-and can simply be repeated.
+staged rows, marts and release visible together, so a run that fails or is stopped changes none of
+them and can simply be repeated.
+
+`run_election` parses and builds everything afresh. `refresh_election` gives the same tables and
+documents, but redoes only what the changed files touch.
 """
 
 import logging
 import os
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.audits.quality_gate import CHECKS, Check, QualityReport, run_quality_gate
+from tallyhouse.audits.quality_gate import CHECKS, Check, QualityReport, run_period_gates, run_quality_gate
 from tallyhouse.audits.table_privacy import audit_store
 from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
 from tallyhouse.functions.columns import among
 from tallyhouse.keys import Period
+from tallyhouse.operators.frames import differing_rows
 from tallyhouse.plans import load
-from tallyhouse.plans.marts import refresh_marts
-from tallyhouse.plans.publish import ReleaseCheck, write_release
+from tallyhouse.plans.intake import Intake, LoadStatus
+from tallyhouse.plans.marts import refresh_marts, refresh_period_marts
+from tallyhouse.plans.publish import Redo, Release, ReleaseCheck, write_release
+from tallyhouse.plans.rework import EVERYTHING, OVERRIDES, YEAR_WIDE_SOURCES, Rework, find_rework, seal
+from tallyhouse.plans.sync import ArchiveCounts, RememberingIntake
 from tallyhouse.runtime import run_concurrently
-from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES
+from tallyhouse.sources.downloads import GAZETTEER_SOURCE, GEOGRAPHY_SOURCES, MESH_SOURCE
 from tallyhouse.sources.layouts import CANDIDATE_VOTES, STAGED
 from tallyhouse.sources.tables import Tables
-from tallyhouse.storage.store import Draft
+from tallyhouse.storage.store import Draft, Store
+from tallyhouse.warehouse import PeriodWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class Outcome(StrEnum):
-    LOAD_FAILED = load.LoadStatus.FAILED.value
-    NO_DATA = load.LoadStatus.NO_DATA.value
+    LOAD_FAILED = LoadStatus.FAILED.value
+    NO_DATA = LoadStatus.NO_DATA.value
     REJECTED = "rejected"
     LEAK = "leak"
     PUBLISHED = "published"
@@ -42,18 +50,31 @@ class Outcome(StrEnum):
 
 @dataclass(frozen=True)
 class RunReport:
-    """How a run ended. `evidence` says why it failed: source faults, violated rules or masked findings."""
+    """How a run ended. `evidence` says why it failed: source faults, violated rules or masked findings.
+
+    `release` is the one that the run published, if it had to write any. Only a refresh counts its
+    `archives`, and names the required sources that its year is `lacking`.
+    """
 
     period: Period
     outcome: Outcome
     failed_rules: list[str] = field(default_factory=list)
     quality: QualityReport | None = None
     evidence: DataFrame | None = None
+    release: Release | None = None
+    archives: ArchiveCounts | None = None
+    lacking: Sequence[str] = ()
+
+    @property
+    def warnings(self) -> list[str]:
+        """The violated rules that don't block publication."""
+        return self.quality.warnings if self.quality else []
 
 
 class NotPublished(RuntimeError):
     def __init__(self, report: RunReport):
-        super().__init__(" ".join([f"{report.period} was not published: {report.outcome}", *report.failed_rules]))
+        reasons = [report.outcome, *report.failed_rules, *report.lacking]
+        super().__init__(f"{report.period} was not published: {' '.join(reasons)}")
         self.report = report
 
 
@@ -71,9 +92,7 @@ def run_election(
     `checks` are the caller's own rules for the tables or for the written release. They can block it like any other.
     """
     (report,) = run_elections(inputs, store_root, [Period(year, round_number)], generated_at, config, checks)
-    if report.outcome is not Outcome.PUBLISHED:
-        raise NotPublished(report)
-    return report
+    return _published(report)
 
 
 def run_elections(
@@ -87,61 +106,154 @@ def run_elections(
     """Run the periods one after the other, parsing their archives only once. A failure stops no later run."""
     for period in periods:
         config.require(period)
-    generated_at = generated_at or datetime.now(UTC).isoformat(timespec="seconds")
+    generated_at = generated_at or _now()
     needed = among("ano", {period.year for period in periods}) | F.col("fonte").isin(*GEOGRAPHY_SOURCES)
-    with load.Intake(inputs.table("source_files").where(needed), STAGED, config, whole_election=True) as intake:
+    downloads = inputs.table("source_files").where(needed)
+    with Intake(downloads, STAGED, config, whole_election=True, store_root=store_root) as intake:
         for period in periods:
             with Draft(inputs.spark, store_root) as draft:
-                report = _attempt(period, intake, inputs.table("name_overrides"), draft, generated_at, checks)
-                if report.outcome is Outcome.PUBLISHED:
-                    draft.commit()
-            log.info("%s: %s %s", period, report.outcome, " ".join(report.failed_rules))
-            yield report
-
-
-def _attempt(
-    period: Period,
-    intake: load.Intake,
-    name_overrides: DataFrame,
-    draft: Draft,
-    generated_at: str,
-    checks: Sequence[Check | ReleaseCheck],
+                run = _Run(period, intake, inputs.table(OVERRIDES), draft, generated_at, checks, own_gate=False)
+                report = run.refusal() or run.publish(EVERYTHING)
+            yield _logged(report)
+
+
+def refresh_election(
+    inputs: Tables,
+    store_root: str | os.PathLike,
+    year: int,
+    round_number: int,
+    generated_at: str | None = None,
+    config: ElectionConfig = DEFAULT_CONFIG,
+    checks: Sequence[Check | ReleaseCheck] = (),
+    force: bool = False,
 ) -> RunReport:
-    status = intake.status(period)
-    if status is not load.LoadStatus.LOADED:
-        return RunReport(period, Outcome(status), evidence=intake.faults.where(F.col("ano") == period.year))
-
-    _stage(period, intake, name_overrides, draft)
-    warehouse = refresh_marts(draft, config=intake.config)
-
-    gate = [*CHECKS, *(check for check in checks if isinstance(check, Check))]
-    quality, privacy = run_concurrently(
-        draft.spark, [lambda: run_quality_gate(warehouse, gate), lambda: audit_store(draft)]
-    )
-    if not quality.passed:
-        violated = quality.as_table(draft.spark).where("violations > 0")
-        return RunReport(period, Outcome.REJECTED, quality.failed_rules, quality, violated)
-    if not privacy.passed:
-        return RunReport(period, Outcome.LEAK, quality=quality, evidence=privacy.findings)
-
-    release_checks = [check for check in checks if isinstance(check, ReleaseCheck)]
-    release = write_release(warehouse, draft, generated_at, release_checks)
-    if release.failed_rules:
-        return RunReport(period, Outcome.REJECTED, release.failed_rules, quality)
-    if not release.privacy.passed:
-        return RunReport(period, Outcome.LEAK, quality=quality, evidence=release.privacy.findings)
-    return RunReport(period, Outcome.PUBLISHED, quality=quality)
-
-
-def _stage(period: Period, intake: load.Intake, name_overrides: DataFrame, draft: Draft) -> None:
-    downloads = intake.downloads
-    run_concurrently(
-        draft.spark,
-        [
-            lambda: load.replace_periods(draft, intake, [period]),
-            lambda: load.load_photos(draft, downloads, intake.rows(CANDIDATE_VOTES), [period]),
-            lambda: load.load_gazetteer(draft, downloads),
-            lambda: load.load_meshes(draft, downloads),
-            lambda: draft.replace("name_overrides", name_overrides),
-        ],
-    )
+    """Bring one election up to date with its downloads, or raise `NotPublished`. It differs from `run_election` thus:
+
+    - Only new and changed archives are unpacked. The store remembers them however the run ends.
+    - The year must have all its required sources, and the period answers only for its own gaps and sums.
+    - Only the marts and documents of the periods that the changes touch are rebuilt, and the other files
+      are carried over by their hash. If nothing has changed, the current release stays.
+
+    `force` unpacks and rebuilds everything.
+    """
+    period = Period(year, round_number)
+    config.require(period)
+    downloads = inputs.table("source_files")
+    with RememberingIntake(downloads, store_root, config, whole_election=True, years=[year], force=force) as intake:
+        intake.remember()
+        lacking = next(readiness.failing for readiness in intake.readiness() if readiness.year == year)
+        with Draft(inputs.spark, store_root) as draft:
+            run = _Run(period, intake, inputs.table(OVERRIDES), draft, generated_at or _now(), checks, own_gate=True)
+            report = run.refusal(lacking) or run.publish(
+                EVERYTHING if force else find_rework(draft, intake, run.name_overrides, period)
+            )
+    archives = ArchiveCounts(*map(sum, zip(*intake.archives.values(), strict=True)))
+    return _published(_logged(replace(report, archives=archives)))
+
+
+@dataclass(frozen=True)
+class _Run:
+    period: Period
+    intake: Intake
+    name_overrides: DataFrame
+    draft: Draft
+    generated_at: str
+    checks: Sequence[Check | ReleaseCheck]
+    own_gate: bool
+
+    def refusal(self, lacking: Sequence[str] = ()) -> RunReport | None:
+        """The report of a period that cannot be loaded."""
+        status = LoadStatus.FAILED if lacking else self.intake.status(self.period)
+        if status is LoadStatus.LOADED:
+            return None
+        faults = self.intake.faults.where(F.ifnull("ano", F.lit(self.period.year)) == self.period.year)
+        return RunReport(self.period, Outcome(status), evidence=faults, lacking=lacking)
+
+    def publish(self, rework: Rework) -> RunReport:
+        """Load, build and audit what `rework` names, and commit it if everything passes."""
+        period, draft = self.period, self.draft
+        release_checks = [check for check in self.checks if isinstance(check, ReleaseCheck)]
+        if not (rework.sources or release_checks):
+            return self._verdict(self._gate())
+
+        self._stage(rework.sources)
+        warehouse, redo = self._build_marts(rework)
+        quality, privacy = run_concurrently(draft.spark, [self._gate, lambda: audit_store(draft, rework.periods)])
+        if not quality.passed:
+            return self._verdict(quality)
+        if not privacy.passed:
+            return RunReport(period, Outcome.LEAK, quality=quality, evidence=privacy.findings)
+
+        release = write_release(warehouse, draft, self.generated_at, release_checks, redo)
+        if release.failed_rules:
+            return RunReport(period, Outcome.REJECTED, release.failed_rules, quality)
+        if not release.privacy.passed:
+            return RunReport(period, Outcome.LEAK, quality=quality, evidence=release.privacy.findings)
+        seal(draft, period, self.intake.config)
+        draft.commit()
+        return RunReport(period, Outcome.PUBLISHED, quality=quality, release=release)
+
+    def _stage(self, sources: frozenset[str]) -> None:
+        draft, intake, downloads, periods = self.draft, self.intake, self.intake.downloads, [self.period]
+        layouts = [layout for layout in STAGED if layout.source in sources]
+        steps = [
+            (intake.sources, lambda: load.replace_periods(draft, intake, periods, layouts)),
+            (YEAR_WIDE_SOURCES, lambda: load.load_photos(draft, downloads, intake.rows(CANDIDATE_VOTES), periods)),
+            ([GAZETTEER_SOURCE], lambda: load.load_gazetteer(draft, downloads)),
+            ([MESH_SOURCE], lambda: load.load_meshes(draft, downloads)),
+            ([OVERRIDES], lambda: draft.replace(OVERRIDES, self.name_overrides)),
+        ]
+        run_concurrently(draft.spark, [step for read, step in steps if sources.intersection(read)])
+
+    def _build_marts(self, rework: Rework) -> tuple[Warehouse, Redo | None]:
+        """Returns a warehouse over the whole draft, and which files to render unless that is all of them."""
+        draft, config = self.draft, self.intake.config
+        if rework.periods is None:
+            return refresh_marts(draft, config=config), None
+        stale = PeriodWarehouse(draft, config, rework.periods)
+        refresh_period_marts(draft, stale)
+
+        crosswalks = (store.table("municipality_crosswalk") for store in (Store(draft.spark, draft.root.uri), draft))
+        # What each kind of file takes from outside its own period.
+        reaching_further = [
+            (rework.periods, ["doc_history"]),
+            (not differing_rows(*crosswalks).isEmpty(), ["doc_map_layer", "doc_state_detail"]),
+            (rework.sources.intersection(GEOGRAPHY_SOURCES), ["mesh"]),
+            (rework.sources & YEAR_WIDE_SOURCES, ["photo"]),
+        ]
+        whole_kinds = {kind for changed, kinds in reaching_further if changed for kind in kinds}
+        return Warehouse(draft, config), Redo(stale, whole_kinds)
+
+    def _gate(self) -> QualityReport:
+        warehouse = Warehouse(self.draft, self.intake.config)
+        gate = [*CHECKS, *(check for check in self.checks if isinstance(check, Check))]
+        if self.own_gate:
+            return run_period_gates(warehouse, [self.period], gate)[self.period]
+        return run_quality_gate(warehouse, gate)
+
+    def _verdict(self, quality: QualityReport) -> RunReport:
+        if quality.passed:
+            return RunReport(self.period, Outcome.PUBLISHED, quality=quality)
+        violated = quality.as_table(self.draft.spark).where("violations > 0")
+        return RunReport(self.period, Outcome.REJECTED, quality.failed_rules, quality, violated)
+
+
+def _logged(report: RunReport) -> RunReport:
+    """Examples are left out of the log, since they may hold what the privacy audit refused."""
+    log.info("%s: %s", report.period, " ".join([report.outcome, *report.failed_rules, *report.lacking]))
+    if report.archives:
+        log.info("%s: %d archives read, %d reused", report.period, *report.archives)
+    for rule, severity, violations, _ in report.quality.results if report.quality else ():
+        level = logging.WARNING if violations else logging.DEBUG
+        log.log(level, "%s: %s rule %s has %d violations", report.period, severity, rule, violations)
+    return report
+
+
+def _published(report: RunReport) -> RunReport:
+    if report.outcome is not Outcome.PUBLISHED:
+        raise NotPublished(report)
+    return report
+
+
+def _now() -> str:
+    return datetime.now(UTC).isoformat(timespec="seconds")

@@ -1,159 +1,24 @@
 """Loading downloaded files into staged tables."""
 
 from collections.abc import Sequence
-from enum import StrEnum
-from functools import cached_property, partial
-from typing import Self
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
-from tallyhouse.functions.columns import among, sum_each
+from tallyhouse.functions.columns import among
 from tallyhouse.functions.votes import in_periods
-from tallyhouse.keys import PERIOD, Period
-from tallyhouse.operators.frames import literal_table, periods_in, stack, stack_as
-from tallyhouse.runtime import materialise, run_concurrently, scratch_folder
-from tallyhouse.sources import conform
-from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE, fingerprints, lineage, of_sources
+from tallyhouse.keys import Period
+from tallyhouse.plans.intake import Intake, LoadStatus, record_tables
+from tallyhouse.runtime import materialise, run_concurrently
 from tallyhouse.sources.gazetteer import gazetteer_faults, read_gazetteer
-from tallyhouse.sources.layouts import CANDIDATE_VOTES, STAGED, Layout
+from tallyhouse.sources.layouts import STAGED, Layout
 from tallyhouse.sources.meshes import mesh_faults, read_meshes
 from tallyhouse.sources.photos import allowed_photos, list_photos, photo_allowlist
-from tallyhouse.sources.readiness import unusable_files
 from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.store import Draft
 
 
-class LoadStatus(StrEnum):
-    LOADED = "loaded"
-    FAILED = "load_failed"
-    NO_DATA = "no_data"
-
-
-class Intake:
-    """CSV archives, parsed once into typed scratch tables from which any of their periods can be loaded.
-
-    Use it in a `with` block, which parses on entry and removes the scratch tables on exit. The reports
-    `faults`, `lineage` and `summary` stay readable afterwards if they were asked for inside it. With
-    `whole_election`, the last two also cover the photos and geography that a full run loads.
-    """
-
-    def __init__(
-        self,
-        downloads: DataFrame,
-        layouts: Sequence[Layout] = STAGED,
-        config: ElectionConfig = DEFAULT_CONFIG,
-        whole_election: bool = False,
-    ):
-        self.spark = downloads.sparkSession
-        self.downloads = downloads
-        self.layouts = layouts
-        self.config = config
-        self.whole_election = whole_election
-        self._landing = Draft(self.spark, scratch_folder(self.spark, "intake"))
-        self._records: dict[Layout, DataFrame] = {}
-
-    def __enter__(self) -> Self:
-        try:
-            run_concurrently(self.spark, [partial(self._land, layout) for layout in self.layouts])
-        except BaseException:
-            self._landing.discard()
-            raise
-        return self
-
-    def __exit__(self, *_error: object) -> None:
-        self._landing.discard()
-
-    def kept(self, layout: Layout) -> DataFrame:
-        """The sound records in scope, with their provenance, before the national fallback is decided."""
-        return self._records[layout].where("ano IS NOT NULL")
-
-    def rows(self, layout: Layout) -> DataFrame:
-        return conform.staged_rows(self.kept(layout), layout)
-
-    @cached_property
-    def faults(self) -> DataFrame:
-        """Every archive, member and row that was skipped, and why."""
-        skipped = {layout: self._records[layout].where("ano IS NULL") for layout in self.layouts}
-        return materialise(stack(conform.faults(records, layout) for layout, records in skipped.items()))
-
-    def fallback_use(self) -> DataFrame:
-        """Per table, the periods and municipalities whose presidential rows came from the national file."""
-        with_fallback = [layout for layout in self.layouts if layout.national_fallback]
-        return stack_as(
-            "table_name", {layout.table: conform.fallback_use(self.kept(layout)) for layout in with_fallback}
-        )
-
-    def status(self, period: Period) -> LoadStatus:
-        """Whether a period may be loaded: its year has no faulty archive, and it has candidate votes."""
-        if period.year in self._failed_years:
-            return LoadStatus.FAILED
-        return LoadStatus.LOADED if period in self._periods_with_votes else LoadStatus.NO_DATA
-
-    @cached_property
-    def lineage(self) -> DataFrame:
-        """The url, hash and size of each file that a loadable period uses. Unusable files are left out."""
-        loadable = [period for period in self.config.periods if self.status(period) is LoadStatus.LOADED]
-        return lineage(self._files.where("used"), loadable)
-
-    @cached_property
-    def summary(self) -> DataFrame:
-        """Per period and table: the load's `status`, what it brings, and the state of the table's source.
-
-        A load that doesn't succeed brings nothing. `archives` counts the year's usable ones; without
-        any, `source` is `absent` if there is no file and else `unusable`.
-        """
-        keys, counts = [*PERIOD, "table_name"], ["row_count", "fallback_municipalities", "missing_photos"]
-        sources = {layout.table: layout.source for layout in self.layouts}
-        rows = {layout.table: self.rows(layout).selectExpr(*PERIOD, "1 AS row_count") for layout in self.layouts}
-        if self.whole_election:
-            sources["photos"] = PHOTO_SOURCE
-            rows["photos"] = photo_allowlist(list_photos(self.downloads), self.rows(CANDIDATE_VOTES)).selectExpr(
-                *PERIOD, "int(status = 'stored') AS row_count", "int(status = 'missing') AS missing_photos"
-            )
-        fallbacks = self.fallback_use().selectExpr(*keys, "1 AS fallback_municipalities", "0 AS missing_photos")
-        brought = stack([stack_as("table_name", rows), fallbacks]).groupBy(*keys).agg(*sum_each(counts))
-
-        statuses = {period: self.status(period).value for period in self.config.periods}
-        loads = [(*period, *table, status) for period, status in statuses.items() for table in sources.items()]
-        archives = self._files.groupBy("ano", "fonte").agg(F.count_if("used").alias("archives"))
-        source = "CASE WHEN archives > 0 THEN 'present' WHEN archives = 0 THEN 'unusable' ELSE 'absent' END AS source"
-        return materialise(
-            literal_table(self.spark, loads, "ano int, turno int, table_name string, fonte string, status string")
-            .join(brought.withColumn("status", F.lit(LoadStatus.LOADED.value)), [*keys, "status"], "left")
-            .join(archives, ["ano", "fonte"], "left")
-            .selectExpr(*keys, "status", *counts, "archives", source)
-            .fillna(0)
-        )
-
-    @cached_property
-    def _files(self) -> DataFrame:
-        """The fingerprints of all files that are present, and whether anything in each can be `used`."""
-        sources, unusable = [layout.source for layout in self.layouts], [self.faults.where("member = ''")]
-        if self.whole_election:
-            sources += [PHOTO_SOURCE, *GEOGRAPHY_SOURCES]
-            unusable.append(unusable_files(of_sources(self.downloads, PHOTO_SOURCE, *GEOGRAPHY_SOURCES)))
-        files = fingerprints(of_sources(self.downloads, *sources))
-        marked = files.join(stack(unusable).selectExpr("url", "false AS used").distinct(), "url", "left")
-        return materialise(marked.fillna({"used": True}))
-
-    @cached_property
-    def _failed_years(self) -> set[int]:
-        return {year for (year,) in self.faults.where("severity = 'error'").select("ano").distinct().collect()}
-
-    @cached_property
-    def _periods_with_votes(self) -> list[Period]:
-        return periods_in(self.rows(CANDIDATE_VOTES))
-
-    def _land(self, layout: Layout) -> None:
-        """Kept records land in their period's partition, and all others in the one without a period."""
-        kept = conform.is_kept(layout, self.config)
-        records = conform.read_records(self.downloads, layout)
-        self._landing.replace(layout.table, records.withColumns({key: F.when(kept, F.col(key)) for key in PERIOD}))
-        self._records[layout] = self._landing.table(layout.table)
-
-
 def import_staged(draft: Draft, tables: Tables) -> None:
     """Copy the staged tables that the store lacks into it, by period and with their declared columns only."""
     absent = [layout for layout in STAGED if layout.table not in draft]
@@ -165,29 +30,33 @@ def load_table(draft: Draft, downloads: DataFrame, layout: Layout, config: Elect
 
     What was skipped goes to `<table>_faults`, and use of the national file to `<table>_fallback`.
     """
-    with Intake(downloads, [layout], config) as intake:
-        tables = {layout.table: intake.rows(layout), f"{layout.table}_faults": intake.faults}
+    with Intake(downloads, [layout], config, store_root=draft.root.uri) as intake:
+        draft.drop([layout.table])
+        writes = [
+            lambda: intake.stage(draft, layout, intake.landing.periods(*record_tables(layout))),
+            lambda: draft.replace(f"{layout.table}_faults", intake.faults),
+        ]
         if layout.national_fallback:
-            tables[f"{layout.table}_fallback"] = intake.fallback_use()
-        draft.replace_all(tables)
+            writes.append(lambda: draft.replace(f"{layout.table}_fallback", intake.fallback_use()))
+        run_concurrently(draft.spark, writes)
 
 
-def replace_periods(draft: Draft, intake: Intake, periods: Sequence[Period]) -> dict[Period, LoadStatus]:
-    """Replace each loadable period in all staged tables, and leave every other period as it is.
+def replace_periods(
+    draft: Draft, intake: Intake, periods: Sequence[Period], layouts: Sequence[Layout] = STAGED
+) -> dict[Period, LoadStatus]:
+    """Replace each loadable period in the staged tables of `layouts`, and leave every other period as it is.
 
     A loaded period loses all its old rows, even in a table that gets no new ones. The files that it
     uses are recorded in `lineage`, and its row counts in `load_summary`. Stored marts stay as they are
     until they are refreshed.
     """
-    for layout in intake.layouts:
+    for layout in layouts:
         draft.require_schema(layout.table, layout.schema)
     statuses = {period: intake.status(period) for period in periods}
     if loaded := [period for period, status in statuses.items() if status is LoadStatus.LOADED]:
-        tables = {layout.table: intake.rows(layout) for layout in intake.layouts}
-        tables |= {"lineage": intake.lineage, "load_summary": intake.summary}
-        run_concurrently(
-            draft.spark, [partial(draft.replace_periods, name, rows, loaded) for name, rows in tables.items()]
-        )
+        reports = {"lineage": intake.lineage, "load_summary": intake.summary}
+        writes = [partial(draft.replace_periods, name, rows, loaded) for name, rows in reports.items()]
+        run_concurrently(draft.spark, [*writes, *(partial(intake.stage, draft, layout, loaded) for layout in layouts)])
     return statuses
 
 

@@ -1,5 +1,6 @@
 """Rebuilding the stored marts."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,11 @@ from tallyhouse.keys import PERIOD
 from tallyhouse.operators.frames import stack_as
 from tallyhouse.runtime import run_concurrently
 from tallyhouse.sources.tables import Tables
-from tallyhouse.storage.store import Draft, Store
-from tallyhouse.warehouse import MARTS, Warehouse
+from tallyhouse.storage.store import Draft, Store, period_partitions
+from tallyhouse.warehouse import MARTS, PeriodWarehouse, Warehouse
+
+# The marts that belong to no period.
+_TIMELESS = ("municipality_crosswalk", "offices")
 
 
 def refresh_marts(draft: Draft, staged: Tables | None = None, config: ElectionConfig = DEFAULT_CONFIG) -> Warehouse:
@@ -21,14 +25,27 @@ def refresh_marts(draft: Draft, staged: Tables | None = None, config: ElectionCo
     Readers keep the earlier marts until the draft is committed. Returns the warehouse that built
     them, whose sums later steps can use again.
     """
-    draft.drop(MARTS)
     warehouse = Warehouse(staged or draft, config, share_sums=True)
+    _rebuild(draft, warehouse, MARTS)
+    return warehouse
+
 
+def refresh_period_marts(draft: Draft, stale: PeriodWarehouse) -> None:
+    """Rebuild the draft's marts for the periods of `stale`. Other periods keep their files, which are not read."""
+    by_period = [name for name in MARTS if name not in _TIMELESS] if stale.periods else []
+    outdated = tuple(period_partitions(stale.periods))
+    kept = {name: [folder for folder in draft.listed(name) if not folder.endswith(outdated)] for name in by_period}
+    _rebuild(draft, stale, [*by_period, *_TIMELESS])
+    for name, folders in kept.items():
+        draft.adopt(name, draft.schema(name), folders)
+
+
+def _rebuild(draft: Draft, warehouse: Warehouse, names: Sequence[str]) -> None:
     def build(name: str) -> None:
         draft.replace(name, getattr(warehouse, name)())
 
-    run_concurrently(draft.spark, [partial(build, name) for name in MARTS])
-    return warehouse
+    draft.drop(names)
+    run_concurrently(draft.spark, [partial(build, name) for name in names])
 
 
 def mart_totals(store: Store) -> DataFrame:

@@ -1,11 +1,13 @@
 """Writing a release, auditing what was written, and publishing it only if it is clean."""
 
+import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.audits.release_privacy import audit_release_folder
 from tallyhouse.audits.table_privacy import PrivacyReport
@@ -21,30 +23,50 @@ from tallyhouse.documents import (
     state,
     state_detail,
 )
+from tallyhouse.documents.shapes import Documents
 from tallyhouse.keys import PERIOD
-from tallyhouse.operators.frames import stack, stack_as
+from tallyhouse.operators.frames import literal_table, stack, stack_as
 from tallyhouse.operators.releases import removed_periods
 from tallyhouse.runtime import materialise, run_concurrently
-from tallyhouse.sources.manifests import manifest_file
-from tallyhouse.storage.file_sink import write_files
+from tallyhouse.sources.manifests import listed_files, manifest_file, read_manifests
+from tallyhouse.storage.file_sink import copy_files, write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.store import Draft
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import PeriodWarehouse, Warehouse
+
+log = logging.getLogger(__name__)
+
+_IN_PERIOD = "[0-9]+/[^/]+/"
+
+
+class FileKind(NamedTuple):
+    """How files of one kind are built, and a pattern for the start of their paths."""
+
+    build: Callable[[Warehouse], Documents]
+    paths: str
+
 
 # Every kind of file in a release, the slowest to build first.
-BUILDERS = {
-    "doc_map_layer": map_layer.build,
-    "doc_state_detail": state_detail.build,
-    "doc_municipality": municipality.build,
-    "doc_sections": sections.build,
-    "doc_national": national.build,
-    "doc_history": history.build,
-    "doc_state": state.build,
-    "mesh": mesh.build,
-    "photo": photo.build,
+KINDS = {
+    "doc_map_layer": FileKind(map_layer.build, f"{_IN_PERIOD}mapa/"),
+    "doc_state_detail": FileKind(state_detail.build, f"{_IN_PERIOD}municipios/"),
+    "doc_municipality": FileKind(municipality.build, f"{_IN_PERIOD}foco/"),
+    "doc_sections": FileKind(sections.build, f"{_IN_PERIOD}secoes/"),
+    "doc_national": FileKind(national.build, f"{_IN_PERIOD}brasil"),
+    "doc_history": FileKind(history.build, "historico/"),
+    "doc_state": FileKind(state.build, f"{_IN_PERIOD}uf/"),
+    "mesh": FileKind(mesh.build, "geo/"),
+    "photo": FileKind(photo.build, "fotos/"),
 }
 
 
+class Redo(NamedTuple):
+    """The files that may differ from the earlier release's: those of the `stale` periods, and of `whole_kinds`."""
+
+    stale: PeriodWarehouse
+    whole_kinds: Collection[str]
+
+
 class ReleaseCheck(NamedTuple):
     """A caller's own test of a written release. `passes` gets its folder and the table of its files."""
 
@@ -53,7 +75,7 @@ class ReleaseCheck(NamedTuple):
 
 
 class Release(NamedTuple):
-    """A written release. `files` has each path's kind, size and hash."""
+    """A written release. `files` has each path's kind, size and hash, and whether it was `carried` over."""
 
     files: DataFrame
     privacy: PrivacyReport
@@ -82,32 +104,64 @@ def publish_release(
 
 
 def write_release(
-    warehouse: Warehouse, draft: Draft, generated_at: str, checks: Sequence[ReleaseCheck] = ()
+    warehouse: Warehouse,
+    draft: Draft,
+    generated_at: str,
+    checks: Sequence[ReleaseCheck] = (),
+    redo: Redo | None = None,
 ) -> Release:
     """Write all files to a new release folder of `draft`, the manifest last, and audit every one as it was written.
 
-    The same data and `generated_at` always give the same bytes.
+    The same data and `generated_at` always give the same bytes. With `redo`, only its files are rendered, and
+    the others are copied from the earlier release. Should a copy lack its listed hash, its kind is rendered too.
     """
     spark, earlier, folder = warehouse.spark, draft.release, draft.new_release()
 
-    def write(kind: str) -> DataFrame:
-        return write_files(BUILDERS[kind](warehouse).pieces, folder)
+    def render(kind: str, source: Warehouse = warehouse) -> DataFrame:
+        return stack_as("kind", {kind: write_files(KINDS[kind].build(source).pieces, folder)})
 
-    *written, about_data, removed = run_concurrently(
+    jobs = [partial(render, kind) for kind in KINDS if not redo or kind in redo.whole_kinds]
+    if redo and redo.stale.periods:
+        by_period = [kind for kind in KINDS if KINDS[kind].paths.startswith(_IN_PERIOD)]
+        jobs += [partial(render, kind, redo.stale) for kind in by_period if kind not in redo.whole_kinds]
+    *written, carried, about_data, removed = run_concurrently(
         spark,
         [
-            *(partial(write, kind) for kind in BUILDERS),
+            *jobs,
+            lambda: _carry_over(earlier, folder, redo) if redo else None,
             lambda: materialise(manifest.describe_data(warehouse, generated_at)),
             lambda: _periods_lost(earlier, warehouse) if earlier else [],
         ],
     )
+    if redo:
+        written.append(carried)
+        if spoilt := [kind for (kind,) in carried.where("NOT carried").select("kind").distinct().collect()]:
+            log.warning("%s has missing or altered files, so %s are rendered again", earlier.uri, spoilt)
+            written = [stack(written).where(~F.col("kind").isin(spoilt)), *map(render, spoilt)]
+
     listing = write_files(stack([about_data, manifest.describe_files(stack(written))]), folder)
-    files = stack_as("kind", dict(zip(BUILDERS, written, strict=True)) | {"manifest": listing})
-    files = files.select("path", "kind", "size_bytes", "sha256")
+    files = stack([*written, listing.selectExpr("*", "'manifest' AS kind", "false AS carried")])
+    files = files.select("path", "kind", "size_bytes", "sha256", "carried").fillna(False)
     failed = [check.rule for check in checks if not check.passes(folder, files)]
     return Release(files, audit_release_folder(spark, folder.uri, files), removed, failed)
 
 
+def release_contents(spark: SparkSession, release: Folder | None) -> DataFrame:
+    """The `path`, `kind` and `sha256` of the files that a release's manifest lists. No release has none."""
+    if release is None:
+        return literal_table(spark, [], "path string, kind string, sha256 string")
+    kind = F.coalesce(*(F.when(F.col("path").rlike(rf"\A{KINDS[name].paths}"), name) for name in KINDS))
+    return listed_files(read_manifests(manifest_file(spark, release))).select("path", kind.alias("kind"), "sha256")
+
+
+def _carry_over(earlier: Folder, folder: Folder, redo: Redo) -> DataFrame:
+    """Copy the files that `redo` leaves alone. A copy counts as `carried` only if it has its listed hash."""
+    stale_folders = [str(period) for period in redo.stale.periods]
+    is_stale = F.col("kind").isin(list(redo.whole_kinds)) | F.substring_index("path", "/", 2).isin(stale_folders)
+    wanted = release_contents(redo.stale.spark, earlier).where(~is_stale).withColumnRenamed("sha256", "listed")
+    return wanted.join(copy_files(wanted, earlier, folder), "path").withColumn("carried", F.expr("sha256 <=> listed"))
+
+
 def _periods_lost(earlier: Folder, warehouse: Warehouse) -> list[str]:
     new_periods = warehouse.results_state(labels=()).select(*PERIOD).distinct()
     return removed_periods(manifest_file(warehouse.spark, earlier), new_periods).first()["removed"]

@@ -1,29 +1,36 @@
-"""Keeping the staged tables in step with the downloads, unpacking only the archives that are new or changed.
+"""Unpacking only the archives that are new or changed.
 
-Beside each staged table the store keeps `<table>_records`, the same rows with the archive they came
-from and before the national fallback is decided. So one archive's rows can be swapped, and the table
-rebuilt for that archive's year, without opening any other archive.
+A store can remember the archives that it has read: a register, their faults, and their typed records
+with the archive that each came from. The staged tables share the records' files, so remembering
+costs no second copy. A new archive only adds folders, and a changed one rewrites those of its group.
 """
 
 import os
-from functools import partial
+from collections.abc import Iterable, Sequence
+from functools import cached_property, partial
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CONFIG, ROUNDS, ElectionConfig
-from tallyhouse.keys import PERIOD, Period
-from tallyhouse.operators.frames import periods_in, stack
+from tallyhouse.functions.columns import among
+from tallyhouse.keys import Period
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.plans.load import Intake
+from tallyhouse.plans.intake import OTHER_SOURCES, Intake, mark_used, record_tables
 from tallyhouse.runtime import materialise, run_concurrently
-from tallyhouse.sources import conform
-from tallyhouse.sources.downloads import fingerprints, lineage, of_sources
-from tallyhouse.sources.layouts import CSV_SOURCES, STAGED, Layout
-from tallyhouse.storage.store import Draft
+from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, fingerprints, is_present, lineage, of_sources
+from tallyhouse.sources.layouts import REQUIRED_CSV_SOURCES, STAGED, Layout
+from tallyhouse.sources.readiness import YearReadiness, check_readiness, unusable_files
+from tallyhouse.storage.store import Draft, period_partitions
 
-REGISTER, FAULTS = "archive_register", "archive_faults"
+REGISTER, FAULTS = "archives.register", "archives.faults"
+# About this many bytes of archives share their folders, which bounds what one changed archive rewrites.
+GROUP_BYTES = 8 << 30
+
+_FINGERPRINT = ("fonte", "ano", "sha256", "size_bytes")
 
 
 class ArchiveCounts(NamedTuple):
@@ -31,71 +38,171 @@ class ArchiveCounts(NamedTuple):
     reused: int = 0
 
 
-def records_table(layout: Layout) -> str:
-    return f"{layout.table}_records"
+class _SourceChanges(NamedTuple):
+    """`years` are those of all archives that come or go, and `outdated_years` those of remembered ones that go."""
+
+    read: int = 0
+    reused: int = 0
+    bytes_to_read: int = 0
+    years: Sequence[int | None] = ()
+    outdated_years: Sequence[int] = ()
+
+
+class RememberingIntake(Intake):
+    """An intake that starts from what the store remembers, and reads only the files that it doesn't know.
+
+    A file is reused if REGISTER has its url, size and hash, unless `force` is set, as it must be after
+    changing the offices. One that is no longer offered is forgotten. With `years`, only their archives and
+    the geography are looked at, and the rest of the memory stays. Nothing lasts until `remember` is called.
+    """
+
+    def __init__(
+        self,
+        downloads: DataFrame,
+        store_root: str | os.PathLike,
+        config: ElectionConfig = DEFAULT_CONFIG,
+        whole_election: bool = False,
+        years: Sequence[int] | None = None,
+        force: bool = False,
+        group_bytes: int = GROUP_BYTES,
+    ):
+        in_years = F.lit(True) if years is None else among("ano", years) | F.col("fonte").isin(*GEOGRAPHY_SOURCES)
+        super().__init__(downloads.where(in_years), STAGED, config, whole_election, store_root)
+        self._in_scope = in_years & F.col("fonte").isin(*self.sources)
+        self._force, self._group_bytes = force, group_bytes
+        self._changes: dict[str, _SourceChanges] = dict.fromkeys(self.sources, _SourceChanges())
+        self.has_news = False
+
+    @property
+    def archives(self) -> dict[str, ArchiveCounts]:
+        """The CSV archives that were read and reused for each table."""
+        return {layout.table: ArchiveCounts(*self._changes[layout.source][:2]) for layout in self.layouts}
+
+    def changed_periods(self, layout: Layout) -> list[Period]:
+        return _rounds_of(self._changes[layout.source].years)
+
+    def remember(self) -> None:
+        """Commit the intake's own draft, `landing`, if anything was read or forgotten."""
+        if self.has_news:
+            self.landing.prune([self.landing])
+            self.landing.commit()
+
+    def readiness(self) -> list[YearReadiness]:
+        return check_readiness(self.downloads, self.config, self.faults.where("member = ''").select("url", "fault"))
+
+    @cached_property
+    def faults(self) -> DataFrame:
+        """The faults of the offered files, whether they were found now or earlier."""
+        absent = of_sources(self.downloads, *self.sources).where(~is_present(self.downloads))
+        remembered = self.landing.table(FAULTS).join(self._register(), "url", "left_semi")
+        return materialise(stack([remembered, _as_faults(absent.withColumn("fault", F.lit("absent")))]))
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return mark_used(self._register(), self.faults.where("member = ''"))
+
+    def _register(self) -> DataFrame:
+        return self.landing.table(REGISTER).where(self._in_scope)
+
+    def _parse(self) -> None:
+        compared = materialise(self._compare())
+        self._changes |= _changes_by_source(compared)
+        self.has_news = REGISTER not in self.landing or any(changes.years for changes in self._changes.values())
+        if not self.has_news:
+            return
+        outdated = compared.where("action IN ('read', 'drop')").select("url")
+        if losing := [layout for layout in self.layouts if self._changes[layout.source].outdated_years]:
+            years = {year for changes in self._changes.values() for year in changes.outdated_years}
+            self._forget(outdated, losing, period_partitions(_rounds_of(years)))
+        faults = self._read(compared.where("action = 'read'").select("url"))
+        if FAULTS in self.landing:
+            faults.append(self.landing.table(FAULTS).join(outdated, "url", "left_anti"))
+        entries = compared.where("action != 'drop'").selectExpr("url", "if(action = 'read', offered, known) AS entry")
+        self.landing.replace_all({FAULTS: stack(faults).hint("rebalance"), REGISTER: entries.select("url", "entry.*")})
+
+    def _compare(self) -> DataFrame:
+        """Each url as it is `offered` and as it is `known`, with the `action`: `read`, `reuse`, `drop` or `keep`."""
+        files = fingerprints(of_sources(self.downloads, *self.sources)).withColumn("read_at", F.current_timestamp())
+        register = self.landing.table(REGISTER) if REGISTER in self.landing else files.limit(0)
+        entry = F.struct(*_FINGERPRINT, "read_at")
+        same = " AND ".join(f"offered.{name} <=> known.{name}" for name in _FINGERPRINT)
+        action = f"""CASE WHEN offered IS NULL THEN if(in_scope, 'drop', 'keep')
+                          WHEN {same} AND NOT {self._force} THEN 'reuse' ELSE 'read' END"""
+        return (
+            files.select("url", entry.alias("offered"))
+            .join(register.select("url", entry.alias("known"), self._in_scope.alias("in_scope")), "url", "full")
+            .withColumn("action", F.expr(action))
+        )
+
+    def _read(self, urls: DataFrame) -> list[DataFrame]:
+        """Land the CSV archives among `urls` and try the other files. Returns their faults."""
+        fresh = self.downloads.join(broadcast_if_small(urls), "url", "left_semi")
+        groups, faults = {}, []
+        for layout in self.layouts:
+            changes = self._changes[layout.source]
+            if changes.read or record_tables(layout)[0] not in self.landing:
+                count = max(min(ceil(changes.bytes_to_read / self._group_bytes), changes.read), 1)
+                groups[layout] = [fresh.where(f"pmod(xxhash64(url), {count}) = {group}") for group in range(count)]
+        if groups:
+            self._land(groups)
+            faults.append(self._faults_of(list(groups)))
+        if self.whole_election and any(self._changes[source].read for source in OTHER_SOURCES):
+            others = of_sources(fresh, *OTHER_SOURCES)
+            faults.append(_as_faults(unusable_files(others).join(others.select("url", "fonte", "ano"), "url")))
+        return faults
 
 
 def sync_downloads(
-    downloads: DataFrame, store_root: str | os.PathLike, force: bool = False, config: ElectionConfig = DEFAULT_CONFIG
+    downloads: DataFrame,
+    store_root: str | os.PathLike,
+    force: bool = False,
+    config: ElectionConfig = DEFAULT_CONFIG,
+    group_bytes: int = GROUP_BYTES,
 ) -> dict[str, ArchiveCounts]:
     """Make the store's staged tables hold exactly the rows of the CSV archives now present, in one commit.
 
-    An archive is reused if REGISTER has its url, size and hash, unless `force` is set, as it must be
-    after changing the offices. One that is gone loses its rows. What was skipped is listed in FAULTS,
+    Only new and changed archives are unpacked, unless `force` is set. What was skipped is listed in FAULTS,
     and the files in use in `lineage`. Returns the archives read and reused for each table.
     """
-    with Draft(downloads.sparkSession, store_root) as draft:
-        offered = fingerprints(of_sources(downloads, *CSV_SOURCES))
-        compared = materialise(_compare(offered, draft, force))
-        by_source = compared.groupBy("fonte").agg(
+    with RememberingIntake(downloads, store_root, config, force=force, group_bytes=group_bytes) as intake:
+        if intake.has_news:
+            draft = intake.landing
+            stagings = [partial(intake.stage, draft, layout, intake.changed_periods(layout)) for layout in STAGED]
+            run_concurrently(draft.spark, stagings)
+            draft.replace("lineage", _stored_lineage(draft))
+            intake.remember()
+    return intake.archives
+
+
+def _stored_lineage(draft: Draft) -> DataFrame:
+    used = draft.table(REGISTER).join(draft.table(FAULTS).where("member = ''"), "url", "left_anti")
+    return lineage(used, draft.periods(*(layout.table for layout in STAGED)))
+
+
+def _changes_by_source(compared: DataFrame) -> dict[str, _SourceChanges]:
+    entries = compared.selectExpr("action", "posexplode(array(offered, known)) AS (is_known, entry)")
+    by_source = (
+        entries.where("entry IS NOT NULL AND action != 'keep'")
+        .selectExpr("entry.*", "CASE WHEN is_known = 0 THEN action WHEN action != 'reuse' THEN 'drop' END AS action")
+        .groupBy("fonte")
+        .agg(
             F.expr("count_if(action = 'read')"),
             F.expr("count_if(action = 'reuse')"),
+            F.expr("sum(if(action = 'read', size_bytes, 0))"),
             F.expr("collect_set(if(action != 'reuse', struct(ano), NULL)).ano"),
+            F.expr("collect_set(if(action = 'drop', ano, NULL))"),
         )
-        found = {source: (ArchiveCounts(*counts), years) for source, *counts, years in by_source.collect()}
-        plans = {layout: found.get(layout.source, (ArchiveCounts(), [])) for layout in STAGED}
-        changed = {layout: years for layout, (_, years) in plans.items() if years or records_table(layout) not in draft}
-        if changed:
-            _apply(draft, downloads, compared, changed, config)
-            draft.commit()
-    return {layout.table: counts for layout, (counts, _) in plans.items()}
-
-
-def _compare(offered: DataFrame, draft: Draft, force: bool) -> DataFrame:
-    """Offered and registered archives, each with the `action` to take: `read`, `reuse` or `drop`."""
-    now = offered.withColumn("offered_at", F.current_timestamp())
-    if REGISTER not in draft:
-        return now.selectExpr(*offered.columns, "offered_at AS read_at", "'read' AS action")
-    both = stack([now, draft.table(REGISTER)]).groupBy(*offered.columns)
-    action = f"CASE WHEN offered_at IS NULL THEN 'drop' WHEN read_at IS NULL OR {force} THEN 'read' ELSE 'reuse' END"
-    return (
-        both.agg(F.max("offered_at").alias("offered_at"), F.max("read_at").alias("read_at"))
-        .withColumn("action", F.expr(action))
-        .selectExpr(*offered.columns, "if(action = 'read', offered_at, read_at) AS read_at", "action")
     )
+    return {source: _SourceChanges(*changes) for source, *changes in by_source.collect()}
 
 
-def _apply(
-    draft: Draft, downloads: DataFrame, compared: DataFrame, changed: dict[Layout, list], config: ElectionConfig
-) -> None:
-    outdated = broadcast_if_small(compared.where("action != 'reuse'").select("url", "action"))
-    fresh = downloads.join(outdated.where("action = 'read'"), "url", "left_semi")
-
-    def renewed(table: str, new_rows: DataFrame) -> DataFrame:
-        return stack([new_rows, draft.table(table).join(outdated, "url", "left_anti")]) if table in draft else new_rows
-
-    def reload(layout: Layout) -> None:
-        periods = [Period(year, number) for year in changed[layout] if year is not None for number in ROUNDS]
-        records = records_table(layout)
-        new_records = intake.kept(layout).select("url", "member", *layout.columns)
-        draft.replace_periods(records, renewed(records, new_records), periods)
-        draft.replace_periods(layout.table, conform.staged_rows(draft.table(records), layout), periods)
+def _as_faults(files: DataFrame) -> DataFrame:
+    """Whole files with a `fault`, as rows of the table of faults. Only a required CSV archive's is an error."""
+    severity = F.when(F.col("fonte").isin(*REQUIRED_CSV_SOURCES), "error").otherwise("warning")
+    return files.withColumn("severity", severity).selectExpr(
+        "url", "'' AS member", "fault", "'' AS column_name", "ano", "0L AS bad_rows", "severity"
+    )
 
-    with Intake(fresh, list(changed), config) as intake:
-        register = compared.where("action != 'drop'").drop("action")
-        reports = partial(draft.replace_all, {FAULTS: renewed(FAULTS, intake.faults), REGISTER: register})
-        run_concurrently(draft.spark, [*(partial(reload, layout) for layout in changed), reports])
 
-    used = register.join(draft.table(FAULTS).where("member = ''"), "url", "left_anti")
-    stored_periods = periods_in(stack(draft.table(layout.table).select(*PERIOD) for layout in STAGED))
-    draft.replace("lineage", lineage(used, stored_periods))
+def _rounds_of(years: Iterable[int | None]) -> list[Period]:
+    return [Period(year, number) for year in years if year is not None for number in ROUNDS]

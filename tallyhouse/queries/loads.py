@@ -13,6 +13,7 @@ from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import PERIOD
 from tallyhouse.operators.frames import literal_table, stack, stack_as
 from tallyhouse.plans import focus, load
+from tallyhouse.plans.intake import Inspection, Intake, LoadStatus
 from tallyhouse.queries.outputs import output_uri, save_report, updating
 from tallyhouse.sources import conform, layouts
 from tallyhouse.sources.archives import extract_archives
@@ -47,8 +48,8 @@ def source_readiness(spark: SparkSession, data: Data, added_years: Sequence[int]
 
 def source_lineage(spark: SparkSession, data: Data) -> DataFrame:
     """The url, hash and size of the archives that each loadable election uses, as `replace_period` records them."""
-    with _intake(Warehouse.of(spark, data)) as intake:
-        return intake.lineage
+    warehouse = Warehouse.of(spark, data)
+    return Inspection(warehouse["source_files"], config=warehouse.config).lineage
 
 
 def archive_scan(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -116,7 +117,8 @@ def load_gazetteer(spark: SparkSession, data: Data, output: str | None = None) -
 
 def load_summary(spark: SparkSession, data: Data) -> DataFrame:
     """How loading each election would end, what it would bring to each table and the photos, and lacking sources."""
-    with _intake(Warehouse.of(spark, data), whole_election=True) as intake:
+    warehouse = Warehouse.of(spark, data)
+    with Intake(warehouse["source_files"], config=warehouse.config, whole_election=True) as intake:
         return intake.summary
 
 
@@ -136,7 +138,9 @@ def replace_period(spark: SparkSession, data: Data, output: str | None = None) -
     Returns each stored table's rows and summed counts per period, and whether the period was reloaded.
     """
     warehouse = Warehouse.of(spark, data)
-    with updating(spark, output) as store, _intake(warehouse) as intake:
+    root = output_uri(spark, output, "store")
+    intake = Intake(warehouse["source_files"], config=warehouse.config, store_root=root)
+    with intake, updating(spark, root) as store:
         load.import_staged(store, warehouse.tables)
         statuses = load.replace_periods(store, intake, warehouse.config.periods)
 
@@ -144,7 +148,7 @@ def replace_period(spark: SparkSession, data: Data, output: str | None = None) -
         total = " + ".join(["0L", *(f"coalesce({name}, 0)" for name in layout.count_columns)])
         return store.table(layout.table).selectExpr(*PERIOD, f"{total} AS counts")
 
-    loaded = [period for period, status in statuses.items() if status is load.LoadStatus.LOADED]
+    loaded = [period for period, status in statuses.items() if status is LoadStatus.LOADED]
     return (
         stack_as("table_name", {layout.table: counts(layout) for layout in layouts.STAGED})
         .groupBy("table_name", *PERIOD)
@@ -166,10 +170,6 @@ def _downloads(spark: SparkSession, data: Data) -> DataFrame:
     return Warehouse.of(spark, data)["source_files"]
 
 
-def _intake(warehouse: Warehouse, whole_election: bool = False) -> load.Intake:
-    return load.Intake(warehouse["source_files"], layouts.STAGED, warehouse.config, whole_election)
-
-
 def _load(spark: SparkSession, data: Data, layout: layouts.Layout, output: str | None) -> DataFrame:
     warehouse = Warehouse.of(spark, data)
     with updating(spark, output) as store:

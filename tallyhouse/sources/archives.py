@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.arrow import arrow_batch, arrow_schema, each_row
 from tallyhouse.operators.frames import spread
-from tallyhouse.runtime import materialise
+from tallyhouse.runtime import materialise, shuffle_partitions
 from tallyhouse.sources.downloads import of_sources, to_open
 from tallyhouse.sources.layouts import CSV_SOURCES
 from tallyhouse.storage.folders import NewFolder, folder_uri, open_content
 
 CHUNK_BYTES = 1 << 20
+# An archive that is opened by its path is unpacked by this many tasks, each taking a share of the members.
+TASKS_PER_ARCHIVE = 32
 
 # What the standard library raises for bytes that are cut short, damaged, encrypted or no ZIP at all.
 _DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError, OverflowError)
@@ -41,6 +44,18 @@ def is_selected(source: str, year: int | None, member: str) -> bool:
     return year is not None and named_for_source and not member.endswith("_BRASIL.csv")
 
 
+def archive_shares(downloads: DataFrame, *columns: str) -> DataFrame:
+    """`columns`, `share`, `shares`, `content` and `uri`: a row for each task that unpacks members of an archive.
+
+    An archive that is given by its bytes has one share, since each would need a copy of them.
+    """
+    if "uri" not in downloads.columns:
+        return to_open(downloads, *columns, "0 AS share", "1 AS shares")
+    each_share = f"explode(sequence(0, {TASKS_PER_ARCHIVE - 1})) AS share", f"{TASKS_PER_ARCHIVE} AS shares"
+    partitions = shuffle_partitions(downloads.sparkSession)
+    return to_open(downloads, *columns, *each_share).repartition(partitions, "uri", "share")
+
+
 @contextmanager
 def open_archive(content: bytes | None, uri: str | None) -> Iterator[ZipFile]:
     """Only the archive's directory is read, so damage to a member shows when that member is unpacked."""
@@ -64,21 +79,25 @@ def member_chunks(archive: ZipFile, member: ZipInfo, size: int = CHUNK_BYTES) ->
 def extract_archives(downloads: DataFrame, folder: str) -> DataFrame:
     """Unpack the selected members of all CSV archives under `folder`, and list every member.
 
-    Each archive gets a subfolder of its own, so equal member names don't collide; a damaged one
-    leaves none. `extracted_to` is the path within `folder`; it and `sha256` are null for members that
-    are not selected. The files are raw and can hold personal data, so `folder` should be scratch space.
+    Archives share no subfolder, so equal member names don't collide. `extracted_to` is the path within
+    `folder`; it and `sha256` are null for members that are not selected. A damaged archive gives no rows,
+    though other tasks may have unpacked its sound members. The files are raw and can hold personal data,
+    so `folder` should be scratch space.
     """
-    archives = to_open(of_sources(downloads, *CSV_SOURCES), "url", "fonte", "ano")
+    archives = of_sources(downloads, *CSV_SOURCES)
+    shares = archive_shares(archives if "uri" in archives.columns else spread(archives), "url", "fonte", "ano")
     extract = partial(_extract, folder=folder_uri(downloads.sparkSession, folder), schema=arrow_schema(_MEMBERS))
-    return materialise(spread(archives).mapInArrow(extract, _MEMBERS))
+    members = materialise(shares.mapInArrow(extract, _MEMBERS))
+    return members.join(members.where("member IS NULL").select("url"), "url", "left_anti")
 
 
 def _extract(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for url, source, year, *file in each_row(batches):
+    """A row without a member says that the archive is damaged."""
+    for url, source, year, share, shares, *file in each_row(batches):
         target, rows = NewFolder(folder, "archive-"), []
         try:
             with open_archive(*file) as archive:
-                for index, member in enumerate(archive.infolist()):
+                for index, member in islice(enumerate(archive.infolist()), share, None, shares):
                     path = digest = None
                     if selected := is_selected(source, year, member.filename):
                         name = f"{index}-{quote(posixpath.basename(member.filename))}"
@@ -86,5 +105,5 @@ def _extract(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema)
                     rows.append((url, member.filename, source, year, member.file_size, selected, digest, path))
         except DamagedArchive:
             target.remove()
-        else:
-            yield arrow_batch(rows, schema)
+            rows = [{"url": url}]
+        yield arrow_batch(rows, schema)

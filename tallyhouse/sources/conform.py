@@ -1,6 +1,6 @@
 """From rows of CSV text to staged rows: strict types, scope, and the national fallback."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CONFIG, ROUNDS, ElectionConfig
@@ -9,7 +9,7 @@ from tallyhouse.functions.votes import is_presidential
 from tallyhouse.keys import MUNICIPALITY, OFFICE, in_period
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.sources.layouts import Field, Layout
-from tallyhouse.sources.zipped_csv import read_text_rows
+from tallyhouse.sources.zipped_csv import RECALLED, read_text_rows
 
 ORDINARY_ELECTION = 2
 NATIONAL_MEMBER_SUFFIX = "_BR.csv"
@@ -18,7 +18,10 @@ _NUMBER_PATTERNS = {"int": "-?[0-9]+", "bigint": "-?[0-9]+", "double": "-?[0-9]+
 
 
 def read_records(downloads: DataFrame, layout: Layout) -> DataFrame:
-    """Every record of the layout's source, typed, with its provenance and its fault if it has one."""
+    """Every record of the layout's source, typed, with its provenance and its fault if it has one.
+
+    The records of an archive that is `recalled` must not be used.
+    """
     return conform(read_text_rows(downloads, layout), layout)
 
 
@@ -48,13 +51,31 @@ def is_kept(layout: Layout, config: ElectionConfig = DEFAULT_CONFIG) -> Column:
     return kept
 
 
+def recalled(records: DataFrame) -> DataFrame:
+    """The notices of archives that proved damaged after some of their records were read."""
+    return records.where(F.col("fault") == RECALLED)
+
+
+def is_fallback(layout: Layout) -> Column:
+    """True for records that count only where the state files have no presidential rows."""
+    return _is_national() & F.lit(layout.national_fallback)
+
+
 def staged_rows(kept: DataFrame, layout: Layout) -> DataFrame:
     """The staged table's rows from the kept records, repeats included."""
     if layout.national_fallback:
-        kept = kept.where(~_is_national()).unionByName(_fallback_records(kept))
+        kept = kept.where(~_is_national()).unionByName(fallback_records(kept))
     return kept.select(*layout.columns)
 
 
+def fallback_records(kept: DataFrame) -> DataFrame:
+    """The national file's presidential records of municipalities for which no state file has any."""
+    keys = in_period(MUNICIPALITY)
+    presidential = kept.where(is_presidential())
+    covered = presidential.where(~_is_national()).select(*keys).distinct()
+    return join_summary(presidential.where(_is_national()), covered, keys, "left_anti", nulls_match=True)
+
+
 def fallback_use(kept: DataFrame) -> DataFrame:
     """The periods and municipalities whose presidential rows came from the national file."""
     presidential = kept.where(is_presidential()).groupBy(*in_period(MUNICIPALITY))
@@ -66,12 +87,19 @@ def faults(records: DataFrame, layout: Layout) -> DataFrame:
     """What was skipped, by url, member, fault and column. No cell value appears in it.
 
     A fault is an `error` that must stop a load, unless it only says that an optional source is absent.
+    A recalled archive is just `unreadable`. `records` may have been counted already, into `row_count`.
     """
+    rows = "row_count" if "row_count" in records.columns else "1"
+    damaged = F.col("fault") == "unreadable"
     found = (
         records.where("fault IS NOT NULL")
+        .replace(RECALLED, "unreadable", ["fault"])
         .selectExpr("*", "explode(split(coalesce(fault_columns, ''), ',')) AS column_name")
         .groupBy("url", "member", "fault", "column_name", F.col("archive_year").alias("ano"))
-        .agg(F.expr("count_if(fault IN ('bad_value', 'ragged_row')) AS bad_rows"))
+        .agg(F.expr(f"sum(if(fault IN ('bad_value', 'ragged_row'), {rows}, 0)) AS bad_rows"))
+        .withColumn("stands", damaged == F.bool_or(damaged).over(Window.partitionBy("url")))
+        .where("stands")
+        .drop("stands")
     )
     tolerated = F.col("fault").isin("absent", "no_member") & F.lit(layout.optional)
     header_hints = {
@@ -96,11 +124,3 @@ def _number(field: Field) -> str:
 
 def _is_national() -> Column:
     return F.col("member").endswith(NATIONAL_MEMBER_SUFFIX)
-
-
-def _fallback_records(kept: DataFrame) -> DataFrame:
-    """The national file's presidential records of municipalities for which no state file has any."""
-    keys = in_period(MUNICIPALITY)
-    presidential = kept.where(is_presidential())
-    covered = presidential.where(~_is_national()).select(*keys).distinct()
-    return join_summary(presidential.where(_is_national()), covered, keys, "left_anti", nulls_match=True)

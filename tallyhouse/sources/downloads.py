@@ -8,7 +8,7 @@ import hashlib
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import record
@@ -25,6 +25,10 @@ def of_sources(downloads: DataFrame, *sources: str) -> DataFrame:
     return downloads.where(F.col("fonte").isin(*sources))
 
 
+def is_present(downloads: DataFrame) -> Column:
+    return F.isnotnull("uri" if "uri" in downloads.columns else "content")
+
+
 def to_open(downloads: DataFrame, *columns: str) -> DataFrame:
     """`columns`, and then the `content` and `uri` by which a task opens each file."""
     return downloads.selectExpr(*columns, "content", "uri" if "uri" in downloads.columns else "string(NULL) AS uri")
@@ -44,7 +48,7 @@ def download_status(downloads: DataFrame) -> DataFrame:
 
 def fingerprints(downloads: DataFrame) -> DataFrame:
     """The source, year, true SHA-256 and size of every file that is present."""
-    present = downloads.where(F.isnotnull("uri" if "uri" in downloads.columns else "content"))
+    present = downloads.where(is_present(downloads))
     return measured(present).selectExpr("url", "fonte", "ano", "actual_sha256 AS sha256", "size_bytes")
 
 

@@ -51,10 +51,16 @@ class YearReadiness(NamedTuple):
         return [state.source for state in self.sources if not state.required and state.status == "absent"]
 
 
-def check_readiness(downloads: DataFrame, config: ElectionConfig = DEFAULT_CONFIG) -> list[YearReadiness]:
-    """The state of every source in every year of the calendar, including sources without any file."""
+def check_readiness(
+    downloads: DataFrame, config: ElectionConfig = DEFAULT_CONFIG, unusable: DataFrame | None = None
+) -> list[YearReadiness]:
+    """The state of every source in every year of the calendar, including sources without any file.
+
+    No file is opened if the `unusable` ones are already known.
+    """
+    unusable = unusable_files(downloads) if unusable is None else unusable
     year = F.when(~F.col("fonte").isin(*GEOGRAPHY_SOURCES), F.col("ano"))
-    files = of_sources(downloads, *SOURCES).select("url", "fonte", "ano").join(unusable_files(downloads), "url", "left")
+    files = of_sources(downloads, *SOURCES).select("url", "fonte", "ano").join(unusable, "url", "left")
     counts = files.groupBy("fonte", year).agg(
         F.count("*"), F.expr("count_if(fault IS NULL)"), F.expr("count_if(fault = 'absent')")
     )

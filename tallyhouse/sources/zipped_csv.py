@@ -6,7 +6,7 @@ records, a shuffle spreads the blocks, and a second step splits them into column
 huge member therefore keeps the whole cluster busy, and no task holds all of it unpacked.
 
 A member is unpacked once, so its checksum is known only after its blocks have left. If it fails, a
-notice follows them to every partition, and the whole archive's blocks are dropped there.
+row says that the archive is recalled, and whoever keeps the rows must drop all of that archive's.
 """
 
 import csv
@@ -23,9 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.arrow import arrow_batch, arrow_schema, each_row, regroup
-from tallyhouse.runtime import shuffle_partitions
-from tallyhouse.sources.archives import CHUNK_BYTES, DamagedArchive, is_selected, member_chunks, open_archive
-from tallyhouse.sources.downloads import of_sources, to_open
+from tallyhouse.sources.archives import (
+    CHUNK_BYTES,
+    DamagedArchive,
+    archive_shares,
+    is_selected,
+    member_chunks,
+    open_archive,
+)
+from tallyhouse.sources.downloads import of_sources
 from tallyhouse.sources.layouts import Layout
 
 ENCODING, DELIMITER = "latin-1", ";"
@@ -36,12 +42,9 @@ CODE_NULL_MARKERS = ("-1", "-3")
 
 # Where a row came from, and what is wrong with it. `fault_columns` is a comma-separated list.
 PROVENANCE = "url string, archive_year int, member string, fault string, fault_columns string"
+RECALLED = "recalled"
 _BLOCKS = "url string, year int, member string, fault string, block int, header array<string>, records binary"
 _ROWS_PER_BATCH = 10_000
-_RECALLED = "recalled"
-_SLOTS_PER_PARTITION = 8
-# An archive that is opened by its path is unpacked by this many tasks, each taking a share of the members.
-_TASKS_PER_ARCHIVE = 32
 
 # Records as the parser sees them: a quote opens a value only at the start of a field. The two usual
 # kinds of field are tried first, which is much faster.
@@ -54,24 +57,11 @@ def read_text_rows(downloads: DataFrame, layout: Layout, block_bytes: int = CHUN
 
     What cannot be read gives a row with a `fault` and no values: an archive that is `absent`,
     `unreadable` or has `no_member`, a member with a `missing_column`, or a `ragged_row` whose number
-    of values is not its header's.
+    of values is not its header's. An archive that proves damaged after giving rows is RECALLED.
     """
-    partitions = shuffle_partitions(downloads.sparkSession)
-    archives, shares = to_open(of_sources(downloads, layout.source), "url", "ano", "0 AS share"), 1
-    if "uri" in downloads.columns:
-        shares = _TASKS_PER_ARCHIVE
-        archives = archives.withColumn("share", F.expr(f"explode(sequence(0, {shares - 1}))"))
-        archives = archives.repartition(partitions, "url", "share")
-    cut = partial(_cut_archives, source=layout.source, shares=shares, size=block_bytes, schema=arrow_schema(_BLOCKS))
-
-    slots = _SLOTS_PER_PARTITION * partitions
-    own_slot = f"array(pmod(hash(url, member, block), {slots}))"
-    blocks = (
-        archives.mapInArrow(cut, _BLOCKS)
-        .selectExpr("*", f"explode(if(fault = '{_RECALLED}', sequence(0, {slots - 1}), {own_slot})) AS slot")
-        .repartition("slot")
-        .sortWithinPartitions(F.isnull("fault"))
-    )
+    archives = archive_shares(of_sources(downloads, layout.source), "url", "ano")
+    cut = partial(_cut_archives, source=layout.source, size=block_bytes, schema=arrow_schema(_BLOCKS))
+    blocks = archives.mapInArrow(cut, _BLOCKS).repartition("url", "member", "block")
     text_schema = ", ".join([PROVENANCE, *(f"{name} string" for name in layout.columns)])
     return blocks.mapInArrow(partial(_read_blocks, layout=layout, schema=arrow_schema(text_schema)), text_schema)
 
@@ -106,9 +96,9 @@ def _split_header(first_block: bytes) -> tuple[list[str], bytes]:
 
 
 def _cut_archives(
-    batches: Iterator[pa.RecordBatch], source: str, shares: int, size: int, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], source: str, size: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for url, year, share, content, uri in each_row(batches):
+    for url, year, share, shares, content, uri in each_row(batches):
         members, fault = [], "no_member"
         try:
             with open_archive(content, uri) as archive:
@@ -121,7 +111,7 @@ def _cut_archives(
         except DamagedArchive:
             fault = "absent" if content is None and uri is None else "unreadable"
             if members:
-                yield arrow_batch([(url, year, "", _RECALLED, 0, None, None)], schema)
+                yield arrow_batch([(url, year, "", RECALLED, 0, None, None)], schema)
         if not members and share == 0:
             yield arrow_batch([(url, year, "", fault, 0, None, None)], schema)
 
@@ -139,14 +129,8 @@ def _read_blocks(blocks: Iterator[pa.RecordBatch], layout: Layout, schema: pa.Sc
 def _split_blocks(
     batches: Iterator[pa.RecordBatch], layout: Layout, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    recalled = set()
-    for url, year, member, fault, number, header, records, slot in each_row(batches):
+    for url, year, member, fault, number, header, records in each_row(batches):
         origin = {"url": url, "archive_year": year, "member": member}
-        if fault == _RECALLED:
-            recalled.add(url)
-            fault = "unreadable" if slot == 0 else None
-        if url in recalled and not fault:
-            continue
         positions = resolve_headers(layout, header or [])
         missing = [field.name for field in layout.fields if field.required and field.name not in positions]
         if fault:

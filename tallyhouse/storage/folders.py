@@ -6,7 +6,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
@@ -112,10 +112,19 @@ class NewFolder(Folder):
         self.name = f"{prefix}{uuid.uuid4().hex}"
         super().__init__(f"{parent_uri}/{self.name}")
 
-    def remove(self) -> None:
+    def remove(self, sparing: Collection[str] = ()) -> None:
+        """Remove the folder, or as much of it as leaves the subfolders whose URIs are in `sparing`."""
         self._prepared.clear()
-        with suppress(FileNotFoundError):
-            self._system.delete_dir(self._root)
+        spared = {self._root + uri.removeprefix(self.uri) for uri in sparing if uri.startswith(self.uri)}
+        waiting = [self._root]
+        while waiting:
+            path = waiting.pop()
+            if any(kept.startswith(f"{path}/") for kept in spared):
+                entries = self._system.get_file_info(fs.FileSelector(path))
+                waiting += [f"{path}/{entry.base_name}" for entry in entries if not entry.is_file]
+            elif path not in spared:
+                with suppress(FileNotFoundError):
+                    self._system.delete_dir(path)
 
 
 def _list_entries(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

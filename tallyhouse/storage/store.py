@@ -9,15 +9,20 @@ the folders that make up each table::
 
 Readers follow the latest version file, so a job that fails or is stopped changes nothing for them.
 A store takes one writing job at a time.
+
+A name with a dot, such as `section_votes.records`, is a side table: a job's own memory, which is not
+published. It lies in the folder of the name before the dot, so the two can list the same files.
 """
 
 import json
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.votes import in_periods
@@ -51,6 +56,10 @@ def partition_keys(rows: DataFrame) -> list[str]:
     return [*(PERIOD if set(PERIOD) < set(rows.columns) else ()), *([BUCKET] if BUCKET in rows.columns else ())]
 
 
+def period_partitions(periods: Iterable[Period]) -> list[str]:
+    return [f"/ano={year}/turno={number}" for year, number in periods]
+
+
 class Store:
     """The tables and the current release under `root`, as they were when this object was made."""
 
@@ -68,24 +77,42 @@ class Store:
 
     @property
     def names(self) -> list[str]:
-        return sorted(self._tables)
+        """All tables but the side tables."""
+        return sorted(name for name in self._tables if "." not in name)
 
     @property
     def release(self) -> Folder | None:
         """The folder of the release that is published now, if there is one."""
         return Folder(f"{self.root.uri}/releases/{self._release}") if self._release else None
 
+    def schema(self, name: str) -> str:
+        return self._tables[name].schema
+
+    def listed(self, name: str, partitions: Sequence[str] = ("",)) -> list[str]:
+        """The folders that hold a table's rows now, relative to the table's own; or only those of `partitions`."""
+        folders = self._tables[name].folders if name in self else []
+        return [folder for folder in folders if folder.endswith(tuple(partitions))]
+
     def folders(self, name: str) -> list[str]:
         """The URIs of the folders that hold a table's rows now."""
-        return [f"{self._table_uri(name)}/{folder}" for folder in self._listed(name)]
+        return [f"{self._table_uri(name)}/{folder}" for folder in self.listed(name)]
+
+    def periods(self, *names: str) -> list[Period]:
+        """The periods in which any of these tables has rows."""
+        found = (re.search(r"/ano=(-?\d+)/turno=(\d+)", folder) for name in names for folder in self.listed(name))
+        return sorted({Period(*map(int, period.groups())) for period in found if period})
 
     def table(self, name: str, partitions: Sequence[str] = ("",)) -> DataFrame:
         """A stored table, or only some `partitions` such as `/ano=2022/turno=1`. Filters on the period prune too."""
-        schema = self._tables[name].schema
-        if not (folders := [folder for folder in self.folders(name) if folder.endswith(tuple(partitions))]):
+        return self.read(name, self.schema(name), self.listed(name, partitions))
+
+    def read(self, name: str, schema: str, folders: Sequence[str]) -> DataFrame:
+        """Those columns of some folders under a table's own."""
+        if not folders:
             return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._table_uri(name))
-        return reader.parquet(*folders).to(StructType.fromDDL(schema))
+        base = self._table_uri(name)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).to(StructType.fromDDL(schema))
 
     def superseded_folders(self) -> list[str]:
         """The URIs of writes and releases that this version doesn't use.
@@ -93,7 +120,7 @@ class Store:
         The store never deletes them, since a running query may still read them. A retention job can,
         while no other job is writing.
         """
-        in_use = {f"tables/{name}/{folder.split('/')[0]}" for name in self.names for folder in self._listed(name)}
+        in_use = {f"{_home(name)}/{folder.split('/')[0]}" for name in self._tables for folder in self.listed(name)}
         parents = ["releases", *(f"tables/{name}" for name in self.root.names("tables"))]
         present = {f"{parent}/{child}" for parent in parents for child in self.root.names(parent)}
         return [f"{self.root.uri}/{path}" for path in sorted(present - in_use - {f"releases/{self._release}"})]
@@ -104,10 +131,7 @@ class Store:
             raise SchemaMismatch(f"{name} is stored as ({self._tables[name].schema}), not ({schema})")
 
     def _table_uri(self, name: str) -> str:
-        return f"{self.root.uri}/tables/{name}"
-
-    def _listed(self, name: str) -> list[str]:
-        return self._tables[name].folders if name in self else []
+        return f"{self.root.uri}/{_home(name)}"
 
 
 class Draft(Store):
@@ -119,6 +143,7 @@ class Draft(Store):
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike):
         super().__init__(spark, root)
+        self._committed_tables = dict(self._tables)
         self._uncommitted: list[NewFolder] = []
 
     def __enter__(self) -> Self:
@@ -138,13 +163,31 @@ class Draft(Store):
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Swap the old rows of `partitions` for `rows`, which must lie in them. Other partitions aren't touched."""
         self.require_schema(name, schema_of(rows))
-        kept = [folder for folder in self._listed(name) if not folder.endswith(tuple(partitions))]
-        self._tables[name] = StoredTable(schema_of(rows), kept + (self._write(name, rows) if partitions else []))
+        self.adopt(name, schema_of(rows), self._write(name, rows) if partitions else [], partitions)
 
     def replace_periods(self, name: str, rows: DataFrame, periods: Sequence[Period]) -> None:
         """Swap the periods' old rows for their new ones, even for none."""
-        partitions = [f"/ano={year}/turno={number}" for year, number in periods]
-        self.replace_partitions(name, rows.where(in_periods(periods)), partitions)
+        self.replace_partitions(name, rows.where(in_periods(periods)), period_partitions(periods))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.adopt(name, schema_of(rows), self._write(name, rows))
+
+    def adopt(self, name: str, schema: str, folders: Sequence[str], replacing: Sequence[str] = ()) -> None:
+        """List written folders as part of a table, instead of its partitions `replacing`. No row is copied.
+
+        The folders must lie under the table's own. Any columns that they have beyond `schema` stay unread.
+        """
+        self.require_schema(name, schema)
+        kept = [folder for folder in self.listed(name) if not folder.endswith(tuple(replacing))]
+        self._tables[name] = StoredTable(schema, [*kept, *folders])
+
+    def write_lanes(self, name: str, rows: DataFrame, lane: Column, lanes: int) -> list[list[str]]:
+        """Write `rows` in one pass, but into other folders for each `lane` from 0. Returns them, ready to `adopt`."""
+        targets = [self._new_folder(self._table_uri(name), "write=w").name for _ in range(lanes)]
+        routed = rows.withColumn("write", F.lit([target.removeprefix("write=") for target in targets])[lane])
+        writer = routed.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy("write", *partition_keys(rows)).parquet(self._table_uri(name))
+        return [self._filled(name, target, partition_keys(rows)) for target in targets]
 
     def drop(self, names: Iterable[str]) -> None:
         for name in names:
@@ -161,16 +204,22 @@ class Draft(Store):
         if Store(self.spark, self.root.uri).version != self.version:
             raise ConcurrentChange(f"{self.root.uri} has moved on from version {self.version}")
         self.version += 1
-        tables = {name: self._tables[name]._asdict() for name in self.names}
+        tables = {name: self._tables[name]._asdict() for name in sorted(self._tables)}
         listing = json.dumps({"version": self.version, "release": self._release, "tables": tables}, indent=1)
         # A write can succeed and still report an error, so from here on the folders must stay.
-        self._uncommitted = []
+        self._committed_tables, self._uncommitted = dict(self._tables), []
         self.root.write(f"versions/{self.version:010d}.json", [listing.encode()])
 
     def discard(self) -> None:
-        """Remove the folders that this draft wrote and has not committed."""
-        while self._uncommitted:
-            self._uncommitted.pop().remove()
+        """Take back the changes that are not committed, and remove their folders."""
+        self._tables = dict(self._committed_tables)
+        self.prune([])
+
+    def prune(self, users: Iterable[Store]) -> None:
+        """Remove the folders that this draft wrote and has not committed, but for those in a table of `users`."""
+        in_use = {uri for user in users for name in user._tables for uri in user.folders(name)}
+        for folder in self._uncommitted:
+            folder.remove(sparing=in_use)
 
     def _new_folder(self, parent_uri: str, prefix: str) -> NewFolder:
         folder = NewFolder(parent_uri, prefix)
@@ -179,15 +228,21 @@ class Draft(Store):
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         """Write `rows`, partitioned by period and bucket if they have them, and list the folders that got any."""
-        partitioning = partition_keys(rows)
         target = self._new_folder(self._table_uri(name), "write=w")
-        rows.write.partitionBy(*partitioning).parquet(target.uri)
-        folders = [target.name]
+        rows.write.partitionBy(*partition_keys(rows)).parquet(target.uri)
+        return self._filled(name, target.name, partition_keys(rows))
+
+    def _filled(self, name: str, write: str, partitioning: Sequence[str]) -> list[str]:
+        folders = [write]
         for key in partitioning:
             folders = [
                 f"{folder}/{child}"
                 for folder in folders
-                for child in self.root.names(f"tables/{name}/{folder}")
+                for child in self.root.names(f"{_home(name)}/{folder}")
                 if child.startswith(f"{key}=")
             ]
         return folders
+
+
+def _home(name: str) -> str:
+    return f"tables/{name.partition('.')[0]}"

@@ -43,9 +43,11 @@ def merge_archives(downloads: DataFrame, draft: Draft, config: ElectionConfig =
             conform.is_kept(CANDIDATE_VOTES, config).alias("kept"),
         )
     )
-    kept = records.where("kept")
-    by_archive = kept.groupBy(*_CANDIDATE, "url").agg(
-        F.sum("votes").alias("votes"), row_count(), F.lit(1).alias("archives")
+    by_archive = (
+        records.where("kept")
+        .groupBy(*_CANDIDATE, "url")
+        .agg(F.sum("votes").alias("votes"), row_count(), F.lit(1).alias("archives"))
+        .join(conform.recalled(records).select("url"), "url", "left_anti")
     )
     run_concurrently(
         draft.spark,

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
-from tallyhouse.functions.votes import office_name
-from tallyhouse.keys import MUNICIPALITY, PLACE, SECTION, STATE, ZONE, Area
+from tallyhouse.functions.columns import among
+from tallyhouse.functions.votes import in_periods, office_name
+from tallyhouse.keys import MUNICIPALITY, PERIOD, PLACE, SECTION, STATE, ZONE, Area, Period
 from tallyhouse.operators import choices, crosswalk, history, places, results, turnout, winners
 from tallyhouse.operators.frames import literal_table, periods_in, stack_as
 from tallyhouse.operators.joins import broadcast_if_small
@@ -256,5 +257,30 @@ class Warehouse:
         return results.candidate_results(self["candidate_votes"], self["zone_totals"], area, labels, self.config)
 
 
+class PeriodWarehouse(Warehouse):
+    """Only some periods of the tables. What it derives for them is what the whole warehouse would."""
+
+    def __init__(self, tables: Tables, config: ElectionConfig, periods: Sequence[Period]):
+        super().__init__(tables, config, share_sums=True)
+        self.periods = periods
+        self._whole = Warehouse(tables, config)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self._whole[name]
+        return rows.where(in_periods(self.periods)) if set(PERIOD) <= set(rows.columns) else rows
+
+    @derived
+    def roster(self) -> DataFrame:
+        """A party's acronym comes from both rounds of its year."""
+        tallies = self._whole["candidate_votes"].where(among("ano", {period.year for period in self.periods}))
+        return broadcast_if_small(choices.ballot_roster(tallies))
+
+    def photographed(self) -> DataFrame:
+        return self._whole.photographed()
+
+    def municipality_crosswalk(self) -> DataFrame:
+        return self._whole.municipality_crosswalk()
+
+
 # What the ready-made queries read: a folder of input tables, or a warehouse over any tables and calendar.
 Data = str | os.PathLike | Warehouse

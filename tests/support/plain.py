@@ -29,6 +29,12 @@ def members(file: dict) -> dict[str, bytes] | None:
         return None
 
 
+def is_json_array(content: bytes | None) -> bool:
+    with suppress(ValueError):
+        return isinstance(json.loads((content or b"").decode()), list)
+    return False
+
+
 def selected(file: dict, name: str) -> bool:
     stem = f"{file['fonte']}_{file['ano']}"
     return (name == f"{stem}.csv" or fnmatchcase(name, f"{stem}_*.csv")) and not fnmatchcase(name, "*_BRASIL.csv")

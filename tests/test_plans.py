@@ -4,13 +4,16 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import queries
 from tallyhouse.documents.sections import section_rows
 from tallyhouse.operators import choices
 from tallyhouse.operators.joins import broadcast_if_small, join_summary
-from tallyhouse.queries import quality, results, sections, sql
+from tallyhouse.queries import loads, quality, results, sections, sql
+from tallyhouse.sources.conform import read_records
+from tallyhouse.sources.layouts import SECTION_VOTES
 from tallyhouse.storage.store import Draft
 from tallyhouse.warehouse import MARTS, Warehouse
 from tests.support.compare import assert_same_rows, stated_rows
@@ -100,6 +103,30 @@ def test_marts_above_the_section_roll_up_from_shared_sums(spark, tiny_dir, plan_
     assert [name for name, plan in plans.items() if "qt_votos:int" in plan] == ["choices_section"]
 
 
+@pytest.mark.parametrize(("query", "scans"), [(quality.quality_gate, 2)])
+def test_scans_of_the_largest_table(spark, tiny_dir, query, scans):
+    warehouse, read = Warehouse.of(spark, tiny_dir), spark.sparkContext.accumulator(0)
+    votes = warehouse.tables.table("section_votes")
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    warehouse.once("section_votes", lambda: votes.mapInArrow(counting, votes.schema))
+    query(spark, warehouse).collect()
+    assert read.value == scans * votes.count()
+
+
+def test_parsing_csv_sorts_nothing(spark, tiny_dir, plan_of):
+    assert "Sort" not in plan_of(read_records(Warehouse.of(spark, tiny_dir)["source_files"], SECTION_VOTES))
+
+
+def test_listing_the_lineage_writes_no_table(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "parquet", pytest.fail)
+    assert loads.source_lineage(spark, tiny_dir).count() > 0
+
+
 def test_photo_archives_cross_no_exchange(spark, tiny_dir, plan_of, settings):
     settings(NO_AUTOMATIC_BROADCAST)
     plan = plan_of(Warehouse.of(spark, tiny_dir).photos())

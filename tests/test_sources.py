@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from tallyhouse.config import ElectionConfig
 from tallyhouse.keys import Period
 from tallyhouse.operators import ballots
-from tallyhouse.plans.load import Intake
+from tallyhouse.plans.intake import Intake
 from tallyhouse.sources import conform, gazetteer, meshes, photos, zipped_csv
-from tallyhouse.sources.archives import extract_archives, is_selected
+from tallyhouse.sources.archives import TASKS_PER_ARCHIVE, extract_archives, is_selected
 from tallyhouse.sources.ballot_reports import decode_reports, readable, unreadable
 from tallyhouse.sources.ber import BerBatch
 from tallyhouse.sources.downloads import download_status
@@ -26,7 +26,7 @@ from tallyhouse.sources.readiness import check_readiness
 from tallyhouse.sources.zipped_csv import read_text_rows, record_blocks
 from tests.support import made_up, plain
 from tests.support.compare import values_of
-from tests.support.made_up import archive, ber, download, report, report_bytes, vote, zipped
+from tests.support.made_up import archive, ber, csv_text, download, report, report_bytes, vote, zipped
 
 SAMPLE = Layout(
     table="sample",
@@ -157,14 +157,14 @@ def test_a_missing_column_is_explained(spark):
 
 
 def test_a_damaged_archive_gives_no_rows_at_all(spark):
-    sound = zipped({"sample_2022_A.csv": "NEW_AMOUNT\n1\n", "sample_2022_B.csv": "NEW_AMOUNT\n777\n"})
+    members = {"A": [vote(10, 1), vote(10, "many")], "B": [vote(10, 777)], "BR": [vote(10, 2, cd_municipio=2)]}
+    sound = zipped({f"votacao_secao_2022_{name}.csv": csv_text(SECTION_VOTES, rows) for name, rows in members.items()})
     contents = {"gone": None, "cut": sound[:-30], "flipped": sound.replace(b"777", b"778"), "empty": zipped({})}
-    files = downloads(spark, *(download("sample", content, name=name) for name, content in contents.items()))
-    assert values_of(conform.read_records(files, SAMPLE), "fault", "amount") == [
-        ("absent", None),
-        ("no_member", None),
-        *[("unreadable", None)] * 2,
-    ]
+    files = [download(SECTION_VOTES.source, content, name=name) for name, content in contents.items()]
+    files.append(archive(SECTION_VOTES, [vote(10, 5)], member="BR"))
+    with Intake(downloads(spark, *files), [SECTION_VOTES]) as intake:
+        assert values_of(intake.rows(SECTION_VOTES), "qt_votos") == [(5,)]
+        assert values_of(intake.faults, "fault") == [("absent",), ("no_member",), ("unreadable",), ("unreadable",)]
 
 
 def test_only_an_absent_optional_source_is_a_warning(spark):
@@ -263,13 +263,20 @@ def test_a_download_folder_reads_like_the_download_table(spark, tmp_path):
 
 
 def test_archives_are_read_by_path_and_one_bad_member_recalls_the_others(spark, tmp_path):
-    sound = zipped({f"sample_2022_{number}.csv": f"NEW_AMOUNT\n{number}\n" for number in range(700, 740)})
-    (tmp_path / "sample").mkdir()
-    (tmp_path / "sample" / "_sound_2022.zip").write_bytes(sound)
-    (tmp_path / "sample" / "flipped_2022.zip").write_bytes(sound.replace(b"\n738\n", b"\n999\n"))
-    records = conform.read_records(DownloadFolder(spark, tmp_path).table("source_files"), SAMPLE)
-    loaded = [(None, number) for number in range(700, 740)]
-    assert values_of(records, "fault", "amount") == [*loaded, ("unreadable", None)]
+    numbers = range(700, 740)
+    sound = zipped({f"votacao_secao_2022_{n}.csv": csv_text(SECTION_VOTES, [vote(10, n)]) for n in numbers})
+    folder = tmp_path / "in" / SECTION_VOTES.source
+    folder.mkdir(parents=True)
+    (folder / "_sound_2022.zip").write_bytes(sound)
+    (folder / "flipped_2022.zip").write_bytes(sound.replace(b";738;", b";999;"))
+    files = DownloadFolder(spark, tmp_path / "in").table("source_files")
+    with Intake(files, [SECTION_VOTES]) as intake:
+        assert values_of(intake.rows(SECTION_VOTES), "qt_votos") == list(zip(numbers))
+        assert values_of(intake.faults, "url", "fault") == [("votacao_secao/flipped_2022.zip", "unreadable")]
+
+    extracted = values_of(extract_archives(files, tmp_path / "members"), "url", "extracted_to")
+    assert [url for url, _ in extracted] == ["votacao_secao/_sound_2022.zip"] * len(numbers)
+    assert len({path.split("/")[0] for _, path in extracted}) == TASKS_PER_ARCHIVE
 
 
 def test_a_year_is_ready_only_with_all_its_required_archives(spark):
