@@ -19,8 +19,9 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.lists import ordered_list
 from tallyhouse.llm.arrays import binary_array, bounds_of, list_array, owners, ranges, raw_bytes
 from tallyhouse.llm.bin_evolution import Island
-from tallyhouse.llm.bpe import ID_TYPE, Encoder, Vocabulary
+from tallyhouse.llm.bpe import ID_TYPE, Vocabulary
 from tallyhouse.llm.frames import per_text, struct_array, with_results
+from tallyhouse.llm.quick_encoding import QuickEncoder
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ranking import first_rows
 from tallyhouse.runtime import scratch_table
@@ -28,6 +29,7 @@ from tallyhouse.runtime import scratch_table
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 
+_ISLANDS_PER_TASK = 64
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, token_ids: binary>>"
 _ISLANDS = "shard int, island int, lengths array<int>, packings array<array<int>>, bins int, spread double"
 
@@ -56,7 +58,7 @@ def cut_documents(
     (the tokens before it), `length` and `token_ids` (little-endian unsigned 32-bit). A null or empty text is
     just `end_id`. Every row gives its pieces, whether it is repeated or has a null id.
     """
-    encoder = Encoder(vocabulary)
+    encoder = QuickEncoder(vocabulary)
     cut = per_text(lambda texts: _cut(encoder.encode(texts), capacity, end_id), _PIECES)
     return with_results(documents, F.explode(cut("text"))).drop("text")
 
@@ -157,5 +159,5 @@ def _run_epoch(islands: DataFrame, epoch: int, count: int, capacity: int, evolut
         return pa.table(list(zip(staying, migrating, strict=True)), schema=schema)
 
     # These rows are small for the work they cause, so adaptive execution must not merge their partitions.
-    tasks = min(count, 4 * islands.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(min(count, islands.sparkSession.sparkContext.defaultParallelism), count // _ISLANDS_PER_TASK)
     return islands.repartition(tasks, "shard", "island").groupBy("shard", "island").applyInArrow(evolve, _ISLANDS)

@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.bin_evolution import Island, fewest_bins
 from tallyhouse.llm.bpe import Vocabulary
 from tallyhouse.llm.packing import Evolution, assemble_sequences, cut_documents, pack_pieces
+from tallyhouse.llm.quick_encoding import QuickEncoder
 from tallyhouse.operators.frames import literal_table
 from tests.support.compare import input_rows, values_of
 
@@ -93,6 +95,16 @@ def test_shards_pool_their_emptiest_sequences(spark):
     assert values_of(packed.where("sequence_id IS NULL"), "length") == [(None,), (0,), (101,)]
 
 
+def test_the_quick_encoder_gives_the_ids_of_the_tokenizer(tokenizer_file):
+    awkward = ["'", "ll", "s", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "a", "1", "½", "!", "é", "世", "<|endoftext|>"]
+    chance = np.random.default_rng(0)
+    texts = ["".join(chance.choice(awkward, 12)) for _ in range(3000)]
+    texts += [" ".join(f"a{chr(code)}'s" for code in range(0x10000, 0x20000, 11)), "", " " * 9000 + "x", "ab" * 9000]
+    expected = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
+    found = QuickEncoder(Vocabulary.load(tokenizer_file)).encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(documents, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     texts = [None, "", "a" + " a" * 14, "a" + " a" * 15, "ação <|endoftext|> 日本語", "very long " * 5000]
