@@ -1,6 +1,6 @@
 """Mining hard negatives for contrastive training: rows of another label that score just below a positive.
 
-All rows are put into an inverted multi-index and dealt by id into shards of a fixed size, so a common
+All rows are put into an inverted multi-index and dealt by id into shards of a bounded size, so a common
 vector or label swells none. The anchors stream past each shard twice: for their positives, and then for
 the window of scores below each positive. Both searches are exact.
 """
@@ -36,8 +36,9 @@ SHARD_COMPONENTS = 1 << 23
 
 _MINED = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 _FOUND = ("anchor_id", "positive_id", "positive_score", "vec_id", "score")
-# Integers up to these are exact in single and in double precision.
-_EXACT_FLOAT, _EXACT_DOUBLE = 1 << 24, 1 << 53
+_HIGHEST_SCORE = (1 << 63) - (1 << 20)
+# Types to multiply in, fastest first, with the integer up to which each is exact.
+_SCORE_TYPES = {"float32": 1 << 24, "float64": 1 << 53, "int64": _HIGHEST_SCORE}
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def mine_hard_negatives(
     Returns `anchor_id`, `positive_id`, `rank` (from 1), `negative_id`, `positive_score` and `negative_score`.
     Other columns are ignored. Rows with a null id, label or vector, or with a null or non-finite component,
     take no part. Shorter vectors, empty ones too, are padded with zeros. Of rows that share an id, one of
-    the smallest label counts. An empty table gives no triples, and scores that could exceed 2^53 are refused.
+    the smallest label counts. An empty table gives no triples, and scores beyond 64 bits are refused.
 
     The codebooks, of `centroids` each, are fitted on at most `sample_rows` rows. Neither these nor
     `shard_components`, the size of the index that one task holds, change the result.
@@ -97,11 +98,11 @@ def mine_hard_negatives(
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["embedding"].combine_chunks()
     codebooks = Codebooks.fit(space.quantise(sample), centroids)
     index = scratch_table(_indexed(rows, space, codebooks), "multi-index")
-    shards = ceil(count * space.dimensions / shard_components)
+    shards = max(ceil(count * space.dimensions / shard_components), rows.sparkSession.sparkContext.defaultParallelism)
     search = partial(_search, index=index, shards=shards, space=space, codebooks=codebooks)
 
     anchors = index.where("is_anchor").select("vec_id", "label", "vector")
-    any_score = _window(F.lit(0), F.lit(0), F.lit(-_EXACT_DOUBLE), F.lit(_EXACT_DOUBLE))
+    any_score = _window(F.lit(0), F.lit(0), F.lit(-_HIGHEST_SCORE), F.lit(_HIGHEST_SCORE))
     closest = search(anchors.withColumn("windows", F.array(any_score)), same_label=True, count=positives)
 
     hundredth = F.col("score").cast("decimal(20, 0)") / 100
@@ -120,13 +121,14 @@ def mine_hard_negatives(
 
 def _measure(rows: DataFrame, scale: float) -> tuple[int, _Space]:
     """The number of rows, and the smallest types that hold every component and every partial sum exactly."""
-    extreme = F.greatest(F.array_max("embedding").cast("double"), -F.array_min("embedding").cast("double"))
-    count, dimensions, largest = rows.select(F.count("*"), F.max(F.size("embedding")), F.max(extreme)).first()
-    dimensions, largest = dimensions or 1, abs(scale) * (largest or 0) + 1
-    if (highest_score := dimensions * largest * largest) > _EXACT_DOUBLE:
-        raise ValueError(f"At scale {scale}, scores can reach {highest_score:.3g}; choose a smaller one")
-    scored_as = np.dtype(np.float32 if highest_score <= _EXACT_FLOAT else np.float64)
-    return count, _Space(scale, dimensions, np.min_scalar_type(-ceil(largest)), scored_as)
+    magnitudes = F.transform("embedding", lambda component: F.abs(component.cast("double") * scale) + 1)
+    own_score = F.aggregate("magnitudes", F.lit(0.0), lambda total, magnitude: total + magnitude * magnitude)
+    extremes = F.max(F.size("magnitudes")), F.max(F.array_max("magnitudes")), F.max(own_score)
+    measures = rows.select(magnitudes.alias("magnitudes")).select(F.count("*"), *map(F.zeroifnull, extremes))
+    count, dimensions, largest, highest_score = measures.first()
+    if not (exact := [name for name, limit in _SCORE_TYPES.items() if highest_score <= limit]):
+        raise ValueError(f"At scale {scale}, scores reach {highest_score:.3g}; choose a smaller one")
+    return count, _Space(scale, max(dimensions, 1), np.min_scalar_type(-1 - ceil(largest)), np.dtype(exact[0]))
 
 
 def _indexed(rows: DataFrame, space: _Space, codebooks: Codebooks) -> DataFrame:

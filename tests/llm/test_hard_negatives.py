@@ -62,8 +62,9 @@ def test_odd_rows_and_ties_equal_brute_force(spark, settings, shard_components):
     assert values_of(mined) == plain.hard_negatives(rows, lambda number: number % 4 == 0) != []
 
 
-def test_large_components_are_scored_exactly_or_refused(spark):
-    rows = [(number, (3000 * vector).tolist(), number % 2) for number, vector in enumerate(clustered(80))]
+@pytest.mark.parametrize("size", [3000, 1_000_000])
+def test_large_components_are_scored_exactly_or_refused(spark, size):
+    rows = [(number, (size * vector).tolist(), number % 2) for number, vector in enumerate(clustered(80))]
     assert values_of(mine_hard_negatives(embeddings(spark, rows), F.lit(True))) == plain.hard_negatives(rows, np.isreal)
     with pytest.raises(ValueError, match="smaller"):
         mine_hard_negatives(embeddings(spark, [(1, [1e30], 1)]), F.lit(True))
