@@ -86,5 +86,5 @@ def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
 def _shared_letters(one: str, other: str) -> str:
     """SQL for the length of the common prefix of two strings that differ within `one`, by binary search."""
     longer = "shared + shiftleft(1, bit)"
-    return f"""aggregate(sequence(int(log2(length({one}))), 0, -1), 0,
-                         (shared, bit) -> if(left({one}, {longer}) = left({other}, {longer}), {longer}, shared))"""
+    step = f"if(left({one}, {longer}) = left({other}, {longer}), {longer}, shared)"
+    return f"aggregate(sequence(int(log2(length({one}))), 0, -1), 0, (shared, bit) -> {step})"
