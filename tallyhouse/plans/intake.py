@@ -136,7 +136,7 @@ class Intake(Inspection):
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self.landing.prune(self._takers)
+        self.landing.prune(self._takers - {self.landing})
 
     def kept(self, layout: Layout) -> DataFrame:
         """The sound records in scope, with their `url` and `member`, before the national fallback is decided."""

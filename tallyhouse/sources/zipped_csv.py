@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.arrow import arrow_batch, arrow_schema, each_row, regroup
 from tallyhouse.sources.archives import (
