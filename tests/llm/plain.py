@@ -62,3 +62,21 @@ def spelling_variants(occurrences: Iterable[str]) -> list[tuple]:
         (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
         for word, n in counts.items()
     )
+
+
+def hashed(values: Iterable[int]) -> int:
+    state = 1
+    for value in values:
+        state = (state ^ value) * 0x9E3779B97F4A7C15 % 2**64
+        state ^= state >> 32
+    return state
+
+
+def word_hash(word: str) -> int:
+    spaced = f" {word.lower()}"
+    return sum(hashed([len(spaced) + 1 - place, ord(letter)]) for place, letter in enumerate(spaced)) % 2**64
+
+
+def gram_hashes(word: str, sizes: Iterable[int]) -> list[int]:
+    spaced = f" {word.lower()} "
+    return [hashed(map(ord, spaced[at : at + size])) for size in sizes for at in range(len(spaced) - size + 1)]

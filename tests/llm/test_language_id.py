@@ -1,6 +1,8 @@
 import random
+import re
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import in_fold, read_table
 from tallyhouse.llm.language_id import identify_languages, train_identifier
 from tallyhouse.llm.training import draw_sample, text_references
+from tests.llm import plain
 from tests.support.compare import input_rows, values_of
 
 
@@ -85,3 +88,12 @@ def test_a_text_beyond_the_budget_gives_excerpts_from_end_to_end_or_is_taken_who
 def test_a_tie_goes_to_the_first_language_by_name(identifier, documents):
     undecided = identifier._replace(weights=0 * identifier.weights)
     assert identify_languages(documents(["words"]), undecided).first().lang_pred == min(identifier.languages)
+
+
+def test_scores_equal_a_plain_average_of_gram_embeddings_and_softmax(corpus, identifier):
+    for row in identify_languages(corpus.where("doc_id % 40 = 0"), identifier).where("lang_pred != 'und'").collect():
+        words = re.findall("[^\0-@[-`{-\x7f]+", row.text)
+        buckets = [code >> 47 for word in words for code in plain.gram_hashes(word, (2, 3, 4))]
+        odds = np.exp(identifier.weights @ identifier.embeddings[:, buckets].mean(axis=1, dtype=float))
+        assert row.lang_pred == identifier.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.llm import queries, recurrent
 from tallyhouse.llm.toxicity import WINDOW_STRIDE, WINDOW_WORDS, score_toxicity, train_toxicity_model
 from tallyhouse.operators.frames import literal_table
+from tests.llm import plain
 from tests.support.compare import input_rows, values_of
 
 # Made up for the test: words that begin with "grumbl" play the insults.
@@ -91,12 +92,37 @@ def test_very_long_texts_teach_their_label(spark, documents):
     assert values_of(score_toxicity(texts, model).where("score >= 0.5"), "doc_id") == list(zip(range(30)))
 
 
-def test_a_text_scores_as_its_worst_window_does_alone(model, documents):
-    words = prose(random.Random(5), 150).split()
-    starts = [*range(0, len(words) - WINDOW_WORDS, WINDOW_STRIDE), len(words) - WINDOW_WORDS]
-    texts = [" ".join(words), *(" ".join(words[start:][:WINDOW_WORDS]) for start in starts)]
-    whole, *windows = (score for _, score in values_of(score_toxicity(documents(texts), model), "doc_id", "score"))
-    assert whole == pytest.approx(max(windows), rel=1e-4)
+def plain_window_score(model, words):
+    network = model.network
+
+    def embedded(table, hashes):
+        rows = table.known.get_indexer(np.array(hashes, np.uint64))
+        return table.vectors[:, rows[rows >= 0]].sum(axis=1)
+
+    def states(direction, inputs):
+        state = np.zeros(network.state_weights.shape[-1])
+        for features in inputs:
+            seen = np.split(network.input_weights[direction] @ features + network.gate_bias[direction, :, 0], 3)
+            recalled = np.split(network.state_weights[direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-seen[gate] - recalled[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(seen[2] + reset * recalled[2])
+            yield state
+
+    whole = [embedded(model.words, [plain.word_hash(word)]) for word in words]
+    inputs = np.hstack([whole, [embedded(model.characters, plain.gram_hashes(word, (4, 6, 8))) for word in words]])
+    both_ways = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])
+    pooled = np.average(both_ways, axis=0, weights=np.exp(both_ways @ network.heads[0]))
+    return 1 / (1 + np.exp(-pooled @ network.heads[1] - network.bias[0]))
+
+
+def test_scores_equal_a_plain_forward_pass_over_all_windows(model, documents):
+    chance = random.Random(5)
+    texts = [prose(chance, 1), prose(chance, 41), f"{prose(chance, 140)} Grumblé {prose(chance, 9)}"]
+    for row in score_toxicity(documents(texts), model).collect():
+        words = row.text.split()
+        windows = [words[at:][:WINDOW_WORDS] for at in range(0, len(words) - WINDOW_WORDS, WINDOW_STRIDE)]
+        expected = max(plain_window_score(model, window) for window in [*windows, words[-WINDOW_WORDS:]])
+        assert row.score == pytest.approx(expected, rel=1e-3)
 
 
 def test_empty_tables(spark, model, documents):
