@@ -21,7 +21,7 @@ from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE, finger
 from tallyhouse.sources.layouts import CANDIDATE_VOTES, STAGED, Layout
 from tallyhouse.sources.photos import list_photos, photo_allowlist
 from tallyhouse.sources.readiness import unusable_files
-from tallyhouse.storage.store import Draft, period_partitions, schema_of
+from tallyhouse.storage.store import Draft, Store, period_partitions, schema_of
 
 OTHER_SOURCES = (PHOTO_SOURCE, *GEOGRAPHY_SOURCES)
 
@@ -157,6 +157,11 @@ class Intake(Inspection):
             fallback = conform.fallback_records(self.kept(layout).where(in_periods(periods)))
             draft.append(layout.table, fallback.select(*layout.columns))
 
+    def is_staged(self, store: Store, layout: Layout, period: Period) -> bool:
+        """Whether the store's table has adopted all the period's parsed folders."""
+        parsed = self.landing.listed(record_tables(layout)[0], period_partitions([period]))
+        return set(parsed) <= set(store.listed(layout.table))
+
     def fallback_use(self) -> DataFrame:
         """Per table, the periods and municipalities whose presidential rows came from the national file."""
         with_fallback = [layout for layout in self.layouts if layout.national_fallback]

@@ -17,7 +17,7 @@ from tallyhouse.config import ElectionConfig
 from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import PERIOD, Period
 from tallyhouse.operators.frames import differing_rows, literal_table
-from tallyhouse.plans.intake import Inspection
+from tallyhouse.plans.intake import Intake
 from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE
 from tallyhouse.sources.layouts import CANDIDATE_VOTES
 from tallyhouse.sources.readiness import SOURCES
@@ -39,7 +39,7 @@ class Rework(NamedTuple):
 EVERYTHING = Rework(frozenset([*SOURCES, OVERRIDES]), None)
 
 
-def find_rework(store: Store, offered: Inspection, name_overrides: DataFrame, period: Period) -> Rework:
+def find_rework(store: Store, offered: Intake, name_overrides: DataFrame, period: Period) -> Rework:
     """What loading `period` from the offered files would change in the store."""
     if SEAL not in store:
         return EVERYTHING
@@ -53,6 +53,7 @@ def find_rework(store: Store, offered: Inspection, name_overrides: DataFrame, pe
     files = differing_rows(stored.drop(*PERIOD), offered.lineage.where(is_own).drop(*PERIOD))
     overrides = differing_rows(store.table(OVERRIDES), name_overrides).select(F.lit(OVERRIDES))
     sources = frozenset(source for (source,) in files.select("fonte").union(overrides).distinct().collect())
+    sources |= {layout.source for layout in offered.layouts if not offered.is_staged(store, layout, period)}
     if period not in store.periods("lineage"):
         sources |= set(SOURCES) - set(GEOGRAPHY_SOURCES)
 

@@ -8,6 +8,7 @@ costs no second copy. A new archive only adds folders, and a changed one rewrite
 import os
 from collections.abc import Iterable, Sequence
 from functools import cached_property, partial
+from hashlib import sha256
 from math import ceil
 from typing import NamedTuple
 
@@ -30,7 +31,7 @@ REGISTER, FAULTS = "archives.register", "archives.faults"
 # About this many bytes of archives share their folders, which bounds what one changed archive rewrites.
 GROUP_BYTES = 8 << 30
 
-_FINGERPRINT = ("fonte", "ano", "sha256", "size_bytes")
+_FINGERPRINT = ("fonte", "ano", "sha256", "size_bytes", "rules")
 
 
 class ArchiveCounts(NamedTuple):
@@ -51,8 +52,8 @@ class _SourceChanges(NamedTuple):
 class RememberingIntake(Intake):
     """An intake that starts from what the store remembers, and reads only the files that it doesn't know.
 
-    A file is reused if REGISTER has its url, size and hash, unless `force` is set, as it must be after
-    changing the offices. One that is no longer offered is forgotten. With `years`, only their archives and
+    A file is reused if REGISTER has its url, size and hash, and it was read under the same layouts and offices,
+    unless `force` is set. One that is no longer offered is forgotten. With `years`, only their archives and
     the geography are looked at, and the rest of the memory stays. Nothing lasts until `remember` is called.
     """
 
@@ -122,7 +123,9 @@ class RememberingIntake(Intake):
 
     def _compare(self) -> DataFrame:
         """Each url as it is `offered` and as it is `known`, with the `action`: `read`, `reuse`, `drop` or `keep`."""
-        files = fingerprints(of_sources(self.downloads, *self.sources)).withColumn("read_at", F.current_timestamp())
+        rules = sha256(repr((self.layouts, sorted(self.config.offices))).encode()).hexdigest()
+        files = fingerprints(of_sources(self.downloads, *self.sources))
+        files = files.withColumns({"rules": F.lit(rules), "read_at": F.current_timestamp()})
         register = self.landing.table(REGISTER) if REGISTER in self.landing else files.limit(0)
         entry = F.struct(*_FINGERPRINT, "read_at")
         same = " AND ".join(f"offered.{name} <=> known.{name}" for name in _FINGERPRINT)

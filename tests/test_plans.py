@@ -103,8 +103,7 @@ def test_marts_above_the_section_roll_up_from_shared_sums(spark, tiny_dir, plan_
     assert [name for name, plan in plans.items() if "qt_votos:int" in plan] == ["choices_section"]
 
 
-@pytest.mark.parametrize(("query", "scans"), [(quality.quality_gate, 2)])
-def test_scans_of_the_largest_table(spark, tiny_dir, query, scans):
+def test_the_gate_scans_the_largest_table_twice(spark, tiny_dir):
     warehouse, read = Warehouse.of(spark, tiny_dir), spark.sparkContext.accumulator(0)
     votes = warehouse.tables.table("section_votes")
 
@@ -114,8 +113,8 @@ def test_scans_of_the_largest_table(spark, tiny_dir, query, scans):
             yield batch
 
     warehouse.once("section_votes", lambda: votes.mapInArrow(counting, votes.schema))
-    query(spark, warehouse).collect()
-    assert read.value == scans * votes.count()
+    quality.quality_gate(spark, warehouse)
+    assert read.value == 2 * votes.count()
 
 
 def test_parsing_csv_sorts_nothing(spark, tiny_dir, plan_of):
