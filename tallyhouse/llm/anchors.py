@@ -17,7 +17,7 @@ SHORTEST_WINDOW, LONGEST_WINDOW = 8, 1 << 14
 _SEED_BYTES = 7
 # A place in a stretch fits in 16 bits, and its arrays in the processor's cache.
 _STRETCH = 1 << 15
-_STRETCHES_PER_PART = 32
+_STRETCHES_PER_PART = 8
 
 
 class Fragments(NamedTuple):
@@ -32,7 +32,7 @@ class Fragments(NamedTuple):
 
 
 def anchored_fragments(text: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[Fragments]:
-    """Every window of `length` bytes that crosses no bound, in parts of at most a million windows."""
+    """Every window of `length` bytes that crosses no bound, in parts of a quarter of a million windows."""
     loaded, fits = eight_bytes(text), np.ones(len(text), bool)
     too_late = np.minimum(np.diff(bounds), length - 1)
     fits[ranges(bounds[1:] - too_late, too_late)] = False

@@ -193,12 +193,14 @@ class _Job:
         text = block.text[ranges(hot.start, self._sizes(hot.windows))]
         classes, repeated = self._sort_windows(text, hot.windows, block.doc_order(hot.start))
         starts = ranges(hot.start, hot.windows)
-        firsts = starts[np.unique(classes, return_index=True)[1]]
+        first_windows = np.unique(classes, return_index=True)[1]
+        firsts = starts[first_windows]
         same_document = ~repeated & (starts != firsts[classes])
         conditional = _joined(starts[same_document], firsts[classes[same_document]], self.length)
         certain = _joined(starts[repeated], np.zeros_like(starts[repeated]), 1)
         certain["like"] = certain["start"]
-        single = Fragments(firsts, np.ones_like(firsts), hash_strings(eight_bytes(block.text), firsts, self.length))
+        in_text = ranges(bounds_of(self._sizes(hot.windows))[:-1], hot.windows)[first_windows]
+        single = Fragments(firsts, np.ones_like(firsts), hash_strings(eight_bytes(text), in_text, self.length))
         return single, np.concatenate([certain, conditional])
 
     def _sort_windows(self, text: np.ndarray, windows: np.ndarray, doc_order: np.ndarray) -> tuple[np.ndarray, ...]:
