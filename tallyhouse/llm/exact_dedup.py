@@ -9,7 +9,6 @@ digest collision cannot merge different texts. Each batch's decisions are added
 import re
 from collections.abc import Callable
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,11 @@ from tallyhouse.llm.frames import whole_text, with_group_totals
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.runtime import materialise, shuffle_partitions, using_settings
 
+# The sizes of the two filters through which texts are fetched. They bound what is collected and
+# what is broadcast, and change no result.
+FILE_BUCKETS = 1 << 16
+BITMAP_WORDS = 1 << 20
+
 _SOURCE = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
 _LEDGER = (
@@ -52,7 +56,8 @@ def deduplicate_new_files(
     null text is empty. Its files must stay in place, since locators point into them. `folder` holds
     the state and the ledger: call again with it after a failure, or when more files have arrived.
     All new files form one batch unless `files_per_batch` is given. Each batch reads those earlier
-    files again in which its hits have their first copy.
+    files again in which its hits have their first copy. Up to about ten million hits, it shuffles
+    few texts but those that it compares; beyond that, a growing share of those files' other texts.
 
     The ledger has a row for every source row, repeated ones too: `doc_id`, `locator`, `digest`, and the
     state's `first_id` and `first_locator`. `colliding_text` is null unless the text differs from the first's.
@@ -64,7 +69,8 @@ def deduplicate_new_files(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only if its path is a pattern.
     parent, _, name = _as_pattern(source.rstrip("/")).rpartition("/")
-    arrivals = reader.parquet(f"{parent}/{{{name}}}").select("doc_id", _locator(), digest(whole_text()).alias("digest"))
+    pattern = f"{parent}/{{{name}}}"
+    arrivals = reader.parquet(pattern).select("doc_id", _locator(), digest(whole_text()).alias("digest"))
     state = (
         arrivals.withColumn("batch_time", F.current_timestamp())
         .groupBy("digest")
@@ -76,7 +82,7 @@ def deduplicate_new_files(
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/state")
             .trigger(availableNow=True)
-            .foreachBatch(partial(_record_batch, ledger=f"{folder}/ledger"))
+            .foreachBatch(partial(_record_batch, source=pattern, ledger=f"{folder}/ledger"))
             .start()
         )
     stream.awaitTermination()
@@ -108,7 +114,7 @@ def choose_keepers(ledger: DataFrame, keep: Callable[[str], Column] = F.max) ->
     )
 
 
-def _record_batch(batch: DataFrame, batch_id: int, ledger: str) -> None:
+def _record_batch(batch: DataFrame, batch_id: int, source: str, ledger: str) -> None:
     """`batch` holds the arrivals, and the state entries of their digests."""
     batch = materialise(batch)
     entries = batch.where("first IS NOT NULL").selectExpr(
@@ -116,15 +122,16 @@ def _record_batch(batch: DataFrame, batch_id: int, ledger: str) -> None:
     )
     arrivals = materialise(join_summary(batch.where("first IS NULL").drop("first"), entries, ["digest"]))
     is_hit = F.col("locator") != F.col("first_locator")
-    decided = _check_bytes(arrivals.where(is_hit)).unionByName(arrivals.where(~is_hit), allowMissingColumns=True)
+    checked = _check_bytes(arrivals.where(is_hit), source)
+    decided = checked.unionByName(arrivals.where(~is_hit), allowMissingColumns=True)
     decided.write.mode("append").parquet(f"{ledger}/{batch_id}")
 
 
-def _check_bytes(hits: DataFrame) -> DataFrame:
+def _check_bytes(hits: DataFrame, source: str) -> DataFrame:
     """Add `colliding_text`. The hits of one text are cut into parts, and each part gets a copy of the first text."""
     hits = hits.withColumn("part", F.pmod(F.xxhash64("locator"), F.lit(shuffle_partitions(hits.sparkSession))))
     firsts = hits.select("first_locator", "part").distinct().withColumn("locator", F.col("first_locator"))
-    fetched = _with_content(hits.unionByName(firsts, allowMissingColumns=True))
+    fetched = _with_content(hits.unionByName(firsts, allowMissingColumns=True), source)
 
     is_hit = F.col("locator") != F.col("first_locator")
     first_comes_first = Window.partitionBy("first_locator", "part").orderBy(is_hit)
@@ -133,17 +140,33 @@ def _check_bytes(hits: DataFrame) -> DataFrame:
     return checked.where(is_hit).drop("part", "content")
 
 
-def _with_content(wanted: DataFrame) -> DataFrame:
-    """Add the bytes at each `locator`, reading only the files that are named."""
-    spark = wanted.sparkSession
-    files = [_as_pattern(unquote(row.file)) for row in wanted.select("locator.file").distinct().collect()]
-    if not files:
-        return wanted.withColumn("content", F.lit(b""))
-    stored = spark.read.schema(_SOURCE).parquet(*files).select(_locator(), whole_text().cast("binary").alias("content"))
+def _with_content(wanted: DataFrame, source: str) -> DataFrame:
+    """Add the bytes at each `locator`."""
+    stored = _filtered_scan(wanted, source)
     gone = F.raise_error(F.concat(F.lit("A source file changed after it was read: "), "locator.file"))
     return wanted.join(stored, "locator", "left").withColumn("content", F.coalesce("content", gone))
 
 
+def _filtered_scan(wanted: DataFrame, source: str) -> DataFrame:
+    """The `locator` and `content` of every wanted row of `source`, and of the few that hash like one.
+
+    Files are chosen by the hash bucket of their name, so Spark opens no others. Rows are chosen by a
+    bitmap, in which each run of 64 rows of a file hashes to one word.
+    """
+    bucket = f"pmod(xxhash64(locator.file), {FILE_BUCKETS})"
+    buckets = [str(number) for (number,) in wanted.selectExpr(bucket).distinct().collect()]
+    rows = (
+        wanted.sparkSession.read.schema(_SOURCE)
+        .parquet(source)
+        .select(_locator(), whole_text().cast("binary").alias("content"))
+        .where(f"{bucket} IN ({', '.join(buckets)})" if buckets else "false")
+    )
+    word = F.expr(f"pmod(xxhash64(locator.file, locator.row DIV 64), {BITMAP_WORDS})")
+    bit = F.expr("shiftleft(1L, int(locator.row % 64))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _locator() -> Column:
     return record(file="_metadata.file_path", row="_metadata.row_index").alias("locator")
 

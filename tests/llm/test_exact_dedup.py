@@ -81,6 +81,39 @@ def test_a_batch_that_fails_after_writing_counts_once(source, run, monkeypatch):
     assert values_of(decided, *DECISION) == [(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True)]
 
 
+def test_the_second_read_gives_just_the_wanted_rows(spark, source):
+    deliver(source, "one", [(number, f"text {number}") for number in range(200)])
+    deliver(source, "two", [(number, f"text {number}") for number in range(200, 400)])
+    pattern, numbers = exact_dedup._as_pattern(str(source)), [0, 63, 64, 199, 263]
+    wanted = spark.read.parquet(pattern).where(F.col("doc_id").isin(numbers)).select(exact_dedup._locator())
+    found = exact_dedup._filtered_scan(wanted, pattern).selectExpr("string(content)")
+    assert values_of(found) == sorted((f"text {number}",) for number in numbers)
+
+
+def test_full_filters_change_no_decision(source, run, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILE_BUCKETS", 1)
+    monkeypatch.setattr(exact_dedup, "BITMAP_WORDS", 1)
+    deliver(source, "one", [(number, str(number % 150)) for number in range(200)])
+    deliver(source, "two", [(number, str(number)) for number in range(200, 300)])
+    expected = [(number, number + 150 if number < 50 else number) for number in range(300)]
+    assert values_of(choose_keepers(run()), "doc_id", "keep_id") == expected
+
+
+def test_an_earlier_file_is_opened_only_for_a_hit_and_must_then_be_there(source, run):
+    deliver(source, "copied", [(1, "a")])
+    deliver(source, "other", [(2, "b")])
+    run()
+    # The damage is made up for the test: opening this file would fail.
+    (source / "other.parquet").write_bytes(b"no longer Parquet")
+    deliver(source, "late", [(3, "a")])
+    assert values_of(run(), "doc_id", "first_id") == [(1, 1), (2, 2), (3, 1)]
+
+    deliver(source, "copied", [])
+    deliver(source, "later", [(4, "a")])
+    with pytest.raises(StreamingQueryException, match="A source file changed"):
+        run()
+
+
 def test_no_files_and_an_empty_file(source, run):
     assert choose_keepers(run()).collect() == []
     deliver(source, "nothing", [])
