@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.lists import or_empty
 from tallyhouse.llm.frames import document_key, join_results, lower_ascii, whole_text, with_group_totals
 from tallyhouse.llm.words import WHITE_SPACE
+from tallyhouse.runtime import scratch_table
 
 MIN_DOCUMENTS = 10
 
@@ -19,13 +20,8 @@ def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
 
     Adds `dropped_lines` (positions from 0), `kept_lines` and `kept_text`, which is empty if no line is left.
     """
-    lines = (
-        documents.select(document_key(), "text")
-        .select("document", F.posexplode(_lines()).alias("position", "line"))
-        .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE.decode())))
-        .where(F.length("line") >= min_length)
-        .select("document", "position", F.unhex(F.sha2(lower_ascii(F.col("line")), 256)).alias("line_hash"))
-    )
+    # Counting and dropping both read the hashes, which cost far more to compute than to store.
+    lines = scratch_table(_line_hashes(documents, min_length), "line-hashes")
     # All lines of a document fall in the same part of a group, so the parts' distinct counts add up.
     counted = with_group_totals(lines, ["line_hash"], "document", documents=(F.count_distinct("document"), F.sum))
     dropped = (
@@ -43,5 +39,15 @@ def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     )
 
 
+def _line_hashes(documents: DataFrame, min_length: int) -> DataFrame:
+    return (
+        documents.select(document_key(), "text")
+        .select("document", F.posexplode(_lines()).alias("position", "line"))
+        .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE.decode())))
+        .where(F.length("line") >= min_length)
+        .select("document", "position", F.unhex(F.sha2(lower_ascii(F.col("line")), 256)).alias("line_hash"))
+    )
+
+
 def _lines() -> Column:
     return F.split(whole_text(), "\n")

@@ -37,5 +37,11 @@ def test_a_text_of_very_many_lines(documents):
     assert values_of(result, "doc_id", "kept_text") == [(0, "\n".join(own)), (1, "")]
 
 
+def test_lines_are_not_hashed_again_once_their_hashes_are_stored(documents, capsys):
+    drop_common_lines(documents(["one\ntwo", "two"])).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "line_hash" in plan and "sha2" not in plan
+
+
 def test_empty_table(documents):
     assert drop_common_lines(documents([])).select("kept_text").collect() == []
