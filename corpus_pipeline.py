@@ -13,7 +13,8 @@ from tallyhouse.llm import bpe, decontamination, line_dedup, simhash, toxicity
 from tallyhouse.llm.corpus import in_fold, read_table
 from tallyhouse.llm.frames import whole_text
 from tallyhouse.operators.frames import spread
-from tallyhouse.runtime import scratch_table
+from tallyhouse.runtime import shared_folder
+from tallyhouse.storage.folders import NewFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +70,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written under `spark.checkpoint.dir` and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. Each result is written under `spark.checkpoint.dir` and read back.
+
+    A stage's result is removed once the next one is written, so at most two are stored at a time.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        result, folder = stage(spark, docs, sf_dir), NewFolder(shared_folder(spark), f"{name}-")
+        result.write.parquet(folder.uri)
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.schema(result.schema).parquet(folder.uri), folder
     return docs
 
 
