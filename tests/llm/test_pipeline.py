@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm.corpus import read_table
+from tallyhouse.runtime import shared_folder
+from tallyhouse.storage.folders import Folder
 from tests.support.compare import input_rows, values_of
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -50,6 +52,9 @@ def test_a_stage_keeps_a_very_long_text_a_null_id_and_extra_columns(spark, tiny_
     assert values_of(kept, "doc_id", "decoded_text") == [(None, "own"), (1, "own")]
 
 
-def test_a_whole_run_keeps_most_documents(spark, tiny_dir):
+def test_a_whole_run_keeps_most_documents_and_only_its_last_table(spark, tiny_dir):
+    shared = Folder(shared_folder(spark))
+    before = set(shared.names())
     result, given = corpus_pipeline.run(spark, tiny_dir), read_table(spark, tiny_dir, "documents").count()
     assert given / 2 < result.where("round_trips").count() == result.select("doc_id").distinct().count() < given
+    assert {name.partition("-")[0] for name in set(shared.names()) - before} & set(STAGES) == {"bpe"}
