@@ -1,74 +1,137 @@
-"""An exact edit-distance join that measures few of a state's pairs of names, and each of them once.
+"""An exact edit-distance join whose filter tightens as a state's names grow in number.
 
 Two names are *similar* if at most d = floor(2n / 5) edits separate them, n being the longer one's
-length; that is a similarity of 0.6 or more. If a known name is cut into d + 1 pieces, d edits leave
-one piece untouched, and that piece appears in the sought name close to where it was. So names are
-joined on pieces, and only those that share one are measured. The bounds on a piece's shift are from
-Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2011).
+length; that is a similarity of 0.6 or more. If a known name is cut into d + k pieces, d edits leave k
+of them untouched. These k can be chosen so that each has exactly as many edits before it as skipped
+pieces, which bounds how far it has shifted in the sought name. Names are joined on a *signature* of
+k such pieces, and only those that share one are measured. For k = 1 this is the method of Li, Deng,
+Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2011).
 
-At this similarity a piece is two or three letters, so the join still visits a fixed share of all
-pairs. Inside it, a bound from the names' letter counts discards most of them before any row is made.
+One piece is two or three letters, which a fixed share of all pairs have in common. Each further piece
+means more signatures per name but far fewer chance meetings. So k is chosen for each *block* (state,
+known length and edit limit) from the number of names in it. The result is the same for every k.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PIECE_KEY = ["sg_uf", "known_length", "max_edits", "piece_number", "piece"]
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.runtime import shuffle_partitions
+
+PIECE_COUNTS = (1, 2, 3, 4)
+
+_BLOCK = ["sg_uf", "known_length", "max_edits"]
+# Each letter of a signature makes a chance meeting of two place names about this many times rarer.
+_ODDS_PER_LETTER = 7
 
 
-def similar_names(sought: DataFrame, known: DataFrame) -> DataFrame:
-    """All similar pairs between two tables of (state, name), within a state. Empty names have none.
+def similar_names(sought: DataFrame, known: DataFrame, piece_counts: Sequence[int] = PIECE_COUNTS) -> DataFrame:
+    """All similar pairs between two tables of (state, name), within a state. Null and empty names have none.
 
     Returns `sg_uf`, `sought`, `known` and `similarity`, which is 1 - edits / n. A sought name costs
-    several times as much as a known one, so `sought` should be the smaller table.
+    several times as much as a known one, so `sought` should be the smaller table. `piece_counts` are
+    the signature sizes to choose from; they change the cost only.
     """
-    # A known name is cut once for every edit limit that a partner of any length can bring.
-    limits = "sequence(int(2 * length(known) div 5), int(2 * length(known) div 3))"
-    cuts = _distinct_names(known, "known").selectExpr(
-        "*", "length(known) AS known_length", f"explode({limits}) AS max_edits"
+    # Each letter that only one of two names has costs an edit.
+    surplus = "greatest(bit_count(sought_letters & ~known_letters), bit_count(known_letters & ~sought_letters))"
+    return (
+        meetings(*signatures(sought, known, piece_counts))
+        .where(f"{surplus} <= max_edits")
+        .groupBy("sg_uf", "sought", "known")
+        .agg(F.expr("levenshtein(sought, known, max(max_edits)) AS edits"))
+        .where("edits >= 0")
+        .selectExpr("sg_uf", "sought", "known", "1 - edits / greatest(length(sought), length(known)) AS similarity")
     )
-    pieces = _each_piece(cuts).selectExpr("*", "substr(known, start + 1, size) AS piece")
 
+
+def signatures(
+    sought: DataFrame, known: DataFrame, piece_counts: Sequence[int] = PIECE_COUNTS
+) -> tuple[DataFrame, DataFrame]:
+    """The signatures of the sought and of the known names. Similar names share at least one."""
+    if not piece_counts or min(piece_counts) < 1:
+        raise ValueError("A signature needs at least one piece")
     lengths = "sequence(int((3 * length(sought) + 4) div 5), int(5 * length(sought) div 3))"
-    # Some untouched piece has no more edits before it than pieces before it, and likewise after it.
-    shifts = """sequence(greatest(-piece_number, length(sought) - known_length - (max_edits - piece_number)),
-                         least(piece_number, length(sought) - known_length + (max_edits - piece_number)))"""
     probes = (
         _distinct_names(sought, "sought")
         .selectExpr("*", f"explode({lengths}) AS known_length")
         .selectExpr("*", "int(2 * greatest(length(sought), known_length) div 5) AS max_edits")
-        .transform(_each_piece)
-        .selectExpr("*", f"explode({shifts}) AS shift")
-        .where("start + shift BETWEEN 0 AND length(sought) - size")
-        .selectExpr("*", "substr(sought, start + shift + 1, size) AS piece")
     )
-    # Each letter that only one of two names has costs an edit.
-    surplus = "greatest(bit_count(sought_letters & ~known_letters), bit_count(known_letters & ~sought_letters))"
-    # Spark estimates an exploded table at its size before the explosion, so it mustn't pick a broadcast.
+    # A known name is cut once for every edit limit that some sought name brings.
+    limits = "sequence(int(2 * length(known) div 5), int(2 * length(known) div 3))"
+    cuts = _distinct_names(known, "known").selectExpr(
+        "*", "length(known) AS known_length", f"explode({limits}) AS max_edits"
+    )
+    blocks = broadcast_if_small(_cheapest_piece_counts(probes, cuts, piece_counts))
+    most_pieces = blocks.agg(F.max("pieces")).first()[0] or 1
     return (
-        pieces.select(*_PIECE_KEY, "known", "known_letters")
-        .join(probes.select(*_PIECE_KEY, "sought", "sought_letters").hint("merge"), _PIECE_KEY)
-        .where(f"{surplus} <= max_edits")
-        .groupBy("sg_uf", "sought", "known")
-        .agg(F.expr("levenshtein(sought, known, max(max_edits)) AS edits"))
-        .where("edits >= 0")
-        .selectExpr("sg_uf", "sought", "known", "1 - edits / greatest(length(sought), length(known)) AS similarity")
+        _sign(probes.join(blocks, _BLOCK), "sought", most_pieces, shifting=True),
+        _sign(cuts.join(blocks, _BLOCK), "known", most_pieces, shifting=False),
     )
 
 
+def meetings(sought_signatures: DataFrame, known_signatures: DataFrame) -> DataFrame:
+    """One row for each signature that a sought and a known name share."""
+    # Spark estimates an exploded table at its size before the explosion, so it mustn't pick a broadcast.
+    return known_signatures.join(sought_signatures.hint("merge"), [*_BLOCK, "signature"])
+
+
 def _distinct_names(names: DataFrame, column: str) -> DataFrame:
     """Each name with a bit set of its letters, in which the repeats of a letter count as further members."""
     letter = f"substr({column}, place, 1)"
     repeat = f"place - length(replace(left({column}, place), {letter}))"
     bit = f"shiftleft(1L, ascii({letter}) + 26 * ({repeat}))"
     letters = f"aggregate(sequence(1, length({column})), 0L, (bits, place) -> bits | {bit}) AS {column}_letters"
-    return names.toDF("sg_uf", column).where(f"{column} != ''").distinct().selectExpr("*", letters)
+    # The names are small beside their signatures, so their partitions must not be coalesced by size.
+    return (
+        names.toDF("sg_uf", column)
+        .where(f"{column} != ''")
+        .repartition(shuffle_partitions(names.sparkSession), "sg_uf", column)
+        .distinct()
+        .selectExpr("*", letters)
+    )
 
 
-def _each_piece(cuts: DataFrame) -> DataFrame:
-    """One row per piece of `known_length` characters cut for `max_edits`, with its `start` from 0 and `size`."""
-    return cuts.selectExpr("*", "explode(sequence(0, max_edits)) AS piece_number").selectExpr(
-        "*",
-        "int(piece_number * known_length div (max_edits + 1)) AS start",
-        "int((piece_number + 1) * known_length div (max_edits + 1)) - start AS size",
-    )
+def _cheapest_piece_counts(probes: DataFrame, cuts: DataFrame, piece_counts: Sequence[int]) -> DataFrame:
+    """Each block that has names on both sides, with the number of `pieces` expected to make the fewest rows."""
+    # Edits that the difference in length doesn't use up are free to shift pieces either way.
+    slack = "(pow(max_edits, 2) - pow(length(sought) - known_length, 2)) / (max_edits + 1)"
+    sought = probes.groupBy(*_BLOCK).agg(F.count("*").alias("n_sought"), F.expr(f"avg({slack}) AS slack"))
+    known = cuts.groupBy(*_BLOCK).agg(F.count("*").alias("n_known"))
+    options = [F.struct(_expected_rows(count).alias("rows"), F.lit(count).alias("pieces")) for count in piece_counts]
+    return sought.join(known, _BLOCK).select(*_BLOCK, F.array_min(F.array(*options))["pieces"].alias("pieces"))
+
+
+def _expected_rows(pieces: int) -> Column:
+    """An estimate of a block's signatures on both sides, plus their chance meetings."""
+    choices = " * ".join(f"(max_edits + {n}) / {n}" for n in range(1, pieces + 1))
+    shifts = f"pow(1 + slack / {pieces + 1}, {pieces})"
+    letters = f"least({pieces} * known_length / (max_edits + {pieces}), known_length - max_edits)"
+    met = f"n_known / pow({_ODDS_PER_LETTER}, {letters})"
+    return F.expr(f"{choices} * (n_known + n_sought * {shifts} * (1 + {met}))")
+
+
+def _sign(names: DataFrame, column: str, most_pieces: int, shifting: bool) -> DataFrame:
+    """One `signature` for each way to pick a name's `pieces` from left to right, and if `shifting` to place them.
+
+    Every skipped piece stands for one edit. A piece shifts against the one before by at most the `gap` of
+    skipped pieces between them, and the edits left must still make up the difference in length.
+    """
+    excess, edits_left = f"(length({column}) - known_length)", "(max_edits - skipped)"
+    shifts = f"sequence(greatest(shift - gap, {excess} - {edits_left}), least(shift + gap, {excess} + {edits_left}))"
+    rows = names.selectExpr("*", "0 AS skipped", "0 AS shift", "0L AS signature")
+    for picked in range(most_pieces):
+        complete = f"pieces <= {picked}"
+        rows = rows.withColumn("gap", F.expr(f"explode(sequence(0, if({complete}, 0, {edits_left})))"))
+        rows = rows.withColumn("skipped", F.expr("skipped + gap"))
+        if shifting:
+            rows = rows.withColumn("shift", F.expr(f"explode({shifts})"))
+        start, end = (
+            f"int(bigint(skipped + {edge}) * known_length div (max_edits + pieces) + shift)"
+            for edge in (picked, picked + 1)
+        )
+        extended = f"xxhash64(signature, gap, substr({column}, {start} + 1, {end} - {start}))"
+        rows = rows.where(f"{complete} OR ({start} >= 0 AND {end} <= length({column}))")
+        rows = rows.withColumn("signature", F.expr(f"if({complete}, signature, {extended})"))
+    return rows.select(*_BLOCK, "signature", column, f"{column}_letters")
