@@ -65,5 +65,5 @@ def _write(
     build: Callable[[Warehouse], Documents], spark: SparkSession, data: Data, output: str | None
 ) -> DataFrame:
     documents = build(Warehouse.of(spark, data))
-    write_files(documents.pieces, Folder(output_uri(spark, output, "documents")))
+    write_files(documents.pieces, Folder(output_uri(spark, output, "documents")), documents.tasks)
     return documents.rows

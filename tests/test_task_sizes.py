@@ -1,12 +1,17 @@
 """Large inputs are cut into more tasks, shuffle only narrow rows, and still give the same results."""
 
+import json
 import re
 
 import pytest
 
+from tallyhouse.documents import municipality
 from tallyhouse.operators import frames
 from tallyhouse.plans.publish import KINDS
+from tallyhouse.storage.file_sink import write_files
+from tallyhouse.storage.folders import Folder
 from tallyhouse.warehouse import Warehouse
+from tests.support.compare import values_of
 from tests.support.made_up import counts, tally, vote, write_tables
 
 ZONES = [{"cd_municipio": town, "nr_zona": zone} for town in range(1, 61) for zone in range(1, 6)]
@@ -67,3 +72,16 @@ def test_a_release_neither_stores_nor_shuffles_its_largest_lists(spark, election
     assert not any(columns & wide for columns, _ in shuffles(plan))
     assert not re.search(r"Scan ExistingRDD.*\nOutput.*\b(votaveis|cargos|votos|votes)#", plan)
     assert any("place-sums" in file for file in pieces.inputFiles())
+
+
+def test_municipal_documents_are_built_and_written_by_many_tasks(spark, election, tiny_tasks, tmp_path):
+    documents = municipality.build(Warehouse.of(spark, election))
+    written = write_files(documents.pieces, Folder(f"file://{tmp_path}"), documents.tasks)
+    assert written.rdd.getNumPartitions() > tiny_tasks and documents.rows.rdd.getNumPartitions() > tiny_tasks
+    levels = values_of(documents.rows.groupBy("level").count(), "level", "count")
+    assert levels == [("municipality", 60), ("place", 300), ("zone", 300)]
+    document = json.loads((tmp_path / "2022/1/foco/AA-2.json").read_bytes())
+    (office,) = document["cargos"]
+    assert [(choice["numero"], choice["votos"]) for choice in office["votaveis"]] == [(33, 360), (22, 250), (11, 140)]
+    assert office["comparecimento"]["aptos"] == 1000
+    assert [(place["zona"], place["secoes"]) for place in document["locais"]] == [(n, [1, 2]) for n in range(1, 6)]
