@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tallyhouse.documents import municipality
+from tallyhouse.documents.sections import section_rows
 from tallyhouse.operators import frames
 from tallyhouse.plans.publish import KINDS
 from tallyhouse.storage.file_sink import write_files
@@ -85,3 +86,10 @@ def test_municipal_documents_are_built_and_written_by_many_tasks(spark, election
     assert [(choice["numero"], choice["votos"]) for choice in office["votaveis"]] == [(33, 360), (22, 250), (11, 140)]
     assert office["comparecimento"]["aptos"] == 1000
     assert [(place["zona"], place["secoes"]) for place in document["locais"]] == [(n, [1, 2]) for n in range(1, 6)]
+
+
+def test_section_lists_are_built_by_many_tasks(spark, election, tiny_tasks, plan_of):
+    rows = section_rows(Warehouse.of(spark, election))
+    assert [partitions > tiny_tasks for _, partitions in shuffles(plan_of(rows))] == [True, True]
+    found = {(row.cd_municipio, row.nr_zona, row.nr_secao): row.votos for row in rows.collect()}
+    assert len(found) == 600 and found[1, 1, 1] == [(1, [(33, 34), (11, 24), (22, 23)])]
