@@ -14,7 +14,7 @@ from tallyhouse.functions.columns import min_each, sum_each
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.votes import counted_votes, is_presidential, is_proportional, position, valid_votes
 from tallyhouse.keys import NATION, OFFICE, PERIOD, STATE, ZONE, Area, contest
-from tallyhouse.operators.frames import stack_as
+from tallyhouse.operators.frames import clustered, stack_as
 
 LOCAL_LABELS = ("nm_urna_candidato", "nr_partido", "sg_partido", "sg_federacao")
 FULL_LABELS = ("nm_candidato", *LOCAL_LABELS, "ds_sit_tot_turno")
@@ -36,11 +36,12 @@ def candidate_results(
     area: Area,
     labels: Sequence[str] = LOCAL_LABELS,
     config: ElectionConfig = DEFAULT_CONFIG,
+    tasks: int = 0,
 ) -> DataFrame:
     """Each candidate's votes, share and position in every contest of `area` that has zone totals."""
     votes = candidate_votes.where(config.covers()).withColumn("votes", counted_votes())
-    summed = _tally(votes, area, "sq_candidato", ["nr_candidato", *labels], ["votes"])
-    return _placed(summed, valid_votes_by_contest(zone_totals, area, config), area)
+    summed = _tally(votes, area, "sq_candidato", ["nr_candidato", *labels], ["votes"], tasks)
+    return _placed(summed, valid_votes_by_contest(zone_totals, area, config), area, tasks)
 
 
 def national_results(
@@ -136,19 +137,23 @@ def _ballot_order() -> list[Column]:
     return [F.desc("votes"), F.asc("nr_candidato"), F.asc("sq_candidato")]
 
 
-def _tally(rows: DataFrame, area: Area, choice: str, labels: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def _tally(
+    rows: DataFrame, area: Area, choice: str, labels: Sequence[str], counts: Sequence[str], tasks: int = 0
+) -> DataFrame:
     """Sum `counts` per contest and choice, keeping the smallest of each label.
 
     Taking the minimum of a string would make Spark sort every input row. So labels first ride in
     the key of a hash aggregate, and are reduced in the partitioning that the ranking needs anyway.
     """
     combined = rows.groupBy(*contest(area), choice, *labels).agg(*sum_each(counts))
-    by_contest = combined.repartition(*contest(area))
+    by_contest = clustered(combined, contest(area), tasks)
     return by_contest.groupBy(*contest(area), choice).agg(*min_each(labels), *sum_each(counts))
 
 
-def _placed(summed: DataFrame, valid: DataFrame, area: Area) -> DataFrame:
+def _placed(summed: DataFrame, valid: DataFrame, area: Area, tasks: int = 0) -> DataFrame:
     """Add valid votes, share and position. A window holds one row per choice, however large the area."""
+    # Spark estimates the sums from their compressed files, and without the hint would broadcast millions of them.
+    valid = clustered(valid, contest(area), tasks).hint("shuffle_hash")
     return summed.join(valid, contest(area)).withColumns(
         {"share": percent("votes", "valid_votes"), "position": position(contest(area))}
     )

@@ -277,7 +277,9 @@ class Warehouse:
         return scratch_table(choices.summed_votes(votes, PLACE, named=True), "place-sums")
 
     def _candidate_results(self, area: Area, labels: Sequence[str]) -> DataFrame:
-        return results.candidate_results(self["candidate_votes"], self["zone_totals"], area, labels, self.config)
+        # A state has one sum per candidate, however many zones it has.
+        tasks = 0 if area == STATE else self.tasks("candidate_votes")
+        return results.candidate_results(self["candidate_votes"], self["zone_totals"], area, labels, self.config, tasks)
 
 
 class PeriodWarehouse(Warehouse):

@@ -9,6 +9,7 @@ from tallyhouse.documents import municipality
 from tallyhouse.documents.sections import section_rows
 from tallyhouse.operators import frames
 from tallyhouse.plans.publish import KINDS
+from tallyhouse.queries import quality
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.warehouse import Warehouse
@@ -93,3 +94,15 @@ def test_section_lists_are_built_by_many_tasks(spark, election, tiny_tasks, plan
     assert [partitions > tiny_tasks for _, partitions in shuffles(plan_of(rows))] == [True, True]
     found = {(row.cd_municipio, row.nr_zona, row.nr_secao): row.votos for row in rows.collect()}
     assert len(found) == 600 and found[1, 1, 1] == [(1, [(33, 34), (11, 24), (22, 23)])]
+
+
+def test_level_sums_tally_zones_and_municipalities_in_many_tasks(spark, election, tiny_tasks, plan_of):
+    found = quality.check_level_sums(spark, election)
+    tallies = [partitions for columns, partitions in shuffles(plan_of(found)) if {"sq_candidato", "votes"} <= columns]
+    assert sum(partitions > tiny_tasks for partitions in tallies) == 2
+    expected = [("votes_municipality", 1, 9000 + n, -2 * (n + 1)) for n in NUMBERS]
+    assert values_of(found, "rule", "cd_municipio", "sq_candidato", "difference") == expected
+
+
+def test_tallies_are_not_broadcast_however_small_their_files(spark, election, plan_of):
+    assert "Broadcast" not in plan_of(quality.check_level_sums(spark, election))
