@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tallyhouse.documents import municipality
+from tallyhouse.documents import municipality, state_detail
 from tallyhouse.documents.sections import section_rows
 from tallyhouse.operators import frames
 from tallyhouse.plans.publish import KINDS
@@ -106,3 +106,13 @@ def test_level_sums_tally_zones_and_municipalities_in_many_tasks(spark, election
 
 def test_tallies_are_not_broadcast_however_small_their_files(spark, election, plan_of):
     assert "Broadcast" not in plan_of(quality.check_level_sums(spark, election))
+
+
+def test_state_blocks_are_built_by_many_tasks(spark, election, tiny_tasks):
+    documents = state_detail.build(Warehouse.of(spark, election))
+    assert documents.rows.rdd.getNumPartitions() == documents.tasks > tiny_tasks
+    blocks = {(row.cd_municipio, row.nr_zona): row for row in documents.rows.collect()}
+    assert len(blocks) == 59 * 6 - 1
+    block = blocks[2, 1]
+    assert (block.cd_ibge, block.outros_municipios, block.comparecimento.aptos) == (502, 58, 200)
+    assert [(item.chave, item.votos) for item in block.votos] == [("33", 68), ("22", 46), ("11", 24)]
