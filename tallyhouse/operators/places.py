@@ -14,7 +14,7 @@ from tallyhouse.functions.text import portuguese_order
 from tallyhouse.functions.votes import PARTICIPATION, is_majoritarian, is_presidential, participation_sums
 from tallyhouse.keys import MUNICIPALITY, NEIGHBOURHOOD, OFFICE, PLACE, SECTION, contest, in_period
 from tallyhouse.operators.choices import CANDIDATE, classified_sums
-from tallyhouse.operators.frames import at_levels, smallest_labels
+from tallyhouse.operators.frames import at_levels, clustered, smallest_labels
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ranking import first_rows, number_rows
 from tallyhouse.runtime import materialise
@@ -46,9 +46,15 @@ def place_attributes(section_votes: DataFrame, polling_places: DataFrame) -> Dat
     return place_labels(section_votes).join(place_sites(polling_places), _PLACE_KEY, "left")
 
 
-def with_place_attributes(place_choices: DataFrame, section_votes: DataFrame, polling_places: DataFrame) -> DataFrame:
-    """Add name, address, neighbourhood and coordinates to results by place, row for row."""
-    return place_choices.join(place_attributes(section_votes, polling_places), _PLACE_KEY, "left")
+def with_place_attributes(
+    place_choices: DataFrame, section_votes: DataFrame, polling_places: DataFrame, tasks: int = 0
+) -> DataFrame:
+    """Add name, address, neighbourhood and coordinates to results by place, row for row.
+
+    Results that are clustered by place for as many `tasks` stay where they are.
+    """
+    attributes = clustered(place_attributes(section_votes, polling_places), _PLACE_KEY, tasks)
+    return place_choices.join(attributes, _PLACE_KEY, "left")
 
 
 def place_directory(

@@ -195,8 +195,8 @@ class Warehouse:
 
     @derived
     def choices_place(self) -> DataFrame:
-        by_place = self.choices(PLACE, named=False)
-        return places.with_place_attributes(by_place, self["section_votes"], self["polling_places"])
+        by_place, tasks = self.choices(PLACE, named=False), self.tasks("section_votes")
+        return places.with_place_attributes(by_place, self["section_votes"], self["polling_places"], tasks)
 
     @derived
     def choices_section(self) -> DataFrame:

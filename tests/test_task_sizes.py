@@ -13,7 +13,7 @@ from tallyhouse.queries import quality
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.warehouse import Warehouse
-from tests.support.compare import values_of
+from tests.support.compare import assert_same_rows, stated_rows, values_of
 from tests.support.made_up import counts, tally, vote, write_tables
 
 ZONES = [{"cd_municipio": town, "nr_zona": zone} for town in range(1, 61) for zone in range(1, 6)]
@@ -116,3 +116,10 @@ def test_state_blocks_are_built_by_many_tasks(spark, election, tiny_tasks):
     block = blocks[2, 1]
     assert (block.cd_ibge, block.outros_municipios, block.comparecimento.aptos) == (502, 58, 200)
     assert [(item.chave, item.votos) for item in block.votos] == [("33", 68), ("22", 46), ("11", 24)]
+
+
+def test_place_results_meet_their_attributes_without_another_shuffle(spark, election, tiny_tasks, plan_of):
+    results = Warehouse.of(spark, election).choices_place()
+    (partitions,) = [partitions for columns, partitions in shuffles(plan_of(results)) if "nr_votavel" in columns]
+    assert partitions > tiny_tasks
+    assert_same_rows(results, stated_rows(election, "choices_place"))
