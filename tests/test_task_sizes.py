@@ -10,6 +10,7 @@ from tallyhouse.documents.sections import section_rows
 from tallyhouse.operators import frames
 from tallyhouse.plans.publish import KINDS
 from tallyhouse.queries import quality
+from tallyhouse.queries.sections import place_leaderboard
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.warehouse import Warehouse
@@ -123,3 +124,10 @@ def test_place_results_meet_their_attributes_without_another_shuffle(spark, elec
     (partitions,) = [partitions for columns, partitions in shuffles(plan_of(results)) if "nr_votavel" in columns]
     assert partitions > tiny_tasks
     assert_same_rows(results, stated_rows(election, "choices_place"))
+
+
+def test_leaderboards_are_ranked_by_many_tasks_after_one_shuffle(spark, election, tiny_tasks, plan_of):
+    leaders = place_leaderboard(spark, election)
+    ((_, partitions),) = shuffles(plan_of(leaders))
+    assert partitions > tiny_tasks
+    assert_same_rows(leaders, stated_rows(election, "place_leaderboard"))
