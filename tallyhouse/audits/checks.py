@@ -43,12 +43,19 @@ def unsummed_votes(warehouse: Warehouse) -> VoteCounts:
 
 
 def shared_vote_counts(warehouse: Warehouse) -> VoteCounts:
-    """Both sums from one scan and one shuffle, computed once for all the checks that ask the same warehouse."""
+    """Both sums from one scan and one shuffle, computed once for all the checks that ask the same warehouse.
+
+    Keys are nearly unique, so summing before the shuffle would only hold a whole input split in memory.
+    """
 
     def summed() -> DataFrame:
         key, rows = SECTION_VOTES.key, unsummed_votes(warehouse).by_choice
-        sums = rows.groupingSets([contest(SECTION), key], *key).agg(
-            *sum_each(rows.columns[len(key) :]), (F.grouping("nr_votavel") == 1).alias("is_contest")
+        sums = (
+            warehouse.by_area(rows, SECTION)
+            .withColumn("is_contest", F.explode(F.lit([True, False])))
+            .withColumn("nr_votavel", F.expr("if(is_contest, NULL, nr_votavel)"))
+            .groupBy(*key, "is_contest")
+            .agg(*sum_each(rows.columns[len(key) :]))
         )
         return materialise(sums.where("is_contest OR row_count > 1"))
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tallyhouse.audits import checks
 from tallyhouse.documents import municipality, state_detail
 from tallyhouse.documents.sections import section_rows
 from tallyhouse.operators import frames
@@ -131,3 +132,10 @@ def test_leaderboards_are_ranked_by_many_tasks_after_one_shuffle(spark, election
     ((_, partitions),) = shuffles(plan_of(leaders))
     assert partitions > tiny_tasks
     assert_same_rows(leaders, stated_rows(election, "place_leaderboard"))
+
+
+def test_the_gate_sums_section_votes_in_many_tasks(spark, election, tiny_tasks):
+    by_contest, repeated = checks.shared_vote_counts(Warehouse.of(spark, election))
+    assert by_contest.rdd.getNumPartitions() > tiny_tasks
+    assert values_of(by_contest.groupBy("row_count").count(), "row_count", "count") == [(3, 599), (4, 1)]
+    assert values_of(repeated, "cd_municipio", "nr_votavel", "qt_votos", "row_count") == [(1, 11, 24, 2)]
