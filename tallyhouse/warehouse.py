@@ -201,7 +201,7 @@ class Warehouse:
     @derived
     def choices_section(self) -> DataFrame:
         """Rows are nearly unique at this level, so they are not summed before their one shuffle."""
-        classified = self.by_area(choices.classify(self._votes(), self.roster()), SECTION)
+        classified = choices.classify(self.by_area(self._votes(), SECTION), self.roster())
         return choices.choice_results(classified, (*SECTION, "nr_local_votacao")).drop("ballot_name")
 
     @derived

@@ -139,3 +139,12 @@ def test_the_gate_sums_section_votes_in_many_tasks(spark, election, tiny_tasks):
     assert by_contest.rdd.getNumPartitions() > tiny_tasks
     assert values_of(by_contest.groupBy("row_count").count(), "row_count", "count") == [(3, 599), (4, 1)]
     assert values_of(repeated, "cd_municipio", "nr_votavel", "qt_votos", "row_count") == [(1, 11, 24, 2)]
+
+
+@pytest.mark.parametrize("mart", ["choices_section", "choices_zone", "choices_municipality"])
+def test_marts_add_their_labels_after_the_last_shuffle(spark, election, tiny_tasks, plan_of, mart):
+    rows = getattr(Warehouse(Warehouse.of(spark, election).tables, share_sums=True), mart)()
+    exchanges = shuffles(plan_of(rows))
+    assert not any(columns & {"vote_class", "party", "ballot_name"} for columns, _ in exchanges)
+    assert exchanges[-1][1] > tiny_tasks
+    assert_same_rows(rows, stated_rows(election, mart))
