@@ -148,3 +148,10 @@ def test_marts_add_their_labels_after_the_last_shuffle(spark, election, tiny_tas
     assert not any(columns & {"vote_class", "party", "ballot_name"} for columns, _ in exchanges)
     assert exchanges[-1][1] > tiny_tasks
     assert_same_rows(rows, stated_rows(election, mart))
+
+
+def test_a_period_is_judged_from_sums_made_by_many_tasks(spark, election, tiny_tasks):
+    warehouse = Warehouse.of(spark, election)
+    violations = dict(values_of(quality.period_gate(spark, warehouse), "rule", "violations"))
+    assert checks.shared_vote_counts(warehouse).by_contest.rdd.getNumPartitions() > tiny_tasks
+    assert [violations[rule] for rule in ("section_balance", "unique_section_votes", "votes_municipality")] == [1, 1, 3]
