@@ -17,6 +17,7 @@ from tallyhouse.operators.frames import literal_table, periods_in, stack, stack_
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.runtime import materialise, run_concurrently, scratch_folder, using_settings
 from tallyhouse.sources import conform
+from tallyhouse.sources.archives import CHUNK_BYTES
 from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE, fingerprints, lineage, of_sources
 from tallyhouse.sources.layouts import CANDIDATE_VOTES, STAGED, Layout
 from tallyhouse.sources.photos import list_photos, photo_allowlist
@@ -27,6 +28,8 @@ OTHER_SOURCES = (PHOTO_SOURCE, *GEOGRAPHY_SOURCES)
 
 # With a file open for each of its few periods and lanes, a task needn't sort its rows to write them.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+# A row on its way to Python holds a whole archive or a block of CSV, and a worker holds a batch several times over.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * CHUNK_BYTES}
 _SKIPPED, _STATES, _NATIONAL = _LANES = range(3)
 
 
@@ -88,7 +91,8 @@ class Inspection:
 
     @cached_property
     def _counts(self) -> DataFrame:
-        return _count_records({layout.table: self._records(self.downloads, layout) for layout in self.layouts})
+        with using_settings(self.spark, _SMALL_BATCHES):
+            return _count_records({layout.table: self._records(self.downloads, layout) for layout in self.layouts})
 
     @cached_property
     def _failed_years(self) -> set[int]:
@@ -212,7 +216,7 @@ class Intake(Inspection):
         def land(layout: Layout) -> tuple[str, DataFrame]:
             return layout.table, stack(self._land_group(group, layout) for group in archives[layout])
 
-        with using_settings(self.spark, _UNSORTED_WRITES):
+        with using_settings(self.spark, _UNSORTED_WRITES | _SMALL_BATCHES):
             skipped = run_concurrently(self.spark, [partial(land, layout) for layout in archives])
         self._counts = _count_records(dict(skipped))
         recalled = conform.recalled(self._counts)

@@ -9,14 +9,17 @@ from tallyhouse.audits import checks
 from tallyhouse.documents import municipality, state_detail
 from tallyhouse.documents.sections import section_rows
 from tallyhouse.operators import frames
+from tallyhouse.plans.intake import Intake
 from tallyhouse.plans.publish import KINDS
 from tallyhouse.queries import quality
 from tallyhouse.queries.sections import place_leaderboard
+from tallyhouse.sources import zipped_csv
+from tallyhouse.sources.layouts import SECTION_VOTES
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, stated_rows, values_of
-from tests.support.made_up import counts, tally, vote, write_tables
+from tests.support.made_up import archive, counts, table, tally, vote, write_tables
 
 ZONES = [{"cd_municipio": town, "nr_zona": zone} for town in range(1, 61) for zone in range(1, 6)]
 NUMBERS = (11, 22, 33)
@@ -155,3 +158,22 @@ def test_a_period_is_judged_from_sums_made_by_many_tasks(spark, election, tiny_t
     violations = dict(values_of(quality.period_gate(spark, warehouse), "rule", "violations"))
     assert checks.shared_vote_counts(warehouse).by_contest.rdd.getNumPartitions() > tiny_tasks
     assert [violations[rule] for rule in ("section_balance", "unique_section_votes", "votes_municipality")] == [1, 1, 3]
+
+
+def test_the_parser_gets_a_large_member_in_small_batches(spark, monkeypatch, settings):
+    settings({"spark.sql.shuffle.partitions": 1})
+    read_blocks, oversized = zipped_csv._read_blocks, spark.sparkContext.accumulator(0)
+
+    def watched(blocks, **options):
+        def measured():
+            for batch in blocks:
+                oversized.add(int(batch.nbytes > 4 << 20))
+                yield batch
+
+        return read_blocks(measured(), **options)
+
+    monkeypatch.setattr(zipped_csv, "_read_blocks", watched)
+    rows = [vote(11, 1, nr_secao=number, nm_votavel="X" * 4000) for number in range(3000)]
+    with Intake(table(spark, "source_files", [archive(SECTION_VOTES, rows)]), [SECTION_VOTES]) as intake:
+        assert intake.kept(SECTION_VOTES).count() == len(rows)
+    assert oversized.value == 0
