@@ -196,11 +196,12 @@ class _Run:
     def _stage(self, sources: frozenset[str]) -> None:
         draft, intake, downloads, periods = self.draft, self.intake, self.intake.downloads, [self.period]
         layouts = [layout for layout in STAGED if layout.source in sources]
+        entries, shapes = map(intake.geography.get, (GAZETTEER_SOURCE, MESH_SOURCE))
         steps = [
             (intake.sources, lambda: load.replace_periods(draft, intake, periods, layouts)),
             (YEAR_WIDE_SOURCES, lambda: load.load_photos(draft, downloads, intake.rows(CANDIDATE_VOTES), periods)),
-            ([GAZETTEER_SOURCE], lambda: load.load_gazetteer(draft, downloads)),
-            ([MESH_SOURCE], lambda: load.load_meshes(draft, downloads)),
+            ([GAZETTEER_SOURCE], lambda: load.load_gazetteer(draft, downloads, entries)),
+            ([MESH_SOURCE], lambda: load.load_meshes(draft, downloads, shapes)),
             ([OVERRIDES], lambda: draft.replace(OVERRIDES, self.name_overrides)),
         ]
         run_concurrently(draft.spark, [step for read, step in steps if sources.intersection(read)])

@@ -18,8 +18,18 @@ from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.runtime import materialise, run_concurrently, scratch_folder, using_settings
 from tallyhouse.sources import conform
 from tallyhouse.sources.archives import CHUNK_BYTES
-from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE, fingerprints, lineage, of_sources
+from tallyhouse.sources.downloads import (
+    GAZETTEER_SOURCE,
+    GEOGRAPHY_SOURCES,
+    MESH_SOURCE,
+    PHOTO_SOURCE,
+    fingerprints,
+    lineage,
+    of_sources,
+)
+from tallyhouse.sources.gazetteer import gazetteer_parts
 from tallyhouse.sources.layouts import CANDIDATE_VOTES, STAGED, Layout
+from tallyhouse.sources.meshes import mesh_parts
 from tallyhouse.sources.photos import list_photos, photo_allowlist
 from tallyhouse.sources.readiness import unusable_files
 from tallyhouse.storage.store import Draft, Store, period_partitions, schema_of
@@ -31,6 +41,7 @@ _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
 # A row on its way to Python holds a whole archive or a block of CSV, and a worker holds a batch several times over.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * CHUNK_BYTES}
 _SKIPPED, _STATES, _NATIONAL = _LANES = range(3)
+_GEOGRAPHY_PARTS = {GAZETTEER_SOURCE: gazetteer_parts, MESH_SOURCE: mesh_parts}
 
 
 class LoadStatus(StrEnum):
@@ -117,6 +128,7 @@ class Intake(Inspection):
 
     Use it in a `with` block, which parses on entry, and on exit removes the folders that no table took.
     `faults`, `lineage` and `summary` stay readable afterwards if they were asked for inside it.
+    `geography` has the parts of each geography source that was parsed along with the archives.
     """
 
     def __init__(
@@ -129,6 +141,7 @@ class Intake(Inspection):
     ):
         super().__init__(downloads, layouts, config, whole_election)
         self.landing = Draft(self.spark, store_root or scratch_folder(self.spark, "intake"))
+        self.geography: dict[str, DataFrame] = {}
         self._takers: set[Draft] = set()
 
     def __enter__(self) -> Self:
@@ -210,6 +223,15 @@ class Intake(Inspection):
     def _parse(self) -> None:
         self._land({layout: [self.downloads] for layout in self.layouts})
 
+    def _land_with_geography(self, archives: Mapping[Layout, Sequence[DataFrame]], sources: Sequence[str]) -> None:
+        """A JSON file is cut up by a single task, so that is done once, while the archives use the other cores."""
+
+        def cut_up(source: str) -> None:
+            self.geography[source] = _GEOGRAPHY_PARTS[source](self.downloads)
+
+        landing = [partial(self._land, archives)] if archives else []
+        run_concurrently(self.spark, [*(partial(cut_up, source) for source in sources), *landing])
+
     def _land(self, archives: Mapping[Layout, Sequence[DataFrame]]) -> None:
         """Add the kept records of each group of archives to their side tables, in folders of the group's own."""
 

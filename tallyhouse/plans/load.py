@@ -11,9 +11,9 @@ from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import Period
 from tallyhouse.plans.intake import Intake, LoadStatus, record_tables
 from tallyhouse.runtime import materialise, run_concurrently
-from tallyhouse.sources.gazetteer import gazetteer_faults, read_gazetteer
+from tallyhouse.sources.gazetteer import gazetteer_faults, gazetteer_parts, read_gazetteer
 from tallyhouse.sources.layouts import STAGED, Layout
-from tallyhouse.sources.meshes import mesh_faults, read_meshes
+from tallyhouse.sources.meshes import mesh_faults, mesh_parts, read_meshes
 from tallyhouse.sources.photos import allowed_photos, list_photos, photo_allowlist
 from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.store import Draft
@@ -60,14 +60,17 @@ def replace_periods(
     return statuses
 
 
-def load_gazetteer(draft: Draft, downloads: DataFrame) -> None:
+def load_gazetteer(draft: Draft, downloads: DataFrame, parts: DataFrame | None = None) -> None:
     """Replace the gazetteer in full. Unreadable files are listed in `gazetteer_faults`."""
-    draft.replace_all({"gazetteer": read_gazetteer(downloads), "gazetteer_faults": gazetteer_faults(downloads)})
+    parts = gazetteer_parts(downloads) if parts is None else parts
+    entries, faults = read_gazetteer(downloads, parts), gazetteer_faults(downloads, parts)
+    draft.replace_all({"gazetteer": entries, "gazetteer_faults": faults})
 
 
-def load_meshes(draft: Draft, downloads: DataFrame) -> None:
+def load_meshes(draft: Draft, downloads: DataFrame, parts: DataFrame | None = None) -> None:
     """Replace the boundary meshes in full. Invalid files are listed in `mesh_faults`."""
-    draft.replace_all({"meshes": read_meshes(downloads), "mesh_faults": mesh_faults(downloads)})
+    parts = mesh_parts(downloads) if parts is None else parts
+    draft.replace_all({"meshes": read_meshes(downloads, parts=parts), "mesh_faults": mesh_faults(downloads, parts)})
 
 
 def load_photos(

@@ -146,12 +146,14 @@ class RememberingIntake(Intake):
             if changes.read or record_tables(layout)[0] not in self.landing:
                 count = max(min(ceil(changes.bytes_to_read / self._group_bytes), changes.read), 1)
                 groups[layout] = [fresh.where(f"pmod(xxhash64(url), {count}) = {group}") for group in range(count)]
+        geography = [source for source in GEOGRAPHY_SOURCES if self.whole_election and self._changes[source].read]
+        self._land_with_geography(groups, geography)
         if groups:
-            self._land(groups)
             faults.append(self._faults_of(list(groups)))
         if self.whole_election and any(self._changes[source].read for source in OTHER_SOURCES):
             others = of_sources(fresh, *OTHER_SOURCES)
-            faults.append(_as_faults(unusable_files(others).join(others.select("url", "fonte", "ano"), "url")))
+            unusable = unusable_files(others, self.geography)
+            faults.append(_as_faults(unusable.join(others.select("url", "fonte", "ano"), "url")))
         return faults
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.runtime import materialise
 from tallyhouse.sources.downloads import GAZETTEER_SOURCE, of_sources
 from tallyhouse.sources.json_parts import Part, split_json
 
@@ -9,9 +10,14 @@ from tallyhouse.sources.json_parts import Part, split_json
 _ENTRY = Part("$[*]", "struct<`municipio-id`: string, `municipio-nome`: string, `UF-sigla`: string>")
 
 
-def read_gazetteer(downloads: DataFrame) -> DataFrame:
+def gazetteer_parts(downloads: DataFrame) -> DataFrame:
+    """The files cut up once, to be passed as `parts` by a caller who wants both their entries and their faults."""
+    return materialise(_split(downloads))
+
+
+def read_gazetteer(downloads: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """One row per entry of every readable file, with its text exactly as given."""
-    entries = _split(downloads).where("part = 'entry'").hint("rebalance")
+    entries = (_split(downloads) if parts is None else parts).where("part = 'entry'").hint("rebalance")
     return entries.selectExpr(
         "try_cast(entry.`municipio-id` AS bigint) AS cd_ibge",
         "entry.`municipio-nome` AS nm_municipio",
@@ -19,9 +25,9 @@ def read_gazetteer(downloads: DataFrame) -> DataFrame:
     )
 
 
-def gazetteer_faults(downloads: DataFrame) -> DataFrame:
+def gazetteer_faults(downloads: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """The files that give no rows: `absent`, or `unreadable` because they are no JSON array."""
-    unread = _split(downloads).where("root != 'array'")
+    unread = (_split(downloads) if parts is None else parts).where("root != 'array'")
     return unread.selectExpr("url", "if(root = 'absent', root, 'unreadable') AS fault")
 
 

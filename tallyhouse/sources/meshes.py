@@ -29,14 +29,18 @@ _FAULT = """CASE WHEN any(root = 'absent') THEN 'absent'
                  WHEN count_if(part = 'shape') > count(shape.properties.codarea) THEN 'missing_code' END AS fault"""
 
 
-def read_meshes(downloads: DataFrame, with_arcs: bool = True) -> DataFrame:
+def mesh_parts(downloads: DataFrame, with_arcs: bool = True) -> DataFrame:
+    """The files cut up once, to be passed as `parts` by a caller who wants both their meshes and their faults."""
+    return materialise(_split(downloads, _POSITIONS if with_arcs else {}).hint("rebalance", "url", "index"))
+
+
+def read_meshes(downloads: DataFrame, with_arcs: bool = True, parts: DataFrame | None = None) -> DataFrame:
     """The parts of every valid mesh: a topology with exactly one object, whose geometries all have a code.
 
     A `part` is a `shape` with its `geometry_type` and `cd_ibge`, an `arc`, or the `transform`. `index` is its
     place in its list, and `json` has the shape's arc indexes or the other part itself.
     """
-    split = _split(downloads, _POSITIONS if with_arcs else {})
-    parts = materialise(split.hint("rebalance", "url", "index"))
+    parts = mesh_parts(downloads, with_arcs) if parts is None else parts
     text = "coalesce(shape.arcs, string(arc), nullif(string(transform), 'null'))" if with_arcs else "shape.arcs"
     valid = join_summary(parts, _verdicts(parts).where("fault IS NULL"), ["url"], "left_semi")
     return valid.where(F.col("part").isin("shape", *_POSITIONS)).selectExpr(
@@ -45,9 +49,9 @@ def read_meshes(downloads: DataFrame, with_arcs: bool = True) -> DataFrame:
     )
 
 
-def mesh_faults(downloads: DataFrame) -> DataFrame:
+def mesh_faults(downloads: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """The mesh files that are not valid, each with the first reason."""
-    return _verdicts(_split(downloads, {})).where("fault IS NOT NULL")
+    return _verdicts(_split(downloads, {}) if parts is None else parts).where("fault IS NOT NULL")
 
 
 def mesh_geometries(meshes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which downloaded files can be used, and whether each year has all that a run needs."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +12,15 @@ from tallyhouse.arrow import arrow_batch, arrow_schema, each_row
 from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
 from tallyhouse.operators.frames import stack
 from tallyhouse.sources.archives import DamagedArchive, is_selected, member_chunks, open_archive
-from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE, fingerprints, of_sources, to_open
+from tallyhouse.sources.downloads import (
+    GAZETTEER_SOURCE,
+    GEOGRAPHY_SOURCES,
+    MESH_SOURCE,
+    PHOTO_SOURCE,
+    fingerprints,
+    of_sources,
+    to_open,
+)
 from tallyhouse.sources.gazetteer import gazetteer_faults
 from tallyhouse.sources.layouts import CSV_SOURCES, REQUIRED_CSV_SOURCES
 from tallyhouse.sources.meshes import mesh_faults
@@ -77,11 +85,15 @@ def check_readiness(
     return [YearReadiness(year, [state(source, year) for source in SOURCES]) for year in sorted(config.years)]
 
 
-def unusable_files(downloads: DataFrame) -> DataFrame:
-    """The `url` and `fault` of every file from which nothing can be read. What its CSV members hold plays no part."""
+def unusable_files(downloads: DataFrame, geography: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The `url` and `fault` of every file from which nothing can be read. What its CSV members hold plays no part.
+
+    A source whose parts are given in `geography` is judged by them, and its files are not opened again.
+    """
+    entries, shapes = map((geography or {}).get, (GAZETTEER_SOURCE, MESH_SOURCE))
     archives = to_open(of_sources(downloads, *CSV_SOURCES, PHOTO_SOURCE), "url", "fonte", "ano")
     damaged = archives.mapInArrow(partial(_archive_faults, schema=arrow_schema(_FAULTS)), _FAULTS)
-    return stack([damaged, gazetteer_faults(downloads), mesh_faults(downloads)])
+    return stack([damaged, gazetteer_faults(downloads, entries), mesh_faults(downloads, shapes)])
 
 
 def usable_fingerprints(downloads: DataFrame) -> DataFrame:
