@@ -74,6 +74,7 @@ class Inspection:
         self.config = config
         self.whole_election = whole_election
         self.sources = [*(layout.source for layout in layouts), *(OTHER_SOURCES if whole_election else ())]
+        self.geography: dict[str, DataFrame] = {}
 
     @cached_property
     def faults(self) -> DataFrame:
@@ -97,7 +98,7 @@ class Inspection:
         """The fingerprints of all files that are present, and whether anything in each can be `used`."""
         unusable = [self.faults.where("member = ''")]
         if self.whole_election:
-            unusable.append(unusable_files(of_sources(self.downloads, *OTHER_SOURCES)))
+            unusable.append(unusable_files(of_sources(self.downloads, *OTHER_SOURCES), self.geography))
         return mark_used(fingerprints(of_sources(self.downloads, *self.sources)), stack(unusable))
 
     @cached_property
@@ -141,7 +142,6 @@ class Intake(Inspection):
     ):
         super().__init__(downloads, layouts, config, whole_election)
         self.landing = Draft(self.spark, store_root or scratch_folder(self.spark, "intake"))
-        self.geography: dict[str, DataFrame] = {}
         self._takers: set[Draft] = set()
 
     def __enter__(self) -> Self:
@@ -221,7 +221,8 @@ class Intake(Inspection):
         return self.landing.periods(*record_tables(CANDIDATE_VOTES))
 
     def _parse(self) -> None:
-        self._land({layout: [self.downloads] for layout in self.layouts})
+        archives = {layout: [self.downloads] for layout in self.layouts}
+        self._land_with_geography(archives, GEOGRAPHY_SOURCES if self.whole_election else ())
 
     def _land_with_geography(self, archives: Mapping[Layout, Sequence[DataFrame]], sources: Sequence[str]) -> None:
         """A JSON file is cut up by a single task, so that is done once, while the archives use the other cores."""
