@@ -12,7 +12,7 @@ from tallyhouse.config import FIRST_ROUND, PRESIDENT
 from tallyhouse.functions.columns import min_each, named, row_count, sum_each
 from tallyhouse.functions.votes import is_majoritarian, valid_votes
 from tallyhouse.keys import MUNICIPALITY, OFFICE, PERIOD, SECTION, STATE, WHOLE_COUNTRY, ZONE, contest, in_period
-from tallyhouse.operators.frames import stack, stack_as
+from tallyhouse.operators.frames import clustered_if_large, stack, stack_as
 from tallyhouse.operators.joins import broadcast_if_small, join_nulls_equal, join_summary
 from tallyhouse.runtime import materialise
 from tallyhouse.sources.layouts import SECTION_VOTES, STAGED, Layout
@@ -109,9 +109,11 @@ def unique_keys(warehouse: Warehouse, count_votes: VoteCounter = unsummed_votes)
     def repeated(layout: Layout) -> DataFrame:
         as_text = ", ".join(f"string({name})" for name in layout.key)
         if layout is SECTION_VOTES:
-            counts = count_votes(warehouse).by_choice.groupBy(*layout.key).agg(*sum_each(["row_count"]))
+            rows = count_votes(warehouse).by_choice
         else:
-            counts = warehouse[layout.table].groupBy(*layout.key).agg(row_count())
+            rows = warehouse[layout.table].withColumn("row_count", F.lit(1))
+        by_key = clustered_if_large(rows, layout.key, warehouse.tasks(layout.table))
+        counts = by_key.groupBy(*layout.key).agg(*sum_each(["row_count"]))
         return counts.where("row_count > 1").selectExpr(f"array({as_text}) AS key_values", "row_count")
 
     return stack_as("rule", {f"unique_{layout.table}": repeated(layout) for layout in STAGED})
@@ -210,11 +212,15 @@ def level_sums(warehouse: Warehouse) -> DataFrame:
     compared_at = """CASE level WHEN 'zone' THEN array('municipality')
                                 WHEN 'municipality' THEN array('municipality', 'state')
                                 ELSE array('state') END"""
+    keys = ["rule", *race, "sq_candidato", "measure"]
+    tasks = warehouse.tasks("candidate_votes") + len(counts) * warehouse.tasks("zone_totals")
     return (
         stack_as("subject", {"votes": candidates, "turnout": turnout})
         .withColumn("parent_level", F.explode(F.expr(compared_at)))
         .withColumn("cd_municipio", F.expr("if(parent_level = 'state', NULL, cd_municipio)"))
-        .groupBy(F.concat_ws("_", "subject", "parent_level").alias("rule"), *race, "sq_candidato", "measure")
+        .withColumn("rule", F.concat_ws("_", "subject", "parent_level"))
+        .transform(clustered_if_large, keys, tasks)
+        .groupBy(*keys)
         .agg(
             F.expr("sum(if(level != parent_level, value, NULL)) AS child"),
             F.expr("sum(if(level = parent_level, value, NULL)) AS parent"),

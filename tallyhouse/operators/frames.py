@@ -80,6 +80,14 @@ def clustered(rows: DataFrame, keys: Sequence[str], tasks: int = 0) -> DataFrame
     return rows.repartition(*keys)
 
 
+def clustered_if_large(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """`clustered` ahead of a grouping that merges few rows, unless one task per core can hold them all.
+
+    Left alone, such a grouping holds a whole input split before its shuffle, and a merged partition after it.
+    """
+    return clustered(rows, keys, tasks) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give costly per-row work all cores when its input lies in too few files to do so itself."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

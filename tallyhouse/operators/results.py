@@ -14,7 +14,7 @@ from tallyhouse.functions.columns import min_each, sum_each
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.votes import counted_votes, is_presidential, is_proportional, position, valid_votes
 from tallyhouse.keys import NATION, OFFICE, PERIOD, STATE, ZONE, Area, contest
-from tallyhouse.operators.frames import clustered, stack_as
+from tallyhouse.operators.frames import clustered, clustered_if_large, stack_as
 
 LOCAL_LABELS = ("nm_urna_candidato", "nr_partido", "sg_partido", "sg_federacao")
 FULL_LABELS = ("nm_candidato", *LOCAL_LABELS, "ds_sit_tot_turno")
@@ -25,9 +25,10 @@ ELECTED, IN_RUN_OFF = "ELEITO", "2º TURNO"
 
 
 def valid_votes_by_contest(
-    zone_totals: DataFrame, area: Area, config: ElectionConfig = DEFAULT_CONFIG
+    zone_totals: DataFrame, area: Area, config: ElectionConfig = DEFAULT_CONFIG, tasks: int = 0
 ) -> DataFrame:
-    return zone_totals.where(config.covers()).groupBy(*contest(area)).agg(F.sum(valid_votes()).alias("valid_votes"))
+    totals = clustered_if_large(zone_totals.where(config.covers()), contest(area), tasks)
+    return totals.groupBy(*contest(area)).agg(F.sum(valid_votes()).alias("valid_votes"))
 
 
 def candidate_results(
@@ -41,7 +42,7 @@ def candidate_results(
     """Each candidate's votes, share and position in every contest of `area` that has zone totals."""
     votes = candidate_votes.where(config.covers()).withColumn("votes", counted_votes())
     summed = _tally(votes, area, "sq_candidato", ["nr_candidato", *labels], ["votes"], tasks)
-    return _placed(summed, valid_votes_by_contest(zone_totals, area, config), area, tasks)
+    return _placed(summed, valid_votes_by_contest(zone_totals, area, config, tasks), area, tasks)
 
 
 def national_results(
@@ -71,7 +72,7 @@ def party_results(
     votes = party_votes.where(config.covers()).withColumnsRenamed(counts)
     summed = _tally(votes, area, "nr_partido", labels, list(counts.values()), tasks)
     totalled = summed.withColumn("votes", F.expr("nominal_votes + list_votes"))
-    return _placed(totalled, valid_votes_by_contest(zone_totals, area, config), area, tasks)
+    return _placed(totalled, valid_votes_by_contest(zone_totals, area, config, tasks), area, tasks)
 
 
 def top_candidates(
@@ -146,6 +147,7 @@ def _tally(
     Taking the minimum of a string would make Spark sort every input row. So labels first ride in
     the key of a hash aggregate, and are reduced in the partitioning that the ranking needs anyway.
     """
+    rows = clustered_if_large(rows, contest(area), tasks)
     combined = rows.groupBy(*contest(area), choice, *labels).agg(*sum_each(counts))
     by_contest = clustered(combined, contest(area), tasks)
     return by_contest.groupBy(*contest(area), choice).agg(*min_each(labels), *sum_each(counts))

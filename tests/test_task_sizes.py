@@ -14,7 +14,7 @@ from tallyhouse.plans.publish import KINDS
 from tallyhouse.queries import quality
 from tallyhouse.queries.sections import place_leaderboard
 from tallyhouse.sources import zipped_csv
-from tallyhouse.sources.layouts import SECTION_VOTES
+from tallyhouse.sources.layouts import CANDIDATE_VOTES, SECTION_VOTES
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.warehouse import Warehouse
@@ -160,6 +160,28 @@ def test_a_period_is_judged_from_sums_made_by_many_tasks(spark, election, tiny_t
     assert [violations[rule] for rule in ("section_balance", "unique_section_votes", "votes_municipality")] == [1, 1, 3]
 
 
+@pytest.mark.parametrize("layout", [SECTION_VOTES, CANDIDATE_VOTES], ids=lambda layout: layout.table)
+def test_keys_are_counted_by_many_tasks(spark, election, tiny_tasks, plan_of, layout):
+    repeated = quality.check_unique_keys(spark, election)
+    (partitions,) = [partitions for columns, partitions in shuffles(plan_of(repeated)) if set(layout.key) <= columns]
+    assert partitions > tiny_tasks
+    assert values_of(repeated, "rule", "row_count") == [("unique_section_votes", 2)]
+
+
+def test_levels_are_compared_by_many_tasks(spark, election, tiny_tasks, plan_of):
+    found = quality.check_level_sums(spark, election)
+    local = [count for columns, count in shuffles(plan_of(found)) if {"cd_municipio", "sq_candidato"} <= columns]
+    assert [count > tiny_tasks for count in local] == [True, True, True]
+    assert_same_rows(found, stated_rows(election, "check_level_sums"))
+
+
+@pytest.mark.parametrize("mart", ["results_zone", "results_municipality"])
+def test_large_tallies_and_their_totals_cross_one_shuffle_each(spark, election, tiny_tasks, plan_of, mart):
+    rows = getattr(Warehouse.of(spark, election), mart)()
+    assert [partitions > tiny_tasks for _, partitions in shuffles(plan_of(rows))] == [True, True]
+    assert_same_rows(rows, stated_rows(election, mart))
+
+
 def test_the_parser_gets_a_large_member_in_small_batches(spark, monkeypatch, settings):
     settings({"spark.sql.shuffle.partitions": 1})
     read_blocks, oversized = zipped_csv._read_blocks, spark.sparkContext.accumulator(0)
