@@ -1,8 +1,9 @@
 """A hidden Markov model over numbered symbols, trained by Baum-Welch with counts summed across partitions.
 
-All sequences of a batch advance together, a symbol at a time. A long one is cut into segments that advance
-side by side too. Each segment's transfer matrix first gives the exact messages that cross the cuts, so
-neither likelihoods nor expected counts depend on where they are.
+Sequences of similar length advance together, a symbol at a time. A long one that would advance nearly alone
+is cut into segments that advance side by side. Each segment's transfer matrix first gives the exact messages
+that cross the cuts, so neither likelihoods nor expected counts depend on where they are. That takes a matrix
+product a symbol where the recursions take a vector product, so cuts are made only where they save time.
 """
 
 from collections.abc import Iterator
@@ -17,10 +18,18 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.columns import sum_each
 from tallyhouse.llm.arrays import bounds_of, owners, ranges, raw_bytes
 from tallyhouse.llm.frames import text_blocks
+from tallyhouse.llm.memory import release_freed_memory
 
 SEGMENT_SYMBOLS = 1024
 
 _SYMBOLS_AT_ONCE = 1 << 19
+# Sequences are grouped by length among this many packed symbols.
+_SYMBOLS_GROUPED = 1 << 23
+_SYMBOLS_SUMMED = 1 << 16
+# The state distributions of this many symbols fit in a processor's cache, where they are quick to transpose.
+_SYMBOLS_IN_CACHE = 1 << 9
+# However few sequences take a step, it costs about as much as this many symbols of transfer matrices.
+_STEP_COST = 16
 # States start out persistent, so the first passes tell apart what occurs together, such as languages.
 _INITIAL_PERSISTENCE = 0.9
 # Each state's emissions are smoothed with this many draws from the background for every symbol.
@@ -51,7 +60,7 @@ class HiddenMarkovModel(NamedTuple):
     transitions: np.ndarray
     emissions: np.ndarray
 
-    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray, segment: int = SEGMENT_SYMBOLS) -> np.ndarray:
+    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray, segment: int | None = None) -> np.ndarray:
         """The exact probability of each whole sequence, summed over all paths of states."""
         totals = np.zeros(len(bounds) - 1)
         for part in self._segments(symbols, bounds, segment):
@@ -61,7 +70,7 @@ class HiddenMarkovModel(NamedTuple):
             totals += np.bincount(part.sequence, sums, len(totals))
         return totals
 
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, segment: int = SEGMENT_SYMBOLS) -> np.ndarray:
+    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, segment: int | None = None) -> np.ndarray:
         """How often the sequences use each start, transition and emission, as the rows of one matrix."""
         return sum(map(self._count, self._segments(symbols, bounds, segment)))
 
@@ -82,15 +91,18 @@ class HiddenMarkovModel(NamedTuple):
             moves += belief.T.dot(surprise)
             belief *= surprise.dot(self.transitions.T)
         starts = posterior[: steps[1]][part.is_first].sum(axis=0)
-        emitted = [np.bincount(symbols, weights, len(self.emissions)) for weights in np.ascontiguousarray(posterior.T)]
-        return np.vstack([starts, moves * self.transitions, np.transpose(emitted)])
+        return np.vstack([starts, moves * self.transitions, _sum_by_symbol(symbols, posterior, len(self.emissions))])
 
-    def _segments(self, symbols: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[_Segments]:
-        """The segments of non-empty sequences, in parts whose state distributions fit in memory."""
-        counts = -(-np.diff(bounds) // size)
+    def _segments(self, symbols: np.ndarray, bounds: np.ndarray, size: int | None) -> Iterator[_Segments]:
+        """The segments of non-empty sequences, in parts whose state distributions fit in memory.
+
+        A `size` cuts all that are longer. None chooses the cuts that take the least time.
+        """
+        sizes = _segment_sizes(np.diff(bounds)) if size is None else np.full(len(bounds) - 1, size)
+        counts = -(-np.diff(bounds) // sizes)
         sequence, number = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
-        starts = bounds[sequence] + size * number
-        lengths = np.minimum(bounds[sequence + 1] - starts, size)
+        starts = bounds[sequence] + sizes[sequence] * number
+        lengths = np.minimum(bounds[sequence + 1] - starts, sizes[sequence])
         is_first, is_last = number == 0, number == counts[sequence] - 1
         longest_first = np.argsort(-lengths, kind="stable")
 
@@ -165,9 +177,10 @@ def _count_partition(
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((1 + len(columns) + len(model.emissions), len(columns)))
     packed_as = symbol_type(len(model.emissions))
-    for block in text_blocks((batch["symbols"] for batch in batches), _SYMBOLS_AT_ONCE * packed_as.itemsize):
+    for block in text_blocks((batch["symbols"] for batch in batches), _SYMBOLS_GROUPED * packed_as.itemsize):
         packed, bounds = raw_bytes(block)
         counts += model.expected_counts(packed.view(packed_as), bounds // packed_as.itemsize)
+    release_freed_memory()
     used = np.flatnonzero(counts.any(axis=1))
     yield pa.record_batch([used, *counts[used].T.astype(np.float32, order="C")], ["row", *columns])
 
@@ -179,6 +192,33 @@ def _maximise(counts: np.ndarray, background: np.ndarray) -> HiddenMarkovModel:
     return HiddenMarkovModel(moves[0], moves[1:], emitted / emitted.sum(axis=0))
 
 
+def _segment_sizes(lengths: np.ndarray) -> np.ndarray:
+    """Each sequence's segment length: as many of the longest are cut as make the work least, the rest stay whole."""
+    long = np.sort(lengths[lengths > SEGMENT_SYMBOLS])[::-1]
+    longest_whole = np.append(long, SEGMENT_SYMBOLS)
+    # A cut costs the sequence's transfer matrices, and saves its share of the steps of a full part.
+    cuts = np.append(0, np.cumsum(long - _STEP_COST * (long / _SYMBOLS_AT_ONCE) * long))
+    limit = longest_whole[np.argmin(cuts + _STEP_COST * longest_whole)]
+    return np.where(lengths > limit, SEGMENT_SYMBOLS, limit)
+
+
+def _sum_by_symbol(symbols: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` symbols, the sum of its rows of `weights`."""
+    sums = np.zeros((weights.shape[1], count))
+    for at in range(0, len(symbols), _SYMBOLS_SUMMED):
+        some = slice(at, at + _SYMBOLS_SUMMED)
+        for state, of_state in enumerate(_transposed(weights[some])):
+            sums[state] += np.bincount(symbols[some], of_state, count)
+    return sums.T
+
+
+def _transposed(rows: np.ndarray) -> np.ndarray:
+    columns = np.empty(rows.T.shape, rows.dtype)
+    for at in range(0, len(rows), _SYMBOLS_IN_CACHE):
+        columns[:, at : at + _SYMBOLS_IN_CACHE] = rows[at : at + _SYMBOLS_IN_CACHE].T
+    return columns
+
+
 def _in_parts(segments: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths[segments]) // (_SYMBOLS_AT_ONCE * 5 // 4), prepend=-1))
     return np.split(segments, cuts)[1:]

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.llm.arrays import binary_array, bounds_of, list_array, run_sums
-from tallyhouse.llm.frames import document_key, join_results, per_block, per_text, struct_array
+from tallyhouse.llm.frames import document_key, join_results, per_block, per_text, struct_array, text_blocks
 from tallyhouse.llm.hidden_markov import HiddenMarkovModel, baum_welch, symbol_type
+from tallyhouse.llm.memory import release_freed_memory
 from tallyhouse.llm.words import WHITE_SPACE, split_words
 from tallyhouse.runtime import scratch_table
 
@@ -36,6 +37,8 @@ PSEUDO_COUNT = 0.5
 END = b""
 
 _BLOCK_BYTES = 4 << 20
+# Blocks that are scored together share one search of the lexicon, and their long texts share steps.
+_SCORED_BYTES = 4 * _BLOCK_BYTES
 _LONGEST_SPELLED_TOKEN = 64
 _PARTLY_SCORED = (
     "n_tokens bigint, n_known bigint, n_in_class bigint, log_counts double, log_counts_in_class double, "
@@ -107,7 +110,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     under the smoothed token counts alone. A null or empty text is scored as the end token.
     """
     lexicon = model.lexicon
-    score_block = per_text(partial(_score_block, lexicon=lexicon, chain=model.chain), _PARTLY_SCORED, _BLOCK_BYTES)
+    score_block = per_text(partial(_score_block, lexicon=lexicon, chain=model.chain), _PARTLY_SCORED, _SCORED_BYTES)
     rows = documents.select(document_key(), *named(row=F.monotonically_increasing_id(), part=score_block("text")))
     rows = scratch_table(rows.select("document", "row", "part.*"), "scores")
     rare_known = (
@@ -157,18 +160,29 @@ def _sequences(texts: pa.Array, lexicon: _Lexicon) -> pa.RecordBatch:
     return pa.record_batch([binary_array(symbols[indexes], bounds)], ["symbols"])
 
 
+def _look_up(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Every token's rank among the `known` ones, the bounds of the texts, and the other tokens in order."""
+    distinct, indexes, bounds = zip(*map(_tokenize, text_blocks([texts], _BLOCK_BYTES)), strict=True)
+    for of_block, first in zip(indexes, bounds_of([*map(len, distinct)]), strict=False):
+        of_block += first
+    distinct, indexes = pa.concat_arrays(distinct), np.concatenate(indexes, dtype=np.int32)
+    release_freed_memory()
+    ranks = _ranks(distinct, known)[indexes]
+    return ranks, bounds_of(np.concatenate([*map(np.diff, bounds)])), distinct.take(indexes[ranks == len(known)])
+
+
 def _score_block(texts: pa.Array, lexicon: _Lexicon, chain: HiddenMarkovModel) -> pa.Array:
     """The sums that a task can make. They take `rare` tokens as unseen, which the join corrects."""
-    distinct, indexes, bounds = _tokenize(texts)
-    ranks, counts = _ranks(distinct, lexicon.tokens)[indexes], np.append(lexicon.counts, 0)
-    log_counts = np.log10(counts + PSEUDO_COUNT)[ranks]
-    in_class, rare = ranks >= lexicon.emitted, ranks == len(lexicon.tokens)
+    ranks, bounds, rare = _look_up(texts, lexicon.tokens)
+    release_freed_memory()
+    counts = np.append(lexicon.counts, 0)
+    log_counts, in_class = np.log10(counts + PSEUDO_COUNT), np.arange(len(counts)) >= lexicon.emitted
     return struct_array(
         n_tokens=np.diff(bounds),
         n_known=run_sums((counts > 0)[ranks], bounds),
-        n_in_class=run_sums(in_class, bounds),
-        log_counts=run_sums(log_counts, bounds),
-        log_counts_in_class=run_sums(log_counts * in_class, bounds),
+        n_in_class=run_sums(ranks >= lexicon.emitted, bounds),
+        log_counts=run_sums(log_counts[ranks], bounds),
+        log_counts_in_class=run_sums((log_counts * in_class)[ranks], bounds),
         chain_score=chain.log10_likelihoods(np.minimum(ranks, lexicon.emitted), bounds),
-        rare=list_array(distinct.take(indexes[rare]), bounds_of(run_sums(rare, bounds))),
+        rare=list_array(rare, bounds_of(run_sums(ranks == len(lexicon.tokens), bounds))),
     )

@@ -4,10 +4,11 @@ from math import log10, prod
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import hidden_markov, queries
-from tallyhouse.llm.arrays import bounds_of
+from tallyhouse.llm import hidden_markov, lm_scoring, queries
+from tallyhouse.llm.arrays import binary_array, bounds_of
 from tallyhouse.llm.hidden_markov import HiddenMarkovModel
 from tallyhouse.llm.lm_scoring import END, score_texts, train_language_model
 from tests.support.compare import input_rows, values_of
@@ -25,6 +26,31 @@ def weighted_paths(model, sequence):
         yield path, model.start[path[0]] * moves * model.emissions[sequence, path].prod()
 
 
+def random_chain_and_sequences(lengths):
+    chance = np.random.default_rng(2)
+    model = HiddenMarkovModel(chance.dirichlet([1] * 3), chance.dirichlet([1] * 3, 3), chance.dirichlet([1] * 4, 3).T)
+    return model, chance.integers(4, size=sum(lengths), dtype=np.uint16), bounds_of(lengths)
+
+
+@pytest.fixture
+def work(monkeypatch):
+    """Counts the symbols and steps of the forward recursion and of the transfer matrices."""
+    done = Counter()
+
+    def counting(name):
+        method = getattr(HiddenMarkovModel, f"_{name}")
+
+        def counted(model, symbols, steps, *others):
+            done.update({name: len(symbols), "steps": len(steps) - 1})
+            return method(model, symbols, steps, *others)
+
+        return counted
+
+    for name in ("forward", "transfers"):
+        monkeypatch.setattr(HiddenMarkovModel, f"_{name}", counting(name))
+    return done
+
+
 @pytest.mark.parametrize("segment", [1, 2, 3, 100])
 def test_recursions_equal_a_sum_over_all_paths_wherever_sequences_are_cut(monkeypatch, segment):
     monkeypatch.setattr(hidden_markov, "_SYMBOLS_AT_ONCE", 4)
@@ -43,6 +69,34 @@ def test_recursions_equal_a_sum_over_all_paths_wherever_sequences_are_cut(monkey
     assert model.expected_counts(*packed, segment) == pytest.approx(counts)
 
 
+@pytest.mark.parametrize("method", [HiddenMarkovModel.log10_likelihoods, HiddenMarkovModel.expected_counts])
+def test_only_a_sequence_that_would_advance_alone_is_cut(work, method):
+    model, symbols, bounds = random_chain_and_sequences([7, *range(1500, 1560), 20_000, 1])
+    found = method(model, symbols, bounds)
+    assert (work["forward"], work["transfers"]) == (len(symbols), 20_000)
+    for segment in (100, 20_000):
+        assert found == pytest.approx(method(model, symbols, bounds, segment), rel=1e-10)
+
+
+def test_long_sequences_share_their_steps_in_training_however_far_apart(work):
+    model, symbols, bounds = random_chain_and_sequences([2000, *[100] * 400] * 60)
+    batch = pa.record_batch([binary_array(symbols, bounds)], ["symbols"])
+    (counts,) = hidden_markov._count_partition(iter([batch]), model, ["a", "b", "c"])
+    assert work["transfers"] == 0 and work["steps"] < 2500
+    assert sum(counts[state].to_numpy() for state in "abc")[4:] == pytest.approx(np.bincount(symbols))
+
+
+def test_texts_score_the_same_alone_and_among_many_blocks(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_BLOCK_BYTES", 8)
+    chain, _, _ = random_chain_and_sequences([1])
+    lexicon = lm_scoring._Lexicon(pa.array([END, b"a", b"b", b"c"]), np.array([9, 7, 5, 2]), 3)
+    texts = pa.array(["a b new c", None, "", "C other a A " * 3, "x" * 100, " ", "b new", "c"])
+    alone = [lm_scoring._score_block(texts[at : at + 1], lexicon, chain)[0].as_py() for at in range(len(texts))]
+    together = lm_scoring._score_block(texts, lexicon, chain).to_pylist()
+    assert together == [row | {"chain_score": pytest.approx(row["chain_score"], rel=1e-12)} for row in alone]
+    assert together[3]["rare"] == [b"other"] * 3
+
+
 def test_report_has_exact_counts_and_beats_them_on_held_out_texts(spark, data_dir):
     texts = {row["doc_id"]: tokens_of(row["text"]) for row in input_rows(data_dir, "documents")}
     held_out = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 5 == 1}
