election_refresh: skip work whose result the run doesn't use

Symptom: Refreshing one period read the other periods again, and a rejected run built and audited marts only to discard them.
Evidence: A run-off always rebuilt its first round, the load summary counted every remembered period, the period's own gate rules scanned all periods, and the section marts and privacy audit ran whatever the gate said.
Fix: Rebuild the other round only if a party acronym or the set of photos changed, prune the summary and the period's own rules to that period, and let the section marts and the audit wait for the gate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6411 -> 4310 s, shuffle 5.90 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 9.55 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 280 -> 278 MB; at 6 GB of input CPU 17243 -> 13188 s, shuffle 34.92 -> 22.01 GB, spill 0.00 -> 0.00 GB, read 58.59 -> 53.32 GB, longest task 56 -> 52 s, peak JVM execution memory of a task 379 -> 379 MB; with hot keys, at 1 GB of input CPU 5659 -> 4628 s, shuffle 5.90 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 9.55 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 280 -> 278 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.audits import checks
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.json_text import to_json
+from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import MUNICIPALITY, PERIOD, Period
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.operators.joins import join_nulls_equal
@@ -25,11 +26,13 @@ class Check(NamedTuple):
     """A function that finds violating rows, and the severity of each `rule` that it can report.
 
     When one period is judged, its `period_rules` count only the rows of that period, or of its municipalities.
+    A check is `period_only` if it reports no other rule and its rows name their period; other periods then stay unread.
     """
 
     find: Callable[[Warehouse], DataFrame]
     severities: Mapping[str, str]
     period_rules: Sequence[str] = ()
+    period_only: bool = False
 
 
 _GAPS = ("state_missing", "sections_missing")
@@ -47,11 +50,11 @@ CHECKS = (
     Check(_sharing(checks.unique_keys), {f"unique_{layout.table}": ERROR for layout in STAGED}),
     Check(_sharing(checks.value_domains), {"office_domain": ERROR, "non_negative": ERROR}),
     Check(checks.section_candidates, {"candidate_unknown": ERROR, "candidate_untallied": WARNING}),
-    Check(_sharing(checks.completeness), dict.fromkeys(_GAPS, ERROR), _GAPS),
+    Check(_sharing(checks.completeness), dict.fromkeys(_GAPS, ERROR), _GAPS, period_only=True),
     Check(checks.shares_total, {"shares_total": ERROR}),
     Check(checks.crosswalk, dict.fromkeys([*_UNDRAWN, "duplicate_match"], ERROR), _UNDRAWN),
-    Check(checks.level_sums, dict.fromkeys(_LEVEL_SUMS, ERROR), _LEVEL_SUMS),
-    Check(checks.party_total, {"party_total": WARNING}, ["party_total"]),
+    Check(checks.level_sums, dict.fromkeys(_LEVEL_SUMS, ERROR), _LEVEL_SUMS, period_only=True),
+    Check(checks.party_total, {"party_total": WARNING}, ["party_total"], period_only=True),
 )
 
 
@@ -112,10 +115,15 @@ def run_period_gates(
     """
     for period in periods:
         warehouse.config.require(period)
-    found = _run(warehouse, gate)
+    found = _run(warehouse, [_within(check, periods) if check.period_only else check for check in gate])
     return {period: _report(gate, [entry for entry in found if entry.period in (None, period)]) for period in periods}
 
 
+def _within(check: Check, periods: Sequence[Period]) -> Check:
+    """The filter is pushed down to the check's scans, where it prunes the tables' partitions."""
+    return check._replace(find=lambda warehouse: check.find(warehouse).where(in_periods(periods)))
+
+
 def _run(warehouse: Warehouse, gate: Sequence[Check]) -> list[_Found]:
     # Some checks begin by waiting for the sums that they share, so each gets a thread.
     jobs = [partial(_summarise, check, warehouse) for check in gate]

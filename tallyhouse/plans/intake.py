@@ -130,6 +130,7 @@ class Intake(Inspection):
     Use it in a `with` block, which parses on entry, and on exit removes the folders that no table took.
     `faults`, `lineage` and `summary` stay readable afterwards if they were asked for inside it.
     `geography` has the parts of each geography source that was parsed along with the archives.
+    With `summarised`, the `summary` covers only those periods, and reads no other's records.
     """
 
     def __init__(
@@ -139,9 +140,11 @@ class Intake(Inspection):
         config: ElectionConfig = DEFAULT_CONFIG,
         whole_election: bool = False,
         store_root: str | os.PathLike | None = None,
+        summarised: Sequence[Period] | None = None,
     ):
         super().__init__(downloads, layouts, config, whole_election)
         self.landing = Draft(self.spark, store_root or scratch_folder(self.spark, "intake"))
+        self._summarised = summarised
         self._takers: set[Draft] = set()
 
     def __enter__(self) -> Self:
@@ -155,12 +158,13 @@ class Intake(Inspection):
     def __exit__(self, *_error: object) -> None:
         self.landing.prune(self._takers - {self.landing})
 
-    def kept(self, layout: Layout) -> DataFrame:
+    def kept(self, layout: Layout, periods: Sequence[Period] | None = None) -> DataFrame:
         """The sound records in scope, with their `url` and `member`, before the national fallback is decided."""
-        return stack(map(self.landing.table, record_tables(layout)))
+        records = stack(map(self.landing.table, record_tables(layout)))
+        return records if periods is None else records.where(in_periods(periods))
 
-    def rows(self, layout: Layout) -> DataFrame:
-        return conform.staged_rows(self.kept(layout), layout)
+    def rows(self, layout: Layout, periods: Sequence[Period] | None = None) -> DataFrame:
+        return conform.staged_rows(self.kept(layout, periods), layout)
 
     def stage(self, draft: Draft, layout: Layout, periods: Sequence[Period]) -> None:
         """Make the parsed rows the table's rows of those periods. Only what the fallback adds is written again."""
@@ -171,7 +175,7 @@ class Intake(Inspection):
         partitions = period_partitions(periods)
         draft.adopt(layout.table, layout.schema, self.landing.listed(from_states, partitions), partitions)
         if any(self.landing.listed(table, partitions) for table in national):
-            fallback = conform.fallback_records(self.kept(layout).where(in_periods(periods)))
+            fallback = conform.fallback_records(self.kept(layout, periods))
             draft.append(layout.table, fallback.select(*layout.columns))
 
     def is_staged(self, store: Store, layout: Layout, period: Period) -> bool:
@@ -179,11 +183,11 @@ class Intake(Inspection):
         parsed = self.landing.listed(record_tables(layout)[0], period_partitions([period]))
         return set(parsed) <= set(store.listed(layout.table))
 
-    def fallback_use(self) -> DataFrame:
+    def fallback_use(self, periods: Sequence[Period] | None = None) -> DataFrame:
         """Per table, the periods and municipalities whose presidential rows came from the national file."""
         with_fallback = [layout for layout in self.layouts if layout.national_fallback]
         return stack_as(
-            "table_name", {layout.table: conform.fallback_use(self.kept(layout)) for layout in with_fallback}
+            "table_name", {layout.table: conform.fallback_use(self.kept(layout, periods)) for layout in with_fallback}
         )
 
     @cached_property
@@ -195,16 +199,19 @@ class Intake(Inspection):
         """
         keys, counts = [*PERIOD, "table_name"], ["row_count", "fallback_municipalities", "missing_photos"]
         sources = {layout.table: layout.source for layout in self.layouts}
-        rows = {layout.table: self.rows(layout).selectExpr(*PERIOD, "1 AS row_count") for layout in self.layouts}
+        staged = partial(self.rows, periods=self._summarised)
+        rows = {layout.table: staged(layout).selectExpr(*PERIOD, "1 AS row_count") for layout in self.layouts}
         if self.whole_election:
             sources["photos"] = PHOTO_SOURCE
-            rows["photos"] = photo_allowlist(list_photos(self.downloads), self.rows(CANDIDATE_VOTES)).selectExpr(
+            rows["photos"] = photo_allowlist(list_photos(self.downloads), staged(CANDIDATE_VOTES)).selectExpr(
                 *PERIOD, "int(status = 'stored') AS row_count", "int(status = 'missing') AS missing_photos"
             )
-        fallbacks = self.fallback_use().selectExpr(*keys, "1 AS fallback_municipalities", "0 AS missing_photos")
+        fell_back = self.fallback_use(self._summarised)
+        fallbacks = fell_back.selectExpr(*keys, "1 AS fallback_municipalities", "0 AS missing_photos")
         brought = stack([stack_as("table_name", rows), fallbacks]).groupBy(*keys).agg(*sum_each(counts))
 
-        statuses = {period: self.status(period).value for period in self.config.periods}
+        periods = self.config.periods if self._summarised is None else self._summarised
+        statuses = {period: self.status(period).value for period in periods}
         loads = [(*period, *table, status) for period, status in statuses.items() for table in sources.items()]
         archives = self._files.groupBy("ano", "fonte").agg(F.count_if("used").alias("archives"))
         source = "CASE WHEN archives > 0 THEN 'present' WHEN archives = 0 THEN 'unusable' ELSE 'absent' END AS source"

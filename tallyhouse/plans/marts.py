@@ -17,25 +17,37 @@ from tallyhouse.warehouse import MARTS, PeriodWarehouse, Warehouse
 
 # The marts that belong to no period.
 _TIMELESS = ("municipality_crosswalk", "offices")
-
-
-def refresh_marts(draft: Draft, staged: Tables | None = None, config: ElectionConfig = DEFAULT_CONFIG) -> Warehouse:
-    """Replace all marts in `draft` with ones built from `staged`, by default the draft's own tables.
+# The marts that are summed from the sections. They cost the most, and no other mart or standard rule reads them.
+SECTION_MARTS = (
+    "choices_section",
+    "choices_place",
+    "choices_zone",
+    "choices_municipality",
+    "party_history",
+    "turnout_section",
+    "turnout_history",
+)
+
+
+def refresh_marts(
+    draft: Draft, staged: Tables | None = None, config: ElectionConfig = DEFAULT_CONFIG, names: Sequence[str] = MARTS
+) -> Warehouse:
+    """Replace the marts `names` in `draft` with ones built from `staged`, by default the draft's own tables.
 
     Readers keep the earlier marts until the draft is committed. Returns the warehouse that built
     them, whose sums later steps can use again.
     """
     warehouse = Warehouse(staged or draft, config, share_sums=True)
-    _rebuild(draft, warehouse, MARTS)
+    _rebuild(draft, warehouse, names)
     return warehouse
 
 
-def refresh_period_marts(draft: Draft, stale: PeriodWarehouse) -> None:
+def refresh_period_marts(draft: Draft, stale: PeriodWarehouse, names: Sequence[str] = MARTS) -> None:
     """Rebuild the draft's marts for the periods of `stale`. Other periods keep their files, which are not read."""
-    by_period = [name for name in MARTS if name not in _TIMELESS] if stale.periods else []
+    by_period = [name for name in names if name not in _TIMELESS] if stale.periods else []
     outdated = tuple(period_partitions(stale.periods))
     kept = {name: [folder for folder in draft.listed(name) if not folder.endswith(outdated)] for name in by_period}
-    _rebuild(draft, stale, [*by_period, *_TIMELESS])
+    _rebuild(draft, stale, [*by_period, *(name for name in names if name in _TIMELESS)])
     for name, folders in kept.items():
         draft.adopt(name, draft.schema(name), folders)
 

@@ -16,7 +16,8 @@ from tallyhouse import __version__
 from tallyhouse.config import ElectionConfig
 from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import PERIOD, Period
-from tallyhouse.operators.frames import differing_rows, literal_table
+from tallyhouse.operators.choices import ballot_roster
+from tallyhouse.operators.frames import differing_rows, literal_table, stack_as
 from tallyhouse.plans.intake import Intake
 from tallyhouse.sources.downloads import GEOGRAPHY_SOURCES, PHOTO_SOURCE
 from tallyhouse.sources.layouts import CANDIDATE_VOTES
@@ -40,7 +41,7 @@ EVERYTHING = Rework(frozenset([*SOURCES, OVERRIDES]), None)
 
 
 def find_rework(store: Store, offered: Intake, name_overrides: DataFrame, period: Period) -> Rework:
-    """What loading `period` from the offered files would change in the store."""
+    """What loading `period` from the offered files would change in the store, short of `with_other_rounds`."""
     if SEAL not in store:
         return EVERYTHING
     *last_period, digest = store.table(SEAL).first()
@@ -57,10 +58,18 @@ def find_rework(store: Store, offered: Intake, name_overrides: DataFrame, period
     if period not in store.periods("lineage"):
         sources |= set(SOURCES) - set(GEOGRAPHY_SOURCES)
 
-    periods = {period} if sources - {*GEOGRAPHY_SOURCES, OVERRIDES} else set()
-    if sources & YEAR_WIDE_SOURCES:
-        periods |= {other for other in store.periods(*store.names) if other.year == period.year}
-    return Rework(sources, sorted(periods))
+    return Rework(sources, [period] if sources - {*GEOGRAPHY_SOURCES, OVERRIDES} else [])
+
+
+def with_other_rounds(rework: Rework, draft: Draft, period: Period) -> Rework:
+    """Once `period` is staged in `draft`: its year's other rounds are stale too, if what they share has changed."""
+    if rework.periods is None or not rework.sources & YEAR_WIDE_SOURCES:
+        return rework
+    committed = Store(draft.spark, draft.root.uri)
+    others = [other for other in committed.periods(*committed.names) if other.year == period.year and other != period]
+    if others and not differing_rows(*(_year_wide(store, period.year) for store in (committed, draft))).isEmpty():
+        return rework._replace(periods=sorted([period, *others]))
+    return rework
 
 
 def seal(draft: Draft, period: Period, config: ElectionConfig) -> None:
@@ -69,6 +78,13 @@ def seal(draft: Draft, period: Period, config: ElectionConfig) -> None:
     draft.replace(SEAL, literal_table(draft.spark, [row], "year int, round int, digest string"))
 
 
+def _year_wide(store: Store, year: int) -> DataFrame:
+    """All that a round takes from the rest of its year: each party's acronym, and the ballot numbers with a photo."""
+    tallies, photos = (store.table(name).where(F.col("ano") == year) for name in (CANDIDATE_VOTES.table, "photos"))
+    acronyms = ballot_roster(tallies).where("nr_partido IS NOT NULL").select("nr_partido", "party")
+    return stack_as("subject", {"acronym": acronyms, "photo": photos.select("nr_candidato").distinct()})
+
+
 def _digest(store: Store, config: ElectionConfig) -> str:
     release = store.release and store.release.uri.rpartition("/")[2]
     state = __version__, config, release, [(name, store.listed(name)) for name in store.names]

@@ -66,9 +66,10 @@ class RememberingIntake(Intake):
         years: Sequence[int] | None = None,
         force: bool = False,
         group_bytes: int = GROUP_BYTES,
+        summarised: Sequence[Period] | None = None,
     ):
         in_years = F.lit(True) if years is None else among("ano", years) | F.col("fonte").isin(*GEOGRAPHY_SOURCES)
-        super().__init__(downloads.where(in_years), STAGED, config, whole_election, store_root)
+        super().__init__(downloads.where(in_years), STAGED, config, whole_election, store_root, summarised)
         self._in_scope = in_years & F.col("fonte").isin(*self.sources)
         self._force, self._group_bytes = force, group_bytes
         self._changes: dict[str, _SourceChanges] = dict.fromkeys(self.sources, _SourceChanges())
