@@ -5,10 +5,12 @@ import re
 
 import pytest
 
+from tallyhouse import warehouse as warehouses
 from tallyhouse.audits import checks
 from tallyhouse.documents import municipality, state_detail
 from tallyhouse.documents.sections import section_rows
-from tallyhouse.operators import frames
+from tallyhouse.keys import MUNICIPALITY, PLACE, ZONE
+from tallyhouse.operators import choices, frames
 from tallyhouse.plans.intake import Intake
 from tallyhouse.plans.publish import KINDS
 from tallyhouse.queries import quality
@@ -19,7 +21,7 @@ from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
 from tallyhouse.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, stated_rows, values_of
-from tests.support.made_up import archive, counts, table, tally, vote, write_tables
+from tests.support.made_up import MadeUpTables, archive, counts, table, tally, vote, write_tables
 
 ZONES = [{"cd_municipio": town, "nr_zona": zone} for town in range(1, 61) for zone in range(1, 6)]
 NUMBERS = (11, 22, 33)
@@ -94,6 +96,36 @@ def test_municipal_documents_are_built_and_written_by_many_tasks(spark, election
     assert [(place["zona"], place["secoes"]) for place in document["locais"]] == [(n, [1, 2]) for n in range(1, 6)]
 
 
+@pytest.mark.parametrize("area", [MUNICIPALITY, ZONE, PLACE], ids=["municipality", "zone", "place"])
+def test_names_that_a_ballot_name_replaces_are_not_summed_or_shuffled(spark, election, area):
+    sums = Warehouse.of(spark, election).choice_sums(area, named=True, one_name=True)
+    assert values_of(sums.select("nm_votavel", "ballot_name").distinct()) == [("", f"PESSOA {n}") for n in NUMBERS]
+
+
+@pytest.mark.parametrize("small_roster", [True, False])
+def test_municipal_documents_fall_back_on_the_sections_names(spark, monkeypatch, small_roster):
+    if not small_roster:
+        monkeypatch.setattr(warehouses, "fits_broadcast", lambda _: False)
+        monkeypatch.setattr(choices, "without_replaced_names", pytest.fail)
+    tallies = [tally(11, 1), tally(11, 1), tally(22, 1, nm_urna_candidato=None), tally(33, 1, turno=2)]
+    votes = [
+        *[vote(11, 9, nm_votavel="A")] * 2,
+        vote(11, 1, nm_votavel="LISTA", sq_candidato=None),
+        *(vote(22, 2, nm_votavel=name) for name in ("C", None, "B")),
+        vote(33, 5, nm_votavel="BARRADA"),
+        vote(95, None),
+    ]
+    rows = municipality.build(Warehouse(MadeUpTables(spark, candidate_votes=tallies, section_votes=votes))).rows
+    expected = [
+        ("candidato", "PESSOA 11", 18),
+        ("candidato", "B", 6),
+        ("legenda", "LISTA", 1),
+        ("nulo", "BARRADA", 5),
+        ("branco", None, None),
+    ]
+    assert [[(item.tipo, item.nome, item.votos) for item in row.votaveis] for row in rows.collect()] == [expected] * 3
+
+
 def test_section_lists_are_built_by_many_tasks(spark, election, tiny_tasks, plan_of):
     rows = section_rows(Warehouse.of(spark, election))
     assert [partitions > tiny_tasks for _, partitions in shuffles(plan_of(rows))] == [True, True]
