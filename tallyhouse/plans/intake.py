replace_period: import the staged tables without sorting them

Symptom: Each task that copies a staged table into the store held its whole input split, which has to spill once splits are large.
Evidence: The write sorted all rows by period first, taking 252 MB in a section_votes task, the most of any stage.
Fix: Keep one file open per period and stream the rows into them, as parsed archives are already written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1581 -> 1362 s, shuffle 0.37 -> 0.37 GB, spill 2.38 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 872 -> 202 MB; at 6 GB of input CPU 5355 -> 5096 s, shuffle 2.70 -> 2.70 GB, spill 17.45 -> 0.00 GB, read 10.03 -> 10.03 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 906 -> 438 MB; with hot keys, at 1 GB of input CPU 1476 -> 1439 s, shuffle 0.37 -> 0.37 GB, spill 2.41 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 872 -> 202 MB.

@@ -37,7 +37,7 @@ from tallyhouse.storage.store import Draft, Store, period_partitions, schema_of
 OTHER_SOURCES = (PHOTO_SOURCE, *GEOGRAPHY_SOURCES)
 
 # With a file open for each of its few periods and lanes, a task needn't sort its rows to write them.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
 # A row on its way to Python holds a whole archive or a block of CSV, and a worker holds a batch several times over.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * CHUNK_BYTES}
 _SKIPPED, _STATES, _NATIONAL = _LANES = range(3)
@@ -246,7 +246,7 @@ class Intake(Inspection):
         def land(layout: Layout) -> tuple[str, DataFrame]:
             return layout.table, stack(self._land_group(group, layout) for group in archives[layout])
 
-        with using_settings(self.spark, _UNSORTED_WRITES | _SMALL_BATCHES):
+        with using_settings(self.spark, UNSORTED_WRITES | _SMALL_BATCHES):
             skipped = run_concurrently(self.spark, [partial(land, layout) for layout in archives])
         self._counts = _count_records(dict(skipped))
         recalled = conform.recalled(self._counts)

@@ -9,8 +9,8 @@ from tallyhouse.config import DEFAULT_CONFIG, ElectionConfig
 from tallyhouse.functions.columns import among
 from tallyhouse.functions.votes import in_periods
 from tallyhouse.keys import Period
-from tallyhouse.plans.intake import Intake, LoadStatus, record_tables
-from tallyhouse.runtime import materialise, run_concurrently
+from tallyhouse.plans.intake import UNSORTED_WRITES, Intake, LoadStatus, record_tables
+from tallyhouse.runtime import materialise, run_concurrently, using_settings
 from tallyhouse.sources.gazetteer import gazetteer_faults, gazetteer_parts, read_gazetteer
 from tallyhouse.sources.layouts import STAGED, Layout
 from tallyhouse.sources.meshes import mesh_faults, mesh_parts, read_meshes
@@ -22,7 +22,8 @@ from tallyhouse.storage.store import Draft
 def import_staged(draft: Draft, tables: Tables) -> None:
     """Copy the staged tables that the store lacks into it, by period and with their declared columns only."""
     absent = [layout for layout in STAGED if layout.table not in draft]
-    draft.replace_all({layout.table: tables.table(layout.table).select(*layout.columns) for layout in absent})
+    with using_settings(draft.spark, UNSORTED_WRITES):
+        draft.replace_all({layout.table: tables.table(layout.table).select(*layout.columns) for layout in absent})
 
 
 def load_table(draft: Draft, downloads: DataFrame, layout: Layout, config: ElectionConfig = DEFAULT_CONFIG) -> None:

@@ -12,13 +12,15 @@ from tallyhouse.documents.sections import section_rows
 from tallyhouse.keys import MUNICIPALITY, PLACE, ZONE
 from tallyhouse.operators import choices, frames
 from tallyhouse.plans.intake import Intake
+from tallyhouse.plans.load import import_staged
 from tallyhouse.plans.publish import KINDS
 from tallyhouse.queries import quality
 from tallyhouse.queries.sections import place_leaderboard
 from tallyhouse.sources import zipped_csv
-from tallyhouse.sources.layouts import CANDIDATE_VOTES, SECTION_VOTES
+from tallyhouse.sources.layouts import CANDIDATE_VOTES, SECTION_VOTES, STAGED
 from tallyhouse.storage.file_sink import write_files
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.store import Draft
 from tallyhouse.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, stated_rows, values_of
 from tests.support.made_up import MadeUpTables, archive, counts, table, tally, vote, write_tables
@@ -214,6 +216,20 @@ def test_large_tallies_and_their_totals_cross_one_shuffle_each(spark, election,
     assert_same_rows(rows, stated_rows(election, mart))
 
 
+def test_staged_tables_are_imported_without_sorting_their_rows(spark, tmp_path):
+    rows = [vote(11, number, ano=(2022, 2018, None)[number % 3], turno=1 + number % 2) for number in range(300)]
+    tables = Warehouse.of(spark, write_tables(spark, tmp_path / "in", section_votes=rows * 2)).tables
+    executions = spark._jsparkSession.sharedState().statusStore()
+    with Draft(spark, tmp_path / "store") as draft:
+        import_staged(draft, tables)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = executions.executionsList().takeRight(len(STAGED))
+        plans = [latest.apply(index).physicalPlanDescription() for index in range(len(STAGED))]
+        assert all("WriteFiles" in plan and not re.search(r"\bSort\b", plan) for plan in plans)
+        stored, given = draft.table("section_votes"), tables.table("section_votes")
+        assert stored.count() == 600 and frames.differing_rows(stored, given).isEmpty()
+
+
 def test_the_parser_gets_a_large_member_in_small_batches(spark, monkeypatch, settings):
     settings({"spark.sql.shuffle.partitions": 1})
     read_blocks, oversized = zipped_csv._read_blocks, spark.sparkContext.accumulator(0)
